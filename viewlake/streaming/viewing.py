@@ -1,0 +1,194 @@
+"""Tables that follow the stream of playbacks: program audience, trends, sessions and activation.
+
+A job keeps its results, state and checkpoint together under one ``location``. Its tables have one
+folder per ``grain`` (day, week or month). A batch rewrites the folders that it touches, so the heavier
+the traffic, the finer the grain should be. Keep it the same for the life of the location.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from viewlake.functions.numbers import non_negative
+from viewlake.functions.times import day_of, grain_start, plus_seconds
+from viewlake.operators.frames import union_all
+from viewlake.operators.intervals import count_within_a_day, merge_spans
+from viewlake.operators.joins import lookup
+from viewlake.operators.ranking import top_per_group
+from viewlake.schemas import DAY, FLAG, INT, LONG, TIME, schema
+from viewlake.scratch import materialized
+from viewlake.sinks.merge import MergeTable, aggregating, superseding
+from viewlake.streaming.runner import run_stream
+
+GRAIN = "month"
+IDLE_SECONDS = 1800
+
+_FOLDER = "period_start"
+_AUDIENCE = schema(watch_day=DAY, program_id=LONG, watchings=LONG, anonymous_watchings=LONG, watched_s=LONG)
+_DAILY_PLAYS = schema(watch_day=DAY, content_id=LONG, watchings=LONG)
+_TRENDING = schema(week_end=DAY, rank=INT, content_id=LONG, watchings=LONG)
+_SESSIONS = schema(user_id=LONG, session_start=TIME, session_end=TIME, watchings=LONG, watched_s=LONG)
+_PLAYBACKS = schema(id=LONG, user_id=LONG, created_at=TIME)
+_ACTIVATION = schema(term_id=LONG, user_id=LONG, purchased_at=TIME, watchings=LONG, first_watched_at=TIME)
+
+
+def _table(stream: DataFrame, path: str, columns: StructType) -> MergeTable:
+    return MergeTable(stream.sparkSession, path, schema(columns, **{_FOLDER: DAY}), (_FOLDER,))
+
+
+def _filed_by(rows: DataFrame, time: Column | str, grain: str) -> DataFrame:
+    return rows.withColumn(_FOLDER, grain_start(time, grain))
+
+
+def _days_around(day: Column, before: int, after: int) -> Column:
+    return F.explode(F.sequence(F.date_sub(day, before), F.date_add(day, after)))
+
+
+def follow_program_audience(
+    watchings: DataFrame, contents: DataFrame, location: str, grain: str = GRAIN, every: int | None = None
+) -> DataFrame:
+    """Keep playbacks and seconds watched per day and program; playbacks of no program form one too."""
+    audience = _table(watchings, f"{location}/audience", _AUDIENCE)
+    programs = contents.select(F.col("id").alias("content_id"), "program_id")
+    sums = {name: F.sum(name) for name in ("watchings", "anonymous_watchings", "watched_s")}
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        per_content = batch.groupBy("watch_day", "content_id").agg(
+            F.count("*").alias("watchings"),
+            F.count_if(F.col("user_id").isNull()).alias("anonymous_watchings"),
+            F.sum(non_negative("watched_s")).alias("watched_s"),
+        )
+        added = _filed_by(per_content.join(programs, "content_id", "left").drop("content_id"), "watch_day", grain)
+        audience.merge(added, aggregating((_FOLDER, "watch_day", "program_id"), **sums), batch_id)
+
+    playbacks = watchings.select(day_of("created_at").alias("watch_day"), "content_id", "user_id", "watched_s")
+    run_stream(playbacks.dropna(subset="watch_day"), f"{location}/checkpoint", add, every)
+    return audience.read().drop(_FOLDER)
+
+
+def follow_trending(
+    watchings: DataFrame, location: str, k: int = 10, grain: str = GRAIN, every: int | None = None
+) -> DataFrame:
+    """Keep the ``k`` most played contents of the seven days ending on each date.
+
+    Plays are counted per day and content. A batch ranks again only the weeks that hold one of its days.
+    """
+    daily = _table(watchings, f"{location}/daily_plays", _DAILY_PLAYS)
+    trending = _table(watchings, f"{location}/trending", _TRENDING)
+    add_up = aggregating((_FOLDER, "watch_day", "content_id"), watchings=F.sum("watchings"))
+    week_end = _days_around(F.col("watch_day"), 0, 6).alias("week_end")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        plays = batch.groupBy("watch_day", "content_id").agg(F.count("*").alias("watchings"))
+        daily.merge(_filed_by(plays, "watch_day", grain), add_up, batch_id)
+
+        days = batch.select("watch_day").distinct()
+        nearby = _filed_by(days.select(_days_around(F.col("watch_day"), 6, 6).alias("day")), "day", grain)
+        weeks = [row.week_end for row in days.select(week_end).distinct().collect()]
+        weekly = (
+            daily.read_partitions(nearby)
+            .select(week_end, "content_id", "watchings")
+            .where(F.col("week_end").isin(weeks))
+            .groupBy("week_end", "content_id")
+            .agg(F.sum("watchings").alias("watchings"))
+        )
+        ranked = top_per_group(weekly, ["week_end"], [F.desc("watchings"), "content_id"], k)
+        trending.merge(_filed_by(ranked, "week_end", grain), superseding(["week_end"]))
+
+    playbacks = watchings.select(day_of("created_at").alias("watch_day"), "content_id").dropna()
+    run_stream(playbacks, f"{location}/checkpoint", update, every)
+    return trending.read().drop(_FOLDER)
+
+
+def follow_sessions(
+    watchings: DataFrame,
+    location: str,
+    idle_seconds: int = IDLE_SECONDS,
+    grain: str = GRAIN,
+    every: int | None = None,
+) -> DataFrame:
+    """Keep each viewer's sessions: playbacks with no more than ``idle_seconds`` between them.
+
+    Sessions fuse just as playbacks do, so the result table is the only state. It is filed by session
+    end: whatever its length, a session that a new playback can join ends no earlier than the idle time
+    before it. A session that grows into another stays in its folder, flagged ``absorbed``, until that
+    is next rewritten, which lets readers retract it.
+    """
+    sessions = _table(watchings, f"{location}/sessions", schema(_SESSIONS, absorbed=FLAG))
+    idle = F.make_dt_interval(secs=F.lit(idle_seconds))
+    span = ("user_id", "session_start", "session_end")
+
+    def fused(rows: DataFrame, *keys: str) -> DataFrame:
+        return merge_spans(rows, keys, "session_start", "session_end", idle, ("watchings", "watched_s"))
+
+    def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return superseding(span)(stored.where(~F.col("absorbed")), changes)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if sessions.has_merged(batch_id):
+            return
+        reach = batch.groupBy("user_id").agg(
+            (F.min("session_start") - idle).alias("earliest"), (F.max("session_end") + idle).alias("latest")
+        )
+        first_folder = batch.agg(grain_start(F.min("session_start") - idle, grain)).first()[0]
+        recent = sessions.read().where((F.col(_FOLDER) >= first_folder) & ~F.col("absorbed"))
+        within_reach = (
+            lookup(recent, reach, ["user_id"], "inner")
+            .where((F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest")))
+            .select(*_SESSIONS.names)
+        )
+        new = fused(batch.withColumn("day", day_of("session_start")), "user_id", "day").drop("day")
+        current = fused(new.unionByName(within_reach), "user_id").withColumn("absorbed", F.lit(False))
+        changes = superseding(span)(within_reach.withColumn("absorbed", F.lit(True)), current)
+        sessions.merge(_filed_by(changes, "session_end", grain), apply_changes, batch_id)
+
+    playbacks = watchings.dropna(subset=["user_id", "created_at"]).select(
+        "user_id",
+        F.col("created_at").alias("session_start"),
+        plus_seconds("created_at", non_negative("watched_s")).alias("session_end"),
+        F.lit(1).alias("watchings"),
+        non_negative("watched_s").alias("watched_s"),
+    )
+    run_stream(playbacks, f"{location}/checkpoint", update, every)
+    return sessions.read().where(~F.col("absorbed")).select(*_SESSIONS.names)
+
+
+def follow_activation(
+    terms: DataFrame, watchings: DataFrame, location: str, grain: str = GRAIN, every: int | None = None
+) -> DataFrame:
+    """Keep, for each first purchase, the buyer's playbacks in the 24 hours from it.
+
+    Either side may arrive first, so both are stored. A batch counts afresh the purchases that it brings
+    or that one of its playbacks could match, which makes repeating a batch harmless.
+    """
+    playbacks = _table(watchings, f"{location}/playbacks", _PLAYBACKS)
+    activation = _table(watchings, f"{location}/activation", _ACTIVATION)
+    purchase = ("term_id", "user_id", "purchased_at")
+
+    def user_days(rows: DataFrame, time: str, before: int, after: int) -> DataFrame:
+        days = rows.select("user_id", _days_around(day_of(time), before, after).alias("day"))
+        return _filed_by(days, "day", grain)
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        played = batch.where(~F.col("is_purchase"))
+        playbacks.append(_filed_by(played, "created_at", grain).hint("rebalance", _FOLDER))
+
+        activation.recover()
+        reached = user_days(played, "created_at", 1, 0)
+        stored = activation.read_partitions(reached).withColumn("day", day_of("purchased_at"))
+        affected = lookup(stored, reached.select("user_id", "day").distinct(), ["user_id", "day"], "semi")
+        bought = batch.where("is_purchase").select(*_PLAYBACKS.names).toDF(*purchase)
+        with materialized(bought.union(affected.select(*purchase)).distinct()) as purchases:
+            # A batch that was interrupted may have appended its playbacks twice.
+            nearby = playbacks.read_partitions(user_days(purchases, "purchased_at", 0, 1)).distinct()
+            counted = count_within_a_day(purchases, nearby, "user_id", "purchased_at", "created_at")
+            counted = _filed_by(counted.toDF(*_ACTIVATION.names), "purchased_at", grain)
+            activation.merge(counted, superseding(["term_id"]))
+
+    first_terms = terms.where(F.col("previous_id").isNull())
+    both = union_all(
+        rows.select(*_PLAYBACKS.names).dropna().withColumn("is_purchase", F.lit(is_purchase))
+        for rows, is_purchase in ((first_terms, True), (watchings, False))
+    )
+    run_stream(both, f"{location}/checkpoint", update, every)
+    return activation.read().drop(_FOLDER)
