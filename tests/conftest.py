@@ -2,6 +2,9 @@ import os
 
 import pytest
 
+from tests.awkward import AwkwardTables
+from tests.support import add_file
+from viewlake.schemas import INPUT_TABLES
 from viewlake.session import open_session
 
 
@@ -26,3 +29,16 @@ def spark(tmp_path_factory):
 def data_root() -> str:
     """The folder that holds the sample tables in their several sizes."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return AwkwardTables(seed=1).write(tmp_path_factory.mktemp("awkward"), *INPUT_TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        add_file(folder, table, [])
+    return str(folder)

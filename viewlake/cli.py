@@ -1,0 +1,337 @@
+"""Run the lake's jobs and queries from the command line.
+
+Each job prints its figures as JSON and exits with status 1 if any table, topic or job in it failed.
+"""
+
+import argparse
+import inspect
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from viewlake.catalog import named_queries
+from viewlake.feeds import FIELD_ALIASES, HISTORY_END, HISTORY_START, VOD_TOPIC_TABLES, WEB_TOPIC
+from viewlake.functions.times import GRAINS
+from viewlake.logs import offsets
+from viewlake.operators.frames import no_rows
+from viewlake.plans import lake_run, web_path
+from viewlake.plans.lake import Lake
+from viewlake.runs import Outcome, as_json, first_error, logger, utc_now
+from viewlake.schemas import INPUT_TABLES
+from viewlake.session import open_session
+from viewlake.sources.database import Database, ExportedDatabase, JdbcDatabase
+from viewlake.sources.listing import list_files
+from viewlake.sources.log import FileLog, KafkaLog, Log
+from viewlake.sources.tables import read_table, stream_table
+from viewlake.streaming import current_state, landing, viewing, web_feed
+from viewlake.vod import dumps, extracts, publish, recovery, snapshots, typed_tables
+from viewlake.web import bronze, cleaning, history, polls, quality, silver
+
+Arguments = argparse.Namespace
+Handler = Callable[[SparkSession, Arguments], Any]
+Option = tuple[str, dict[str, Any]]
+
+_COMMANDS: list[tuple[Handler, tuple[Option, ...]]] = []
+_KAFKA = "kafka://"
+
+
+def _option(flag: str, about: str, **settings: Any) -> Option:
+    """An option; it is required unless it has a default or is a switch."""
+    if flag.startswith("--"):
+        settings["required"] = not settings.keys() & {"default", "action"}
+    return flag, {"help": about, **settings}
+
+
+def _command(*options: Option) -> Callable[[Handler], Handler]:
+    """Make a function the command of its name. Its docstring is the command's help."""
+
+    def register(handler: Handler) -> Handler:
+        _COMMANDS.append((handler, options))
+        return handler
+
+    return register
+
+
+def _every(seconds: int) -> Option:
+    about = f"keep polling, every {seconds} seconds or as given, instead of running once"
+    return _option("--every", about, nargs="?", type=int, const=seconds, default=None, metavar="SECONDS")
+
+
+def _day(flag: str, about: str, **settings: Any) -> Option:
+    return _option(flag, about, type=date.fromisoformat, metavar="YYYY-MM-DD", **settings)
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+LOG = _option("--log", f"folder of a file-backed log, or {_KAFKA}HOST:PORT[,HOST:PORT...]")
+DATABASE = _option("--database", "folder of vod_<table>.parquet exports, or a jdbc: URL")
+DATA = _option("--data", "folder of the input tables, each <name>.parquet")
+ROWS = _option("--rows", "Parquet table of response rows")
+LAKE = _option("--lake", "root folder of the lake")
+BRONZE = _option("--bronze", "location of the bronze table")
+SILVER = _option("--silver", "location of the silver table")
+OUTPUT = _option("--output", "location to write to")
+CHECKPOINT = _option("--checkpoint", "folder in which progress is saved")
+LANDED = _option("--landed", "folder of files landed by earlier tools, which count as present", default=None)
+RUN_TIME = _option("--run-time", "UTC time of the run (default: now)", type=datetime.fromisoformat, default=None)
+
+
+def _log(spark: SparkSession, address: str) -> Log:
+    return KafkaLog(spark, address.removeprefix(_KAFKA)) if address.startswith(_KAFKA) else FileLog(spark, address)
+
+
+def _database(spark: SparkSession, address: str) -> Database:
+    if not address.startswith("jdbc:"):
+        return ExportedDatabase(spark, address)
+    login = {key: os.environ.get(f"VIEWLAKE_DB_{key.upper()}") for key in ("user", "password")}
+    return JdbcDatabase(spark, address, {key: value for key, value in login.items() if value})
+
+
+def _input(spark: SparkSession, path: str | None, table: str) -> DataFrame:
+    return spark.read.schema(INPUT_TABLES[table]).parquet(path) if path else no_rows(spark, INPUT_TABLES[table])
+
+
+def _listing(spark: SparkSession, folder: str | None) -> DataFrame:
+    return list_files(spark, folder) if folder else _input(spark, None, "landed_files")
+
+
+@_command(ROWS, LOG, _option("--records", "location for withheld responses and poll summaries"))
+def publish_polls(spark: SparkSession, args: Arguments):
+    """Publish polled report rows as JSON messages on the web topic."""
+    return polls.publish_polls(_input(spark, args.rows, "report_rows"), _log(spark, args.log), args.records)
+
+
+@_command(
+    LOG,
+    BRONZE,
+    CHECKPOINT,
+    RUN_TIME,
+    _every(landing.WEB_POLL_SECONDS),
+    _option("--fill-fields", "fill source, medium and date from what polled messages carry", action="store_true"),
+    _option("--blank-as-unknown", "keep rows with a blank report type, as unknown", action="store_true"),
+)
+def ingest_web(spark: SparkSession, args: Arguments):
+    """Land new web messages in bronze, exactly once."""
+    parsing = bronze.Parsing(FIELD_ALIASES if args.fill_fields else {}, args.fill_fields, args.blank_as_unknown)
+    return landing.ingest_web(_log(spark, args.log), args.bronze, args.checkpoint, args.run_time, parsing, args.every)
+
+
+@_command(BRONZE, OUTPUT)
+def compact_bronze(spark: SparkSession, args: Arguments):
+    """Copy web bronze to a new location without the repeats that replays left in it."""
+    return {"rows": bronze.compact(_input(spark, args.bronze, "web_bronze"), args.output).count()}
+
+
+@_command(BRONZE, SILVER, RUN_TIME, _option("--full-key", "also key on source, medium and title", action="store_true"))
+def build_silver(spark: SparkSession, args: Arguments):
+    """Rebuild and validate the web silver table from bronze."""
+    keys = cleaning.FULL_KEY if args.full_key else cleaning.LINE_KEY
+    table = silver.silver_table(spark, args.silver)
+    return silver.build_silver(_input(spark, args.bronze, "web_bronze"), table, args.run_time, keys)
+
+
+@_command(BRONZE, SILVER, _day("--since", "first landing day to take from bronze"), RUN_TIME)
+def merge_silver(spark: SparkSession, args: Arguments):
+    """Upsert recently landed bronze rows into silver, rewriting only the partitions that change."""
+    recent = bronze.landed_since(_input(spark, args.bronze, "web_bronze"), args.since)
+    return silver.merge_silver(recent, silver.silver_table(spark, args.silver), args.run_time)
+
+
+@_command(LOG, LAKE, RUN_TIME)
+def web_audience(spark: SparkSession, args: Arguments):
+    """Take the web log through bronze and silver to the audience by device."""
+    audience = web_path.log_to_audience(_log(spark, args.log), Lake(args.lake), args.run_time)
+    return [row.asDict() for row in audience.collect()]
+
+
+@_command(ROWS, LOG, LAKE, RUN_TIME)
+def polls_to_silver(spark: SparkSession, args: Arguments):
+    """Take polled report rows through the log and bronze to silver, keeping their day and source."""
+    rows = _input(spark, args.rows, "report_rows")
+    return {"rows": web_path.polls_to_silver(rows, _log(spark, args.log), Lake(args.lake), args.run_time).count()}
+
+
+@_command(
+    ROWS,
+    OUTPUT,
+    _day("--first", "first day of the period", default=HISTORY_START),
+    _day("--last", "last day of the period", default=HISTORY_END),
+    _option("--window-days", "length of a window", type=int, default=history.WHOLE_HISTORY.days),
+)
+def backfill_history(spark: SparkSession, args: Arguments):
+    """Land the daily web history, one replaceable folder per window."""
+    windows = history.Windows(args.first, args.last, args.window_days)
+    return history.backfill_history(_input(spark, args.rows, "history_rows"), args.output, windows)
+
+
+@_command(
+    DATABASE,
+    LOG,
+    RUN_TIME,
+    _option("--tables", "tables to dump", nargs="+", choices=publish.TABLE_TOPICS, default=publish.TABLE_TOPICS),
+)
+def publish_tables(spark: SparkSession, args: Arguments):
+    """Dump the video database's tables as keyed JSON messages, one topic each."""
+    return publish.publish_tables(_database(spark, args.database), _log(spark, args.log), args.tables, args.run_time)
+
+
+@_command(LOG, BRONZE, CHECKPOINT, RUN_TIME, _every(landing.VOD_POLL_SECONDS))
+def ingest_vod(spark: SparkSession, args: Arguments):
+    """Land new messages of the ten video topics as raw JSON, exactly once."""
+    return landing.ingest_vod(_log(spark, args.log), args.bronze, args.checkpoint, args.run_time, args.every)
+
+
+@_command(DATABASE, OUTPUT, _day("--run-date", "the day after the one to copy (default: today)", default=None))
+def snapshot(spark: SparkSession, args: Arguments):
+    """Copy the previous day's new playbacks, contents and users into day folders."""
+    run_date = args.run_date or utc_now().date()
+    return snapshots.snapshot_previous_day(_database(spark, args.database), args.output, run_date)
+
+
+@_command(DATABASE, OUTPUT, LANDED, _day("--first", "first day to check"), _day("--last", "last day to check"))
+def catch_up(spark: SparkSession, args: Arguments):
+    """Take the daily snapshots of a period that were missed."""
+    database, listing = _database(spark, args.database), _listing(spark, args.landed)
+    return snapshots.catch_up(database, listing, args.output, args.first, args.last)
+
+
+@_command(
+    DATABASE,
+    OUTPUT,
+    LANDED,
+    _option("--run-month", "last month to check (default: this one)", type=_month, default=None, metavar="YYYY-MM"),
+)
+def recover_months(spark: SparkSession, args: Arguments):
+    """Recover the months of viewing statistics that never reached the lake."""
+    watchings = _database(spark, args.database).table("watchings")
+    run_month = args.run_month or utc_now().date()
+    return recovery.recover_months(watchings, _listing(spark, args.landed), args.output, run_month)
+
+
+@_command(DATABASE, OUTPUT, _option("--cap", "rows per table", type=int, default=extracts.EXTRACT_ROWS))
+def extract(spark: SparkSession, args: Arguments):
+    """Copy the rows with the lowest ids of each video table."""
+    return extracts.extract_tables(_database(spark, args.database), args.output, args.cap)
+
+
+@_command(
+    LOG,
+    OUTPUT,
+    _option("--topic", "topic to copy", default=WEB_TOPIC),
+    _option("--saved-offsets", "Parquet table of the offsets to start from on a first run", default=None),
+    _option("--size", "offsets per partition", type=int, default=offsets.SLICE_OFFSETS),
+)
+def copy_slice(spark: SparkSession, args: Arguments):
+    """Copy the next slice of a topic and save where it ended."""
+    messages = _log(spark, args.log).read([args.topic])
+    saved = _input(spark, args.saved_offsets, "saved_offsets")
+    return {"messages": offsets.copy_next_slice(messages, saved, args.output, args.size).count()}
+
+
+_LOG_FOLLOWERS = {
+    "silver": web_feed.follow_silver,
+    "volume": web_feed.monitor_volume,
+    "silences": web_feed.monitor_silences,
+    "current-state": current_state.follow_current_state,
+}
+
+
+@_command(_option("table", "the table to keep current", choices=_LOG_FOLLOWERS), LOG, OUTPUT, _every(60))
+def follow_log(spark: SparkSession, args: Arguments):
+    """Keep a table current from the web or video log."""
+    return {"rows": _LOG_FOLLOWERS[args.table](_log(spark, args.log), args.output, every=args.every).count()}
+
+
+@_command(
+    _option("table", "the table to keep current", choices=("audience", "trending", "sessions", "activation")),
+    DATA,
+    OUTPUT,
+    _option("--grain", "period that one folder holds", choices=GRAINS, default=viewing.GRAIN),
+    _every(60),
+)
+def follow_playbacks(spark: SparkSession, args: Arguments):
+    """Keep a table current from the files that arrive in the playbacks table."""
+    watchings = stream_table(spark, args.data, "vod_watchings")
+    settings = {"location": args.output, "grain": args.grain, "every": args.every}
+    match args.table:
+        case "audience":
+            rows = viewing.follow_program_audience(watchings, read_table(spark, args.data, "vod_contents"), **settings)
+        case "trending":
+            rows = viewing.follow_trending(watchings, **settings)
+        case "sessions":
+            rows = viewing.follow_sessions(watchings, **settings)
+        case _:
+            terms = stream_table(spark, args.data, "vod_user_subscriptions")
+            rows = viewing.follow_activation(terms, watchings, **settings)
+    return {"rows": rows.count()}
+
+
+_LOG_TABLES = {
+    "web-quarantine": (quality.quarantine, [WEB_TOPIC]),
+    "change-history": (dumps.build_change_history, dumps.KEYED_TOPICS),
+    "watchings": (dumps.build_watchings_silver, [dumps.WATCHINGS_TOPIC]),
+    "typed-tables": (typed_tables.update_typed_tables, VOD_TOPIC_TABLES),
+}
+
+
+@_command(_option("table", "the table to write", choices=_LOG_TABLES), LOG, OUTPUT)
+def build_from_log(spark: SparkSession, args: Arguments):
+    """Write a table from everything that the web or video log holds."""
+    build, topics = _LOG_TABLES[args.table]
+    return {"rows": build(_log(spark, args.log).read(topics), args.output).count()}
+
+
+@_command(DATA, LAKE, RUN_TIME)
+def run_lake(spark: SparkSession, args: Arguments):
+    """Run all landing and backfill jobs and account for what the lake holds."""
+    summary = lake_run.run_lake(spark, args.data, Lake(args.lake), args.run_time or utc_now())
+    return [Outcome(job, {"rows": rows, "chunks": chunks}, error) for job, rows, chunks, error in summary.collect()]
+
+
+@_command(
+    _option("name", "a name that the 'queries' command lists", choices=named_queries(), metavar="NAME"),
+    DATA,
+    _option("--output", "new Parquet location for the result (default: show its first rows)", default=None),
+)
+def query(spark: SparkSession, args: Arguments):
+    """Run a named query on a folder of input tables."""
+    result = named_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="viewlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for handler, options in _COMMANDS:
+        about = inspect.getdoc(handler)
+        command = commands.add_parser(handler.__name__.replace("_", "-"), help=about, description=about)
+        command.set_defaults(handler=handler)
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
+    commands.add_parser("queries", help="List the named queries.").set_defaults(handler=None)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in ``spark`` if given, and return the exit status."""
+    args = _parser().parse_args(argv)
+    if args.handler is None:
+        for name, function in named_queries().items():
+            print(f"{name:32}{inspect.getdoc(function)}")
+        return 0
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
+    figures = args.handler(spark or open_session(f"viewlake {args.handler.__name__}"), args)
+    if figures is not None:
+        print(as_json(figures))
+    return 1 if first_error(figures) else 0

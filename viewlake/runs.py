@@ -72,6 +72,12 @@ def first_error(figures: Any) -> str | None:
     return next(filter(None, map(first_error, parts)), None)
 
 
+def require_success(outcomes: list[Outcome]) -> None:
+    """Raise if any piece failed, for callers whose result would be wrong without it."""
+    if first_error(outcomes):
+        raise RuntimeError(f"Part of the run failed: {as_json(outcomes)}")
+
+
 def succeeded(outcomes: list[Outcome]) -> list[str]:
     """Names of the pieces that worked. Raises if none did, since then there is nothing to return."""
     names = [outcome.name for outcome in outcomes if outcome.error is None]

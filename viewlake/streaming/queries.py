@@ -13,7 +13,6 @@ from viewlake.sources.log import stored_log
 from viewlake.sources.tables import read_table, stream_table
 from viewlake.streaming import current_state, landing, viewing, web_feed
 from viewlake.web.bronze import bronze_table
-from viewlake.web.silver import silver_table
 
 
 def web_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +33,8 @@ def vod_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain silver directly from the web log, without waiting for a rebuild from bronze."""
-    location = new_location(spark, "silver-upsert")
-    silver = silver_table(spark, f"{location}/silver")
     log = stored_log(spark, data_dir, "web_log")
-    return web_feed.follow_silver(log, silver, f"{location}/checkpoint", AS_OF).select(*WEB_REPORT_LINE.names)
+    return web_feed.follow_silver(log, new_location(spark, "upsert"), AS_OF).select(*WEB_REPORT_LINE.names)
 
 
 def stream_report_volume(spark: SparkSession, data_dir: str) -> DataFrame:

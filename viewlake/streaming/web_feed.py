@@ -1,6 +1,6 @@
 """Tables that follow the web topic: silver, hourly volume and outages.
 
-A monitor keeps its results, state and checkpoint together under one ``location``.
+A job keeps its results, state and checkpoint together under one ``location``.
 """
 
 from datetime import datetime
@@ -22,7 +22,7 @@ from viewlake.streaming.deliveries import DeliveryLedger
 from viewlake.streaming.runner import run_stream
 from viewlake.web.bronze import UNKNOWN_REPORT, parse_messages
 from viewlake.web.quality import stated_report_type
-from viewlake.web.silver import upsert_silver
+from viewlake.web.silver import silver_table, upsert_silver
 
 # Reports are polled every five minutes; missing two polls is an outage.
 SILENCE_SECONDS = 600
@@ -33,17 +33,18 @@ _SILENCES = schema(silent_from=TIME, silent_until=TIME, silent_s=DOUBLE)
 
 
 def follow_silver(
-    log: Log, silver: MergeTable, checkpoint: str, run_time: datetime | None = None, every: int | None = None
+    log: Log, location: str, run_time: datetime | None = None, every: int | None = None
 ) -> DataFrame:
-    """Upsert every batch of web messages straight into silver; return the table.
+    """Upsert every batch of web messages straight into ``<location>/silver``; return that table.
 
     The latest message of a line wins whenever it arrives, so repeats need no ledger here.
     """
+    silver = silver_table(log.spark, f"{location}/silver")
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         upsert_silver(with_landing_time(batch, run_time), silver, run_time)
 
-    run_stream(parse_messages(log.stream([WEB_TOPIC])), checkpoint, upsert, every)
+    run_stream(parse_messages(log.stream([WEB_TOPIC])), f"{location}/checkpoint", upsert, every)
     return silver.read()
 
 

@@ -2,20 +2,22 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlake.operators.frames import union_all
 from viewlake.operators.joins import lookup
-from viewlake.runs import report, run_each, succeeded
+from viewlake.runs import Outcome, report, run_each
+from viewlake.schemas import FLAG, LONG, TIME, schema
 from viewlake.scratch import materialize, materialized
-from viewlake.sinks.table import store
+from viewlake.sinks.table import Table
 from viewlake.sources.database import Database
 
 EXTRACT_TABLES = ("watchings", "users", "contents", "user_subscriptions")
 EXTRACT_ROWS = 50_000
 
 _BLOCK_BITS = 14
+_COMMON = schema(id=LONG, created_at=TIME, position=LONG, source_rows=LONG, truncated=FLAG)
 
 
 def lowest_ids(rows: DataFrame, cap: int) -> DataFrame:
@@ -47,16 +49,19 @@ def lowest_ids(rows: DataFrame, cap: int) -> DataFrame:
 
 def extract_tables(
     database: Database, location: str, cap: int = EXTRACT_ROWS, tables: Iterable[str] = EXTRACT_TABLES
-) -> DataFrame:
-    """Replace ``<location>/<table>`` with each table's extract; return a listing of the extracted rows."""
-    extracts = {}
+) -> list[Outcome]:
+    """Replace ``<location>/<table>`` with each table's extract, all columns kept; return the rows of each."""
 
     def extract(table: str) -> int:
-        extracts[table] = store(lowest_ids(database.table(table), cap), f"{location}/{table}")
-        return extracts[table].count()
+        rows = lowest_ids(database.table(table), cap)
+        return Table(database.spark, f"{location}/{table}", rows.schema).replace(rows)
 
-    outcomes = report("extract_tables", run_each(database.spark, tables, extract))
-    listed = ("id", "created_at", "position", "source_rows", "truncated")
+    return report("extract_tables", run_each(database.spark, tables, extract))
+
+
+def extracted_rows(spark: SparkSession, location: str, tables: Iterable[str] = EXTRACT_TABLES) -> DataFrame:
+    """The stored extracts side by side, by the columns that they have in common."""
     return union_all(
-        extracts[table].select(F.lit(table).alias("table_name"), *listed) for table in succeeded(outcomes)
+        Table(spark, f"{location}/{table}", _COMMON).read().select(F.lit(table).alias("table_name"), "*")
+        for table in tables
     )

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.feeds import AS_OF, VIEWING_START
-from viewlake.runs import succeeded
+from viewlake.runs import require_success, succeeded
 from viewlake.scratch import new_location
 from viewlake.sources.database import ExportedDatabase
 from viewlake.sources.log import FileLog
@@ -42,7 +42,9 @@ def vod_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vod_capped_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the 50,000 lowest ids of each video table, and flag the tables that this cuts short."""
-    return extracts.extract_tables(ExportedDatabase(spark, data_dir), new_location(spark, "extracts"))
+    location = new_location(spark, "extracts")
+    require_success(extracts.extract_tables(ExportedDatabase(spark, data_dir), location))
+    return extracts.extracted_rows(spark, location)
 
 
 def vod_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +57,10 @@ def vod_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def vod_snapshot_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take this year's daily snapshots that were missed, and tell what each of them holds."""
     database, listing = ExportedDatabase(spark, data_dir), read_table(spark, data_dir, "landed_files")
-    new_year = _LAST_FULL_DAY.replace(month=1, day=1)
-    return snapshots.catch_up(database, listing, new_location(spark, "snapshots"), new_year, _LAST_FULL_DAY)
+    location = new_location(spark, "snapshots")
+    period = (_LAST_FULL_DAY.replace(month=1, day=1), _LAST_FULL_DAY)
+    require_success(snapshots.catch_up(database, listing, location, *period))
+    return snapshots.snapshot_contents(snapshots.missing_snapshots(listing, *period), location)
 
 
 def month_gap_plan(spark: SparkSession, data_dir: str) -> DataFrame:

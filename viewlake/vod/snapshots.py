@@ -68,7 +68,9 @@ def snapshot_ids(spark: SparkSession, location: str, tables: Sequence[str] = SNA
     )
 
 
-def missing_snapshots(listing: DataFrame, first: date, last: date, tables: Sequence[str]) -> DataFrame:
+def missing_snapshots(
+    listing: DataFrame, first: date, last: date, tables: Sequence[str] = SNAPSHOT_TABLES
+) -> DataFrame:
     """The (``table_name``, ``snapshot_date``) of the period for which the lake listing has no file."""
     expected = calendars.days(listing.sparkSession, first, last, "snapshot_date").withColumn(
         "table_name", F.explode(F.lit(list(tables)))
@@ -84,27 +86,25 @@ def catch_up(
     first: date,
     last: date,
     tables: Sequence[str] = SNAPSHOT_TABLES,
-) -> DataFrame:
+) -> list[Outcome]:
     """Land every snapshot of the period that the listing lacks, with one scan per table.
 
-    Returns one row per missing snapshot, counted from what was written; its ``status`` is written,
-    empty, or failed if its table could not be copied.
+    Returns the rows of each table. A rerun replaces the same folders, so no row is ever there twice.
     """
     missing = missing_snapshots(listing, first, last, tables)
     days = dict(missing.groupBy("table_name").agg(F.collect_list("snapshot_date")).collect())
     outcomes = run_each(
         database.spark, tables, lambda table: _land_days(database, location, table, days.get(table, []))
     )
-    copied = succeeded(report("catch_up", outcomes))
+    return report("catch_up", outcomes)
 
+
+def snapshot_contents(wanted: DataFrame, location: str, tables: Sequence[str] = SNAPSHOT_TABLES) -> DataFrame:
+    """The stored rows and id range of each ``wanted`` snapshot, and its ``status``: written or empty."""
     written = (
-        snapshot_ids(database.spark, location, copied)
+        snapshot_ids(wanted.sparkSession, location, tables)
         .groupBy(*SNAPSHOT)
         .agg(F.count("*").alias("rows_written"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
     )
-    status = (
-        F.when(~F.col("table_name").isin(copied), "failed")
-        .when(F.col("rows_written") > 0, "written")
-        .otherwise("empty")
-    )
-    return missing.join(written, list(SNAPSHOT), "left").fillna({"rows_written": 0}).withColumn("status", status)
+    status = F.when(F.col("rows_written") > 0, "written").otherwise("empty")
+    return wanted.join(written, list(SNAPSHOT), "left").fillna({"rows_written": 0}).withColumn("status", status)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,11 @@ def parse_messages(messages: DataFrame, parsing: Parsing = PLAIN) -> DataFrame:
     return parsed.select("topic", *envelope(), *(value.alias(name) for name, value in fields.items()))
 
 
+def landed_since(bronze: DataFrame, first_day: date) -> DataFrame:
+    """The rows landed on or after a day. Earlier folders are not read."""
+    return bronze.where(F.make_date("year", "month", "day") >= first_day)
+
+
 def first_landings(bronze: DataFrame) -> DataFrame:
     """Each message as it was first landed, with its number of ``copies`` and ``last_ingested_at``."""
     content = F.struct(*(name for name in bronze.columns if name not in MESSAGE))

@@ -16,13 +16,16 @@ from viewlake.functions.payloads import (
     parse_object,
 )
 from viewlake.functions.text import PAGE_PLACEHOLDERS, folded, null_if_in, utf8_text
+from viewlake.operators.joins import lookup
 from viewlake.runs import report
 from viewlake.schemas import ANY_JSON, WEB_COUNTS, WEB_FIELDS, WEB_METRICS, all_of
+from viewlake.scratch import materialize
 from viewlake.sinks.table import store
 from viewlake.sources.log import MESSAGE_ID, count_messages, messages_by, once_each
 from viewlake.web.bronze import UNKNOWN_REPORT
 
-_SKETCH_GROUPS = 64
+# The tasks' sketches are merged in this many groups, so that no single task receives them all.
+_SKETCH_GROUPS = 256
 
 
 def stated_report_type(member: Column) -> Column:
@@ -81,7 +84,7 @@ def field_coverage(messages: DataFrame) -> DataFrame:
     )
     type_entries = F.filter(F.map_entries("sent"), lambda entry: entry["key"] == "report_type")
     report_type = stated_report_type(F.try_element_at(type_entries, F.lit(-1))["value"])
-    shapes = (
+    shapes = materialize(
         messages.withColumn("sent", parse_object(utf8_text("msg_value"), ALL_MEMBERS))
         .where(F.col("sent").isNotNull())
         .withColumns({"report_type": F.coalesce(report_type, F.lit(UNKNOWN_REPORT)), "members": members})
@@ -90,7 +93,6 @@ def field_coverage(messages: DataFrame) -> DataFrame:
     place = F.array_position("members.field", F.col("field")).cast("int")
     fields = shapes.withColumn("field", F.explode(F.array_union("members.field", F.lit(WEB_FIELDS.names))))
     counts = fields.groupBy("report_type", "field").agg(
-        F.sum("messages").alias("messages"),
         total(F.when(place > 0, F.col("messages"))).alias("sent"),
         total(F.when(F.get("members.filled", place - 1), F.col("messages"))).alias("filled"),
     )
@@ -99,27 +101,30 @@ def field_coverage(messages: DataFrame) -> DataFrame:
         .when(F.col("sent") == 0, "never_sent")
         .otherwise("kept")
     )
-    return counts.withColumn("status", status)
+    per_type = shapes.groupBy("report_type").agg(F.sum("messages").alias("messages"))
+    return lookup(counts, per_type, ["report_type"]).select(
+        "report_type", "field", "messages", "sent", "filled", status.alias("status")
+    )
 
 
 def frequent_pages(bronze: DataFrame, share: float = 0.002) -> DataFrame:
     """Page paths that hold at least ``share`` of the rows with a page, with estimated row counts.
 
-    One pass with frequent-items sketches; no shuffle by path. Every path with ``share`` of the rows is
-    reported, none with under half of that, and estimates are within a quarter of it.
+    One pass with frequent-items sketches; only the paths that a sketch retains are shuffled. Every path
+    with ``share`` of the rows is reported, none with under half of that, and an estimate is off by less
+    than a quarter of it.
     """
-    most_reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    sketches = (
+    tracked = math.ceil(24 / share)
+    summaries = materialize(
         bronze.where(~F.col("pagePath").isin(*PAGE_PLACEHOLDERS))
-        .withColumn("sketch_group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .select("pagePath", (F.spark_partition_id() % _SKETCH_GROUPS).alias("sketch_group"))
         .groupBy("sketch_group")
-        .agg(F.expr(f"approx_top_k_accumulate(pagePath, {tracked}) AS sketch"), F.count("*").alias("page_rows"))
+        .agg(F.expr(f"approx_top_k(pagePath, {tracked}, {tracked}) AS top"), F.count("*").alias("page_rows"))
     )
     return (
-        sketches.agg(
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported}) AS top"),
-            F.sum("page_rows").alias("total_rows"),
-        )
-        .select(F.inline("top").alias("pagePath", "estimated_rows"), "total_rows")
+        summaries.select(F.inline("top").alias("pagePath", "estimated_rows"))
+        .groupBy("pagePath")
+        .agg(F.sum("estimated_rows").alias("estimated_rows"))
+        .withColumn("total_rows", summaries.agg(F.sum("page_rows")).scalar())
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )

@@ -111,7 +111,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = silver.silver_table(spark, new_location(spark, "web-silver"))
     silver.write_silver(read_table(spark, data_dir, "web_bronze"), table, AS_OF)
     landed = with_landing_time(bronze.parse_messages(_messages(spark, data_dir)), AS_OF)
-    return silver.merge_silver(landed, table, AS_OF).select(*WEB_REPORT_LINE.names, "merge_action")
+    silver.merge_silver(landed, table, AS_OF)
+    return silver.with_merge_action(table).select(*WEB_REPORT_LINE.names, "merge_action")
 
 
 def silver_rows_by_report_type(spark: SparkSession, data_dir: str) -> DataFrame:

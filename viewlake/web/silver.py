@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from viewlake.functions.times import time_literal
 from viewlake.operators.joins import lookup
 from viewlake.runs import report, utc_now
-from viewlake.schemas import WEB_SILVER
+from viewlake.schemas import TEXT, WEB_SILVER, schema
 from viewlake.sinks.merge import MergeTable, superseding
-from viewlake.sinks.table import store
+from viewlake.sinks.table import Table
 from viewlake.web.cleaning import LINE_KEY, MESSAGE_POSITION, RECENCY, has_report_type, to_silver
 from viewlake.web.silver_reports import Validation, validate
 
@@ -29,6 +29,13 @@ class SilverBuild:
     validation: Validation
 
 
+@dataclass(frozen=True)
+class SilverMerge:
+    inserted: int
+    updated: int
+    kept: int
+
+
 def silver_table(spark: SparkSession, path: str, columns: StructType = WEB_SILVER) -> MergeTable:
     return MergeTable(spark, path, columns, PARTITIONS)
 
@@ -61,29 +68,39 @@ def build_silver(
     return report("build_silver", SilverBuild(bronze_rows, before, after, before - after, validate(silver.read())))
 
 
-def upsert_silver(bronze: DataFrame, silver: MergeTable, run_time: datetime | None = None) -> DataFrame:
-    """Bring new bronze rows into silver; return the rows that changed, with their ``merge_action``.
+def latest_changes(silver: MergeTable) -> Table:
+    """The rows that the latest upsert inserted or updated, with their ``merge_action``."""
+    return Table(silver.spark, f"{silver.path}/_changes/latest", schema(silver.schema, merge_action=TEXT))
+
+
+def upsert_silver(bronze: DataFrame, silver: MergeTable, run_time: datetime | None = None) -> None:
+    """Bring new bronze rows into silver, rewriting only the partitions in which a row changes.
 
     A row replaces the stored row of its line only if its message is strictly later, so late, repeated
-    and replayed messages change nothing. Only partitions with a changed row are rewritten.
+    and replayed messages change nothing.
     """
     position = F.struct(*MESSAGE_POSITION)
     is_new_line = F.col("stored_position").isNull()
     with silver.paired_with_stored(_stamped(to_silver(bronze), run_time)) as (stored, new):
-        winners = (
+        changed = latest_changes(silver).replace(
             lookup(new, stored.select(*LINE_KEY, position.alias("stored_position")), LINE_KEY, nulls_match=True)
             .where(is_new_line | (position > F.col("stored_position")))
             .withColumn("merge_action", F.when(is_new_line, "inserted").otherwise("updated"))
         )
-        changes = store(winners.select(*silver.schema.names, "merge_action"), f"{silver.path}/_changes/latest")
-    silver.rewrite(superseding(LINE_KEY)(silver.read_partitions(changes), changes.drop("merge_action")))
-    return changes
-
-
-def merge_silver(bronze: DataFrame, silver: MergeTable, run_time: datetime | None = None) -> DataFrame:
-    """Upsert new bronze rows and return all of silver, each row marked inserted, updated or kept."""
-    actions = upsert_silver(bronze, silver, run_time).select(*LINE_KEY, "merge_action")
-    merged = silver.read()
-    changed = {"inserted": 0, "updated": 0} | dict(actions.groupBy("merge_action").count().collect())
-    report("merge_silver", {**changed, "kept": merged.count() - sum(changed.values())})
-    return lookup(merged, actions, LINE_KEY, nulls_match=True).fillna({"merge_action": "kept"})
+    if changed:
+        winners = latest_changes(silver).read().drop("merge_action")
+        silver.rewrite(superseding(LINE_KEY)(silver.read_partitions(winners), winners))
+
+
+def merge_silver(bronze: DataFrame, silver: MergeTable, run_time: datetime | None = None) -> SilverMerge:
+    """Upsert new bronze rows and account for every row of the table."""
+    upsert_silver(bronze, silver, run_time)
+    actions = dict(latest_changes(silver).read().groupBy("merge_action").count().collect())
+    kept = silver.read().count() - sum(actions.values())
+    return report("merge_silver", SilverMerge(actions.get("inserted", 0), actions.get("updated", 0), kept))
+
+
+def with_merge_action(silver: MergeTable) -> DataFrame:
+    """All of silver, each row marked with what the latest upsert did to it: inserted, updated or kept."""
+    actions = latest_changes(silver).read().select(*LINE_KEY, "merge_action")
+    return lookup(silver.read(), actions, LINE_KEY, nulls_match=True).fillna({"merge_action": "kept"})
