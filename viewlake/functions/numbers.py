@@ -9,12 +9,12 @@ _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 MONEY = "decimal(20,2)"
 
 
-def matching(text: Column | str, pattern: str) -> Column:
-    """``text`` without surrounding white space if that matches ``pattern`` in full, else empty.
+def matching(text: Column, pattern: str) -> Column:
+    """``text`` without surrounding white space if that matches ``pattern`` in full, else null.
 
-    Spark's casts alone accept too much: ``nan``, ``inf``, ``1d`` and hexadecimal floats.
+    Spark's casts alone accept too much (``nan``, ``inf``, ``1d``), and are slow on the texts they reject.
     """
-    return F.regexp_extract(text, rf"(?U)\A\s*({pattern})\s*\z", 1)
+    return F.when(text.rlike(rf"(?U)\A\s*(?:{pattern})\s*\z"), F.regexp_extract(text, r"(?U)\S+", 0))
 
 
 def integer_in(text: Column) -> Column:

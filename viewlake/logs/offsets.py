@@ -24,8 +24,8 @@ _BLOCK_BITS = 16
 
 def with_saved_offset(messages: DataFrame, saved: DataFrame) -> DataFrame:
     """Add ``saved_offset``: the next offset to read, or 0 if none was saved or it cannot be read."""
-    offsets = saved.select(*LOG_PARTITION, matching("saved_text", "[0-9]{1,18}").try_cast("bigint").alias("saved"))
-    found = lookup(messages, offsets, LOG_PARTITION)
+    readable = matching(F.col("saved_text"), "[0-9]{1,18}").cast("bigint")
+    found = lookup(messages, saved.select(*LOG_PARTITION, readable.alias("saved")), LOG_PARTITION)
     return found.withColumn("saved_offset", F.coalesce("saved", F.lit(0))).drop("saved")
 
 
