@@ -25,7 +25,7 @@ from viewlake.schemas import INPUT_TABLES
 from viewlake.session import open_session
 from viewlake.sources.database import Database, ExportedDatabase, JdbcDatabase
 from viewlake.sources.listing import list_files
-from viewlake.sources.log import FileLog, KafkaLog, Log
+from viewlake.sources.log import FileLog, KafkaLog, Log, landed_since
 from viewlake.sources.tables import read_table, stream_table
 from viewlake.streaming import current_state, landing, viewing, web_feed
 from viewlake.vod import dumps, extracts, publish, recovery, snapshots, typed_tables
@@ -139,7 +139,7 @@ def build_silver(spark: SparkSession, args: Arguments):
 @_command(BRONZE, SILVER, _day("--since", "first landing day to take from bronze"), RUN_TIME)
 def merge_silver(spark: SparkSession, args: Arguments):
     """Upsert recently landed bronze rows into silver, rewriting only the partitions that change."""
-    recent = bronze.landed_since(_input(spark, args.bronze, "web_bronze"), args.since)
+    recent = landed_since(_input(spark, args.bronze, "web_bronze"), args.since)
     return silver.merge_silver(recent, silver.silver_table(spark, args.silver), args.run_time)
 
 

@@ -1,7 +1,10 @@
 """Markers and small documents on any file system that Spark can reach (HDFS, S3, local)."""
 
+import json
 import re
 import uuid
+from contextlib import suppress
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +61,33 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+class Note:
+    """A small JSON value that survives a stop in the middle of saving it.
+
+    Not every file system can replace a file atomically, so two files are written in turn and the newer
+    of those that are complete counts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._copies = (f"{path}-0.json", f"{path}-1.json")
+
+    def load(self, default: Any = None) -> Any:
+        return self._newest().get("value", default)
+
+    def save(self, value: Any) -> None:
+        serial = self._newest()["serial"] + 1
+        write_text(self._spark, self._copies[serial % 2], json.dumps({"serial": serial, "value": value}))
+
+    def _newest(self) -> dict[str, Any]:
+        versions = [{"serial": 0}]
+        for copy in self._copies:
+            if exists(self._spark, copy):
+                with suppress(json.JSONDecodeError):
+                    versions.append(json.loads(read_text(self._spark, copy)))
+        return max(versions, key=lambda version: version["serial"])
+
+
 class WorkFolder:
     """A uniquely named folder that belongs to this run: the only thing the library deletes."""
 
@@ -69,6 +99,10 @@ class WorkFolder:
     def path(self) -> str:
         return self._path
 
+    @property
+    def name(self) -> str:
+        return self._path.rpartition("/")[2]
+
     def discard(self) -> None:
         file_system, location = _locate(self._spark, self._path)
         file_system.delete(location, True)

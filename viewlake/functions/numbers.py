@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"[+-]?[0-9]+"
-_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 MONEY = "decimal(20,2)"
 
@@ -13,8 +13,10 @@ def matching(text: Column, pattern: str) -> Column:
     """``text`` without surrounding white space if that matches ``pattern`` in full, else null.
 
     Spark's casts alone accept too much (``nan``, ``inf``, ``1d``), and are slow on the texts they reject.
+    Nearly all texts are unpadded, and those take a single cheap test.
     """
-    return F.when(text.rlike(rf"(?U)\A\s*(?:{pattern})\s*\z"), F.regexp_extract(text, r"(?U)\S+", 0))
+    stripped = F.regexp_extract(text, rf"(?U)\A\s*({pattern})\s*\z", 1)
+    return F.when(text.rlike(rf"\A{pattern}\z"), text).when(stripped != "", stripped)
 
 
 def integer_in(text: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewlake.functions.text import translated
+from viewlake.functions.text import column_named, translated
 from viewlake.functions.times import iso_text, utc_wall_clock
 from viewlake.schemas import ANY_JSON, TEXT, schema
 
@@ -95,11 +95,6 @@ def to_object(*members: Column) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def json_ready(columns: T.StructType) -> list[Column]:
     """Each column in the form it takes in JSON: dates and times as ISO text, decimals as doubles.
 

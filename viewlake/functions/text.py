@@ -14,6 +14,16 @@ DEVICE_LABELS = {"mobile": "Mobile", "desktop": "Desktop", "tablet": "Tablette"}
 OTHER_DEVICE = "Autre"
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column_named(name: str) -> Column:
+    """The column with exactly this name."""
+    return F.col(quoted(name))
+
+
 def utf8_text(data: Column | str) -> Column:
     """Bytes as text. An invalid sequence becomes U+FFFD instead of failing the job."""
     return F.make_valid_utf8((F.col(data) if isinstance(data, str) else data).cast("string"))

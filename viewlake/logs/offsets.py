@@ -66,19 +66,30 @@ def consumer_lag(messages: DataFrame, saved: DataFrame) -> DataFrame:
 
 
 def lost_offsets(messages: DataFrame) -> DataFrame:
-    """Each run of absent offsets between two messages of a partition, with those messages' times."""
+    """Each run of absent offsets between two messages of a partition, with those messages' times.
+
+    Messages are gathered in words of 64 offsets. One that has both its neighbours there cannot border a
+    hole, so only the few others are put in order.
+    """
     keys = ("log_name", *LOG_PARTITION)
     position = ("msg_offset", "msg_timestamp")
-    present = messages.select(*keys, *position).distinct()
-    neighbours = with_previous(present, keys, ["msg_offset"], F.shiftright("msg_offset", _BLOCK_BITS), position)
-    return neighbours.select(
+    words = messages.groupBy(*keys, offset_word()).agg(
+        F.bit_or(offset_bit()).alias("present"), F.collect_set(F.struct(*position)).alias("messages")
+    )
+    opens_run = F.shiftleft("present", 1).bitwiseAND(offset_bit()) == 0
+    closes_run = F.shiftrightunsigned("present", 1).bitwiseAND(offset_bit()) == 0
+    run_ends = words.select(*keys, "present", F.inline("messages")).where(opens_run | closes_run)
+
+    neighbours = with_previous(run_ends, keys, ["msg_offset"], F.shiftright("msg_offset", _BLOCK_BITS), position)
+    lost = F.col("msg_offset") - F.col("previous.msg_offset") - 1
+    return neighbours.where(opens_run & (lost > 0)).select(
         *keys,
         (F.col("previous.msg_offset") + 1).alias("first_lost"),
         (F.col("msg_offset") - 1).alias("last_lost"),
-        (F.col("msg_offset") - F.col("previous.msg_offset") - 1).alias("lost"),
+        lost.alias("lost"),
         F.col("previous.msg_timestamp").alias("time_before"),
         F.col("msg_timestamp").alias("time_after"),
-    ).where(F.col("lost") > 0)
+    )
 
 
 def next_slice(messages: DataFrame, saved: DataFrame, size: int = SLICE_OFFSETS) -> DataFrame:
@@ -117,7 +128,7 @@ def copy_next_slice(
 
     rows = materialize(next_slice(messages, saved, size))
     slices = Table(spark, f"{location}/slices", _SLICES, ("topic", "kafka_partition", "slice_start"))
-    report("copy_next_slice", {"messages": slices.replace_partitions(rows)})
+    report("copy_next_slice", {"messages": slices.replace_partitions(rows)["rows"]})
 
     ends = rows.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("next_offset"))
     moved = ends.withColumn("next_offset", F.col("next_offset").cast("string")).toDF(*SAVED_OFFSETS.names)

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewlake.functions.text import quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
@@ -20,5 +22,14 @@ def one_row_each(spark: SparkSession, values: Column, name: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in columns]
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).select(F.lit(None).cast(columns).alias("row")).select("row.*").limit(0)
+
+
+def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The columns with exactly these names, whatever characters they hold."""
+    return rows.selectExpr(*map(quoted, names))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, without running anything. It ignores filters and multiplies joined sides."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

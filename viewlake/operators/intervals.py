@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlake.functions.times import day_of, hour_of, month_of, plus_seconds
+from viewlake.functions.times import day_of, hour_of, month_of, plus_seconds, slot_of
 from viewlake.operators.frames import union_all
 from viewlake.operators.joins import lookup
 
-_DAY_S = 86_400
+# A key's events are put in order in slots of this length, so that no task sorts all of them.
+_SLOT_SECONDS = 600
 
 
 def merge_spans(
@@ -17,8 +18,8 @@ def merge_spans(
 ) -> DataFrame:
     """Fuse each key's spans that overlap or lie at most ``gap`` apart, adding up the ``sums`` columns.
 
-    A key is sorted in one task. Fusing is associative, so for a key that may be hot, fuse by
-    (key, day) first: the key is then left with no more spans than fit in the calendar.
+    A key is sorted in one task. Where a key may be hot, first aggregate the spans that start in the same
+    stretch of length ``gap``: the key is then left with no more spans than fit in the calendar.
     """
     ordered = Window.partitionBy(*keys).orderBy(start, end)
     reach = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
@@ -59,7 +60,8 @@ def with_covering(rows: DataFrame, spans: DataFrame, key: str, day: Column, name
 
     ``spans`` has ``key``, ``first_day``, ``last_day`` (inclusive; null is open) and ``choice``. Spans are
     cut at the months in which there are rows, and equal cuts keep only their best choice. A month has
-    at most 496 different cuts, so each row is joined to one short list however many spans its key has.
+    at most 496 different cuts, which resolve into at most 31 stretches that do not overlap, so a row is
+    compared with few stretches and matches one at most, however many spans its key has.
     """
     months = rows.agg(F.collect_set(month_of(day))).scalar()
     ends = F.coalesce("last_day", F.lit("9999-12-31").cast("date"))
@@ -70,48 +72,58 @@ def with_covering(rows: DataFrame, spans: DataFrame, key: str, day: Column, name
             key,
             "_month",
             F.greatest("first_day", "_month").alias("first_day"),
-            F.least("last_day", F.last_day("_month")).alias("last_day"),
+            F.date_add(F.least("last_day", F.last_day("_month")), 1).alias("next_day"),
         )
         .agg(F.max("choice").alias("choice"))
         .groupBy(key, "_month")
-        .agg(F.collect_list(F.struct("choice", "first_day", "last_day")).alias("_cuts"))
+        .agg(F.collect_list(F.struct("choice", "first_day", "next_day")).alias("_cuts"))
     )
-    covering = F.filter("_cuts", lambda cut: day.between(cut["first_day"], cut["last_day"]))
-    return (
-        lookup(rows.withColumn("_month", month_of(day)), cuts, [key, "_month"])
-        .withColumn(name, F.array_max(covering)["choice"])
-        .drop("_month", "_cuts")
+    edges = F.sort_array(F.array_union("_cuts.first_day", "_cuts.next_day"))
+    since = F.col("_from")
+    covering = F.filter("_cuts", lambda cut: (cut["first_day"] <= since) & (since < cut["next_day"]))
+    stretches = (
+        cuts.withColumn("_edges", edges)
+        .select("*", F.posexplode("_edges").alias("_place", "_from"))
+        .withColumns({"_until": F.get("_edges", F.col("_place") + 1), name: F.array_max(covering)["choice"]})
+        .select(key, "_month", "_from", "_until", name)
     )
+    dated = rows.withColumn("_day", day).withColumn("_month", month_of("_day"))
+    in_stretch = (since <= F.col("_day")) & (F.col("_day") < F.col("_until"))
+    return lookup(dated, stretches, [key, "_month"], where=in_stretch).drop("_day", "_month", "_from", "_until")
 
 
-def count_within_a_day(starts: DataFrame, events: DataFrame, key: str, start: str, at: str) -> DataFrame:
-    """For each distinct row of ``starts``, its key's events from ``start`` until just before 24 hours later.
+def count_following(starts: DataFrame, events: DataFrame, key: str, start: str, at: str, seconds: int) -> DataFrame:
+    """For each distinct row of ``starts``, its key's events from ``start`` until just before ``seconds`` later.
 
-    Adds ``events`` and ``first_event_at``. The 24 hours are the rest of one calendar day and the
-    beginning of the next, so two running counts within (key, day) answer them without a range join.
+    Adds ``events`` and ``first_event_at``. Those events are the ones at or after the start less the ones
+    at or after the end, so a running count answers both without a range join. It runs backwards in time,
+    first within short slots and then over the key's slots, whose number the calendar bounds.
     """
+    end = plus_seconds(start, seconds)
+    days = starts.select(key, F.explode(F.sequence(day_of(start), day_of(end))).alias("_day")).distinct()
+    relevant = lookup(events.withColumn("_day", day_of(at)), days, [key, "_day"], "semi")
     probes = starts.select(
-        key,
-        F.struct(*starts.columns).alias("_start"),
-        F.posexplode(F.array(start, plus_seconds(start, _DAY_S))).alias("_is_end", at),
-    ).withColumn("_day", day_of(at))
-    marks = events.select(key, at, F.col(at).alias("_event_at"), day_of(at).alias("_day"))
-    marks = lookup(marks, probes.select(key, "_day").distinct(), [key, "_day"], "semi")
-
-    # At equal times a probe comes before the events: they count for a start but not for an end.
-    position = F.struct(at, F.col("_start").isNull())
-    in_day = Window.partitionBy(key, "_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def inside(aggregate: Column) -> Column:
-        before, after = (aggregate.over(in_day.orderBy(order)) for order in (position, position.desc()))
-        return F.when(F.col("_is_end") == 1, before).otherwise(after)
+        key, F.struct(*starts.columns).alias("_start"), F.posexplode(F.array(start, end)).alias("_is_end", at)
+    )
+    marks = relevant.select(key, at, F.col(at).alias("_event_at"))
+    timeline = union_all([probes, marks]).withColumn("_slot", slot_of(F.col(at), _SLOT_SECONDS))
+    number, earliest = F.count("_event_at"), F.min("_event_at")
+
+    # The default frame includes ties, so an event at the very time of a probe counts as at or after it.
+    in_slot = Window.partitionBy(key, "_slot").orderBy(F.desc(at))
+    probed = timeline.withColumns({"_in_slot": number.over(in_slot), "_next": earliest.over(in_slot)})
+    later_slots = Window.partitionBy(key).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = timeline.groupBy(key, "_slot").agg(
+        F.sum(number).over(later_slots).alias("_beyond"), F.min(earliest).over(later_slots).alias("_next_beyond")
+    )
 
+    from_here_on = F.col("_in_slot") + F.coalesce("_beyond", F.lit(0))
+    inside = F.sum(F.when(F.col("_is_end") == 1, -from_here_on).otherwise(from_here_on))
+    first_inside = F.when(inside > 0, F.min(F.coalesce("_next", "_next_beyond")))
     return (
-        union_all([probes, marks])
-        .select("_start", inside(F.count("_event_at")).alias("_count"), inside(F.min("_event_at")).alias("_min"))
-        .where(F.col("_start").isNotNull())
+        lookup(probed.where(F.col("_start").isNotNull()), beyond, [key, "_slot"])
         .groupBy("_start")
-        .agg(F.sum("_count").alias("events"), F.min("_min").alias("first_event_at"))
+        .agg(inside.alias("events"), first_inside.alias("first_event_at"))
         .select("_start.*", "events", "first_event_at")
     )
 

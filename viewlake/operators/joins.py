@@ -2,17 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.scratch import materialize
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    where: Column | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` that has few rows per key.
 
+    ``where`` is a further condition that a match must meet.
+
     Spark broadcasts ``table`` if its size is under the session's threshold. Beyond that, adaptive
     execution splits a hot key over many tasks, but only if both sides come straight from a shuffle
     and no later step relies on the join's partitioning; an aggregate by the same key on either side
@@ -22,8 +30,10 @@ def lookup(
     if not nulls_match:
         table = table.dropna(subset=list(keys))
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    if where is not None:
+        conditions.append(where)
+    return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

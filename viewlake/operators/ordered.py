@@ -83,15 +83,18 @@ def collapse_runs(
     return edge_runs.unionByName(inner_runs.drop("_block", "_piece"))
 
 
+def place_in_task() -> Column:
+    """A row's number among those of its task, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 by ``order`` without sorting them in one task.
 
     The rows are range-sorted and stored with their place in their slice. Only the size of each slice
     is collected, to turn those places into running numbers.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    slice_no = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(slice_no).count().collect())
+    placed = materialize(rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), name: place_in_task()}))
+    sizes = dict(placed.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    slice_start = F.lit(list(starts)).cast("array<bigint>")[slice_no]
-    return placed.withColumn(name, slice_start + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
+    return placed.withColumn(name, F.lit(list(starts))[F.col("_slice")] + F.col(name)).drop("_slice")

@@ -18,4 +18,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """For each key, nulls being equal, the row with the greatest ``recency`` columns."""
-    return top_per_group(rows, keys, [F.desc(name) for name in recency], 1).drop("rank")
+    # Spark sorts fastest when the first column tells rows apart, so a hash of the key goes in front of it.
+    hashed = rows.withColumn("_key_hash", F.hash(*keys))
+    newest_first = [F.desc(name) for name in recency]
+    return top_per_group(hashed, ["_key_hash", *keys], newest_first, 1).drop("rank", "_key_hash")

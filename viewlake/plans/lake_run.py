@@ -15,9 +15,11 @@ from viewlake.sinks.table import store
 from viewlake.sources.database import ExportedDatabase
 from viewlake.sources.log import stored_log
 from viewlake.sources.tables import read_table
-from viewlake.streaming.landing import ingest_vod, ingest_web, vod_bronze_table
+from viewlake.streaming.landing import ingest_vod, ingest_web
+from viewlake.vod import bronze as vod_bronze
 from viewlake.vod import recovery, snapshots
-from viewlake.web import bronze, history, silver
+from viewlake.web import bronze as web_bronze
+from viewlake.web import history, silver
 
 _SUMMARY = schema(job=TEXT, rows_written=LONG, chunks=LONG, error=TEXT)
 
@@ -43,13 +45,13 @@ def _jobs(spark: SparkSession, data_dir: str, lake: Lake, run_time: datetime) ->
     return {
         "web_bronze_ingest": _Job(
             lambda: ingest_web(web_log, web, lake.checkpoint("web"), run_time),
-            bronze.bronze_table(spark, web).read,
-            bronze.PARTITIONS,
+            web_bronze.bronze_table(spark, web).read,
+            web_bronze.PARTITIONS,
         ),
         "vod_bronze_ingest": _Job(
             lambda: ingest_vod(vod_log, vod, lake.checkpoint("vod"), run_time),
-            vod_bronze_table(spark, vod).read,
-            vod_bronze_table(spark, vod).partition_by,
+            vod_bronze.bronze_table(spark, vod).read,
+            vod_bronze.PARTITIONS,
         ),
         "web_silver_build": _Job(
             lambda: silver.build_silver(source("web_bronze"), web_silver, run_time),

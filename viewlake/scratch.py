@@ -15,6 +15,9 @@ from viewlake.files import WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By application id and shared folder: the folder that holds everything else made there.
+_APPLICATION_FOLDERS: dict[tuple[str, str], WorkFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -29,7 +32,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _work_folder(spark: SparkSession, label: str) -> WorkFolder:
-    return WorkFolder(spark, f"{shared_folder(spark)}/viewlake/{spark.sparkContext.applicationId}", label)
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    root = _APPLICATION_FOLDERS.setdefault(owner, WorkFolder(spark, owner[1], "viewlake"))
+    return WorkFolder(spark, root.path, label)
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove what this application has put in the shared folder. Its earlier results can no longer be read."""
+    for owner in list(_APPLICATION_FOLDERS):
+        if owner[0] == spark.sparkContext.applicationId:
+            _APPLICATION_FOLDERS.pop(owner).discard()
 
 
 def new_location(spark: SparkSession, label: str) -> str:

@@ -1,24 +1,20 @@
 """Merging rows into a Parquet table so that a stop at any moment loses nothing.
 
-Spark replaces a partition by deleting it and moving the new files in. A merge reads the rows that
-it replaces, so a stop between those two moves would lose them. The merged partitions are therefore
-first written to the table's ``_merges`` folder and only then copied over the table:
+Spark replaces a partition by deleting it and moving the new files in. A merge reads the rows that it
+replaces, so a stop between those two moves would lose them. The merged partitions are therefore staged
+in the table's ``_merge`` folder and only then copied over the table, and the next writer finishes a
+copy that was interrupted. A table's first merge has nothing to lose and is written directly.
 
-    _merges/<step>-<id>/rows-<id>   the merged partitions, dropped once they are in the table
-    _merges/<step>-<id>/STAGED      those rows are complete
-    _merges/<step>-<id>/APPLIED     the table holds them
-
-The next writer finishes a merge that is staged but not applied. A table has one writer at a time.
+A table has one writer at a time.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from viewlake import files
-from viewlake.files import WorkFolder
+from viewlake.files import Note, WorkFolder
 from viewlake.operators.joins import lookup
 from viewlake.scratch import materialized
 from viewlake.sinks.table import Table
@@ -26,27 +22,39 @@ from viewlake.sinks.table import Table
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@dataclass
+@dataclass(frozen=True)
+class _LastMerge:
+    batch_id: int | None = None
+    creating: bool = False
+    """The table's first merge has begun but not finished."""
+    staged_at: str | None = None
+    """Where merged partitions wait to be copied over the table."""
+
+
 class MergeTable(Table):
     """A table that is updated by rewriting the partitions that new rows fall in."""
 
-    _last_merge: WorkFolder | None = field(default=None, init=False, repr=False)
-    _applied: set[str] | None = field(default=None, init=False, repr=False)
+    def exists(self) -> bool:
+        """What an interrupted first merge left behind does not count; that merge is simply made again."""
+        return super().exists() and not self._last_merge().creating
 
     def merge(self, incoming: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the partitions of ``incoming`` with ``combine(their stored rows, incoming)``.
 
         With a ``batch_id``, a batch that is offered again after a restart is merged only once.
         """
-        if self.has_merged(batch_id):
+        if batch_id is not None and self.has_merged(batch_id):
             return
         with self.paired_with_stored(incoming) as (stored, new):
             self.rewrite(combine(stored, new), batch_id)
 
-    def has_merged(self, batch_id: int | None) -> bool:
-        """Whether an earlier run merged this batch. Finishes an interrupted merge first."""
+    def has_merged(self, batch_id: int) -> bool:
+        """Whether an earlier run merged this batch. A stream only ever repeats its latest one."""
         self.recover()
-        return batch_id is not None and _label(batch_id) in self._applied
+        last = self._last_merge()
+        if last.batch_id is not None and last.batch_id > batch_id:
+            raise RuntimeError(f"{self.path} holds batch {last.batch_id}, so it belongs to another checkpoint")
+        return last == _LastMerge(batch_id)
 
     @contextmanager
     def paired_with_stored(self, incoming: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -59,42 +67,31 @@ class MergeTable(Table):
             yield self.read(), incoming
 
     def rewrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the partitions that occur in ``rows``, which may be computed from the table itself."""
+        """Replace the partitions that occur in ``rows``, which may be read from the recovered table itself."""
+        if not self.exists():
+            self._record(_LastMerge(batch_id, creating=True))
+            self.replace_partitions(rows)
+            self._record(_LastMerge(batch_id))
+            return
+        staging = WorkFolder(self.spark, f"{self.path}/_merge", "rows")
+        Table(self.spark, staging.path, self.schema).append(rows)
+        self._record(_LastMerge(batch_id, staged_at=staging.name))
         self.recover()
-        applied, self._applied = self._applied, None
-        merge = WorkFolder(self.spark, f"{self.path}/_merges", _label(batch_id))
-        staged = WorkFolder(self.spark, merge.path, "rows")
-        self._own_columns(rows).write.parquet(staged.path)
-        files.write_text(self.spark, f"{merge.path}/STAGED")
-        self._apply(merge.path, staged.path)
-
-        # A stream only ever repeats its latest batch, so older markers of this run can go.
-        staged.discard()
-        if self._last_merge:
-            self._last_merge.discard()
-        self._last_merge, self._applied = merge, applied
+        staging.discard()
 
     def recover(self) -> None:
-        """Finish a merge that was interrupted after staging its rows."""
-        if self._applied is not None:
-            return
-        applied = set()
-        for name in files.child_names(self.spark, f"{self.path}/_merges"):
-            merge = f"{self.path}/_merges/{name}"
-            entries = files.child_names(self.spark, merge)
-            if "STAGED" in entries:
-                if "APPLIED" not in entries:
-                    self._apply(merge, f"{merge}/{next(e for e in entries if e.startswith('rows-'))}")
-                applied.add(name.rpartition("-")[0])
-        self._applied = applied
-
-    def _apply(self, merge: str, staged: str) -> None:
-        self.replace_partitions(Table(self.spark, staged, self.schema).read())
-        files.write_text(self.spark, f"{merge}/APPLIED")
-
-
-def _label(batch_id: int | None) -> str:
-    return "merge" if batch_id is None else f"batch-{batch_id}"
+        """Copy staged partitions, if there are any, over the table."""
+        last = self._last_merge()
+        if last.staged_at:
+            staged = Table(self.spark, f"{self.path}/_merge/{last.staged_at}", self.schema)
+            self.replace_partitions(staged.read_existing())
+            self._record(_LastMerge(last.batch_id))
+
+    def _last_merge(self) -> _LastMerge:
+        return _LastMerge(**Note(self.spark, f"{self.path}/_merge/last").load(default={}))
+
+    def _record(self, merge: _LastMerge) -> None:
+        Note(self.spark, f"{self.path}/_merge/last").save(asdict(merge))
 
 
 def aggregating(keys: Sequence[str], **aggregates: Column) -> Combine:

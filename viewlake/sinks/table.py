@@ -1,27 +1,46 @@
 """A partitioned table in the lake, with a declared schema."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import takewhile
+from operator import or_
+from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewlake import files
-from viewlake.functions.payloads import column_named
-from viewlake.operators.frames import no_rows
+from viewlake.operators.frames import estimated_bytes, no_rows, select_named
+from viewlake.schemas import TEXT, schema
 
 # The folder value under which Spark stores null and empty partition values.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The folder value shared by all texts that cannot name a folder themselves.
+_SHARED_FOLDER = "__UNUSABLE_NAME__"
+# Escaping can triple a value, and file systems allow names of 255 bytes.
+_FOLDER_VALUE_BYTES = 72
 
+# Up to this size a write fits in one task, so none of its folders needs splitting.
+_SMALL_WRITE_BYTES = 8 * 1024**2
+_SMALL_WRITE_TASKS = 32
 
-@dataclass
+Written = dict[str, Any]
+
+
+@dataclass(frozen=True)
 class Table:
     """Parquet or JSON Lines files under ``path``, in one ``column=value`` folder per partition.
 
-    Every write returns the number of rows written, counted by the write itself.
+    Every write returns its number of ``rows`` and any further aggregates that it is given by name. They
+    are taken by the tasks that write the files, so they cost no second pass and no retry counts twice.
+
+    ``free_text`` names the partition columns whose values come from outside. A value that cannot name a
+    folder would fail the whole write; it goes to a shared folder instead and is kept in
+    ``<column>_in_full``, from which reading restores it.
     """
 
     spark: SparkSession
@@ -29,6 +48,7 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    free_text: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -37,55 +57,84 @@ class Table:
         """All rows; none if the table has not been written yet."""
         return self._load([self.path] if self.exists() else [])
 
+    def read_existing(self) -> DataFrame:
+        """All rows of a table that must be there, so that a mistyped path cannot pass for an empty table."""
+        return self._load([self.path])
+
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
         """The rows of the partitions whose values occur in ``wanted``. Other folders are not even listed.
 
-        ``wanted`` may have just the leading partition columns.
+        ``wanted`` may have just the leading partition columns. One row per folder is collected.
         """
         levels = list(takewhile(set(wanted.columns).__contains__, self.partition_by))
         if not levels or not self.exists():
             return self.read()
-        values = wanted.select(*(F.col(name).cast("string") for name in levels)).distinct()
+        values = wanted.select(*(self._folder_value(name).cast("string") for name in levels)).distinct()
         return self._load(self._folders(self.path, values.collect()), basePath=self.path)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, /, **aggregates: Column) -> Written:
         """Add rows without shuffling them; meant for batches that fall in a handful of partitions."""
-        return self._write(rows, "append")
+        return self._write(self._stored_form(rows), aggregates, "append")
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, /, **aggregates: Column) -> Written:
         """Make ``rows`` the whole table."""
-        return self._write(self._clustered(rows), "overwrite", partitionOverwriteMode="static")
+        return self._write(self._clustered(rows), aggregates, "overwrite", partitionOverwriteMode="static")
 
-    def replace_partitions(self, rows: DataFrame) -> int:
+    def replace_partitions(self, rows: DataFrame, /, **aggregates: Column) -> Written:
         """Replace the partitions that occur in ``rows`` and leave the others as they are."""
-        return self._write(self._clustered(rows), "overwrite", partitionOverwriteMode="dynamic")
+        return self._write(self._clustered(rows), aggregates, "overwrite", partitionOverwriteMode="dynamic")
+
+    def _folder_value(self, name: str) -> Column:
+        value = F.col(name)
+        return F.when(_is_unusable(value), _SHARED_FOLDER).otherwise(value) if name in self.free_text else value
 
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*map(column_named, self.schema.names))
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        rows = select_named(rows, self.schema.names)
+        for name in self.free_text:
+            in_full = F.when(_is_unusable(F.col(name)), F.col(name))
+            rows = rows.withColumns({name: self._folder_value(name), f"{name}_in_full": in_full})
+        return rows
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Few files per folder. Unlike a repartition, a rebalance splits a hot folder over many tasks."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        """The stored form, shuffled so that each folder gets few files.
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+        A rebalance splits a hot folder over many tasks. It would also hand a small write to a single task,
+        to open hundreds of files one after another, so that is spread over a fixed number of tasks instead.
+        """
+        rows = self._stored_form(rows)
+        if not self.partition_by:
+            return rows
+        if estimated_bytes(rows) > _SMALL_WRITE_BYTES:
+            return rows.hint("rebalance", *self.partition_by)
+        tasks = min(self.spark.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS)
+        return rows.repartition(tasks, *self.partition_by)
+
+    def _write(self, rows: DataFrame, aggregates: dict[str, Column], mode: str, **options: str) -> Written:
         written = Observation()
-        self._own_columns(rows).observe(written, F.count("*").alias("rows")).write.save(
+        figures = (figure.alias(name) for name, figure in {"rows": F.count("*"), **aggregates}.items())
+        rows.observe(written, *figures).write.save(
             self.path, self.file_format, mode, list(self.partition_by), ignoreNullFields="false", **options
         )
-        return written.get["rows"]
+        return written.get
 
     def _load(self, folders: list[str], **options: str) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         patterns = [files.literal_pattern(folder) for folder in folders]
-        rows = self.spark.read.load(patterns, self.file_format, self.schema, mode="FAILFAST", **options)
-        return self._own_columns(rows)
+        columns = schema(self.schema, **{f"{name}_in_full": TEXT for name in self.free_text})
+        rows = self.spark.read.load(patterns, self.file_format, columns, mode="FAILFAST", **options)
+        if self.free_text:
+            # Restoring the shared folders on their own lets filters on the result still prune all others.
+            is_shared = reduce(or_, (F.col(name).eqNullSafe(_SHARED_FOLDER) for name in self.free_text))
+            restored = {name: F.coalesce(f"{name}_in_full", name) for name in self.free_text}
+            rows = rows.where(~is_shared).unionByName(rows.where(is_shared).withColumns(restored))
+        return select_named(rows, self.schema.names)
 
     def _folders(self, parent: str, partitions: list[tuple]) -> list[str]:
         """The existing folders below ``parent`` for tuples of its remaining partition values."""
         deeper = defaultdict(list)
         for value, *rest in partitions:
-            deeper[value or _NULL_PARTITION].append(tuple(rest))
+            deeper[value or _NULL_FOLDER].append(tuple(rest))
         found = []
         for name in files.child_names(self.spark, parent):
             if rests := deeper.get(unquote(name.partition("=")[2])):
@@ -93,6 +142,16 @@ class Table:
         return found
 
 
+def _is_unusable(value: Column) -> Column:
+    is_reserved = value.isin(_NULL_FOLDER, _SHARED_FOLDER)
+    return (F.octet_length(value) > _FOLDER_VALUE_BYTES) | value.contains("\0") | is_reserved
+
+
+def counts_of(column: str, values: Iterable[str]) -> dict[str, Column]:
+    """Aggregates for a write: the number of rows that have each of a few known values."""
+    return {value: F.count_if(F.col(column) == value) for value in values}
+
+
 def store(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as read back."""
     table = Table(rows.sparkSession, path, rows.schema, partition_by)

@@ -2,10 +2,10 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake import schemas
@@ -13,7 +13,7 @@ from viewlake.functions.numbers import total
 from viewlake.functions.offsets import offset_bit, offset_word
 from viewlake.functions.text import utf8_text
 from viewlake.functions.times import time_literal, utc_wall_clock
-from viewlake.operators.joins import lookup
+from viewlake.operators.ordered import place_in_task
 from viewlake.runs import utc_now
 from viewlake.scratch import materialized
 from viewlake.sinks.table import Table
@@ -21,9 +21,36 @@ from viewlake.sources.tables import BATCH_BYTES, stream_files, table_path
 
 MESSAGE_ID = ("topic", "msg_partition", "msg_offset")
 MESSAGE_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
+# Offsets start again after a log reset, so in bronze it takes the time as well to identify a message.
+LANDED_MESSAGE = ("kafka_partition", "kafka_offset", "kafka_timestamp")
+
+
+@dataclass(frozen=True, eq=False)
+class Outgoing:
+    """How a row becomes a message. Key, value and headers are sent as UTF-8 text."""
+
+    value: Column
+    time: Column
+    key: Column | None = None
+    headers: Mapping[str, Column] = field(default_factory=dict)
+
+    def columns(self) -> list[Column]:
+        entries = [F.struct(F.lit(name), _encoded(text)) for name, text in self.headers.items()]
+        return [
+            self.time.alias("msg_timestamp"),
+            _encoded(self.key).alias("msg_key"),
+            _encoded(self.value).alias("msg_value"),
+            F.array(*entries).cast(schemas.LOG["msg_headers"].dataType).alias("msg_headers"),
+        ]
+
+
+def _encoded(text: Column | None) -> Column:
+    return F.lit(text).cast("string").cast("binary")
 
 
 class Log(Protocol):
+    """What the jobs need of a message log."""
+
     spark: SparkSession
     redelivers: ClassVar[bool]
     """Whether a reader can meet the same (topic, partition, offset) more than once."""
@@ -34,23 +61,8 @@ class Log(Protocol):
     def stream(self, topics: Collection[str]) -> DataFrame:
         """The same as a stream of bounded batches."""
 
-    def publish(self, topic: str, messages: DataFrame) -> int:
-        """Append rows made by :func:`outgoing` to a topic and return their number."""
-
-
-def outgoing(value: Column, time: Column, key: Column | None = None, **headers: Column) -> list[Column]:
-    """The columns of a message to publish. Key, value and headers are sent as UTF-8 text."""
-
-    def encoded(text: Column | None) -> Column:
-        return F.lit(text).cast("string").cast("binary")
-
-    entries = [F.struct(F.lit(name), encoded(text)) for name, text in headers.items()]
-    return [
-        time.alias("msg_timestamp"),
-        encoded(key).alias("msg_key"),
-        encoded(value).alias("msg_value"),
-        F.array(*entries).cast(schemas.LOG["msg_headers"].dataType).alias("msg_headers"),
-    ]
+    def publish(self, topic: str, rows: DataFrame, message: Outgoing) -> int:
+        """Append one message per row to a topic and return their number."""
 
 
 def header(name: str) -> Column:
@@ -75,6 +87,11 @@ def with_landing_time(rows: DataFrame, run_time: datetime | None = None) -> Data
     return rows.withColumns({"ingested_at": time_literal(moment), **landing_day})
 
 
+def landed_since(bronze: DataFrame, first_day: date) -> DataFrame:
+    """The bronze rows landed on or after a day. Earlier folders are not read."""
+    return bronze.where(F.make_date(*schemas.LANDING_DAY.names) >= first_day)
+
+
 def once_each(deliveries: DataFrame) -> DataFrame:
     """One row per message. Copies fold within each task first; drop unneeded columns before calling."""
     return deliveries.dropDuplicates(list(MESSAGE_ID))
@@ -123,24 +140,26 @@ class FileLog:
         deliveries = stream_files(self.spark, self.path, schemas.LOG, self.batch_bytes)
         return deliveries.where(F.col("topic").isin(*topics))
 
-    def publish(self, topic: str, messages: DataFrame) -> int:
+    def publish(self, topic: str, rows: DataFrame, message: Outgoing) -> int:
+        """Each log partition is one task. Rows are shuffled as they are and become bulky text only there."""
         stored = Table(self.spark, f"{self.path}/topic={topic}", schemas.LOG[1:])
-        ends = stored.read().groupBy("msg_partition").agg(F.max("msg_offset").alias("last_offset"))
-
         partitions = self.partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        route = F.when(F.col("msg_key").isNull(), F.xxhash64("msg_value", "msg_headers"))
-        routed = messages.withColumn(
-            "msg_partition", F.pmod(route.otherwise(F.xxhash64("msg_key")), F.lit(partitions)).cast("int")
-        )
-        place = F.count("*").over(
-            Window.partitionBy("msg_partition")
-            .orderBy("msg_timestamp")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        placed = lookup(routed.withColumn("place", place), ends, ["msg_partition"])
-        return stored.append(
-            placed.withColumn("msg_offset", F.coalesce("last_offset", F.lit(-1)) + F.col("place"))
+        ends = dict(stored.read().groupBy("msg_partition").max("msg_offset").collect())
+        next_offsets = F.lit([ends.get(number, -1) + 1 for number in range(partitions)])
+
+        # Equal keys share a partition. Messages without a key are spread by their headers, or else their value.
+        key = _encoded(message.key)
+        keyless_route = F.xxhash64(*(message.headers.values() or [message.value]))
+        route = F.when(key.isNull(), keyless_route).otherwise(F.xxhash64(key))
+        routed = (
+            rows.withColumn("_partition", F.pmod(route, F.lit(partitions)).cast("int"))
+            .repartitionById(partitions, "_partition")
+            .sortWithinPartitions(message.time)
         )
+        partition = F.col("_partition")
+        offset = next_offsets[partition] + place_in_task()
+        messages = routed.select(partition.alias("msg_partition"), offset.alias("msg_offset"), *message.columns())
+        return stored.append(messages)["rows"]
 
 
 def stored_log(spark: SparkSession, folder: str, name: str) -> FileLog:
@@ -168,8 +187,9 @@ class KafkaLog:
         options = {"maxOffsetsPerTrigger": str(self.batch_messages), **self._reading(topics)}
         return self._as_messages(self.spark.readStream.load(format="kafka", **options))
 
-    def publish(self, topic: str, messages: DataFrame) -> int:
-        records = messages.select("msg_key", "msg_value", "msg_headers").toDF("key", "value", "headers")
+    def publish(self, topic: str, rows: DataFrame, message: Outgoing) -> int:
+        """Kafka stamps the messages itself. A task that is retried may send its messages again."""
+        records = rows.select(*message.columns()).drop("msg_timestamp").toDF("key", "value", "headers")
         options = {"kafka.bootstrap.servers": self.servers, **self.options}
         with materialized(records) as ready:
             ready.write.save(format="kafka", mode="append", topic=topic, **options)

@@ -7,7 +7,7 @@ from viewlake.schemas import INT, LONG, TEXT, TIME, schema
 from viewlake.sinks.merge import MergeTable
 from viewlake.sources.log import MESSAGE_ORDER, Log
 from viewlake.streaming.deliveries import DeliveryLedger
-from viewlake.streaming.runner import run_stream
+from viewlake.streaming.runner import run_stream, with_cached_batch
 from viewlake.vod.dumps import KEYED_TOPICS, RECORD, keyed_records
 
 KEY_BUCKETS = 4
@@ -42,7 +42,7 @@ def follow_current_state(
         current.merge(versions.select(*_CURRENT.names), _keep_latest, batch_id)
 
     records = keyed_records(log.stream(KEYED_TOPICS)).drop("msg_value")
-    run_stream(records, f"{location}/checkpoint", upsert, every)
+    run_stream(records, f"{location}/checkpoint", with_cached_batch(upsert), every)
     return current.read().drop("key_bucket")
 
 

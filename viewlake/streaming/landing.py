@@ -3,30 +3,29 @@
 Three things could land a message twice or not at all, and each has its guard:
 
 * the log delivers it again: the delivery ledger knows its offset;
-* the job stops between appending a batch and saving its progress: the batch has left a marker, and
-  on its second attempt appends only the rows that the table lacks;
-* one topic's folder cannot be written: its messages are parked beside the checkpoint while the
-  other topics go on, and are landed as soon as that works again.
+* the job stops between appending a batch and saving its progress: the attempt was noted beforehand,
+  and the next one appends only the rows that the table lacks;
+* one topic cannot be written: its messages are parked beside the checkpoint while the other topics
+  go on, and are landed as soon as that works again.
 """
 
-import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake import files
 from viewlake.feeds import VOD_TOPIC_TABLES, WEB_TOPIC
-from viewlake.functions.text import translated, utf8_text
-from viewlake.runs import as_json, describe, logger, report
-from viewlake.schemas import LOG, VOD_BRONZE
-from viewlake.sinks.table import Table
-from viewlake.sources.log import Log, envelope, once_each, with_landing_time
+from viewlake.files import Note
+from viewlake.runs import describe, logger, report, utc_now
+from viewlake.sinks.table import Table, Written
+from viewlake.sources.log import LANDED_MESSAGE, Log, landed_since, with_landing_time
 from viewlake.streaming.deliveries import DeliveryLedger
-from viewlake.streaming.runner import run_stream
-from viewlake.web import bronze
+from viewlake.streaming.parking import ParkedMessages
+from viewlake.streaming.runner import run_stream, with_cached_batch
+from viewlake.vod import bronze as vod_bronze
+from viewlake.web import bronze as web_bronze
 
 WEB_POLL_SECONDS = 60
 VOD_POLL_SECONDS = 120
@@ -44,42 +43,43 @@ class TopicProgress:
         self.rows_landed += later.rows_landed
         for partition, offset in later.next_offsets.items():
             self.next_offsets[partition] = max(offset, self.next_offsets.get(partition, offset))
-        self.error = later.error
+        self.error = later.error or self.error
+
+
+@dataclass(frozen=True, eq=False)
+class Destination:
+    """A bronze table and how messages get into it."""
+
+    table: Table
+    to_rows: Callable[[DataFrame], DataFrame]
+    """Turns messages into table rows, all but their landing time."""
+    topics: Mapping[str, Column]
+    """The topics to land, each with the condition that tells its rows in the table."""
+    identity: Sequence[str] = LANDED_MESSAGE
+    """The columns that tell rows apart."""
 
 
 class Landing:
-    """Appends the messages of some topics to a table.
+    """A stream from ``log`` to ``destination``, which keeps its progress under ``checkpoint``.
 
-    ``to_rows`` turns messages into table rows and keeps their ``topic``; ``identity`` names the columns
-    that tell those rows apart.
+    Rows are stamped with ``run_time``, or without one with the time at which they are written.
     """
 
-    def __init__(
-        self,
-        log: Log,
-        topics: Collection[str],
-        table: Table,
-        checkpoint: str,
-        to_rows: Callable[[DataFrame], DataFrame],
-        identity: Sequence[str],
-    ):
-        self._spark = log.spark
+    def __init__(self, log: Log, destination: Destination, checkpoint: str, run_time: datetime | None = None):
         self._log = log
-        self._topics = list(topics)
-        self._table = table
+        self._destination = destination
         self._checkpoint = checkpoint
-        self._to_rows = to_rows
-        self._identity = list(identity)
+        self._run_time = run_time
         self._ledger = DeliveryLedger(log, f"{checkpoint}/deliveries")
-        self._totals = {topic: TopicProgress() for topic in topics}
+        self._parked = ParkedMessages(log.spark, f"{checkpoint}/parked")
+        self._last_attempt = Note(log.spark, f"{checkpoint}/attempt")
+        self._totals = {topic: TopicProgress() for topic in destination.topics}
 
     def run(self, every: int | None = None) -> dict[str, TopicProgress]:
-        """Land what the log holds, or keep polling it; return this run's totals per topic.
-
-        The figures of each batch are logged and kept as ``<checkpoint>/batches/<id>.json``.
-        """
+        """Land what the log holds, or keep polling it. Reports each batch; returns the totals per topic."""
         self._land_parked()
-        run_stream(self._log.stream(self._topics), f"{self._checkpoint}/stream", self._land_batch, every)
+        messages = self._log.stream(self._destination.topics)
+        run_stream(messages, f"{self._checkpoint}/stream", with_cached_batch(self._land_batch), every)
         return self._totals
 
     def _land_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -87,101 +87,88 @@ class Landing:
         progress: dict[str, TopicProgress] = {}
         for topic, partition, last in batch.groupBy("topic", "msg_partition").max("msg_offset").collect():
             progress.setdefault(topic, TopicProgress()).next_offsets[partition] = last + 1
+        if not progress:
+            return
 
         messages = self._ledger.first_deliveries(batch, batch_id)
-        marker = f"{self._checkpoint}/batches/{batch_id}.json"
-        tried_before = files.exists(self._spark, marker)
-        files.write_text(self._spark, marker)
+        first_tried_on, is_replay = self._note_attempt(batch_id)
         try:
-            for topic, rows in self._append(messages, progress, tried_before).items():
-                progress[topic].rows_landed = rows
+            written = self._append(messages, first_tried_on if is_replay else None)
+            for topic, figures in progress.items():
+                figures.rows_landed = written[topic]
         except Exception:
-            if len(self._topics) == 1:
+            if len(self._destination.topics) == 1:
                 raise
             logger.exception("Batch %d failed as a whole; landing it topic by topic", batch_id)
             for topic, figures in progress.items():
-                self._append_or_park(messages.where(F.col("topic") == topic), topic, figures)
+                of_topic = messages.where(F.col("topic") == topic)
+                if not self._try_again(topic, of_topic, first_tried_on, figures):
+                    self._parked.park(topic, of_topic, first_tried_on)
 
-        files.write_text(self._spark, marker, as_json(report("landing", {"batch": batch_id, "topics": progress})))
+        report("landing", {"batch": batch_id, "topics": progress})
         for topic, figures in progress.items():
             self._totals[topic].add(figures)
 
-    def _append(self, messages: DataFrame, topics: Collection[str], tried_before: bool) -> dict[str, int]:
-        """Append the messages' rows and return their number per topic."""
-        rows = self._to_rows(messages)
-        if tried_before:
+    def _land_parked(self) -> None:
+        for topic, messages, tried_on in self._parked.waiting():
+            if self._try_again(topic, messages, tried_on, self._totals[topic]):
+                self._parked.release(topic)
+
+    def _note_attempt(self, batch_id: int) -> tuple[date, bool]:
+        """Note that the batch is about to be written; return its first landing day and whether it is a replay."""
+        last = self._last_attempt.load(default={})
+        is_replay = last.get("batch_id") == batch_id
+        today = (self._run_time or utc_now()).date()
+        first_day = min(today, date.fromisoformat(last["day"])) if is_replay else today
+        self._last_attempt.save({"batch_id": batch_id, "day": first_day.isoformat()})
+        return first_day, is_replay
+
+    def _append(self, messages: DataFrame, tried_since: date | None) -> Written:
+        """Append the messages, but for those that attempts since that day have landed; count them by topic."""
+        table, topics = self._destination.table, self._destination.topics
+        rows = with_landing_time(self._destination.to_rows(messages), self._run_time)
+        if tried_since:
+            identity = list(self._destination.identity)
             lowest, highest = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-            stored = self._table.read_partitions(rows.select(*self._identity))
-            rows = rows.join(stored.where(F.col("kafka_offset").between(lowest, highest)), self._identity, "anti")
-        landed = Observation()
-        self._table.append(rows.observe(landed, *(F.count_if(F.col("topic") == t).alias(t) for t in topics)))
-        return landed.get
-
-    def _append_or_park(self, messages: DataFrame, topic: str, figures: TopicProgress) -> None:
-        if not self._try_again(messages, topic, figures):
-            parked = f"{self._checkpoint}/parked/{topic}/{uuid.uuid4().hex}"
-            messages.write.parquet(parked)
-            files.write_text(self._spark, f"{parked}/_PARKED")
-
-    def _try_again(self, messages: DataFrame, topic: str, figures: TopicProgress) -> bool:
+            stored = landed_since(table.read_partitions(rows.select(*identity)), tried_since)
+            rows = rows.join(stored.where(F.col("kafka_offset").between(lowest, highest)), identity, "anti")
+        return table.append(rows, **{topic: F.count_if(is_of_topic) for topic, is_of_topic in topics.items()})
+
+    def _try_again(self, topic: str, messages: DataFrame, tried_since: date, figures: TopicProgress) -> bool:
         try:
-            figures.rows_landed += self._append(messages, [topic], tried_before=True)[topic]
+            figures.rows_landed += self._append(messages, tried_since)[topic]
             figures.error = None
         except Exception as error:
             logger.exception("Topic %s cannot be landed", topic)
             figures.error = describe(error)
         return figures.error is None
 
-    def _land_parked(self) -> None:
-        for topic in set(files.child_names(self._spark, f"{self._checkpoint}/parked")) & set(self._topics):
-            folder = f"{self._checkpoint}/parked/{topic}"
-            parcels = [f"{folder}/{name}" for name in files.child_names(self._spark, folder)]
-            waiting = [parcel for parcel in parcels if self._is_waiting(parcel)]
-            if not waiting:
-                continue
-            messages = once_each(self._spark.read.schema(LOG).parquet(*waiting))
-            if self._try_again(messages, topic, self._totals[topic]):
-                for parcel in waiting:
-                    files.write_text(self._spark, f"{parcel}/_LANDED")
-
-    def _is_waiting(self, parcel: str) -> bool:
-        return files.exists(self._spark, f"{parcel}/_PARKED") and not files.exists(self._spark, f"{parcel}/_LANDED")
-
 
 def ingest_web(
     log: Log,
     path: str,
     checkpoint: str,
     run_time: datetime | None = None,
-    parsing: bronze.Parsing = bronze.PLAIN,
+    parsing: web_bronze.Parsing = web_bronze.PLAIN,
     every: int | None = None,
 ) -> TopicProgress:
-    """Land the web topic, parsed, in the bronze table at ``path``.
-
-    Rows are stamped with ``run_time``, or without one with the time of their batch.
-    """
-
-    def to_rows(messages: DataFrame) -> DataFrame:
-        return with_landing_time(bronze.parse_messages(messages, parsing), run_time)
-
-    table = bronze.bronze_table(log.spark, path, parsing)
-    return Landing(log, [WEB_TOPIC], table, checkpoint, to_rows, bronze.MESSAGE).run(every)[WEB_TOPIC]
-
-
-def vod_bronze_table(spark: SparkSession, path: str) -> Table:
-    """The raw video tables: one ``table_name=`` folder each, partitioned by landing day."""
-    return Table(spark, path, VOD_BRONZE, ("table_name", "year", "month", "day"))
+    """Land the web topic, parsed, in the bronze table at ``path``: once, or ``every`` so many seconds."""
+    destination = Destination(
+        web_bronze.bronze_table(log.spark, path, parsing),
+        lambda messages: web_bronze.parse_messages(messages, parsing),
+        {WEB_TOPIC: F.lit(True)},
+    )
+    return Landing(log, destination, checkpoint, run_time).run(every)[WEB_TOPIC]
 
 
 def ingest_vod(
     log: Log, path: str, checkpoint: str, run_time: datetime | None = None, every: int | None = None
 ) -> dict[str, TopicProgress]:
     """Land the ten video topics, unparsed, under ``path``, with one read of the log for all of them."""
-
-    def to_rows(messages: DataFrame) -> DataFrame:
-        table_name = translated(F.col("topic"), VOD_TOPIC_TABLES).alias("table_name")
-        raw = messages.select("topic", table_name, *envelope(), utf8_text("msg_value").alias("raw_json"))
-        return with_landing_time(raw, run_time)
-
-    table = vod_bronze_table(log.spark, path)
-    return Landing(log, VOD_TOPIC_TABLES, table, checkpoint, to_rows, ("table_name", *bronze.MESSAGE)).run(every)
+    destination = Destination(
+        vod_bronze.bronze_table(log.spark, path),
+        vod_bronze.raw_rows,
+        {topic: F.col("table_name") == table for topic, table in VOD_TOPIC_TABLES.items()},
+        vod_bronze.MESSAGE,
+    )
+    return Landing(log, destination, checkpoint, run_time).run(every)

@@ -12,7 +12,8 @@ from viewlake.scratch import new_location
 from viewlake.sources.log import stored_log
 from viewlake.sources.tables import read_table, stream_table
 from viewlake.streaming import current_state, landing, viewing, web_feed
-from viewlake.web.bronze import bronze_table
+from viewlake.vod import bronze as vod_bronze
+from viewlake.web import bronze as web_bronze
 
 
 def web_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def web_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     location = new_location(spark, "web-ingest")
     log = stored_log(spark, data_dir, "web_log")
     landing.ingest_web(log, f"{location}/bronze", f"{location}/checkpoint", AS_OF)
-    return bronze_table(spark, f"{location}/bronze").read()
+    return web_bronze.bronze_table(spark, f"{location}/bronze").read()
 
 
 def vod_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def vod_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     location = new_location(spark, "vod-ingest")
     log = stored_log(spark, data_dir, "vod_log")
     landing.ingest_vod(log, f"{location}/bronze", f"{location}/checkpoint", AS_OF)
-    return landing.vod_bronze_table(spark, f"{location}/bronze").read()
+    return vod_bronze.bronze_table(spark, f"{location}/bronze").read()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

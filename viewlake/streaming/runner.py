@@ -4,27 +4,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+BatchHandler = Callable[[DataFrame, int], None]
 
-def run_stream(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], every: int | None = None
-) -> None:
-    """Pass each non-empty micro-batch and its id to ``handle``, saving progress at ``checkpoint``.
+
+def run_stream(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: int | None = None) -> None:
+    """Pass each micro-batch and its id to ``handle``, saving progress at ``checkpoint``.
 
     Returns once everything available is read; with ``every``, polls at that many seconds until stopped.
     After a stop, the last batch may be passed again with the same rows and id.
     """
+    trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
+    query = stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=checkpoint)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
 
-    def handle_if_any(batch: DataFrame, batch_id: int) -> None:
+def with_cached_batch(handle: BatchHandler) -> BatchHandler:
+    """For a handler that goes over its batch several times: fetch and parse the batch only once."""
+
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if batch.count():
-                handle(batch, batch_id)
+            handle(batch, batch_id)
         finally:
             batch.unpersist()
 
-    trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
-    query = stream.writeStream.foreachBatch(handle_if_any).trigger(**trigger).start(checkpointLocation=checkpoint)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    return handle_cached

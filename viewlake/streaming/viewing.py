@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewlake.functions.numbers import non_negative
-from viewlake.functions.times import day_of, grain_start, plus_seconds
-from viewlake.operators.frames import union_all
-from viewlake.operators.intervals import count_within_a_day, merge_spans
+from viewlake.functions.times import day_of, grain_start, plus_seconds, slot_of
+from viewlake.operators.frames import one_row_each, union_all
+from viewlake.operators.intervals import count_following, merge_spans
 from viewlake.operators.joins import lookup
 from viewlake.operators.ranking import top_per_group
 from viewlake.schemas import DAY, FLAG, INT, LONG, TIME, schema
 from viewlake.scratch import materialized
 from viewlake.sinks.merge import MergeTable, aggregating, superseding
-from viewlake.streaming.runner import run_stream
+from viewlake.streaming.runner import run_stream, with_cached_batch
 
 GRAIN = "month"
 IDLE_SECONDS = 1800
+ACTIVATION_SECONDS = 24 * 3600
 
 _FOLDER = "period_start"
 _AUDIENCE = schema(watch_day=DAY, program_id=LONG, watchings=LONG, anonymous_watchings=LONG, watched_s=LONG)
@@ -82,21 +83,20 @@ def follow_trending(
         plays = batch.groupBy("watch_day", "content_id").agg(F.count("*").alias("watchings"))
         daily.merge(_filed_by(plays, "watch_day", grain), add_up, batch_id)
 
-        days = batch.select("watch_day").distinct()
-        nearby = _filed_by(days.select(_days_around(F.col("watch_day"), 6, 6).alias("day")), "day", grain)
-        weeks = [row.week_end for row in days.select(week_end).distinct().collect()]
-        weekly = (
-            daily.read_partitions(nearby)
-            .select(week_end, "content_id", "watchings")
-            .where(F.col("week_end").isin(weeks))
-            .groupBy("week_end", "content_id")
-            .agg(F.sum("watchings").alias("watchings"))
-        )
-        ranked = top_per_group(weekly, ["week_end"], [F.desc("watchings"), "content_id"], k)
-        trending.merge(_filed_by(ranked, "week_end", grain), superseding(["week_end"]))
+        with materialized(batch.select("watch_day").distinct().select(week_end).distinct()) as weeks:
+            nearby = _filed_by(weeks.select(_days_around(F.col("week_end"), 6, 0).alias("day")), "day", grain)
+            weekly = (
+                daily.read_partitions(nearby)
+                .select(week_end, "content_id", "watchings")
+                .transform(lookup, weeks, ["week_end"], "semi")
+                .groupBy("week_end", "content_id")
+                .agg(F.sum("watchings").alias("watchings"))
+            )
+            ranked = top_per_group(weekly, ["week_end"], [F.desc("watchings"), "content_id"], k)
+            trending.merge(_filed_by(ranked, "week_end", grain), superseding(["week_end"]))
 
     playbacks = watchings.select(day_of("created_at").alias("watch_day"), "content_id").dropna()
-    run_stream(playbacks, f"{location}/checkpoint", update, every)
+    run_stream(playbacks, f"{location}/checkpoint", with_cached_batch(update), every)
     return trending.read().drop(_FOLDER)
 
 
@@ -116,30 +116,38 @@ def follow_sessions(
     """
     sessions = _table(watchings, f"{location}/sessions", schema(_SESSIONS, absorbed=FLAG))
     idle = F.make_dt_interval(secs=F.lit(idle_seconds))
-    span = ("user_id", "session_start", "session_end")
-
-    def fused(rows: DataFrame, *keys: str) -> DataFrame:
-        return merge_spans(rows, keys, "session_start", "session_end", idle, ("watchings", "watched_s"))
+    span, sums = ("user_id", "session_start", "session_end"), ("watchings", "watched_s")
 
     def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return superseding(span)(stored.where(~F.col("absorbed")), changes)
 
+    def stored_within_reach(batch: DataFrame) -> DataFrame:
+        stored = sessions.read().where(~F.col("absorbed"))
+        if sessions.exists():
+            first_folder = batch.agg(grain_start(F.min("session_start") - idle, grain)).first()[0]
+            reach = batch.groupBy("user_id").agg(
+                (F.min("session_start") - idle).alias("earliest"), (F.max("session_end") + idle).alias("latest")
+            )
+            in_reach = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+            stored = lookup(stored.where(F.col(_FOLDER) >= first_folder), reach, ["user_id"], "semi", where=in_reach)
+        return stored.select(*_SESSIONS.names)
+
     def update(batch: DataFrame, batch_id: int) -> None:
         if sessions.has_merged(batch_id):
             return
-        reach = batch.groupBy("user_id").agg(
-            (F.min("session_start") - idle).alias("earliest"), (F.max("session_end") + idle).alias("latest")
+        # Playbacks that start within one idle time share a session, so even the busiest viewer shrinks
+        # to a few rows per hour before anything is shuffled or sorted.
+        bursts = batch.groupBy("user_id", slot_of(F.col("session_start"), idle_seconds)).agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *(F.sum(name).alias(name) for name in sums),
         )
-        first_folder = batch.agg(grain_start(F.min("session_start") - idle, grain)).first()[0]
-        recent = sessions.read().where((F.col(_FOLDER) >= first_folder) & ~F.col("absorbed"))
-        within_reach = (
-            lookup(recent, reach, ["user_id"], "inner")
-            .where((F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest")))
-            .select(*_SESSIONS.names)
+        touched = stored_within_reach(batch)
+        spans = touched.unionByName(bursts.select(*_SESSIONS.names))
+        fused = merge_spans(spans, ["user_id"], "session_start", "session_end", idle, sums)
+        changes = superseding(span)(
+            touched.withColumn("absorbed", F.lit(True)), fused.withColumn("absorbed", F.lit(False))
         )
-        new = fused(batch.withColumn("day", day_of("session_start")), "user_id", "day").drop("day")
-        current = fused(new.unionByName(within_reach), "user_id").withColumn("absorbed", F.lit(False))
-        changes = superseding(span)(within_reach.withColumn("absorbed", F.lit(True)), current)
         sessions.merge(_filed_by(changes, "session_end", grain), apply_changes, batch_id)
 
     playbacks = watchings.dropna(subset=["user_id", "created_at"]).select(
@@ -149,7 +157,7 @@ def follow_sessions(
         F.lit(1).alias("watchings"),
         non_negative("watched_s").alias("watched_s"),
     )
-    run_stream(playbacks, f"{location}/checkpoint", update, every)
+    run_stream(playbacks, f"{location}/checkpoint", with_cached_batch(update), every)
     return sessions.read().where(~F.col("absorbed")).select(*_SESSIONS.names)
 
 
@@ -181,7 +189,7 @@ def follow_activation(
         with materialized(bought.union(affected.select(*purchase)).distinct()) as purchases:
             # A batch that was interrupted may have appended its playbacks twice.
             nearby = playbacks.read_partitions(user_days(purchases, "purchased_at", 0, 1)).distinct()
-            counted = count_within_a_day(purchases, nearby, "user_id", "purchased_at", "created_at")
+            counted = count_following(purchases, nearby, "user_id", "purchased_at", "created_at", ACTIVATION_SECONDS)
             counted = _filed_by(counted.toDF(*_ACTIVATION.names), "purchased_at", grain)
             activation.merge(counted, superseding(["term_id"]))
 
@@ -190,5 +198,5 @@ def follow_activation(
         rows.select(*_PLAYBACKS.names).dropna().withColumn("is_purchase", F.lit(is_purchase))
         for rows, is_purchase in ((first_terms, True), (watchings, False))
     )
-    run_stream(both, f"{location}/checkpoint", update, every)
+    run_stream(both, f"{location}/checkpoint", with_cached_batch(update), every)
     return activation.read().drop(_FOLDER)

@@ -19,7 +19,7 @@ from viewlake.sinks.merge import MergeTable, aggregating
 from viewlake.sinks.table import Table
 from viewlake.sources.log import MESSAGE_ID, Log, with_landing_time
 from viewlake.streaming.deliveries import DeliveryLedger
-from viewlake.streaming.runner import run_stream
+from viewlake.streaming.runner import run_stream, with_cached_batch
 from viewlake.web.bronze import UNKNOWN_REPORT, parse_messages
 from viewlake.web.quality import stated_report_type
 from viewlake.web.silver import silver_table, upsert_silver
@@ -76,7 +76,7 @@ def monitor_volume(log: Log, location: str, every: int | None = None) -> DataFra
         .withColumns({"report_type": report_type, "value_bytes": F.octet_length("msg_value")})
         .select(*MESSAGE_ID, "msg_timestamp", "report_type", "value_bytes")
     )
-    run_stream(sizes, f"{location}/checkpoint", count, every)
+    run_stream(sizes, f"{location}/checkpoint", with_cached_batch(count), every)
     return volume.read().drop("day")
 
 

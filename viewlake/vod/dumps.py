@@ -130,10 +130,10 @@ def build_watchings_silver(messages: DataFrame, location: str) -> DataFrame:
     silver = Table(spark, f"{location}/silver", _WATCHINGS_SILVER, ("period",))
     quarantine = Table(spark, f"{location}/quarantine", _QUARANTINE, ("reason",))
     with materialized(check_watchings(messages.where(F.col("topic") == WATCHINGS_TOPIC))) as checked:
-        invalid = quarantine.replace(once_each(checked.where(F.col("reason").isNotNull())))
+        invalid = quarantine.replace(once_each(checked.where(F.col("reason").isNotNull())))["rows"]
         sound = checked.where(F.col("reason").isNull())
         latest = latest_per_key(sound, ["id"], MESSAGE_ORDER)
-        playbacks = silver.replace(latest.withColumn("period", period_of("created_at")))
+        playbacks = silver.replace(latest.withColumn("period", period_of("created_at")))["rows"]
         valid = count_messages(sound)
     report("build_watchings_silver", {"valid": valid, "invalid": invalid, "superseded": valid - playbacks})
     return silver.read()

@@ -54,7 +54,7 @@ def extract_tables(
 
     def extract(table: str) -> int:
         rows = lowest_ids(database.table(table), cap)
-        return Table(database.spark, f"{location}/{table}", rows.schema).replace(rows)
+        return Table(database.spark, f"{location}/{table}", rows.schema).replace(rows)["rows"]
 
     return report("extract_tables", run_each(database.spark, tables, extract))
 

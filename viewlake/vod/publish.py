@@ -3,19 +3,17 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from viewlake.feeds import VOD_TOPIC_TABLES
-from viewlake.functions.payloads import column_named, json_ready, parse_object, to_object
-from viewlake.functions.text import utf8_text
+from viewlake.functions.payloads import json_ready, to_object
+from viewlake.functions.text import column_named, utf8_text
 from viewlake.functions.times import time_literal
 from viewlake.operators.ordered import number_rows
 from viewlake.runs import Outcome, report, run_each, utc_now
-from viewlake.schemas import TEXT
 from viewlake.sources.database import Database
-from viewlake.sources.log import Log, outgoing
+from viewlake.sources.log import Log, Outgoing
 
 # The topic of each database table. The links between categories are the lake's "categories".
 TABLE_TOPICS = {
@@ -23,8 +21,8 @@ TABLE_TOPICS = {
 }
 
 
-def table_messages(rows: DataFrame, sent_at: datetime) -> DataFrame:
-    """One message per row, holding all its columns, keyed by ``id``.
+def publish_rows(rows: DataFrame, log: Log, topic: str, sent_at: datetime) -> int:
+    """Publish one message per row, holding all its columns, keyed by ``id``; return their number.
 
     A table without that column is keyed by a running number along its sorted rows, so the same rows
     get the same keys in every dump.
@@ -32,7 +30,7 @@ def table_messages(rows: DataFrame, sent_at: datetime) -> DataFrame:
     value = to_object(*json_ready(rows.schema))
     if "id" not in rows.columns:
         rows = number_rows(rows, [column_named(name) for name in rows.columns], "id")
-    return rows.select(*outgoing(value, time_literal(sent_at), key=F.col("id")))
+    return log.publish(topic, rows, Outgoing(value, time_literal(sent_at), key=F.col("id")))
 
 
 def publish_tables(
@@ -45,23 +43,30 @@ def publish_tables(
     sent_at = sent_at or utc_now()
 
     def publish(table: str) -> int:
-        return log.publish(TABLE_TOPICS[table], table_messages(database.table(table), sent_at))
+        return publish_rows(database.table(table), log, TABLE_TOPICS[table], sent_at)
 
     return report("publish_tables", run_each(database.spark, tables, publish))
 
 
 def spot_check(messages: DataFrame) -> DataFrame:
     """Dumped messages with their member counts and one member of each kind read back from the JSON."""
-    sent = F.col("sent")
-    text = utf8_text("msg_value")
-    return messages.withColumn("sent", parse_object(text, MapType(TEXT, TEXT))).select(
-        "topic",
-        utf8_text("msg_key").alias("msg_key"),
-        text.alias("msg_value"),
-        F.size(sent).alias("members"),
-        (F.size(sent) - F.size(F.array_compact(F.map_values(sent)))).alias("null_members"),
-        sent["created_at"].alias("created_at_text"),
-        F.coalesce(sent["birth_date"], sent["start_date"]).alias("date_text"),
-        F.coalesce(sent["progress_pct"], sent["amount"]).try_cast("double").alias("decimal_value"),
-        F.coalesce(sent["origin"], sent["display_name"], sent["title"]).alias("text_value"),
+
+    def member(sql_type: str, *names: str) -> Column:
+        return F.coalesce(*(F.try_variant_get("sent", f"$.{name}", sql_type) for name in names))
+
+    values = F.map_values(F.col("sent").cast("map<string,variant>"))
+    return (
+        messages.select("topic", utf8_text("msg_key").alias("msg_key"), utf8_text("msg_value").alias("msg_value"))
+        .withColumn("sent", F.parse_json("msg_value"))
+        .withColumns(
+            {
+                "members": F.size(values),
+                "null_members": F.size(F.filter(values, lambda value: F.is_variant_null(value))),
+                "created_at_text": member("string", "created_at"),
+                "date_text": member("string", "birth_date", "start_date"),
+                "decimal_value": member("double", "progress_pct", "amount"),
+                "text_value": member("string", "origin", "display_name", "title"),
+            }
+        )
+        .drop("sent")
     )

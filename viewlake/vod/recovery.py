@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewlake import files
 from viewlake.feeds import VIEWING_START
 from viewlake.functions.payloads import json_ready
 from viewlake.functions.times import month_of, period_of
@@ -15,11 +14,10 @@ from viewlake.operators import calendars
 from viewlake.operators.frames import no_rows
 from viewlake.runs import report
 from viewlake.schemas import WATCHINGS
-from viewlake.sinks.table import Table
+from viewlake.sinks.periods import PeriodTable
+from viewlake.sinks.table import counts_of
 from viewlake.sources.listing import with_landed_at
 
-_COMPLETE = "_COMPLETE"
-
 
 @dataclass(frozen=True)
 class MonthOutcome:
@@ -50,9 +48,9 @@ def _as_records(watchings: DataFrame) -> DataFrame:
     return watchings.select(period_of("created_at").alias("period"), *json_ready(watchings.schema))
 
 
-def recovered_table(spark: SparkSession, path: str, source_columns: StructType = WATCHINGS) -> Table:
+def recovered_table(spark: SparkSession, path: str, source_columns: StructType = WATCHINGS) -> PeriodTable:
     """The recovered months: JSON Lines, which unlike one array per month can be split among tasks."""
-    return Table(spark, path, _as_records(no_rows(spark, source_columns)).schema, ("period",), "json")
+    return PeriodTable(spark, path, _as_records(no_rows(spark, source_columns)).schema, ("period",), "json")
 
 
 def recover_months(
@@ -63,27 +61,19 @@ def recover_months(
     A month is present if the listing has its statistics file or an earlier run marked its folder
     complete. The mark is set after the data, so a half-written month is recovered again.
     """
-    spark = watchings.sparkSession
+    table = recovered_table(watchings.sparkSession, path, watchings.schema)
     months = sorted(_listed_months(listing, first, run_month).collect())
-
-    def mark(period: str) -> str:
-        return f"{path}/period={period}/{_COMPLETE}"
-
     missing = {
         period: (month, calendars.next_month(month))
         for month, period, landed_at in months
-        if landed_at is None and not files.exists(spark, mark(period))
+        if landed_at is None and not table.has(period)
     }
-    table = recovered_table(spark, path, watchings.schema)
     wanted = calendars.within_spans(F.col("created_at"), missing.values())
-    table.replace_partitions(_as_records(watchings.where(wanted)))
-
-    written = dict(table.read().where(F.col("period").isin(*missing)).groupBy("period").count().collect())
-    for period in written:
-        files.write_text(spark, mark(period))
+    written = table.land(_as_records(watchings.where(wanted)), **counts_of("period", missing))
 
     def outcome(period: str) -> MonthOutcome:
-        status = "recovered" if period in written else "empty" if period in missing else "present"
-        return MonthOutcome(period, status, written.get(period, 0))
+        if period not in missing:
+            return MonthOutcome(period, "present", 0)
+        return MonthOutcome(period, "recovered" if written[period] else "empty", written[period])
 
     return report("recover_months", [outcome(row.period) for row in months])

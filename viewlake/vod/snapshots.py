@@ -6,12 +6,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.functions.payloads import column_named
+from viewlake.functions.text import column_named
 from viewlake.functions.times import day_of
 from viewlake.operators import calendars
 from viewlake.operators.frames import union_all
 from viewlake.runs import Outcome, report, run_each, succeeded
 from viewlake.schemas import DAY, LONG, schema
+from viewlake.sinks.periods import PeriodTable
 from viewlake.sinks.table import Table
 from viewlake.sources.database import Database
 from viewlake.sources.listing import with_landed_at
@@ -22,17 +23,14 @@ SNAPSHOT = ("table_name", "snapshot_date")
 _ONE_DAY = timedelta(days=1)
 
 
-def _snapshot_table(source: DataFrame, location: str, table: str) -> Table:
+def _snapshot_table(source: DataFrame, location: str, table: str) -> PeriodTable:
     columns = schema(source.schema, snapshot_date=DAY)
-    return Table(source.sparkSession, f"{location}/{table}", columns, ("snapshot_date",))
+    return PeriodTable(source.sparkSession, f"{location}/{table}", columns, ("snapshot_date",))
 
 
-def _land_days(database: Database, location: str, table: str, days: Iterable[date]) -> int:
-    source = database.table(table)
+def _created_on(source: DataFrame, days: Iterable[date]) -> DataFrame:
     rows = source.where(calendars.within_spans(F.col("created_at"), ((day, day + _ONE_DAY) for day in days)))
-    return _snapshot_table(source, location, table).replace_partitions(
-        rows.withColumn("snapshot_date", day_of("created_at"))
-    )
+    return rows.withColumn("snapshot_date", day_of("created_at"))
 
 
 def snapshot_previous_day(
@@ -42,9 +40,12 @@ def snapshot_previous_day(
 
     A rerun replaces that day's folders. A table that fails does not stop the others.
     """
-    days = [run_date - _ONE_DAY]
-    outcomes = run_each(database.spark, tables, lambda table: _land_days(database, location, table, days))
-    return report("snapshot_previous_day", outcomes)
+
+    def copy(table: str) -> int:
+        source = database.table(table)
+        return _snapshot_table(source, location, table).land(_created_on(source, [run_date - _ONE_DAY]))["rows"]
+
+    return report("snapshot_previous_day", run_each(database.spark, tables, copy))
 
 
 def snapshot_rows(database: Database, location: str, tables: Sequence[str] = SNAPSHOT_TABLES) -> DataFrame:
@@ -87,16 +88,21 @@ def catch_up(
     last: date,
     tables: Sequence[str] = SNAPSHOT_TABLES,
 ) -> list[Outcome]:
-    """Land every snapshot of the period that the listing lacks, with one scan per table.
+    """Land every snapshot of the period that the lake lacks, with one scan per table; return their rows.
 
-    Returns the rows of each table. A rerun replaces the same folders, so no row is ever there twice.
+    Days in the listing and days that are complete under ``location`` are left alone, so a rerun after a
+    stop takes up only the rest.
     """
     missing = missing_snapshots(listing, first, last, tables)
-    days = dict(missing.groupBy("table_name").agg(F.collect_list("snapshot_date")).collect())
-    outcomes = run_each(
-        database.spark, tables, lambda table: _land_days(database, location, table, days.get(table, []))
-    )
-    return report("catch_up", outcomes)
+    unlisted = dict(missing.groupBy("table_name").agg(F.collect_list("snapshot_date")).collect())
+
+    def copy(table: str) -> int:
+        source = database.table(table)
+        stored = _snapshot_table(source, location, table)
+        days = [day for day in unlisted.get(table, []) if not stored.has(day)]
+        return stored.land(_created_on(source, days))["rows"]
+
+    return report("catch_up", run_each(database.spark, tables, copy))
 
 
 def snapshot_contents(wanted: DataFrame, location: str, tables: Sequence[str] = SNAPSHOT_TABLES) -> DataFrame:

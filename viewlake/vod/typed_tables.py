@@ -8,23 +8,24 @@ grow, so files that are already written stay readable and nothing is rewritten o
 * a value that fits no column of its member is kept as JSON text in the ``rescued`` map.
 """
 
-import json
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, MapType
 
-from viewlake import files
 from viewlake.feeds import VOD_TOPIC_TABLES
-from viewlake.functions.payloads import ALL_MEMBERS, column_named, distinct_members
-from viewlake.functions.text import translated
+from viewlake.files import Note
+from viewlake.functions.numbers import total
+from viewlake.functions.payloads import ALL_MEMBERS, distinct_members, is_filled
+from viewlake.functions.text import column_named, translated
 from viewlake.functions.times import day_of, parse_iso_time
 from viewlake.operators.frames import no_rows, union_all
 from viewlake.operators.ranking import top_per_group
-from viewlake.runs import report, run_each, succeeded
+from viewlake.runs import as_json, report, run_each, succeeded
 from viewlake.schemas import DAY, DOUBLE, FLAG, INT, LONG, TEXT, TIME, schema
 from viewlake.scratch import materialized
 from viewlake.sinks.merge import MergeTable, superseding
@@ -54,6 +55,7 @@ _HOLDS = {
     "string": tuple(_TYPES),
 }
 _FIXED = schema(msg_partition=INT, msg_offset=LONG, msg_timestamp=TIME, rescued=MapType(TEXT, TEXT), dump_date=DAY)
+_COLUMN = schema(name=TEXT, member=TEXT, data_type=TEXT, schema_version=INT)
 _CATALOGUE = schema(
     table_name=TEXT,
     column_name=TEXT,
@@ -69,6 +71,8 @@ _CATALOGUE = schema(
 
 @dataclass(frozen=True)
 class TypedColumn:
+    """A column, the JSON member that fills it, and the schema version that added it."""
+
     name: str
     member: str
     data_type: str
@@ -100,14 +104,14 @@ def _free_name(member: str, data_type: str, columns: list[TypedColumn]) -> str:
     return next(name for name in names if name.lower() not in taken)
 
 
+def _schema_note(spark: SparkSession, path: str) -> Note:
+    location, _, table = path.rpartition("/")
+    return Note(spark, f"{location}/_schemas/{table}")
+
+
 def stored_columns(spark: SparkSession, path: str) -> list[TypedColumn]:
-    """The columns of the table at ``path``: those of its latest schema file that was written in full."""
-    for name in reversed(files.child_names(spark, f"{path}/_schemas")):
-        try:
-            return [TypedColumn(**entry) for entry in json.loads(files.read_text(spark, f"{path}/_schemas/{name}"))]
-        except ValueError:
-            continue
-    return []
+    """The inferred columns of the table at ``path``; none if it has not been written yet."""
+    return [TypedColumn(**entry) for entry in _schema_note(spark, path).load(default=[])]
 
 
 def typed_table(spark: SparkSession, path: str) -> MergeTable:
@@ -116,28 +120,34 @@ def typed_table(spark: SparkSession, path: str) -> MergeTable:
     return MergeTable(spark, path, schema(typed, _FIXED), ("dump_date",))
 
 
+def _as_written(value: Column) -> Column:
+    return F.struct(F.schema_of_variant(value).alias("sql_type"), value.cast("string").alias("text"))
+
+
 def _classified(value: Column) -> Column:
-    """A variant member's text and the narrowest type that holds it; null for a JSON null."""
-    written_as, text = F.schema_of_variant(value), value.cast("string")
+    """A written member's text and the narrowest type that holds it."""
+    sql_type, text = value["sql_type"], value["text"]
     kind = (
-        F.when(written_as.isin("BOOLEAN", "BIGINT"), F.lower(written_as))
-        .when(written_as.startswith("D"), "double")
+        F.when(sql_type.isin("BOOLEAN", "BIGINT"), F.lower(sql_type))
+        .when(sql_type.startswith("DECIMAL") | (sql_type == "DOUBLE"), "double")
+        .when(text.substr(5, 1) != "-", "string")
         .when(parse_iso_time(text).isNotNull(), "timestamp_ntz")
         .when(parse_iso_time(F.concat(text, F.lit("T00:00:00"))).isNotNull(), "date")
         .otherwise("string")
     )
-    return F.when(~F.is_variant_null(value), F.struct(kind.alias("kind"), text.alias("text")))
+    return F.struct(kind.alias("kind"), text.alias("text"))
 
 
 def _member_values(messages: DataFrame) -> DataFrame:
     """One row per message with ``members``: the kind and text of each of its non-null members."""
-    members = F.transform_values(F.map_from_entries(distinct_members(F.col("sent"))), lambda _, v: _classified(v))
+    filled = F.map_filter(F.map_from_entries(distinct_members(F.col("sent"))), lambda _, value: is_filled(value))
+    written = F.transform_values(filled, lambda _, value: _as_written(value))
     return json_objects(once_each(messages.where(F.col("topic").isin(*VOD_TOPIC_TABLES))), ALL_MEMBERS).select(
         translated(F.col("topic"), VOD_TOPIC_TABLES).alias("table_name"),
         "msg_partition",
         "msg_offset",
         "msg_timestamp",
-        F.map_filter(members, lambda _, value: value.isNotNull()).alias("members"),
+        F.transform_values(written, lambda _, value: _classified(value)).alias("members"),
     )
 
 
@@ -178,20 +188,34 @@ def _typed_rows(values: DataFrame, columns: list[TypedColumn]) -> DataFrame:
     )
 
 
-def _describe_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    def entry(column: TypedColumn) -> Column:
-        is_filled = column_named(column.name).isNotNull()
-        return F.struct(
-            *map(F.lit, (table, column.name, column.member, column.data_type, column.schema_version)),
-            F.count("*"),
-            F.count_if(is_filled),
-            F.count(F.col("rescued")[column.member]),
-            F.min(F.when(is_filled, F.col("msg_timestamp"))),
-        ).cast(_CATALOGUE)
-
+def _fill_patterns(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """A table's rows counted by which members they have filled and rescued, repeated for every column."""
     path = f"{location}/{table}"
-    entries = F.array(*map(entry, stored_columns(spark, path)))
-    return typed_table(spark, path).read().agg(entries.alias("entries")).select(F.inline("entries"))
+    columns = stored_columns(spark, path)
+    patterns = typed_table(spark, path).read().groupBy(
+        F.array(*(column_named(column.name).isNotNull() for column in columns)).alias("filled"),
+        F.map_keys("rescued").alias("rescued"),
+    )
+    described = F.from_json(F.lit(as_json(columns)), ArrayType(_COLUMN))
+    return patterns.agg(F.count("*").alias("rows"), F.min("msg_timestamp").alias("first_at")).select(
+        "*", F.lit(table).alias("table_name"), F.posexplode(described).alias("place", "column")
+    )
+
+
+def describe_tables(spark: SparkSession, location: str, tables: Iterable[str]) -> DataFrame:
+    """The columns of the stored tables, with their types and how well the data fits them."""
+    rows, is_filled_here = F.col("rows"), F.col("filled")[F.col("place")]
+    return (
+        union_all(_fill_patterns(spark, location, table) for table in tables)
+        .groupBy("table_name", *(f"column.{name}" for name in _COLUMN.names))
+        .agg(
+            F.sum(rows),
+            total(F.when(is_filled_here, rows)),
+            total(F.when(F.array_contains("rescued", F.col("column.member")), rows)),
+            F.min(F.when(is_filled_here, F.col("first_at"))),
+        )
+        .toDF(*_CATALOGUE.names)
+    )
 
 
 def update_typed_tables(messages: DataFrame, location: str) -> DataFrame:
@@ -209,8 +233,7 @@ def update_typed_tables(messages: DataFrame, location: str) -> DataFrame:
             known = stored_columns(spark, path)
             columns = evolve(known, kinds[table])
             if columns != known:
-                text = json.dumps([asdict(column) for column in columns], indent=1)
-                files.write_text(spark, f"{path}/_schemas/{columns[-1].schema_version:06d}.json", text)
+                _schema_note(spark, path).save([asdict(column) for column in columns])
             rows = _typed_rows(values.where(F.col("table_name") == table), columns)
             typed_table(spark, path).merge(rows, superseding(["msg_partition", "msg_offset", "msg_timestamp"]))
             return [column.name for column in columns[len(known) :]]
@@ -218,4 +241,4 @@ def update_typed_tables(messages: DataFrame, location: str) -> DataFrame:
         added_columns = report("update_typed_tables", run_each(spark, kinds, update))
     if not kinds:
         return no_rows(spark, _CATALOGUE)
-    return union_all(_describe_table(spark, location, table) for table in succeeded(added_columns))
+    return describe_tables(spark, location, succeeded(added_columns))

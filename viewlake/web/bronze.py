@@ -1,8 +1,7 @@
 """The web bronze table: messages parsed by a fixed schema, and the upkeep of its folders."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from datetime import date
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +12,11 @@ from viewlake.functions.times import day_of, parse_iso_time
 from viewlake.runs import report
 from viewlake.schemas import FLAG, INT, LONG, TEXT, TIME, WEB_BRONZE, WEB_FIELDS, schema
 from viewlake.sinks.table import Table
-from viewlake.sources.log import envelope, header
+from viewlake.sources.log import LANDED_MESSAGE, envelope, header
 
 PARTITIONS = ("year", "month", "day", "report_type")
 UNKNOWN_REPORT = "unknown"
 
-# Offsets start again after a log reset, so in bronze it takes the time as well to identify a message.
-MESSAGE = ("kafka_partition", "kafka_offset", "kafka_timestamp")
-
 POLL_COLUMNS = schema(fetched_at=TIME, poll_id=LONG, row_no=INT)
 
 
@@ -42,11 +38,13 @@ PLAIN = Parsing()
 
 
 def bronze_table(spark: SparkSession, path: str, parsing: Parsing = PLAIN) -> Table:
-    return Table(spark, path, schema(WEB_BRONZE, POLL_COLUMNS) if parsing.keep_poll else WEB_BRONZE, PARTITIONS)
+    """Parsed web messages, in one folder per landing day and report type."""
+    columns = schema(WEB_BRONZE, POLL_COLUMNS) if parsing.keep_poll else WEB_BRONZE
+    return Table(spark, path, columns, PARTITIONS, free_text=("report_type",))
 
 
 def parse_messages(messages: DataFrame, parsing: Parsing = PLAIN) -> DataFrame:
-    """The topic, envelope and web fields of each message, in a batch or a stream.
+    """The envelope and web fields of each message, in a batch or a stream.
 
     Nothing is rejected: a value that is not a JSON object gives a row of nulls of type ``unknown``.
     """
@@ -70,35 +68,30 @@ def parse_messages(messages: DataFrame, parsing: Parsing = PLAIN) -> DataFrame:
         fields["row_no"] = header("row_no").try_cast("int")
 
     parsed = messages.withColumn("sent", parse_object(utf8_text("msg_value"), schema(WEB_FIELDS, **members)))
-    return parsed.select("topic", *envelope(), *(value.alias(name) for name, value in fields.items()))
-
-
-def landed_since(bronze: DataFrame, first_day: date) -> DataFrame:
-    """The rows landed on or after a day. Earlier folders are not read."""
-    return bronze.where(F.make_date("year", "month", "day") >= first_day)
+    return parsed.select(*envelope(), *(value.alias(name) for name, value in fields.items()))
 
 
 def first_landings(bronze: DataFrame) -> DataFrame:
     """Each message as it was first landed, with its number of ``copies`` and ``last_ingested_at``."""
-    content = F.struct(*(name for name in bronze.columns if name not in MESSAGE))
+    content = F.struct(*(name for name in bronze.columns if name not in LANDED_MESSAGE))
     return (
-        bronze.groupBy(*MESSAGE)
+        bronze.groupBy(*LANDED_MESSAGE)
         .agg(
             F.min_by(content, "ingested_at").alias("first"),
             F.count("*").alias("copies"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
-        .select(*MESSAGE, "first.*", "copies", "last_ingested_at")
+        .select(*LANDED_MESSAGE, "first.*", "copies", "last_ingested_at")
     )
 
 
 def compact(bronze: DataFrame, path: str) -> DataFrame:
     """Write bronze without the copies that replays left in it to a new ``path``; return it as read back."""
     columns = schema(WEB_BRONZE, copies=LONG, last_ingested_at=TIME, empty_report_type=FLAG)
-    table = Table(bronze.sparkSession, path, columns, PARTITIONS)
+    table = replace(bronze_table(bronze.sparkSession, path), schema=columns)
     # An empty report type shares the null folder, so a flag carries it through the round trip.
-    after = table.replace(first_landings(bronze).withColumn("empty_report_type", F.col("report_type") == ""))
-    before = bronze.count()
+    kept = first_landings(bronze).withColumn("empty_report_type", F.col("report_type") == "")
+    before, after = bronze.count(), table.replace(kept)["rows"]
     report("compact_bronze", {"rows_before": before, "rows_after": after, "rows_removed": before - after})
     report_type = F.when(F.col("empty_report_type"), "").otherwise(F.col("report_type"))
     return table.read().withColumn("report_type", report_type).drop("empty_report_type")
@@ -108,7 +101,7 @@ def partition_inventory(bronze: DataFrame) -> DataFrame:
     """Per partition: rows, distinct messages, their time span, and rows landed after their day."""
     return bronze.groupBy(*PARTITIONS).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(*MESSAGE).alias("messages"),
+        F.count_distinct(*LANDED_MESSAGE).alias("messages"),
         F.min("kafka_timestamp").alias("first_message_at"),
         F.max("kafka_timestamp").alias("last_message_at"),
         F.count_if(day_of("ingested_at") > day_of("kafka_timestamp")).alias("late_rows"),

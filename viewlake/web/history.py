@@ -105,8 +105,10 @@ def named_rows(history_rows: DataFrame, windows: Windows = WHOLE_HISTORY) -> Dat
     """The complete rows of the period with their window, and their values as named, unchanged text."""
     values = by_position("dimension_values", HISTORY_REPORT.dimensions)
     values |= by_position("metric_values", HISTORY_REPORT.metrics)
+    # Compared as text, a date is parsed once instead of once for each end of the period.
+    in_period = values["date"].between(f"{windows.first:%Y%m%d}", f"{windows.last:%Y%m%d}")
     return (
-        history_rows.where(has_all_values(HISTORY_REPORT) & windows.covers(_row_day()))
+        history_rows.where(has_all_values(HISTORY_REPORT) & in_period & _row_day().isNotNull())
         .withColumns({"window_start": windows.start_of(_row_day()), **values})
         .withColumn("window_end", windows.end_of(F.col("window_start")))
         .select(*_LANDED.names)
@@ -130,15 +132,12 @@ def backfill_history(history_rows: DataFrame, location: str, windows: Windows =
     Windows outside the period stay as they are. Rejected rows go to ``<location>/rejected``.
     """
     spark = history_rows.sparkSession
-    table = history_table(spark, location)
-    landed = table.replace_partitions(named_rows(history_rows, windows))
-
+    landed = history_table(spark, location).replace_partitions(
+        named_rows(history_rows, windows), windows=F.size(F.collect_set("window_start"))
+    )
     rejected = rejected_rows(history_rows)
-    rejects = Table(spark, f"{location}/rejected", rejected.schema, ("reason",)).replace(rejected)
-
-    planned = calendars.windows(spark, windows.first, windows.last, windows.days)
-    filled = table.read_partitions(planned).select("window_start").distinct().count()
-    return report("backfill_history", Backfill(filled, landed, rejects))
+    set_aside = Table(spark, f"{location}/rejected", rejected.schema, ("reason",)).replace(rejected)
+    return report("backfill_history", Backfill(landed["windows"], landed["rows"], set_aside["rows"]))
 
 
 def history_silver(landed: DataFrame) -> DataFrame:

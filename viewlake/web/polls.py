@@ -20,7 +20,7 @@ from viewlake.runs import report
 from viewlake.schemas import DOUBLE, TEXT, all_of, schema
 from viewlake.scratch import materialized
 from viewlake.sinks.table import Table
-from viewlake.sources.log import Log, header, outgoing
+from viewlake.sources.log import Log, Outgoing, header
 
 RESPONSE = ("poll_id", "report")
 POLL_ORDER = ("fetched_at", "poll_id", "row_no")
@@ -101,18 +101,25 @@ def readings(report_rows: DataFrame, name: str) -> DataFrame:
     return lookup(named, withheld, ["poll_id"], "anti")
 
 
-def _message_value(definition: Report) -> Column:
-    # As a variant, one member can be a JSON integer in one message and a float in the next.
-    def json_number(text: Column) -> Column:
-        return F.coalesce(float_in(text).cast("variant"), integer_in(text).cast("variant"))
+def _with_json_values(rows: DataFrame) -> DataFrame:
+    """Add ``timestamp`` and each ``metric_<position>``, converted once for whichever report the row is of.
+
+    As a variant, one member can be a JSON integer in one message and a float in the next.
+    """
+    values = {"timestamp": iso_text(F.col("fetched_at"))}
+    for position in range(max(len(definition.metrics) for definition in LIVE_REPORTS.values())):
+        text = F.get("metric_values", position)
+        values[f"metric_{position}"] = F.coalesce(float_in(text).cast("variant"), integer_in(text).cast("variant"))
+    return rows.withColumns(values)
 
+
+def _message_value(definition: Report) -> Column:
     dimensions = by_position("dimension_values", definition.dimensions)
-    metrics = by_position("metric_values", definition.metrics)
     return to_object(
         F.col("report").alias("report_type"),
-        iso_text(F.col("fetched_at")).alias("timestamp"),
+        F.col("timestamp"),
         *(text.alias(field) for field, text in dimensions.items()),
-        *(json_number(text).alias(field) for field, text in metrics.items()),
+        *(F.col(f"metric_{position}").alias(field) for position, field in enumerate(definition.metrics)),
     )
 
 
@@ -124,14 +131,14 @@ def publish_polls(report_rows: DataFrame, log: Log, records_location: str) -> Pu
     """
 
     def record(name: str, rows: DataFrame) -> int:
-        return Table(log.spark, f"{records_location}/{name}", rows.schema).append(rows)
+        return Table(log.spark, f"{records_location}/{name}", rows.schema).append(rows)["rows"]
 
     value = per_report({name: _message_value(definition) for name, definition in LIVE_REPORTS.items()})
-    message = outgoing(value, F.col("fetched_at"), poll_id=F.col("poll_id"), row_no=F.col("row_no"))
+    message = Outgoing(value, F.col("fetched_at"), headers={name: F.col(name) for name in ("poll_id", "row_no")})
     with materialized(check_responses(report_rows)) as responses:
         withheld = responses.where(F.col("status") == "withheld")
         known = report_rows.where(F.col("report").isin(*LIVE_REPORTS))
-        sent = log.publish(WEB_TOPIC, lookup(known, withheld, RESPONSE, "anti").select(*message))
+        sent = log.publish(WEB_TOPIC, _with_json_values(lookup(known, withheld, RESPONSE, "anti")), message)
         figures = PublishedPolls(record("polls", poll_summary(responses)), sent, record("withheld", withheld))
     return report("publish_polls", figures)
 

@@ -20,10 +20,13 @@ from viewlake.operators.joins import lookup
 from viewlake.runs import report
 from viewlake.schemas import ANY_JSON, WEB_COUNTS, WEB_FIELDS, WEB_METRICS, all_of
 from viewlake.scratch import materialize
-from viewlake.sinks.table import store
+from viewlake.sinks.table import Table, counts_of
 from viewlake.sources.log import MESSAGE_ID, count_messages, messages_by, once_each
 from viewlake.web.bronze import UNKNOWN_REPORT
 
+# Why a message is quarantined, in the order in which it is checked.
+FAULTS = ("empty", "not_object", "no_report_type", "unknown_report", "bad_metric")
+
 # The tasks' sketches are merged in this many groups, so that no single task receives them all.
 _SKETCH_GROUPS = 256
 
@@ -67,10 +70,11 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
 
 def quarantine(messages: DataFrame, path: str) -> DataFrame:
     """Replace the quarantine at ``path`` with the faulty messages, by reason; return it as read back."""
-    faulty = store(faulty_messages(messages), path, ("reason",))
-    reasons = dict(faulty.groupBy("reason").count().collect())
-    report("quarantine", {"sound": count_messages(messages) - sum(reasons.values()), **reasons})
-    return faulty
+    faulty = faulty_messages(messages)
+    table = Table(messages.sparkSession, path, faulty.schema, ("reason",))
+    written = table.replace(faulty, **counts_of("reason", FAULTS))
+    report("quarantine", {"sound": count_messages(messages) - written.pop("rows"), **written})
+    return table.read()
 
 
 def field_coverage(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from viewlake.feeds import AS_OF, WEB_TOPIC
 from viewlake.schemas import WEB_REPORT_LINE
 from viewlake.scratch import new_location
 from viewlake.sinks.table import store
-from viewlake.sources.log import FileLog, stored_log, with_landing_time
+from viewlake.sources.log import LANDED_MESSAGE, FileLog, stored_log, with_landing_time
 from viewlake.sources.tables import read_table, read_tables
 from viewlake.web import (
     bronze,
@@ -89,7 +89,7 @@ def bronze_replay_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact bronze to the first landing of each message, and tell how many copies each had."""
     kept = bronze.compact(read_table(spark, data_dir, "web_bronze"), new_location(spark, "web-bronze"))
     landing = ("ingested_at", "report_type", "year", "month", "day")
-    return kept.select(*bronze.MESSAGE, *landing, "copies", "last_ingested_at")
+    return kept.select(*LANDED_MESSAGE, *landing, "copies", "last_ingested_at")
 
 
 def bronze_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

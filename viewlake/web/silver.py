@@ -13,7 +13,7 @@ from viewlake.operators.joins import lookup
 from viewlake.runs import report, utc_now
 from viewlake.schemas import TEXT, WEB_SILVER, schema
 from viewlake.sinks.merge import MergeTable, superseding
-from viewlake.sinks.table import Table
+from viewlake.sinks.table import Table, Written, counts_of
 from viewlake.web.cleaning import LINE_KEY, MESSAGE_POSITION, RECENCY, has_report_type, to_silver
 from viewlake.web.silver_reports import Validation, validate
 
@@ -37,7 +37,8 @@ class SilverMerge:
 
 
 def silver_table(spark: SparkSession, path: str, columns: StructType = WEB_SILVER) -> MergeTable:
-    return MergeTable(spark, path, columns, PARTITIONS)
+    """Cleaned report lines, in one folder per report type and date."""
+    return MergeTable(spark, path, columns, PARTITIONS, free_text=PARTITIONS)
 
 
 def _stamped(rows: DataFrame, run_time: datetime | None) -> DataFrame:
@@ -52,7 +53,7 @@ def write_silver(
     recency: Sequence[str] = RECENCY,
 ) -> int:
     """Replace the whole silver table with the latest row of each report line; return its row count."""
-    return silver.replace(_stamped(to_silver(bronze, keys, recency), run_time))
+    return silver.replace(_stamped(to_silver(bronze, keys, recency), run_time))["rows"]
 
 
 def build_silver(
@@ -73,31 +74,32 @@ def latest_changes(silver: MergeTable) -> Table:
     return Table(silver.spark, f"{silver.path}/_changes/latest", schema(silver.schema, merge_action=TEXT))
 
 
-def upsert_silver(bronze: DataFrame, silver: MergeTable, run_time: datetime | None = None) -> None:
+def upsert_silver(bronze: DataFrame, silver: MergeTable, run_time: datetime | None = None) -> Written:
     """Bring new bronze rows into silver, rewriting only the partitions in which a row changes.
 
     A row replaces the stored row of its line only if its message is strictly later, so late, repeated
-    and replayed messages change nothing.
+    and replayed messages change nothing. Returns the numbers of rows ``inserted`` and ``updated``.
     """
     position = F.struct(*MESSAGE_POSITION)
     is_new_line = F.col("stored_position").isNull()
     with silver.paired_with_stored(_stamped(to_silver(bronze), run_time)) as (stored, new):
-        changed = latest_changes(silver).replace(
+        changes = (
             lookup(new, stored.select(*LINE_KEY, position.alias("stored_position")), LINE_KEY, nulls_match=True)
             .where(is_new_line | (position > F.col("stored_position")))
             .withColumn("merge_action", F.when(is_new_line, "inserted").otherwise("updated"))
         )
-    if changed:
+        changed = latest_changes(silver).replace(changes, **counts_of("merge_action", ("inserted", "updated")))
+    if changed["rows"]:
         winners = latest_changes(silver).read().drop("merge_action")
         silver.rewrite(superseding(LINE_KEY)(silver.read_partitions(winners), winners))
+    return changed
 
 
 def merge_silver(bronze: DataFrame, silver: MergeTable, run_time: datetime | None = None) -> SilverMerge:
     """Upsert new bronze rows and account for every row of the table."""
-    upsert_silver(bronze, silver, run_time)
-    actions = dict(latest_changes(silver).read().groupBy("merge_action").count().collect())
-    kept = silver.read().count() - sum(actions.values())
-    return report("merge_silver", SilverMerge(actions.get("inserted", 0), actions.get("updated", 0), kept))
+    changed = upsert_silver(bronze, silver, run_time)
+    kept = silver.read().count() - changed["rows"]
+    return report("merge_silver", SilverMerge(changed["inserted"], changed["updated"], kept))
 
 
 def with_merge_action(silver: MergeTable) -> DataFrame:

@@ -9,7 +9,6 @@ from viewlake.functions.numbers import total
 from viewlake.functions.text import DEVICE_LABELS, OTHER_DEVICE
 from viewlake.operators.joins import with_share
 from viewlake.operators.ranking import top_per_group
-from viewlake.scratch import materialized
 from viewlake.web.cleaning import RECENCY
 
 TOP = 10
@@ -62,17 +61,27 @@ def validate(silver: DataFrame) -> Validation:
 
     Every report type is a folder of the table, so their list is no longer than its directory listing.
     """
-    cells = silver.groupBy("report_type", "country", "device_category_fr").agg(
-        F.count("*").alias("silver_rows"), F.sum("activeUsers").alias("activeUsers")
+    listings = ("report_type", "country", "device_category_fr")
+    totals = (
+        silver.groupingSets([[name] for name in listings], *listings)
+        .agg(F.count("*").alias("silver_rows"), _active_users())
+        .dropna(how="all", subset=listings)
+    )
+    # All countries rank against each other, while a report type or device label is alone in its group.
+    order = [F.desc("active_users"), "country"]
+    lines = top_per_group(totals, ["report_type", "device_category_fr"], order, TOP).collect()
+
+    def listing(name: str, figure: str) -> dict:
+        entries = ((line[name], line[figure]) for line in lines if line[name] is not None)
+        return dict(sorted(entries, key=lambda entry: (-entry[1], entry[0])))
+
+    by_type = listing("report_type", "silver_rows")
+    return Validation(
+        total_rows=sum(by_type.values()),
+        rows_by_report_type=by_type,
+        top_countries=listing("country", "active_users"),
+        audience_by_device=listing("device_category_fr", "active_users"),
     )
-    with materialized(cells) as summary:
-        by_type = summary.groupBy("report_type").sum("silver_rows").collect()
-        return Validation(
-            total_rows=sum(rows for _, rows in by_type),
-            rows_by_report_type=dict(sorted(by_type, key=lambda row: (-row[1], row[0]))),
-            top_countries=dict(top_countries(summary).drop("rank").collect()),
-            audience_by_device=dict(device_audience(summary).collect()),
-        )
 
 
 def top_pages_daily(silver: DataFrame, k: int = TOP) -> DataFrame:
