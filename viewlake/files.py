@@ -70,6 +70,7 @@ class Note:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
+        self._path = path
         self._copies = (f"{path}-0.json", f"{path}-1.json")
 
     def load(self, default: Any = None) -> Any:
@@ -79,6 +80,14 @@ class Note:
         serial = self._newest()["serial"] + 1
         write_text(self._spark, self._copies[serial % 2], json.dumps({"serial": serial, "value": value}))
 
+    def pin(self, value: Any) -> None:
+        """Save a setting that stored data depends on, and from then on refuse any other value for it."""
+        pinned = self.load()
+        if pinned is None:
+            self.save(value)
+        elif pinned != value:
+            raise ValueError(f"{self._path} was set to {pinned!r} and cannot be changed to {value!r}")
+
     def _newest(self) -> dict[str, Any]:
         versions = [{"serial": 0}]
         for copy in self._copies:

@@ -1 +1 @@
-"""Bookkeeping of the message logs: saved offsets, lag and lost messages."""
+"""Bookkeeping of the message logs: saved offsets, lag, and lost or repeated messages."""

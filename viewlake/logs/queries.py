@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.feeds import WEB_TOPIC
-from viewlake.logs import offsets
+from viewlake.logs import offsets, replays
 from viewlake.operators.frames import union_all
 from viewlake.scratch import new_location
 from viewlake.sources.log import stored_log
@@ -32,3 +32,8 @@ def log_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the logs. Ingestion steps over them without a word, so this is where they show."""
     return offsets.lost_offsets(_both_logs(spark, data_dir))
+
+
+def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily health of every topic: how much was delivered twice, without a key or without a value."""
+    return replays.delivery_audit(_both_logs(spark, data_dir))

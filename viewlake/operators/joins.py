@@ -45,3 +45,10 @@ def with_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> D
     sums = rows.groupBy(*keys).agg(F.sum(value).alias("_group_sum"))
     with_sums = lookup(rows, sums, keys, nulls_match=True)
     return with_sums.withColumn(name, F.try_divide(value, "_group_sum")).drop("_group_sum")
+
+
+def later_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that share their ``keys``, nulls being equal, with a row of lower ``id``: their ``original_id``."""
+    groups = rows.groupBy(*keys).agg(F.min("id").alias("original_id"), F.count("*").alias("_copies"))
+    repeated = groups.where(F.col("_copies") > 1).drop("_copies")
+    return lookup(rows, repeated, keys, "inner", where=F.col("id") != F.col("original_id"), nulls_match=True)

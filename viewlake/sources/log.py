@@ -70,6 +70,11 @@ def header(name: str) -> Column:
     return utf8_text(F.get(F.filter("msg_headers", lambda entry: entry["key"] == name), 0)["value"])
 
 
+def has_no_value() -> Column:
+    """Whether a message's value is null or has no bytes."""
+    return F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0
+
+
 def envelope() -> list[Column]:
     """A message's position, time and key under the names that bronze tables use."""
     return [
@@ -94,7 +99,7 @@ def landed_since(bronze: DataFrame, first_day: date) -> DataFrame:
 
 def once_each(deliveries: DataFrame) -> DataFrame:
     """One row per message. Copies fold within each task first; drop unneeded columns before calling."""
-    return deliveries.dropDuplicates(list(MESSAGE_ID))
+    return deliveries.dropDuplicates([*MESSAGE_ID, "msg_timestamp"])
 
 
 def messages_by(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -134,7 +139,7 @@ class FileLog:
     redelivers: ClassVar[bool] = True
 
     def read(self, topics: Collection[str]) -> DataFrame:
-        return Table(self.spark, self.path, schemas.LOG).read().where(F.col("topic").isin(*topics))
+        return Table(self.spark, self.path, schemas.LOG).read_existing().where(F.col("topic").isin(*topics))
 
     def stream(self, topics: Collection[str]) -> DataFrame:
         deliveries = stream_files(self.spark, self.path, schemas.LOG, self.batch_bytes)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.files import Note
 from viewlake.schemas import INT, LONG, TEXT, TIME, schema
 from viewlake.sinks.merge import MergeTable
 from viewlake.sources.log import MESSAGE_ORDER, Log
@@ -30,8 +31,9 @@ def follow_current_state(
     """Upsert each batch of dumped rows into ``<location>/current``, one folder per table; return them all.
 
     Each table is spread over ``key_buckets`` folders and a batch rewrites only those that its keys fall
-    in. Choose more for large tables, and keep the number for the life of the location.
+    in. Choose more for large tables; the number is fixed for the life of the location.
     """
+    Note(log.spark, f"{location}/key_buckets").pin(key_buckets)
     current = MergeTable(log.spark, f"{location}/current", _CURRENT, ("table_name", "key_bucket"))
     ledger = DeliveryLedger(log, f"{location}/deliveries")
 

@@ -2,13 +2,14 @@
 
 A job keeps its results, state and checkpoint together under one ``location``. Its tables have one
 folder per ``grain`` (day, week or month). A batch rewrites the folders that it touches, so the heavier
-the traffic, the finer the grain should be. Keep it the same for the life of the location.
+the traffic, the finer the grain should be. It is fixed for the life of the location.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewlake.files import Note
 from viewlake.functions.numbers import non_negative
 from viewlake.functions.times import day_of, grain_start, plus_seconds, slot_of
 from viewlake.operators.frames import one_row_each, union_all
@@ -33,8 +34,10 @@ _PLAYBACKS = schema(id=LONG, user_id=LONG, created_at=TIME)
 _ACTIVATION = schema(term_id=LONG, user_id=LONG, purchased_at=TIME, watchings=LONG, first_watched_at=TIME)
 
 
-def _table(stream: DataFrame, path: str, columns: StructType) -> MergeTable:
-    return MergeTable(stream.sparkSession, path, schema(columns, **{_FOLDER: DAY}), (_FOLDER,))
+def _table(stream: DataFrame, location: str, name: str, columns: StructType, grain: str) -> MergeTable:
+    spark = stream.sparkSession
+    Note(spark, f"{location}/grain").pin(grain)
+    return MergeTable(spark, f"{location}/{name}", schema(columns, **{_FOLDER: DAY}), (_FOLDER,))
 
 
 def _filed_by(rows: DataFrame, time: Column | str, grain: str) -> DataFrame:
@@ -49,7 +52,7 @@ def follow_program_audience(
     watchings: DataFrame, contents: DataFrame, location: str, grain: str = GRAIN, every: int | None = None
 ) -> DataFrame:
     """Keep playbacks and seconds watched per day and program; playbacks of no program form one too."""
-    audience = _table(watchings, f"{location}/audience", _AUDIENCE)
+    audience = _table(watchings, location, "audience", _AUDIENCE, grain)
     programs = contents.select(F.col("id").alias("content_id"), "program_id")
     sums = {name: F.sum(name) for name in ("watchings", "anonymous_watchings", "watched_s")}
 
@@ -74,8 +77,8 @@ def follow_trending(
 
     Plays are counted per day and content. A batch ranks again only the weeks that hold one of its days.
     """
-    daily = _table(watchings, f"{location}/daily_plays", _DAILY_PLAYS)
-    trending = _table(watchings, f"{location}/trending", _TRENDING)
+    daily = _table(watchings, location, "daily_plays", _DAILY_PLAYS, grain)
+    trending = _table(watchings, location, "trending", _TRENDING, grain)
     add_up = aggregating((_FOLDER, "watch_day", "content_id"), watchings=F.sum("watchings"))
     week_end = _days_around(F.col("watch_day"), 0, 6).alias("week_end")
 
@@ -114,7 +117,7 @@ def follow_sessions(
     before it. A session that grows into another stays in its folder, flagged ``absorbed``, until that
     is next rewritten, which lets readers retract it.
     """
-    sessions = _table(watchings, f"{location}/sessions", schema(_SESSIONS, absorbed=FLAG))
+    sessions = _table(watchings, location, "sessions", schema(_SESSIONS, absorbed=FLAG), grain)
     idle = F.make_dt_interval(secs=F.lit(idle_seconds))
     span, sums = ("user_id", "session_start", "session_end"), ("watchings", "watched_s")
 
@@ -169,8 +172,8 @@ def follow_activation(
     Either side may arrive first, so both are stored. A batch counts afresh the purchases that it brings
     or that one of its playbacks could match, which makes repeating a batch harmless.
     """
-    playbacks = _table(watchings, f"{location}/playbacks", _PLAYBACKS)
-    activation = _table(watchings, f"{location}/activation", _ACTIVATION)
+    playbacks = _table(watchings, location, "playbacks", _PLAYBACKS, grain)
+    activation = _table(watchings, location, "activation", _ACTIVATION, grain)
     purchase = ("term_id", "user_id", "purchased_at")
 
     def user_days(rows: DataFrame, time: str, before: int, after: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewlake.feeds import VOD_TOPIC_TABLES
 from viewlake.functions.text import translated, utf8_text
+from viewlake.logs import replays
 from viewlake.schemas import LANDING_DAY, VOD_BRONZE
 from viewlake.sinks.table import Table
 from viewlake.sources.log import LANDED_MESSAGE, envelope
@@ -24,6 +25,11 @@ def raw_rows(messages: DataFrame) -> DataFrame:
     return messages.select(table_name, *envelope(), utf8_text("msg_value").alias("raw_json"))
 
 
+def compact(bronze: DataFrame, path: str) -> DataFrame:
+    """Write the tables without the copies that replays left in them to a new ``path``; return them as read back."""
+    return replays.compact(bronze, MESSAGE, bronze_table(bronze.sparkSession, path))
+
+
 def as_messages(bronze: DataFrame) -> DataFrame:
     """Bronze rows as the messages that they were, so that jobs on the log can reach back beyond its retention."""
     topics = {table: topic for topic, table in VOD_TOPIC_TABLES.items()}

@@ -15,7 +15,7 @@ from viewlake.runs import report
 from viewlake.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
 from viewlake.scratch import materialize, materialized
 from viewlake.sinks.table import Table, store
-from viewlake.sources.log import MESSAGE_ID, MESSAGE_ORDER, count_messages, messages_by, once_each
+from viewlake.sources.log import MESSAGE_ID, MESSAGE_ORDER, count_messages, has_no_value, messages_by, once_each
 
 WATCHINGS_TOPIC = "vod-watchings"
 # Category links have no id, so the keys on their topic name no row.
@@ -96,7 +96,7 @@ def check_watchings(messages: DataFrame) -> DataFrame:
     sent = F.col("sent")
     text = utf8_text("msg_value")
     reason = (
-        F.when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "empty")
+        F.when(has_no_value(), "empty")
         .when(sent.isNull(), "not_object")
         .when(sent["id"].isNull(), "bad_id")
         .when(F.col("created_at").isNull(), "bad_created_at")

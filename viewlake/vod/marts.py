@@ -1,15 +1,19 @@
 """Wide tables for analysts: one row per playback, per account and per content reacted to."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.numbers import MONEY, non_negative
 from viewlake.functions.text import device_label, place_name
-from viewlake.functions.times import day_of, period_of
+from viewlake.functions.times import day_of, period_of, time_literal
 from viewlake.operators.intervals import with_covering
 from viewlake.operators.joins import lookup
-from viewlake.schemas import LONG, schema
-from viewlake.sinks.table import Table
+from viewlake.runs import report
+from viewlake.schemas import FLAG, INT, LONG, TEXT, TIME, schema
+from viewlake.sinks.table import Table, Written
+from viewlake.sources.database import Database
 from viewlake.vod.audience import titles
 from viewlake.vod.dumps import json_objects
 from viewlake.vod.subscriptions import covering_terms
@@ -18,6 +22,12 @@ PROFILES_TOPIC = "vod-profiles"
 LIKES_TOPIC = "vod-user-like"
 FAVOURITES_TOPIC = "vod-user-fav"
 
+_WATCH_FACT = schema(
+    schema(id=LONG, user_id=LONG, content_id=LONG, created_at=TIME, period=TEXT, watched_s=INT),
+    schema(program_id=LONG, kind=TEXT, is_premium=FLAG, country=TEXT, device_category_fr=TEXT),
+    schema(term_id=LONG, subscription_id=LONG),
+)
+
 
 def watch_fact(watchings: DataFrame, contents: DataFrame, users: DataFrame, terms: DataFrame) -> DataFrame:
     """Exactly one row per playback, with its content, viewer country, device label and term in force.
@@ -53,11 +63,18 @@ def watch_fact(watchings: DataFrame, contents: DataFrame, users: DataFrame, term
     )
 
 
-def write_watch_fact(facts: DataFrame, path: str) -> DataFrame:
-    """Replace the months of the table at ``path`` that ``facts`` has rows for; return the whole table."""
-    table = Table(facts.sparkSession, path, facts.schema, ("period",))
-    table.replace_partitions(facts)
-    return table.read()
+def watch_fact_table(spark: SparkSession, path: str) -> Table:
+    """The stored playback facts, in one folder per month."""
+    return Table(spark, path, _WATCH_FACT, ("period",))
+
+
+def build_watch_fact(database: Database, path: str, since: date | None = None) -> Written:
+    """Replace the months of the fact table that have playbacks: all, or those from the month of ``since`` on."""
+    watchings, *others = map(database.table, ("watchings", "contents", "users", "user_subscriptions"))
+    if since:
+        watchings = watchings.where(F.col("created_at") >= time_literal(since.replace(day=1)))
+    table = watch_fact_table(database.spark, path)
+    return report("build_watch_fact", table.replace_partitions(watch_fact(watchings, *others)))
 
 
 def account_overview(users: DataFrame, watchings: DataFrame, terms: DataFrame, messages: DataFrame) -> DataFrame:

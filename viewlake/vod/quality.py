@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.numbers import total
 from viewlake.functions.payloads import exactly, is_filled
+from viewlake.functions.times import day_of
 from viewlake.operators.frames import one_row_each, union_all
+from viewlake.operators.joins import later_copies, lookup
 from viewlake.operators.ranking import latest_per_key
 from viewlake.schemas import ANY_JSON, LONG, schema
+from viewlake.scratch import materialize
 from viewlake.sources.database import Database
 from viewlake.sources.log import MESSAGE_ORDER
 from viewlake.vod.categories import category_ids
@@ -103,3 +106,27 @@ def orphan_check(database: Database) -> DataFrame:
         check_foreign_key(f"vod_{table}.{column}", tables[table].select(column), targets)
         for table, column, targets in foreign_keys
     )
+
+
+def duplicate_playbacks(watchings: DataFrame) -> DataFrame:
+    """Playbacks stored again under a new id: same user, device, content and instant as their ``original_id``."""
+    playback = ("user_id", "device_id", "content_id", "created_at")
+    traceable = watchings.dropna(subset="created_at").dropna(how="all", subset=["user_id", "device_id"])
+    return later_copies(traceable, playback).select("id", "original_id", *playback, "watched_s")
+
+
+def late_playbacks(watchings: DataFrame) -> DataFrame:
+    """Per day, the playbacks that were stored after the next day had begun, which a nightly copy can miss.
+
+    Ids are given in the order of storing, so a playback is late if its id is above the next day's lowest.
+    """
+    dated = watchings.select("id", day_of("created_at").alias("watch_day")).dropna()
+    # One row per day; once stored, Spark knows that it is small enough to join without shuffling playbacks.
+    next_opening = F.lead(F.min("id")).over(Window.orderBy("watch_day"))
+    days = materialize(dated.groupBy("watch_day").agg(next_opening.alias("next_opening")))
+    return (
+        lookup(dated, days, ["watch_day"])
+        .groupBy("watch_day")
+        .agg(F.count("*").alias("playbacks"), F.count_if(F.col("id") > F.col("next_opening")).alias("late_playbacks"))
+        .withColumn("late_share", F.col("late_playbacks") / F.col("playbacks"))
+    )

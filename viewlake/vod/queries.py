@@ -108,10 +108,21 @@ def vod_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_check(ExportedDatabase(spark, data_dir))
 
 
+def vod_duplicate_playbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Playbacks that the database holds twice under different ids, and that inflate every audience figure."""
+    return quality.duplicate_playbacks(read_table(spark, data_dir, "vod_watchings"))
+
+
+def vod_late_playbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's playbacks were stored too late for that night's snapshot."""
+    return quality.late_playbacks(read_table(spark, data_dir, "vod_watchings"))
+
+
 def vod_watch_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the playback fact table: every playback with its content, country, device and subscription."""
-    tables = read_tables(spark, data_dir, "vod_watchings", "vod_contents", "vod_users", "vod_user_subscriptions")
-    return marts.write_watch_fact(marts.watch_fact(*tables), new_location(spark, "watch-fact"))
+    path = new_location(spark, "watch-fact")
+    marts.build_watch_fact(ExportedDatabase(spark, data_dir), path)
+    return marts.watch_fact_table(spark, path).read()
 
 
 def vod_account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +214,11 @@ def vod_subscription_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.revenue(read_table(spark, data_dir, "vod_user_subscriptions"))
 
 
+def vod_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscription terms that were paid for more than once: the list to refund."""
+    return subscriptions.double_charges(read_table(spark, data_dir, "vod_user_subscriptions"))
+
+
 def vod_subscriber_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscriber base from month end to month end: who joined, came back and left."""
     terms = read_table(spark, data_dir, "vod_user_subscriptions")

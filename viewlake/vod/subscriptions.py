@@ -13,7 +13,7 @@ from viewlake.functions.times import day_of, month_of, months_apart, period_of
 from viewlake.operators import calendars
 from viewlake.operators.graphs import trace_to_roots
 from viewlake.operators.intervals import as_of_day, merge_spans
-from viewlake.operators.joins import lookup
+from viewlake.operators.joins import later_copies, lookup
 
 
 def covering_terms(terms: DataFrame) -> DataFrame:
@@ -41,6 +41,13 @@ def revenue(terms: DataFrame) -> DataFrame:
     return sales.withColumns({"net_to_date": net_to_date.cast(MONEY), "period": period_of("period")})
 
 
+def double_charges(terms: DataFrame) -> DataFrame:
+    """Payments that repeat an earlier one of the same user, plan, days and amount, with its ``original_id``."""
+    purchase = ("user_id", "subscription_id", "start_date", "end_date", "amount")
+    paid = terms.dropna(subset=["user_id", "start_date"]).where(F.col("amount") > 0)
+    return later_copies(paid, purchase).select("id", "original_id", *purchase, "created_at")
+
+
 def subscriber_movement(terms: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Subscribers at the end of each month, those gained, regained and lost, and the churn rate.
 

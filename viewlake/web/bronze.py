@@ -1,21 +1,23 @@
 """The web bronze table: messages parsed by a fixed schema, and the upkeep of its folders."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.payloads import parse_object
 from viewlake.functions.text import utf8_text
-from viewlake.functions.times import day_of, parse_iso_time
-from viewlake.runs import report
-from viewlake.schemas import FLAG, INT, LONG, TEXT, TIME, WEB_BRONZE, WEB_FIELDS, schema
+from viewlake.functions.times import day_of, hour_of, parse_iso_time, seconds_between
+from viewlake.logs import replays
+from viewlake.schemas import INT, LONG, TEXT, TIME, WEB_BRONZE, WEB_FIELDS, schema
 from viewlake.sinks.table import Table
 from viewlake.sources.log import LANDED_MESSAGE, envelope, header
 
 PARTITIONS = ("year", "month", "day", "report_type")
 UNKNOWN_REPORT = "unknown"
+# The log is polled every minute; a message that misses two polls is delayed.
+ALLOWED_DELAY_SECONDS = 120
 
 POLL_COLUMNS = schema(fetched_at=TIME, poll_id=LONG, row_no=INT)
 
@@ -71,30 +73,13 @@ def parse_messages(messages: DataFrame, parsing: Parsing = PLAIN) -> DataFrame:
     return parsed.select(*envelope(), *(value.alias(name) for name, value in fields.items()))
 
 
-def first_landings(bronze: DataFrame) -> DataFrame:
-    """Each message as it was first landed, with its number of ``copies`` and ``last_ingested_at``."""
-    content = F.struct(*(name for name in bronze.columns if name not in LANDED_MESSAGE))
-    return (
-        bronze.groupBy(*LANDED_MESSAGE)
-        .agg(
-            F.min_by(content, "ingested_at").alias("first"),
-            F.count("*").alias("copies"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
-        .select(*LANDED_MESSAGE, "first.*", "copies", "last_ingested_at")
-    )
-
-
 def compact(bronze: DataFrame, path: str) -> DataFrame:
     """Write bronze without the copies that replays left in it to a new ``path``; return it as read back."""
-    columns = schema(WEB_BRONZE, copies=LONG, last_ingested_at=TIME, empty_report_type=FLAG)
-    table = replace(bronze_table(bronze.sparkSession, path), schema=columns)
     # An empty report type shares the null folder, so a flag carries it through the round trip.
-    kept = first_landings(bronze).withColumn("empty_report_type", F.col("report_type") == "")
-    before, after = bronze.count(), table.replace(kept)["rows"]
-    report("compact_bronze", {"rows_before": before, "rows_after": after, "rows_removed": before - after})
+    flagged = bronze.withColumn("empty_report_type", F.col("report_type") == "")
+    kept = replays.compact(flagged, LANDED_MESSAGE, bronze_table(bronze.sparkSession, path))
     report_type = F.when(F.col("empty_report_type"), "").otherwise(F.col("report_type"))
-    return table.read().withColumn("report_type", report_type).drop("empty_report_type")
+    return kept.withColumn("report_type", report_type).drop("empty_report_type")
 
 
 def partition_inventory(bronze: DataFrame) -> DataFrame:
@@ -106,3 +91,19 @@ def partition_inventory(bronze: DataFrame) -> DataFrame:
         F.max("kafka_timestamp").alias("last_message_at"),
         F.count_if(day_of("ingested_at") > day_of("kafka_timestamp")).alias("late_rows"),
     )
+
+
+def landing_delay(bronze: DataFrame, allowed_seconds: int = ALLOWED_DELAY_SECONDS) -> DataFrame:
+    """Per hour of sending, how long messages took to first reach bronze and how many took too long."""
+    delay = seconds_between(F.col("kafka_timestamp"), F.col("landed_at")).cast("double")
+    return (
+        bronze.groupBy(*LANDED_MESSAGE)
+        .agg(F.min("ingested_at").alias("landed_at"))
+        .groupBy(hour_of("kafka_timestamp").alias("hour_start"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(delay > allowed_seconds).alias("delayed_messages"),
+            F.avg(delay).alias("avg_delay_s"),
+            F.max(delay).alias("max_delay_s"),
+        )
+    )

@@ -140,12 +140,18 @@ def backfill_history(history_rows: DataFrame, location: str, windows: Windows =
     return report("backfill_history", Backfill(landed["windows"], landed["rows"], set_aside["rows"]))
 
 
+def _cleaned(landed: DataFrame) -> DataFrame:
+    return clean_texts(landed.withColumnsRenamed(FIELD_ALIASES).withColumn("report_type", F.lit("history")))
+
+
+def _metric_numbers() -> dict[str, Column]:
+    return {name: number_in(F.col(name)) for name in WEB_METRICS}
+
+
 def history_silver(landed: DataFrame) -> DataFrame:
     """Landed history in the silver form, with ``report_day``: the latest fetch of each line, typed."""
-    rows = landed.withColumnsRenamed(FIELD_ALIASES).withColumn("report_type", F.lit("history"))
-    latest = latest_per_key(clean_texts(rows), HISTORY_KEY, ["row_id"])
-    typed = latest.withColumns({name: number_in(F.col(name)) for name in WEB_METRICS})
-    return enrich(clean_metrics(typed)).select(
+    latest = latest_per_key(_cleaned(landed), HISTORY_KEY, ["row_id"])
+    return enrich(clean_metrics(latest.withColumns(_metric_numbers()))).select(
         "report_type",
         *HISTORY_KEY,
         *WEB_METRICS,
@@ -158,3 +164,25 @@ def history_silver(landed: DataFrame) -> DataFrame:
 def build_history_silver(landed: DataFrame, path: str) -> DataFrame:
     """Replace the history silver table, one folder per month, and return it as read back."""
     return store(history_silver(landed).withColumn("period", period_of("report_day")), path, ("period",))
+
+
+def revisions(landed: DataFrame) -> DataFrame:
+    """Per month, the lines that were fetched again and how their sessions changed from first fetch to latest."""
+    fetches = clean_metrics(_cleaned(landed).withColumns(_metric_numbers()))
+    first, latest = F.col("first"), F.col("latest")
+    return (
+        fetches.groupBy(*HISTORY_KEY)
+        .agg(
+            F.count("*").alias("fetches"),
+            F.min_by("sessions", "row_id").alias("first"),
+            F.max_by("sessions", "row_id").alias("latest"),
+        )
+        .groupBy(period_of(parse_compact_date(F.col("date"))).alias("period"))
+        .agg(
+            F.count("*").alias("report_lines"),
+            F.count_if(F.col("fetches") > 1).alias("refetched_lines"),
+            F.count_if(first != latest).alias("revised_lines"),
+            F.sum(first).alias("first_sessions"),
+            F.sum(latest).alias("latest_sessions"),
+        )
+    )

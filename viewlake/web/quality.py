@@ -21,7 +21,7 @@ from viewlake.runs import report
 from viewlake.schemas import ANY_JSON, WEB_COUNTS, WEB_FIELDS, WEB_METRICS, all_of
 from viewlake.scratch import materialize
 from viewlake.sinks.table import Table, counts_of
-from viewlake.sources.log import MESSAGE_ID, count_messages, messages_by, once_each
+from viewlake.sources.log import MESSAGE_ID, count_messages, has_no_value, messages_by, once_each
 from viewlake.web.bronze import UNKNOWN_REPORT
 
 # Why a message is quarantined, in the order in which it is checked.
@@ -47,7 +47,7 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
 
     bad_fields = F.concat_ws(",", *(F.when(is_bad(metric), metric) for metric in sorted(WEB_METRICS)))
     reason = (
-        F.when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "empty")
+        F.when(has_no_value(), "empty")
         .when(sent.isNull(), "not_object")
         .when(report_type.isNull(), "no_report_type")
         .when(~report_type.isin(*LIVE_REPORTS), "unknown_report")
@@ -60,6 +60,7 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select(
             *MESSAGE_ID,
+            "msg_timestamp",
             "reason",
             F.when(F.col("reason") == "bad_metric", bad_fields).alias("bad_fields"),
             text.alias("raw_json"),

@@ -72,7 +72,7 @@ def report_page_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the web messages that are unreadable, of no known report or carry mistyped metrics."""
-    return quality.quarantine(_messages(spark, data_dir), new_location(spark, "web-quarantine"))
+    return quality.quarantine(_messages(spark, data_dir), new_location(spark, "web-quarantine")).drop("msg_timestamp")
 
 
 def web_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,11 @@ def bronze_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.partition_inventory(table.read())
 
 
+def bronze_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh bronze was, hour by hour: the time from sending a message to landing it."""
+    return bronze.landing_delay(read_table(spark, data_dir, "web_bronze"))
+
+
 def web_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and validate silver: one cleaned, enriched row per report line, from its latest message."""
     table = silver.silver_table(spark, new_location(spark, "web-silver"))
@@ -173,6 +178,11 @@ def history_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.build_history_silver(landed, new_location(spark, "history-silver")).drop("report_day", "period")
 
 
+def history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the analytics service revised each month between fetches, and so whether refetching pays."""
+    return history.revisions(history.named_rows(read_table(spark, data_dir, "history_rows")))
+
+
 def web_traffic_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources and media bring each month's sessions, and how good those sessions are."""
     return traffic.traffic_sources(_history(spark, data_dir))

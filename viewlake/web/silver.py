@@ -74,30 +74,35 @@ def latest_changes(silver: MergeTable) -> Table:
     return Table(silver.spark, f"{silver.path}/_changes/latest", schema(silver.schema, merge_action=TEXT))
 
 
-def upsert_silver(bronze: DataFrame, silver: MergeTable, run_time: datetime | None = None) -> Written:
+def upsert_silver(
+    bronze: DataFrame, silver: MergeTable, run_time: datetime | None = None, keys: Sequence[str] = LINE_KEY
+) -> Written:
     """Bring new bronze rows into silver, rewriting only the partitions in which a row changes.
 
     A row replaces the stored row of its line only if its message is strictly later, so late, repeated
-    and replayed messages change nothing. Returns the numbers of rows ``inserted`` and ``updated``.
+    and replayed messages change nothing. ``keys`` must be those that the table was built with. Returns
+    the numbers of rows ``inserted`` and ``updated``.
     """
     position = F.struct(*MESSAGE_POSITION)
     is_new_line = F.col("stored_position").isNull()
-    with silver.paired_with_stored(_stamped(to_silver(bronze), run_time)) as (stored, new):
+    with silver.paired_with_stored(_stamped(to_silver(bronze, keys), run_time)) as (stored, new):
         changes = (
-            lookup(new, stored.select(*LINE_KEY, position.alias("stored_position")), LINE_KEY, nulls_match=True)
+            lookup(new, stored.select(*keys, position.alias("stored_position")), keys, nulls_match=True)
             .where(is_new_line | (position > F.col("stored_position")))
             .withColumn("merge_action", F.when(is_new_line, "inserted").otherwise("updated"))
         )
         changed = latest_changes(silver).replace(changes, **counts_of("merge_action", ("inserted", "updated")))
     if changed["rows"]:
         winners = latest_changes(silver).read().drop("merge_action")
-        silver.rewrite(superseding(LINE_KEY)(silver.read_partitions(winners), winners))
+        silver.rewrite(superseding(keys)(silver.read_partitions(winners), winners))
     return changed
 
 
-def merge_silver(bronze: DataFrame, silver: MergeTable, run_time: datetime | None = None) -> SilverMerge:
+def merge_silver(
+    bronze: DataFrame, silver: MergeTable, run_time: datetime | None = None, keys: Sequence[str] = LINE_KEY
+) -> SilverMerge:
     """Upsert new bronze rows and account for every row of the table."""
-    changed = upsert_silver(bronze, silver, run_time)
+    changed = upsert_silver(bronze, silver, run_time, keys)
     kept = silver.read().count() - changed["rows"]
     return report("merge_silver", SilverMerge(changed["inserted"], changed["updated"], kept))
 
