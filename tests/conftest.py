@@ -1,9 +1,10 @@
+import logging
 import os
 
 import pytest
 
 from tests.awkward import AwkwardTables
-from tests.support import add_file
+from tests.support import add_file, session_settings
 from viewlake.schemas import INPUT_TABLES
 from viewlake.session import open_session
 
@@ -25,6 +26,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def job_figures_are_logged(caplog):
+    caplog.set_level(logging.INFO, "viewlake")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables in their several sizes."""
@@ -42,3 +48,11 @@ def empty_dir(tmp_path_factory) -> str:
     for table in INPUT_TABLES:
         add_file(folder, table, [])
     return str(folder)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Treat tiny inputs like large ones: keep every shuffle partition a task and broadcast nothing."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield

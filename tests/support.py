@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -10,12 +10,16 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from viewlake import files
 from viewlake.catalog import sql_for
 from viewlake.schemas import INPUT_TABLES
+from viewlake.sinks.table import Table
 
 NOON = datetime(2026, 2, 25, 12)
 
@@ -37,7 +41,9 @@ def add_file(folder: Path, table: str, rows: Iterable[dict | tuple] | pa.Table)
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     data = rows if isinstance(rows, pa.Table) else arrow_table(INPUT_TABLES[table], rows)
-    pq.write_table(data, path / f"part-{len(list(path.iterdir())):03d}.parquet")
+    # A stream may be watching the folder, so the file appears only once it is whole.
+    pq.write_table(data, path / "_unfinished")
+    (path / "_unfinished").rename(path / f"part-{len(list(path.iterdir())):03d}.parquet")
     return str(path)
 
 
@@ -119,3 +125,48 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action on ``rows``, as it was finally run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopping_after(writes: int) -> Iterator[None]:
+    """Let that many tables and markers be written, and fail from the end of the last of them on."""
+    remaining = writes
+
+    def counted(write: Callable) -> Callable:
+        def write_unless_stopped(*args, **kwargs):
+            nonlocal remaining
+            remaining -= 1
+            result = write(*args, **kwargs) if remaining >= 0 else None
+            if remaining <= 0:
+                raise Stopped
+            return result
+
+        return write_unless_stopped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "write_text", counted(files.write_text))
+        patch.setattr(Table, "_write", counted(Table._write))
+        yield
+
+
+def was_stopped(job: Callable[[], object], writes: int) -> bool:
+    """Run ``job`` for at most that many writes and tell whether it was cut short."""
+    try:
+        with stopping_after(writes):
+            job()
+    except (Stopped, StreamingQueryException) as error:
+        assert isinstance(error, Stopped) or Stopped.__name__ in str(error), error
+        return True
+    return False
+
+
+def forget_last_commit(checkpoint: str | Path) -> None:
+    """Leave a stream's checkpoint as if it had stopped after its last batch but before recording that."""
+    commits = Path(checkpoint) / "commits"
+    last = max((path.name for path in commits.glob("[0-9]*")), key=int)
+    (commits / last).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)

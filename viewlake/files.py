@@ -4,6 +4,7 @@ import json
 import re
 import uuid
 from contextlib import suppress
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,21 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, int, datetime]]:
+    """Path within ``folder``, size and UTC time of each file that matches a glob pattern, empty files too."""
+    file_system, location = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
+    prefix = qualified(spark, folder).rstrip("/") + "/"
+    return [
+        (
+            entry.getPath().toString().removeprefix(prefix),
+            entry.getLen(),
+            datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC).replace(tzinfo=None),
+        )
+        for entry in file_system.globStatus(location) or []
+        if entry.isFile()
+    ]
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)

@@ -36,12 +36,14 @@ def parse_object(text: Column, members: T.StructType | T.MapType) -> Column:
     The result is a one-row generator, to be selected as a column of its own. That keeps the optimizer
     from copying the parse into every filter on a member.
     """
-    element = members if isinstance(members, T.MapType) else schema(members, **{_END_MARK: TEXT})
+    is_map = isinstance(members, T.MapType)
+    element = members if is_map else schema(members, **{_END_MARK: TEXT})
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"."}}]'))
 
     def first_if_whole(elements: Column) -> Column:
-        whole = (F.size(elements) == 2) & F.get(elements, 1)[_END_MARK].isNotNull()
-        return F.when(whole, F.get(elements, 0))
+        first, second = F.get(elements, 0), F.get(elements, 1)
+        whole = (F.size(elements) == 2) & second[_END_MARK].isNotNull()
+        return F.when(whole, first if is_map else first.dropFields(_END_MARK))
 
     return F.explode(F.transform(F.array(F.from_json(framed, T.ArrayType(element), _STRICT)), first_if_whole))
 

@@ -7,7 +7,7 @@ its executors. Neighbours are never gathered into lists, so a hub is just a hot
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.operators.frames import union_all
+from viewlake.operators.frames import one_row_each, union_all
 from viewlake.operators.joins import lookup
 from viewlake.scratch import materialize, materialize_counting
 
@@ -116,35 +116,39 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, iterations: in
     """Weighted PageRank (``node``, ``score``) after a fixed number of iterations from a uniform start.
 
     ``links`` has one row per (``src``, ``dst``) with its ``weight``; both inputs are read several times.
-    Nodes without outgoing links spread their score evenly. An extra "pool" node receives a copy of all
-    that they receive and links to everyone, so no iteration has to stop for a global sum.
+    Nodes without outgoing links spread their score evenly.
     """
 
-    def vertex(node: Column, in_pool: bool = False) -> Column:
-        return F.struct(node.alias("node"), F.lit(in_pool).alias("is_pool"))
+    def received(shares: DataFrame, passed_on: Column) -> DataFrame:
+        return shares.groupBy(F.col("dst").alias("src")).agg(F.sum(F.col("share") * passed_on).alias("score"))
 
-    pool = vertex(F.lit(None).cast(nodes.schema["node"].dataType), in_pool=True)
+    shares = materialize(_shares_with_pool(nodes, links))
+    is_pool = F.col("src").isNull()
+    scores = received(shares.where(is_pool), F.lit(1))
+    passed_on = damping * F.col("score") + F.when(is_pool, 1 - damping).otherwise(0)
+    for iteration in range(1, iterations + 1):
+        scores = received(lookup(shares, scores, ["src"], nulls_match=True), passed_on)
+        if iteration % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+    return scores.where(~is_pool).toDF("node", "score")
+
+
+def _shares_with_pool(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``share`` of its score that ``src`` passes to ``dst``, where null stands for an extra node, the pool.
+
+    The pool links evenly to all nodes and receives a copy of all that dead ends receive. Its score is thus
+    their total, and no iteration has to stop for a global sum.
+    """
     outflow = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outflow"))
     outflow, node_count = materialize_counting(nodes.join(outflow, "node", "left"), F.lit(True))
+    dead_ends = outflow.where(F.col("outflow").isNull()).select(F.col("node").alias("dst"))
 
     followed = lookup(links, outflow.withColumnRenamed("node", "src"), ["src"]).select(
-        vertex(F.col("src")).alias("vertex"), F.col("dst").alias("node"), F.expr("weight / outflow AS share")
+        "src", "dst", (F.col("weight") / F.col("outflow")).alias("share")
     )
-    spread = outflow.select(pool.alias("vertex"), "node", F.lit(1 / max(node_count, 1)).alias("share"))
-    receivers = F.array_compact(F.array(vertex(F.col("node")), F.when(F.col("outflow").isNull(), pool)))
-    shares = materialize(
-        lookup(followed.unionByName(spread), outflow, ["node"]).select(
-            "vertex", F.explode(receivers).alias("receiver"), "share"
-        )
-    )
-
-    def received(rows: DataFrame, amount: Column) -> DataFrame:
-        return rows.groupBy(F.col("receiver").alias("vertex")).agg(F.sum(amount).alias("score"))
-
-    scores = received(shares.where("vertex.is_pool"), F.col("share"))
-    passed_on = damping * F.col("score") + F.when(F.col("vertex.is_pool"), 1 - damping).otherwise(0)
-    for iteration in range(1, iterations + 1):
-        scores = received(lookup(shares, scores, ["vertex"], "inner"), F.col("share") * passed_on)
-        if iteration % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
-    return scores.where(~F.col("vertex.is_pool")).select("vertex.node", "score")
+    spread = outflow.select(F.col("node").alias("dst"), F.lit(1 / max(node_count, 1)).alias("share"))
+    to_nodes = union_all([followed, spread])
+    to_pool = lookup(to_nodes, dead_ends, ["dst"], "semi").drop("dst")
+    # The pool also hands out the undamped part, so it needs a score even if there is no dead end.
+    pool_loop = one_row_each(nodes.sparkSession, F.lit([0.0]), "share")
+    return union_all([to_nodes, to_pool, pool_loop])

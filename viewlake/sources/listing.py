@@ -1,27 +1,26 @@
-"""The files that a lake already holds."""
+"""The files that earlier, single-file tools have left in a lake. Their periods need no backfill."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake import files
-from viewlake.functions.times import utc_wall_clock
-from viewlake.operators.frames import no_rows
 from viewlake.schemas import INPUT_TABLES
 
+# The file of a month of statistics, of a history window by its ends, and of a table's daily snapshot.
+MONTH_FILE = "stats/stats_%s.json"
+WINDOW_FILE = "history/%s_%s/data.parquet"
+SNAPSHOT_FILE = "snapshots/%s/%s/data.parquet"
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` (relative), ``size_bytes`` and ``modified_at`` of every file below ``folder``."""
-    if not files.exists(spark, folder):
-        return no_rows(spark, INPUT_TABLES["landed_files"])
-    prefix = files.qualified(spark, folder) + "/"
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup="true").select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
-    )
+    """``file_path`` (relative), ``size_bytes`` and ``modified_at`` of those files: a few for each day at most."""
+    patterns = (template.replace("%s", "*") for template in (MONTH_FILE, WINDOW_FILE, SNAPSHOT_FILE))
+    found = [entry for pattern in patterns for entry in files.matching_files(spark, folder, pattern)]
+    return spark.createDataFrame(found, INPUT_TABLES["landed_files"])
 
 
-def with_landed_at(chunks: DataFrame, listing: DataFrame, expected_path: Column) -> DataFrame:
-    """Add ``landed_at``: when the file with exactly the expected path was written; null if there is none."""
+def with_landed_at(chunks: DataFrame, listing: DataFrame, template: str, *parts: str) -> DataFrame:
+    """Add ``landed_at``: when the file whose path is ``template`` filled with those columns was written, if ever."""
+    expected_path = F.format_string(template, *(F.col(part).cast("string") for part in parts))
     landed = listing.select("file_path", F.col("modified_at").alias("landed_at"))
     return chunks.withColumn("file_path", expected_path).join(landed, "file_path", "left").drop("file_path")

@@ -36,7 +36,7 @@ def json_objects(messages: DataFrame, members: StructType | MapType) -> DataFram
 def keyed_records(messages: DataFrame) -> DataFrame:
     """The messages that hold a database row and name it by key, in a batch or a stream."""
     keyed = messages.where(F.col("topic").isin(*KEYED_TOPICS) & F.col("msg_key").isNotNull())
-    return json_objects(keyed, schema()).select(
+    return json_objects(keyed, schema(id=LONG)).select(
         *MESSAGE_ID,
         "msg_timestamp",
         "msg_value",

@@ -16,7 +16,7 @@ from viewlake.runs import report
 from viewlake.schemas import WATCHINGS
 from viewlake.sinks.periods import PeriodTable
 from viewlake.sinks.table import counts_of
-from viewlake.sources.listing import with_landed_at
+from viewlake.sources.listing import MONTH_FILE, with_landed_at
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class MonthOutcome:
 
 def _listed_months(listing: DataFrame, first: date, run_month: date) -> DataFrame:
     months = calendars.months(listing.sparkSession, first, run_month).withColumn("period", period_of("month"))
-    return with_landed_at(months, listing, F.format_string("stats/stats_%s.json", "period"))
+    return with_landed_at(months, listing, MONTH_FILE, "period")
 
 
 def month_plan(watchings: DataFrame, listing: DataFrame, run_month: date, first: date = VIEWING_START) -> DataFrame:

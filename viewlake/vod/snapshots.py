@@ -15,7 +15,7 @@ from viewlake.schemas import DAY, LONG, schema
 from viewlake.sinks.periods import PeriodTable
 from viewlake.sinks.table import Table
 from viewlake.sources.database import Database
-from viewlake.sources.listing import with_landed_at
+from viewlake.sources.listing import SNAPSHOT_FILE, with_landed_at
 
 SNAPSHOT_TABLES = ("watchings", "contents", "users")
 SNAPSHOT = ("table_name", "snapshot_date")
@@ -76,8 +76,8 @@ def missing_snapshots(
     expected = calendars.days(listing.sparkSession, first, last, "snapshot_date").withColumn(
         "table_name", F.explode(F.lit(list(tables)))
     )
-    path = F.format_string("snapshots/%s/%s/data.parquet", "table_name", F.col("snapshot_date").cast("string"))
-    return with_landed_at(expected, listing, path).where(F.col("landed_at").isNull()).select(*SNAPSHOT)
+    listed = with_landed_at(expected, listing, SNAPSHOT_FILE, *SNAPSHOT)
+    return listed.where(F.col("landed_at").isNull()).select(*SNAPSHOT)
 
 
 def catch_up(

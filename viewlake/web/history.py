@@ -14,7 +14,7 @@ from viewlake.operators.ranking import latest_per_key
 from viewlake.runs import report
 from viewlake.schemas import DAY, LONG, TEXT, WEB_DERIVED, WEB_METRICS, all_of, schema
 from viewlake.sinks.table import Table, store
-from viewlake.sources.listing import with_landed_at
+from viewlake.sources.listing import WINDOW_FILE, with_landed_at
 from viewlake.web.cleaning import clean_metrics, clean_texts, enrich
 from viewlake.web.polls import by_position, has_all_values
 
@@ -84,13 +84,12 @@ def window_plan(history_rows: DataFrame, listing: DataFrame, windows: Windows =
         .join(sizes, "window_start", "left")
         .fillna(0)
     )
-    path = F.format_string("history/%s_%s/data.parquet", start.cast("string"), F.col("window_end").cast("string"))
     status = (
         F.when(F.col("landed_at").isNotNull(), "landed")
         .when(F.col("source_rows") == 0, "empty")
         .otherwise("to_fetch")
     )
-    return with_landed_at(planned, listing, path).select(
+    return with_landed_at(planned, listing, WINDOW_FILE, "window_start", "window_end").select(
         (windows.index_of(start) + 1).alias("window_no"),
         "window_start",
         "window_end",
@@ -126,15 +125,25 @@ def history_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, f"{location}/windows", _LANDED, ("window_start",))
 
 
+def _require_whole_replacement(table: Table, windows: Windows) -> None:
+    """Refuse a period that overlaps a landed window without replacing all of it: days would double or vanish."""
+    start, end = F.col("window_start"), F.col("window_end")
+    overlapping = table.read().where((start <= windows.last) & (end >= windows.first))
+    is_replaced = (start >= windows.first) & (start == windows.start_of(start)) & (end <= windows.end_of(start))
+    if clash := overlapping.where(~is_replaced).select(start, end).first():
+        raise ValueError(f"The windows of this period cut across the landed window {clash[0]} to {clash[1]}")
+
+
 def backfill_history(history_rows: DataFrame, location: str, windows: Windows = WHOLE_HISTORY) -> Backfill:
     """Land all windows of the period in one pass, uncapped, replacing those landed before.
 
     Windows outside the period stay as they are. Rejected rows go to ``<location>/rejected``.
     """
     spark = history_rows.sparkSession
-    landed = history_table(spark, location).replace_partitions(
-        named_rows(history_rows, windows), windows=F.size(F.collect_set("window_start"))
-    )
+    table = history_table(spark, location)
+    if table.exists():
+        _require_whole_replacement(table, windows)
+    landed = table.replace_partitions(named_rows(history_rows, windows), windows=F.size(F.collect_set("window_start")))
     rejected = rejected_rows(history_rows)
     set_aside = Table(spark, f"{location}/rejected", rejected.schema, ("reason",)).replace(rejected)
     return report("backfill_history", Backfill(landed["windows"], landed["rows"], set_aside["rows"]))
