@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from viewlake.functions.text import quoted
 
+# Size estimates start from the bytes of files, and rows take about this many times more room in a task.
+_COMPRESSION = 8
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
@@ -30,6 +33,12 @@ def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.selectExpr(*map(quoted, names))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, without running anything. It ignores filters and multiplies joined sides."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's advisory partition size, judged without running anything.
+
+    Spark's estimate ignores filters and multiplies the sides of a join, so it tends to say no.
+    """
+    spark = rows.sparkSession
+    advisory_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory_size)
+    return _COMPRESSION * int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= task_bytes

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewlake import files
-from viewlake.operators.frames import estimated_bytes, no_rows, select_named
+from viewlake.operators.frames import fits_one_task, no_rows, select_named
 from viewlake.schemas import TEXT, schema
 
 # The folder value under which Spark stores null and empty partition values.
@@ -24,8 +24,6 @@ _SHARED_FOLDER = "__UNUSABLE_NAME__"
 # Escaping can triple a value, and file systems allow names of 255 bytes.
 _FOLDER_VALUE_BYTES = 72
 
-# Up to this size a write fits in one task, so none of its folders needs splitting.
-_SMALL_WRITE_BYTES = 8 * 1024**2
 _SMALL_WRITE_TASKS = 32
 
 Written = dict[str, Any]
@@ -104,7 +102,7 @@ class Table:
         rows = self._stored_form(rows)
         if not self.partition_by:
             return rows
-        if estimated_bytes(rows) > _SMALL_WRITE_BYTES:
+        if not fits_one_task(rows):
             return rows.hint("rebalance", *self.partition_by)
         tasks = min(self.spark.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS)
         return rows.repartition(tasks, *self.partition_by)
