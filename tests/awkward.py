@@ -138,7 +138,8 @@ class AwkwardTables:
                 for row_no in range(self.random.randint(1, 8)):
                     dimensions = [self.pick(WEB_TEXT_CHOICES.get(d, ["A", "a ", None])) for d in definition.dimensions]
                     metrics = [self.mostly(self.pick(METRIC_TEXTS), ["8"], 0.3) for _ in definition.metrics]
-                    rows.append((poll_id, name, row_no, at, self.damaged(dimensions, 0.02), self.damaged(metrics, 0.02)))
+                    values = self.damaged(dimensions, 0.02), self.damaged(metrics, 0.02)
+                    rows.append((poll_id, name, row_no, at, *values))
         return rows
 
     def history_rows(self) -> list[tuple]:

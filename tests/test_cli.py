@@ -67,7 +67,7 @@ def test_a_query_is_written_to_a_new_location_only(spark, viewlake, data, tmp_pa
 
 def test_the_web_path_step_by_step(viewlake, rows_in, tmp_path):
     sent = viewlake("publish-polls --rows DATA/report_rows.parquet --log OUT/log --records OUT/records")
-    landed = viewlake(f"ingest-web --log OUT/log --bronze OUT/bronze --checkpoint OUT/progress --fill-fields {RUN_TIME}")
+    landed = viewlake(f"ingest-web --log OUT/log --bronze OUT/bronze --checkpoint OUT/state --fill-fields {RUN_TIME}")
     compacted = viewlake("compact-web --bronze OUT/bronze --output OUT/compacted")
     assert sent["messages_sent"] == landed["rows_landed"] == compacted["rows"] == rows_in("published_fields")
 

@@ -69,7 +69,8 @@ def test_audience_overlap(spark, folder):
     )
     users = {(period, label): set(ids) for period, label, ids in audiences}
     estimates = vod.approx_audience_overlap(spark, folder).collect()
-    assert sorted(row[:3] for row in estimates) == sorted((p, a, b) for p, a in users for q, b in users if p == q and a < b)
+    pairs = [(period, a, b) for period, a in users for other, b in users if period == other and a < b]
+    assert sorted(row[:3] for row in estimates) == sorted(pairs)
     for period, label_a, label_b, either, both in estimates:
         a, b = users[period, label_a], users[period, label_b]
         assert (either, both) == pytest.approx((len(a | b), len(a & b)), abs=max(2, 0.08 * len(a | b)))

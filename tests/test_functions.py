@@ -83,7 +83,8 @@ def test_only_one_whole_json_object_is_an_object(spark):
 
 def test_rows_become_json_with_every_column_and_null(spark):
     columns = "`a.b` int, day date, at timestamp, price decimal(6,2), name string, days array<date>, gone string"
-    row = (1, date(1969, 5, 20), datetime(2026, 1, 1, 5, tzinfo=UTC), Decimal("39.90"), 'é"\n', [date(2026, 1, 1)], None)
+    instant = datetime(2026, 1, 1, 5, tzinfo=UTC)
+    row = (1, date(1969, 5, 20), instant, Decimal("39.90"), 'é"\n', [date(2026, 1, 1)], None)
     rows = frame(spark, columns, [row])
     written = rows.select(payloads.to_object(*payloads.json_ready(rows.schema))).first()[0]
     assert json.loads(written) == {

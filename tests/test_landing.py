@@ -131,7 +131,8 @@ def test_video_topics_land_raw_in_a_folder_each(spark, tmp_path):
     assert progress["vod-user-fav"] == progress["vod-users"] == TopicProgress(1, {0: 2})
     assert progress["vod-programs"] == TopicProgress()
     landed = vod_bronze.bronze_table(spark, f"{tmp_path}/bronze").read()
-    assert rows_of(landed, "table_name", "kafka_key", "raw_json") == [("user_fav", "7", '{"id":'), ("users", None, None)]
+    raw = rows_of(landed, "table_name", "kafka_key", "raw_json")
+    assert raw == [("user_fav", "7", '{"id":'), ("users", None, None)]
     assert rows_of(vod_bronze.as_messages(landed)) == rows_of(log.read(progress).drop("msg_headers"))
 
 

@@ -30,7 +30,8 @@ def recommendations(spark, folder: str) -> dict[int, list]:
 def future_dir(awkward_dir, tmp_path) -> str:
     """The awkward tables plus a burst of viewing after every cut-off."""
     shutil.copytree(awkward_dir, tmp_path, dirs_exist_ok=True)
-    burst = [{"id": 10**9 + n, "user_id": n % 45, "content_id": 7, "created_at": datetime(2026, 2, 1)} for n in range(500)]
+    later = datetime(2026, 2, 1)
+    burst = [{"id": 10**9 + n, "user_id": n % 45, "content_id": 7, "created_at": later} for n in range(500)]
     add_file(tmp_path, "vod_watchings", burst)
     return str(tmp_path)
 
@@ -46,7 +47,6 @@ def test_recommendations_beat_the_most_watched_contents(spark, data_root):
     judged = seen.keys() & later.keys()
     hits = sum(any(row.content_id in later[user] for row in lists[user]) for user in judged)
     popular_hits = sum(bool(later[u] & set(islice((c for c in popular if c not in seen[u]), 10))) for u in judged)
-    print(f"{hits} hits against {popular_hits} among {len(judged)} viewers")
     assert len(judged) >= 1000
     assert hits > popular_hits
 
@@ -68,7 +68,6 @@ def test_renewal_probabilities_rank_later_terms_and_are_calibrated(spark, data_r
     terms = queries.subscription_renewal_model(spark, f"{data_root}/sf0.1").toArrow().to_pandas()
     renewed, lapsed = (terms.renew_probability[terms.renewed == outcome].to_numpy() for outcome in (True, False))
     concordance = (np.sign(renewed[:, None] - lapsed).mean() + 1) / 2
-    print(f"concordance {concordance:.3f}, mean {terms.renew_probability.mean():.3f}, renewed {terms.renewed.mean():.3f}")
     assert len(terms) >= 1000
     assert concordance >= 0.65
     assert terms.renew_probability.mean() == pytest.approx(terms.renewed.mean(), abs=0.1)

@@ -2,7 +2,6 @@
 
 from datetime import UTC, timedelta
 
-import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader

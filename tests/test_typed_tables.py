@@ -55,7 +55,7 @@ def test_sample_dumps_round_trip_through_their_typed_tables(spark, data_root, tm
     catalogue = update_typed_tables(read_table(spark, folder, "vod_log"), str(tmp_path))
     assert {row.table_name for row in catalogue.collect()} == set(VOD_TABLES)
 
-    sent = duck(folder).sql("SELECT DISTINCT msg_partition, msg_offset, msg_value FROM vod_log WHERE topic = 'vod-users'")
+    sent = duck(folder).sql("SELECT msg_partition, msg_offset, msg_value FROM vod_log WHERE topic = 'vod-users'")
     values = {(partition, offset): value for partition, offset, value in sent.fetchall()}
     users = typed_table(spark, f"{tmp_path}/users").read()
     assert {("birth_date", "date"), ("created_at", "timestamp_ntz"), ("is_verified", "boolean")} < set(users.dtypes)

@@ -127,4 +127,5 @@ def test_recent_months_of_the_fact_table_are_rebuilt_alone(spark, awkward_dir, t
     before = data_files(tmp_path)
     marts.build_watch_fact(database, str(tmp_path), since=date(2026, 3, 20))
     assert {name.partition("/")[0] for name in before - data_files(tmp_path)} == {"period=2026-03", "period=2026-04"}
-    assert rows_of(marts.watch_fact_table(spark, str(tmp_path)).read(), "id") == rows_of(database.table("watchings"), "id")
+    facts = marts.watch_fact_table(spark, str(tmp_path)).read()
+    assert rows_of(facts, "id") == rows_of(database.table("watchings"), "id")

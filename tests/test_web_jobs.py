@@ -32,7 +32,7 @@ def silver_table(spark, tmp_path):
     return silver.silver_table(spark, f"{tmp_path}/silver")
 
 
-def test_a_short_row_withholds_its_response_and_no_other(spark, tmp_path):
+def test_responses_are_published_once_unless_a_short_row_withholds_them(spark, tmp_path):
     rows = [
         (1, "events", 0, NOON, ["é", "surplus"], [" 12 ", "3.0"]),
         (1, "events", 1, NOON, [None], ["1e-05", str(2**62 + 1)]),
@@ -41,7 +41,8 @@ def test_a_short_row_withholds_its_response_and_no_other(spark, tmp_path):
         (2, "unlisted", 0, NOON, [], []),
     ]
     log = FileLog(spark, f"{tmp_path}/log")
-    assert polls.publish_polls(frame(spark, "report_rows", rows), log, str(tmp_path)) == polls.PublishedPolls(2, 2, 1)
+    first, again = (polls.publish_polls(frame(spark, "report_rows", rows), log, str(tmp_path)) for _ in range(2))
+    assert (first, again) == (polls.PublishedPolls(2, 2, 1), polls.PublishedPolls(0, 0, 0))
 
     common = {"report_type": "events", "timestamp": "2026-02-25T12:00:00"}
     sent = rows_of(log.read(["web.events"]), "msg_key", "msg_value")
@@ -49,7 +50,8 @@ def test_a_short_row_withholds_its_response_and_no_other(spark, tmp_path):
         (None, common | {"eventName": "é", "eventCount": 12, "eventCountPerUser": "3.0"}),
         (None, common | {"eventName": None, "eventCount": None, "eventCountPerUser": 2**62 + 1}),
     ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/withheld"), "poll_id", "report") == [(1, "user_traffic")]
+    withheld = spark.read.parquet(f"{tmp_path}/responses/status=withheld")
+    assert rows_of(withheld, "poll_id", "report") == [(1, "user_traffic")]
     assert rows_of(spark.read.parquet(f"{tmp_path}/polls"), "poll_id", "messages_sent") == [(1, 2), (2, 0)]
 
 
@@ -84,7 +86,7 @@ def test_a_build_replaces_all_of_silver_and_accounts_for_its_rows(bronze_rows, s
     validation = Validation(13, {"events": 12, "page_views": 1}, top, {"Autre": 100, "Tablette": 66})
     assert built == silver.SilverBuild(15, 14, 13, 1, validation)
     assert list(built.validation.top_countries) == list(top)
-    assert rows_of(silver_table.read().select("date", "transformed_at").distinct()) == [(None, NOON), ("20260225", NOON)]
+    assert set(rows_of(silver_table.read(), "date", "transformed_at")) == {(None, NOON), ("20260225", NOON)}
     assert folders(silver_table.path) == {
         "report_type=events/date=20260225",
         "report_type=page_views/date=__HIVE_DEFAULT_PARTITION__",

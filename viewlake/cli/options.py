@@ -37,6 +37,7 @@ class Commands:
         return declare
 
     def add_to(self, subparsers) -> None:
+        """Add the declared commands to an argument parser's subcommands."""
         for handler, options in self._declared:
             about = inspect.getdoc(handler)
             parser = subparsers.add_parser(handler.__name__.replace("_", "-"), help=about, description=about)
@@ -53,23 +54,28 @@ def option(flag: str, about: str, **settings: Any) -> Option:
 
 
 def switch(flag: str, about: str) -> Option:
+    """An option that takes no value."""
     return option(flag, about, action="store_true")
 
 
 def day(flag: str, about: str, **settings: Any) -> Option:
+    """An option that takes a date."""
     return option(flag, about, type=date.fromisoformat, metavar="YYYY-MM-DD", **settings)
 
 
 def every(seconds: int) -> Option:
+    """The option that turns a single run into polling, by default at this interval."""
     about = f"keep polling, every {seconds} seconds or as given, instead of running once"
     return option("--every", about, nargs="?", type=int, const=seconds, default=None, metavar="SECONDS")
 
 
 def month(text: str) -> date:
+    """The first day of a ``YYYY-MM`` month."""
     return date.fromisoformat(f"{text}-01")
 
 
 def utc_time(text: str) -> datetime:
+    """An ISO time as UTC without a zone; one that names no zone is taken to be UTC."""
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
@@ -110,6 +116,7 @@ def read_input(spark: SparkSession, path: str | None, table: str) -> DataFrame:
 
 
 def read_listing(spark: SparkSession, folder: str | None) -> DataFrame:
+    """The files that earlier tools landed in ``folder``; none without a folder."""
     return list_files(spark, folder) if folder else read_input(spark, None, "landed_files")
 
 

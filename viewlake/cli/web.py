@@ -57,9 +57,9 @@ def _bronze(spark: SparkSession, args: Arguments) -> DataFrame:
     return bronze.bronze_table(spark, args.bronze).read_existing()
 
 
-@command(ROWS, LOG, option("--records", "location for withheld responses and poll summaries"))
+@command(ROWS, LOG, option("--records", "location of the record of handled responses and polls"))
 def publish_polls(spark: SparkSession, args: Arguments):
-    """Publish polled report rows as JSON messages on the web topic."""
+    """Publish newly polled report rows as JSON messages on the web topic."""
     return polls.publish_polls(read_input(spark, args.rows, "report_rows"), open_log(spark, args.log), args.records)
 
 

@@ -16,11 +16,13 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
 
@@ -55,6 +57,7 @@ def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or replace a small file, and any folders above it."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
@@ -64,6 +67,7 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
@@ -90,9 +94,11 @@ class Note:
         self._copies = (f"{path}-0.json", f"{path}-1.json")
 
     def load(self, default: Any = None) -> Any:
+        """The value that was last saved in full, or ``default``."""
         return self._newest().get("value", default)
 
     def save(self, value: Any) -> None:
+        """Replace the value, writing over the older file."""
         serial = self._newest()["serial"] + 1
         write_text(self._spark, self._copies[serial % 2], json.dumps({"serial": serial, "value": value}))
 
@@ -122,12 +128,15 @@ class WorkFolder:
 
     @property
     def path(self) -> str:
+        """Where to write; the folder is created by the first write."""
         return self._path
 
     @property
     def name(self) -> str:
+        """The folder's name within its parent."""
         return self._path.rpartition("/")[2]
 
     def discard(self) -> None:
+        """Remove the folder and all that is in it."""
         file_system, location = _locate(self._spark, self._path)
         file_system.delete(location, True)

@@ -16,9 +16,3 @@ def offset_word() -> Column:
 def offset_bit() -> Column:
     """The word with only the bit of ``msg_offset`` set."""
     return F.expr("shiftleft(1L, CAST(msg_offset & 63 AS INT))")
-
-
-def offsets_in(word: Column, bits: Column) -> Column:
-    """The offsets whose bits are set, as an array."""
-    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
-    return F.transform(places, lambda place: word * 64 + place)

@@ -59,6 +59,7 @@ def exactly(value: Column, sql_type: str) -> Column:
 
 
 def is_number(value: Column) -> Column:
+    """Whether a variant member is a JSON number of any kind."""
     return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
 

@@ -35,6 +35,7 @@ def folded(text: Column | str) -> Column:
 
 
 def null_if_in(text: Column, placeholders: tuple[str, ...]) -> Column:
+    """``text``, unless it is exactly one of the placeholders."""
     return F.when(~text.isin(*placeholders), text)
 
 

@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_SECOND = 1_000_000
 GRAINS = ("day", "week", "month")
 
 _YEAR = r"(?!0000)[0-9]{4}"
@@ -23,6 +22,7 @@ def time_literal(moment: date) -> Column:
 
 
 def day_of(time: Column | str) -> Column:
+    """The calendar day."""
     return F.to_date(time)
 
 
@@ -54,6 +54,7 @@ def hour_of(time: Column | str) -> Column:
 
 
 def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
+    """The time that many whole seconds later."""
     return F.timestamp_add("SECOND", F.lit(seconds), time)
 
 

@@ -99,10 +99,16 @@ def next_slice(messages: DataFrame, saved: DataFrame, size: int = SLICE_OFFSETS)
     overtaken moves on instead of polling an empty range forever.
     """
     unread = with_saved_offset(messages, saved).where(F.col("msg_offset") >= F.col("saved_offset"))
-    starts = unread.groupBy(*LOG_PARTITION).agg(F.min("msg_offset").alias("slice_start"))
     # Once stored, the starts have a known size, and Spark can join them without shuffling the log.
-    in_slice = lookup(messages, materialize(starts), LOG_PARTITION, "inner").where(
-        (F.col("msg_offset") - F.col("slice_start")).between(0, size - 1)
+    starts = materialize(unread.groupBy(*LOG_PARTITION).agg(F.min("msg_offset").alias("slice_start")))
+    # Plain bounds reach the scan, which then skips the values of most other messages.
+    lowest, highest = starts.agg(F.min("slice_start"), F.max("slice_start") + size - 1).first()
+    in_slice = lookup(
+        messages.where(F.col("msg_offset").between(lowest, highest)),
+        starts,
+        LOG_PARTITION,
+        "inner",
+        where=(F.col("msg_offset") - F.col("slice_start")).between(0, size - 1),
     )
     return once_each(in_slice).select("topic", *envelope(), utf8_text("msg_value").alias("raw_json"), "slice_start")
 

@@ -24,10 +24,12 @@ HALF_LIFE_DAYS = 45
 POPULARITY_WEIGHT = 1.0
 # Contents with few viewers give unreliable rates; this many are added to every denominator.
 _SHRINKAGE = 5
+# Weights are whole millionths. Their sums are then exact, and rankings do not depend on the order of rows.
+_FULL_WEIGHT = 1_000_000
 
 
 def _fading(days: Column) -> Column:
-    return F.pow(0.5, days / HALF_LIFE_DAYS)
+    return F.ceil(_FULL_WEIGHT * F.pow(0.5, days / HALF_LIFE_DAYS))
 
 
 def _follow_ups(history: DataFrame, contents: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def recommend(watchings: DataFrame, before: date, k: int = 10) -> DataFrame:
     contents = number_rows(heat.withColumn("popularity", popularity), [F.desc("popularity"), "content_id"], "place")
 
     followed = lookup(history, _follow_ups(history, contents), ["content_id"], "inner").select(
-        "user_id", F.col("candidate").alias("content_id"), (F.col("weight") * F.col("rate")).alias("pull")
+        "user_id", F.col("candidate").alias("content_id"), F.ceil(F.col("weight") * F.col("rate")).alias("pull")
     )
     # Among a viewer's n + k most popular contents at least k are unseen, and none further down can beat them.
     places = history.groupBy("user_id").count().select(
@@ -74,7 +76,7 @@ def recommend(watchings: DataFrame, before: date, k: int = 10) -> DataFrame:
         .where(F.col("seen") == 0)
     )
     scored = lookup(candidates, contents.select("content_id", "popularity"), ["content_id"]).withColumn(
-        "score", F.coalesce("pull", F.lit(0.0)) + POPULARITY_WEIGHT * F.col("popularity")
+        "score", F.coalesce("pull", F.lit(0)) / _FULL_WEIGHT + POPULARITY_WEIGHT * F.col("popularity")
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "content_id"], k)
     return best.select("user_id", "rank", "content_id", "score")

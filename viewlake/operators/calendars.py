@@ -34,6 +34,7 @@ def months(spark: SparkSession, first: date, last: date, name: str = "month") ->
 
 
 def next_month(month: date) -> date:
+    """The first day of the following month."""
     return (month.replace(day=1) + timedelta(days=31)).replace(day=1)
 
 

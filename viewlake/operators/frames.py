@@ -33,12 +33,14 @@ def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.selectExpr(*map(quoted, names))
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's advisory partition size, judged without running anything.
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, made without running anything. It ignores filters and multiplies joined sides."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
-    Spark's estimate ignores filters and multiplies the sides of a join, so it tends to say no.
-    """
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are estimated to be within the session's advisory partition size."""
     spark = rows.sparkSession
     advisory_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory_size)
-    return _COMPRESSION * int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= task_bytes
+    return _COMPRESSION * estimated_bytes(rows) <= task_bytes

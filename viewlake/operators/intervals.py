@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewlake.functions.times import day_of, hour_of, month_of, plus_seconds, slot_of
 from viewlake.operators.frames import union_all
 from viewlake.operators.joins import lookup
+from viewlake.scratch import materialize
 
 # A key's events are put in order in slots of this length, so that no task sorts all of them.
 _SLOT_SECONDS = 600
@@ -81,7 +82,8 @@ def with_covering(rows: DataFrame, spans: DataFrame, key: str, day: Column, name
     edges = F.sort_array(F.array_union("_cuts.first_day", "_cuts.next_day"))
     since = F.col("_from")
     covering = F.filter("_cuts", lambda cut: (cut["first_day"] <= since) & (since < cut["next_day"]))
-    stretches = (
+    # Spark's size estimates overlook exploded rows; once stored, these are broadcast only if really small.
+    stretches = materialize(
         cuts.withColumn("_edges", edges)
         .select("*", F.posexplode("_edges").alias("_place", "_from"))
         .withColumns({"_until": F.get("_edges", F.col("_place") + 1), name: F.array_max(covering)["choice"]})
@@ -89,7 +91,8 @@ def with_covering(rows: DataFrame, spans: DataFrame, key: str, day: Column, name
     )
     dated = rows.withColumn("_day", day).withColumn("_month", month_of("_day"))
     in_stretch = (since <= F.col("_day")) & (F.col("_day") < F.col("_until"))
-    return lookup(dated, stretches, [key, "_month"], where=in_stretch).drop("_day", "_month", "_from", "_until")
+    found = lookup(dated, stretches.dropna(subset=name), [key, "_month"], where=in_stretch)
+    return found.drop("_day", "_month", "_from", "_until")
 
 
 def count_following(starts: DataFrame, events: DataFrame, key: str, start: str, at: str, seconds: int) -> DataFrame:

@@ -10,12 +10,15 @@ class Lake:
     root: str
 
     def bronze(self, name: str) -> str:
+        """A table of data as it arrived."""
         return f"{self.root}/bronze/{name}"
 
     def silver(self, name: str) -> str:
+        """A cleaned table, which can always be rebuilt from bronze."""
         return f"{self.root}/silver/{name}"
 
     def checkpoint(self, name: str) -> str:
+        """The saved progress of a stream."""
         return f"{self.root}/checkpoints/{name}"
 
     def records(self, name: str) -> str:

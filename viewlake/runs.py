@@ -37,6 +37,7 @@ def describe(error: Exception) -> str:
 
 
 def as_json(figures: Any) -> str:
+    """Dataclasses, dates and plain values as one line of JSON."""
     return json.dumps(
         figures, default=lambda value: asdict(value) if is_dataclass(value) else str(value), ensure_ascii=False
     )

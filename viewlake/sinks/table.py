@@ -49,6 +49,7 @@ class Table:
     free_text: tuple[str, ...] = ()
 
     def exists(self) -> bool:
+        """Whether anything has been written yet."""
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:

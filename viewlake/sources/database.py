@@ -14,6 +14,8 @@ from viewlake.sources.tables import table_path
 
 
 class Database(Protocol):
+    """What the jobs need of the video database."""
+
     spark: SparkSession
 
     def table(self, name: str) -> DataFrame:

@@ -35,6 +35,7 @@ class Outgoing:
     headers: Mapping[str, Column] = field(default_factory=dict)
 
     def columns(self) -> list[Column]:
+        """The log's columns but for topic and position."""
         entries = [F.struct(F.lit(name), _encoded(text)) for name, text in self.headers.items()]
         return [
             self.time.alias("msg_timestamp"),

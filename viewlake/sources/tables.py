@@ -11,6 +11,7 @@ BATCH_BYTES = 16 * 1024**3
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{folder}/{name}.parquet"
 
 
@@ -20,6 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order asked for."""
     return [read_table(spark, folder, name) for name in names]
 
 

@@ -1,9 +1,10 @@
 """The latest version of every dumped database row, kept current from the video log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.files import Note
+from viewlake.functions.numbers import integer_in
 from viewlake.schemas import INT, LONG, TEXT, TIME, schema
 from viewlake.sinks.merge import MergeTable
 from viewlake.sources.log import MESSAGE_ORDER, Log
@@ -11,7 +12,9 @@ from viewlake.streaming.deliveries import DeliveryLedger
 from viewlake.streaming.runner import run_stream, with_cached_batch
 from viewlake.vod.dumps import KEYED_TOPICS, RECORD, keyed_records
 
-KEY_BUCKETS = 4
+KEY_BUCKETS = 1024
+# About four million consecutive ids share a bucket.
+_ID_RANGE_BITS = 22
 
 _CURRENT = schema(
     table_name=TEXT,
@@ -30,8 +33,8 @@ def follow_current_state(
 ) -> DataFrame:
     """Upsert each batch of dumped rows into ``<location>/current``, one folder per table; return them all.
 
-    Each table is spread over ``key_buckets`` folders and a batch rewrites only those that its keys fall
-    in. Choose more for large tables; the number is fixed for the life of the location.
+    Each table is spread over up to ``key_buckets`` folders, a number that is fixed for the life of the
+    location. A batch rewrites only the folders that its keys fall in.
     """
     Note(log.spark, f"{location}/key_buckets").pin(key_buckets)
     current = MergeTable(log.spark, f"{location}/current", _CURRENT, ("table_name", "key_bucket"))
@@ -39,7 +42,7 @@ def follow_current_state(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         versions = ledger.first_deliveries(batch, batch_id).withColumns(
-            {"versions": F.lit(1), "key_bucket": F.pmod(F.xxhash64("record_key"), F.lit(key_buckets))}
+            {"versions": F.lit(1), "key_bucket": _key_bucket(key_buckets)}
         )
         current.merge(versions.select(*_CURRENT.names), _keep_latest, batch_id)
 
@@ -48,6 +51,12 @@ def follow_current_state(
     return current.read().drop("key_bucket")
 
 
+def _key_bucket(buckets: int) -> Column:
+    """Numeric keys go by range, so a batch of recent rows leaves the folders of all older rows alone."""
+    id_range = F.shiftright(integer_in(F.col("record_key")), _ID_RANGE_BITS)
+    return F.pmod(F.coalesce(id_range, F.xxhash64("record_key")), F.lit(buckets))
+
+
 def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("raw_json", *MESSAGE_ORDER), F.struct(*MESSAGE_ORDER))
     return (

@@ -7,14 +7,15 @@ this ledger keeps one bit instead, in a table of which a batch touches only its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.functions.offsets import offset_bit, offset_word, offsets_in
+from viewlake.functions.offsets import offset_bit, offset_word
+from viewlake.operators.joins import lookup
 from viewlake.schemas import INT, LONG, TEXT, schema
 from viewlake.sinks.merge import MergeTable
-from viewlake.sources.log import MESSAGE_ID, Log, once_each
+from viewlake.sources.log import Log, once_each
 
 # One folder holds 2**14 words, about a million offsets, of every log partition.
 _RANGE_BITS = 14
-_WORD = ("topic", "msg_partition", "word", "word_range")
+_WORD = ("topic", "msg_partition", "word")
 
 # ``repeated`` holds the offsets of the word's latest batch that an earlier batch had delivered.
 _LEDGER = schema(topic=TEXT, msg_partition=INT, word=LONG, word_range=LONG, seen=LONG, repeated=LONG)
@@ -39,16 +40,14 @@ class DeliveryLedger:
         self._table.merge(offered, _record_offered, batch_id)
         if batch_id == 0:
             return once_each(batch)
-        repeats = (
-            self._table.read_partitions(offered)
-            .where(F.col("repeated") != 0)
-            .withColumn("msg_offset", F.explode(offsets_in(F.col("word"), F.col("repeated"))))
-        )
-        return once_each(batch).join(repeats, list(MESSAGE_ID), "anti")
+        repeats = self._table.read_partitions(offered).where(F.col("repeated") != 0)
+        is_repeat = F.col("repeated").bitwiseAND(offset_bit()) != 0
+        with_words = batch.withColumn("word", offset_word())
+        return once_each(lookup(with_words, repeats, _WORD, "anti", where=is_repeat).drop("word"))
 
 
 def _record_offered(stored: DataFrame, offered: DataFrame) -> DataFrame:
     before, now = F.coalesce("seen", F.lit(0)), F.coalesce("offered", F.lit(0))
-    return stored.join(offered, list(_WORD), "full").select(
-        *_WORD, before.bitwiseOR(now).alias("seen"), before.bitwiseAND(now).alias("repeated")
+    return stored.join(offered, [*_WORD, "word_range"], "full").select(
+        *_WORD, "word_range", before.bitwiseOR(now).alias("seen"), before.bitwiseAND(now).alias("repeated")
     )

@@ -40,6 +40,7 @@ class TopicProgress:
     error: str | None = None
 
     def add(self, later: "TopicProgress") -> None:
+        """Take in the figures of a later batch."""
         self.rows_landed += later.rows_landed
         for partition, offset in later.next_offsets.items():
             self.next_offsets[partition] = max(offset, self.next_offsets.get(partition, offset))

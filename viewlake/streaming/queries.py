@@ -7,15 +7,21 @@ folder, and return the stored result.
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.feeds import AS_OF
+from viewlake.operators.frames import estimated_bytes
 from viewlake.schemas import WEB_REPORT_LINE
 from viewlake.scratch import new_location
 from viewlake.sources.log import stored_log
-from viewlake.sources.tables import read_table, stream_table
+from viewlake.sources.tables import BATCH_BYTES, read_table, stream_table
 from viewlake.streaming import current_state, landing, viewing, web_feed
 from viewlake.vod import bronze as vod_bronze
 from viewlake.web import bronze as web_bronze
 
 
+def _grain(spark: SparkSession, data_dir: str) -> str:
+    """Month folders for playbacks that one batch can take; beyond that, days, so that batches rewrite less."""
+    return "month" if estimated_bytes(read_table(spark, data_dir, "vod_watchings")) <= BATCH_BYTES else "day"
+
+
 def web_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every web message once in bronze, parsed into the seventeen web fields."""
     location = new_location(spark, "web-ingest")
@@ -58,23 +64,24 @@ def stream_program_daily_audience(spark: SparkSession, data_dir: str) -> DataFra
     """Daily playbacks and seconds watched per program, updated as playbacks arrive."""
     watchings = stream_table(spark, data_dir, "vod_watchings")
     contents = read_table(spark, data_dir, "vod_contents")
-    return viewing.follow_program_audience(watchings, contents, new_location(spark, "program-audience"))
+    location = new_location(spark, "program-audience")
+    return viewing.follow_program_audience(watchings, contents, location, grain=_grain(spark, data_dir))
 
 
 def stream_trending_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten contents of the week that ends on each date."""
     watchings = stream_table(spark, data_dir, "vod_watchings")
-    return viewing.follow_trending(watchings, new_location(spark, "trending"))
+    return viewing.follow_trending(watchings, new_location(spark, "trending"), grain=_grain(spark, data_dir))
 
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's sittings: playbacks on any device with at most half an hour between them."""
     watchings = stream_table(spark, data_dir, "vod_watchings")
-    return viewing.follow_sessions(watchings, new_location(spark, "sessions"))
+    return viewing.follow_sessions(watchings, new_location(spark, "sessions"), grain=_grain(spark, data_dir))
 
 
 def stream_subscription_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, and how soon, new subscribers watch anything in their first 24 hours."""
     terms = stream_table(spark, data_dir, "vod_user_subscriptions")
     watchings = stream_table(spark, data_dir, "vod_watchings")
-    return viewing.follow_activation(terms, watchings, new_location(spark, "activation"))
+    return viewing.follow_activation(terms, watchings, new_location(spark, "activation"), grain=_grain(spark, data_dir))

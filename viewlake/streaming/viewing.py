@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from viewlake.files import Note
 from viewlake.functions.numbers import non_negative
 from viewlake.functions.times import day_of, grain_start, plus_seconds, slot_of
-from viewlake.operators.frames import one_row_each, union_all
+from viewlake.operators.frames import union_all
 from viewlake.operators.intervals import count_following, merge_spans
 from viewlake.operators.joins import lookup
 from viewlake.operators.ranking import top_per_group
@@ -21,7 +21,7 @@ from viewlake.scratch import materialized
 from viewlake.sinks.merge import MergeTable, aggregating, superseding
 from viewlake.streaming.runner import run_stream, with_cached_batch
 
-GRAIN = "month"
+GRAIN = "day"
 IDLE_SECONDS = 1800
 ACTIVATION_SECONDS = 24 * 3600
 

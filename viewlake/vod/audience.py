@@ -21,6 +21,7 @@ _EPISODE_BLOCK_BITS = 12
 
 
 def titles(contents: DataFrame) -> DataFrame:
+    """``content_id`` and ``title`` of every content."""
     return contents.select(F.col("id").alias("content_id"), "title")
 
 

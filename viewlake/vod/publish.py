@@ -54,14 +54,14 @@ def spot_check(messages: DataFrame) -> DataFrame:
     def member(sql_type: str, *names: str) -> Column:
         return F.coalesce(*(F.try_variant_get("sent", f"$.{name}", sql_type) for name in names))
 
-    values = F.map_values(F.col("sent").cast("map<string,variant>"))
+    null_members = F.regexp_count(F.schema_of_variant("sent"), F.lit(": VOID[,>]"))
     return (
         messages.select("topic", utf8_text("msg_key").alias("msg_key"), utf8_text("msg_value").alias("msg_value"))
         .withColumn("sent", F.parse_json("msg_value"))
         .withColumns(
             {
-                "members": F.size(values),
-                "null_members": F.size(F.filter(values, lambda value: F.is_variant_null(value))),
+                "members": F.size(F.json_object_keys("msg_value")),
+                "null_members": F.when(F.col("msg_value").contains("null"), null_members).otherwise(0),
                 "created_at_text": member("string", "created_at"),
                 "date_text": member("string", "birth_date", "start_date"),
                 "decimal_value": member("double", "progress_pct", "amount"),

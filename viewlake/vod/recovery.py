@@ -21,6 +21,8 @@ from viewlake.sources.listing import MONTH_FILE, with_landed_at
 
 @dataclass(frozen=True)
 class MonthOutcome:
+    """What a recovery did for one month, and the rows that it wrote."""
+
     period: str
     status: str
     """present, empty or recovered."""

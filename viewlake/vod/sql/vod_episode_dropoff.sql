@@ -1,5 +1,6 @@
 WITH episodes AS (
-    SELECT program_id, episode_no, lead(episode_no) OVER (PARTITION BY program_id ORDER BY episode_no) AS next_episode_no
+    SELECT program_id, episode_no,
+           lead(episode_no) OVER (PARTITION BY program_id ORDER BY episode_no) AS next_episode_no
     FROM vod_contents
     WHERE program_id IS NOT NULL AND episode_no IS NOT NULL
     GROUP BY program_id, episode_no

@@ -1,6 +1,7 @@
 WITH subscribed AS (
     SELECT DISTINCT user_id, month
-    FROM (SELECT *, unnest(generate_series(date_trunc('month', start_date), DATE '2026-02-01', INTERVAL 1 MONTH)) AS month
+    FROM (SELECT *,
+                 unnest(generate_series(date_trunc('month', start_date), DATE '2026-02-01', INTERVAL 1 MONTH)) AS month
           FROM vod_user_subscriptions)
     WHERE user_id IS NOT NULL AND last_day(month) <= coalesce(end_date, DATE '9999-12-31')
 ), states AS (

@@ -1,5 +1,6 @@
 WITH timed AS (
-    SELECT *, CASE WHEN regexp_full_match(doc ->> '$.created_at', '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
+    SELECT *,
+           CASE WHEN regexp_full_match(doc ->> '$.created_at', '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
                    THEN try_cast(doc ->> '$.created_at' AS TIMESTAMP) END AS created_at
     FROM {{vod_message_ids}}
     WHERE topic = 'vod-watchings'

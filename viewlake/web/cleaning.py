@@ -68,6 +68,7 @@ def clean_texts(bronze: DataFrame) -> DataFrame:
 
 
 def clean_metrics(rows: DataFrame) -> DataFrame:
+    """Apply :func:`metric_rules` to all seven metrics."""
     return rows.withColumns(metric_rules(rows.schema))
 
 

@@ -42,15 +42,19 @@ class Windows:
             raise ValueError(f"{self} holds no day")
 
     def covers(self, day: Column) -> Column:
+        """Whether the day lies in the period."""
         return day.between(self.first, self.last)
 
     def index_of(self, day: Column) -> Column:
+        """The number of the day's window, from 0."""
         return F.floor(F.datediff(day, F.lit(self.first)) / self.days).cast("int")
 
     def start_of(self, day: Column) -> Column:
+        """The first day of the day's window."""
         return F.date_add(F.lit(self.first), self.index_of(day) * self.days)
 
     def end_of(self, start: Column) -> Column:
+        """The last day of the window that begins on ``start``."""
         return F.least(F.date_add(start, self.days - 1), F.lit(self.last))
 
 
@@ -59,6 +63,8 @@ WHOLE_HISTORY = Windows()
 
 @dataclass(frozen=True)
 class Backfill:
+    """The windows and rows that a backfill landed, and the rows that it set aside."""
+
     windows: int
     rows_landed: int
     rows_rejected: int

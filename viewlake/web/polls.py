@@ -17,17 +17,21 @@ from viewlake.functions.text import utf8_text
 from viewlake.functions.times import iso_text
 from viewlake.operators.joins import lookup
 from viewlake.runs import report
-from viewlake.schemas import DOUBLE, TEXT, all_of, schema
+from viewlake.schemas import DOUBLE, LONG, TEXT, TIME, all_of, schema
 from viewlake.scratch import materialized
-from viewlake.sinks.table import Table
+from viewlake.sinks.table import Table, counts_of
 from viewlake.sources.log import Log, Outgoing, header
 
 RESPONSE = ("poll_id", "report")
 POLL_ORDER = ("fetched_at", "poll_id", "row_no")
 
+_RESPONSES = schema(poll_id=LONG, report=TEXT, fetched_at=TIME, response_rows=LONG, short_rows=LONG, status=TEXT)
+
 
 @dataclass(frozen=True)
 class PublishedPolls:
+    """What one run of publishing did."""
+
     polls: int
     messages_sent: int
     responses_withheld: int
@@ -59,9 +63,9 @@ def check_responses(report_rows: DataFrame) -> DataFrame:
         F.count_if(is_short).alias("short_rows"),
     )
     status = (
-        F.when(~F.col("report").isin(*LIVE_REPORTS), "ignored")
-        .when(F.col("short_rows") > 0, "withheld")
-        .otherwise("sent")
+        F.when(F.col("short_rows") > 0, "withheld")
+        .when(F.col("report").isin(*LIVE_REPORTS), "sent")
+        .otherwise("ignored")
     )
     return responses.withColumn("status", status)
 
@@ -124,23 +128,25 @@ def _message_value(definition: Report) -> Column:
 
 
 def publish_polls(report_rows: DataFrame, log: Log, records_location: str) -> PublishedPolls:
-    """Publish one keyless JSON message per row of every sound response.
+    """Publish one keyless JSON message per row of every sound response that no earlier run has handled.
 
-    ``poll_id`` and ``row_no`` travel as headers. The withheld responses and the summary of each poll are
-    added to the tables ``withheld`` and ``polls`` under ``records_location``.
+    ``poll_id`` and ``row_no`` travel as headers. Under ``records_location``, table ``polls`` gets the summary
+    of each poll and ``responses`` the status of each response. Those are written last, so a run that
+    stops may be sent again, but is never skipped.
     """
-
-    def record(name: str, rows: DataFrame) -> int:
-        return Table(log.spark, f"{records_location}/{name}", rows.schema).append(rows)["rows"]
+    handled = Table(log.spark, f"{records_location}/responses", _RESPONSES, ("status",))
+    new_rows = lookup(report_rows, handled.read(), RESPONSE, "anti")
 
     value = per_report({name: _message_value(definition) for name, definition in LIVE_REPORTS.items()})
     message = Outgoing(value, F.col("fetched_at"), headers={name: F.col(name) for name in ("poll_id", "row_no")})
-    with materialized(check_responses(report_rows)) as responses:
-        withheld = responses.where(F.col("status") == "withheld")
-        known = report_rows.where(F.col("report").isin(*LIVE_REPORTS))
-        sent = log.publish(WEB_TOPIC, _with_json_values(lookup(known, withheld, RESPONSE, "anti")), message)
-        figures = PublishedPolls(record("polls", poll_summary(responses)), sent, record("withheld", withheld))
-    return report("publish_polls", figures)
+    with materialized(check_responses(new_rows)) as responses:
+        known_rows = new_rows.where(F.col("report").isin(*LIVE_REPORTS))
+        sound_rows = lookup(known_rows, responses.where(F.col("status") == "withheld"), RESPONSE, "anti")
+        sent = log.publish(WEB_TOPIC, _with_json_values(sound_rows), message)
+        summary = poll_summary(responses)
+        polls = Table(log.spark, f"{records_location}/polls", summary.schema).append(summary)["rows"]
+        withheld = handled.append(responses, **counts_of("status", ["withheld"]))["withheld"]
+    return report("publish_polls", PublishedPolls(polls, sent, withheld))
 
 
 def unpack_messages(messages: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ PARTITIONS = ("report_type", "date")
 
 @dataclass(frozen=True)
 class SilverBuild:
+    """Bronze rows, those with a report type (before), those kept (after), and the checks on the result."""
+
     bronze_rows: int
     rows_before: int
     rows_after: int
@@ -31,6 +33,8 @@ class SilverBuild:
 
 @dataclass(frozen=True)
 class SilverMerge:
+    """The rows of silver by what a merge did to them."""
+
     inserted: int
     updated: int
     kept: int

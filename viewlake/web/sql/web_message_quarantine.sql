@@ -1,6 +1,7 @@
 WITH checked AS (
     SELECT *, list_filter(
-        ['activeUsers', 'averageSessionDuration', 'bounceRate', 'eventCount', 'newUsers', 'screenPageViews', 'sessions'],
+        ['activeUsers', 'averageSessionDuration', 'bounceRate', 'eventCount', 'newUsers',
+         'screenPageViews', 'sessions'],
         lambda name: json_type(doc, '$.' || name) <> 'NULL' AND NOT CASE
             WHEN name IN ('averageSessionDuration', 'bounceRate')
             THEN json_type(doc, '$.' || name) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
