@@ -98,39 +98,50 @@ def with_covering(rows: DataFrame, spans: DataFrame, key: str, day: Column, name
 def count_following(starts: DataFrame, events: DataFrame, key: str, start: str, at: str, seconds: int) -> DataFrame:
     """For each distinct row of ``starts``, its key's events from ``start`` until just before ``seconds`` later.
 
-    Adds ``events`` and ``first_event_at``. Those events are the ones at or after the start less the ones
-    at or after the end, so a running count answers both without a range join. It runs backwards in time,
-    first within short slots and then over the key's slots, whose number the calendar bounds.
+    Adds ``events`` and ``first_event_at``. They are the events in the rest of the start's day and of each later
+    day, less those in the rest of the day from the end, so running counts answer them without a range join.
     """
     end = plus_seconds(start, seconds)
-    days = starts.select(key, F.explode(F.sequence(day_of(start), day_of(end))).alias("_day")).distinct()
-    relevant = lookup(events.withColumn("_day", day_of(at)), days, [key, "_day"], "semi")
-    probes = starts.select(
-        key, F.struct(*starts.columns).alias("_start"), F.posexplode(F.array(start, end)).alias("_is_end", at)
-    )
-    marks = relevant.select(key, at, F.col(at).alias("_event_at"))
-    timeline = union_all([probes, marks]).withColumn("_slot", slot_of(F.col(at), _SLOT_SECONDS))
-    number, earliest = F.count("_event_at"), F.min("_event_at")
-
-    # The default frame includes ties, so an event at the very time of a probe counts as at or after it.
-    in_slot = Window.partitionBy(key, "_slot").orderBy(F.desc(at))
-    probed = timeline.withColumns({"_in_slot": number.over(in_slot), "_next": earliest.over(in_slot)})
-    later_slots = Window.partitionBy(key).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
-    beyond = timeline.groupBy(key, "_slot").agg(
-        F.sum(number).over(later_slots).alias("_beyond"), F.min(earliest).over(later_slots).alias("_next_beyond")
-    )
+    whole_row = F.struct(*starts.columns).alias("_start")
+    days = starts.withColumn("_day", F.explode(F.sequence(day_of(start), day_of(end))))
+    openings = days.select(key, whole_row, F.greatest(start, F.col("_day").cast("timestamp_ntz")).alias(at))
+    closings = starts.select(key, whole_row, end.alias(at))
+    probes = openings.withColumn("_sign", F.lit(1)).unionByName(closings.withColumn("_sign", F.lit(-1)))
 
-    from_here_on = F.col("_in_slot") + F.coalesce("_beyond", F.lit(0))
-    inside = F.sum(F.when(F.col("_is_end") == 1, -from_here_on).otherwise(from_here_on))
-    first_inside = F.when(inside > 0, F.min(F.coalesce("_next", "_next_beyond")))
+    inside = F.sum(F.col("_sign") * F.col("events"))
     return (
-        lookup(probed.where(F.col("_start").isNotNull()), beyond, [key, "_slot"])
+        _with_rest_of_day(probes, events, key, at)
         .groupBy("_start")
-        .agg(inside.alias("events"), first_inside.alias("first_event_at"))
+        .agg(inside.alias("events"), F.when(inside > 0, F.min("first_event_at")).alias("first_event_at"))
         .select("_start.*", "events", "first_event_at")
     )
 
 
+def _with_rest_of_day(probes: DataFrame, events: DataFrame, key: str, at: str) -> DataFrame:
+    """Add the number of the key's ``events`` from ``at`` until midnight, and ``first_event_at``.
+
+    They are counted backwards in time, first within short slots and then over the slots of the day.
+    """
+    slot = {"_day": day_of(at), "_slot": slot_of(F.col(at), _SLOT_SECONDS)}
+    probes = probes.withColumns(slot)
+    marks = events.select(key, at, F.col(at).alias("_event_at")).withColumns(slot)
+    timeline = union_all([probes, lookup(marks, probes.select(key, "_day").distinct(), [key, "_day"], "semi")])
+    number, earliest = F.count("_event_at"), F.min("_event_at")
+
+    # The default frame includes ties, so an event at the very time of a probe counts for it.
+    in_slot = Window.partitionBy(key, *slot).orderBy(F.desc(at))
+    probed = timeline.withColumns({"_near": number.over(in_slot), "_first_near": earliest.over(in_slot)})
+    later_slots = Window.partitionBy(key, "_day").orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = timeline.groupBy(key, *slot).agg(
+        F.sum(number).over(later_slots).alias("_far"), F.min(earliest).over(later_slots).alias("_first_far")
+    )
+    return lookup(probed.where(F.col("_event_at").isNull()), beyond, [key, *slot]).select(
+        *probes.columns,
+        (F.col("_near") + F.coalesce("_far", F.lit(0))).alias("events"),
+        F.coalesce("_first_near", "_first_far").alias("first_event_at"),
+    )
+
+
 def daily_peaks(spans: DataFrame, start: str, end: str) -> DataFrame:
     """For each day touched by the non-empty [start, end) spans: ``day``, ``peak``, ``peak_at``, ``spans``.
 

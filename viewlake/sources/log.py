@@ -13,6 +13,7 @@ from viewlake.functions.numbers import total
 from viewlake.functions.offsets import offset_bit, offset_word
 from viewlake.functions.text import utf8_text
 from viewlake.functions.times import time_literal, utc_wall_clock
+from viewlake.operators.frames import fits_one_task
 from viewlake.operators.ordered import place_in_task
 from viewlake.runs import utc_now
 from viewlake.scratch import materialized
@@ -24,6 +25,8 @@ MESSAGE_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
 # Offsets start again after a log reset, so in bronze it takes the time as well to identify a message.
 LANDED_MESSAGE = ("kafka_partition", "kafka_offset", "kafka_timestamp")
 
+_FEW_PARTITIONS = 8
+
 
 @dataclass(frozen=True, eq=False)
 class Outgoing:
@@ -130,7 +133,8 @@ class FileLog:
     """A log kept as Parquet. Publishing writes one ``topic=`` folder per topic, one publisher at a time.
 
     ``partitions`` is the number of log partitions that published messages are spread over, and so
-    the parallelism of publishing. It defaults to the session's shuffle partitions.
+    the parallelism of publishing. Set it if a key must stay in one partition from run to run; by default
+    a run takes the session's shuffle partitions, or a few if it has little to send.
     """
 
     spark: SparkSession
@@ -149,7 +153,7 @@ class FileLog:
     def publish(self, topic: str, rows: DataFrame, message: Outgoing) -> int:
         """Each log partition is one task. Rows are shuffled as they are and become bulky text only there."""
         stored = Table(self.spark, f"{self.path}/topic={topic}", schemas.LOG[1:])
-        partitions = self.partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = self.partitions or _partitions_for(rows)
         ends = dict(stored.read().groupBy("msg_partition").max("msg_offset").collect())
         next_offsets = F.lit([ends.get(number, -1) + 1 for number in range(partitions)])
 
@@ -168,6 +172,11 @@ class FileLog:
         return stored.append(messages)["rows"]
 
 
+def _partitions_for(rows: DataFrame) -> int:
+    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(shuffle_partitions, _FEW_PARTITIONS) if fits_one_task(rows) else shuffle_partitions
+
+
 def stored_log(spark: SparkSession, folder: str, name: str) -> FileLog:
     """A log among the input tables of ``folder``."""
     return FileLog(spark, table_path(folder, name))

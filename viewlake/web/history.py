@@ -143,7 +143,8 @@ def _require_whole_replacement(table: Table, windows: Windows) -> None:
 def backfill_history(history_rows: DataFrame, location: str, windows: Windows = WHOLE_HISTORY) -> Backfill:
     """Land all windows of the period in one pass, uncapped, replacing those landed before.
 
-    Windows outside the period stay as they are. Rejected rows go to ``<location>/rejected``.
+    Windows outside the period stay as they are. Rejected rows go to the period's folder in
+    ``<location>/rejected``.
     """
     spark = history_rows.sparkSession
     table = history_table(spark, location)
@@ -151,7 +152,8 @@ def backfill_history(history_rows: DataFrame, location: str, windows: Windows =
         _require_whole_replacement(table, windows)
     landed = table.replace_partitions(named_rows(history_rows, windows), windows=F.size(F.collect_set("window_start")))
     rejected = rejected_rows(history_rows)
-    set_aside = Table(spark, f"{location}/rejected", rejected.schema, ("reason",)).replace(rejected)
+    rejects_path = f"{location}/rejected/period={windows.first}_{windows.last}"
+    set_aside = Table(spark, rejects_path, rejected.schema, ("reason",)).replace(rejected)
     return report("backfill_history", Backfill(landed["windows"], landed["rows"], set_aside["rows"]))
 
 
