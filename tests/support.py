@@ -72,7 +72,7 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     for name, columns in INPUT_TABLES.items():
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         else:
             connection.register(name, arrow_table(columns, []))
     return connection

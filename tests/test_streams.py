@@ -5,11 +5,12 @@ import pytest
 from tests.awkward import AwkwardTables
 from tests.support import NOON, add_file, assert_matches_sql, data_files, forget_last_commit, message, was_stopped
 from viewlake.schemas import WEB_REPORT_LINE
-from viewlake.sources.log import stored_log
+from viewlake.sources.log import FileLog, stored_log
 from viewlake.sources.tables import read_table, stream_table
-from viewlake.streaming import current_state, viewing, web_feed
+from viewlake.streaming import activation, audience, current_state, sessions, web_feed
 
 BATCHES = 3
+EVENING = NOON.replace(hour=20)
 
 
 def silver_lines(log, location):
@@ -23,13 +24,13 @@ STREAMS = {
     "stream_feed_silence": (web_feed.monitor_silences, {"web_log": stored_log}),
     "vod_current_state": (current_state.follow_current_state, {"vod_log": stored_log}),
     "stream_program_daily_audience": (
-        viewing.follow_program_audience,
+        audience.follow_program_audience,
         {"vod_watchings": stream_table, "vod_contents": read_table},
     ),
-    "stream_trending_contents": (viewing.follow_trending, {"vod_watchings": stream_table}),
-    "stream_viewing_sessions": (viewing.follow_sessions, {"vod_watchings": stream_table}),
+    "stream_trending_contents": (audience.follow_trending, {"vod_watchings": stream_table}),
+    "stream_viewing_sessions": (sessions.follow_sessions, {"vod_watchings": stream_table}),
     "stream_subscription_activation": (
-        viewing.follow_activation,
+        activation.follow_activation,
         {"vod_user_subscriptions": stream_table, "vod_watchings": stream_table},
     ),
 }
@@ -61,6 +62,15 @@ def test_late_batches_stops_and_replays_do_not_change_the_result(spark, tmp_path
     follow_with_stops(spark, tmp_path, statement, stops={0: 3, 1: 3})
 
 
+@pytest.mark.parametrize("statement", ["stream_silver_upsert", "stream_report_volume", "stream_feed_silence"])
+def test_batches_without_a_relevant_message_change_nothing(spark, tmp_path, statement):
+    for offset, topic in enumerate(["web.other", "web.events", "web.other"]):
+        add_file(tmp_path, "web_log", [message(offset, "{}", topic), message(9 + offset, "{}", topic, at=EVENING)])
+    job, _ = STREAMS[statement]
+    log = FileLog(spark, f"{tmp_path}/web_log.parquet", batch_bytes=1)
+    assert_matches_sql(job(log, f"{tmp_path}/output"), tmp_path, statement)
+
+
 def test_an_older_message_rewrites_nothing_in_silver(spark, tmp_path):
     def follow(*messages: dict) -> set[str]:
         add_file(tmp_path, "web_log", messages)
@@ -76,6 +86,6 @@ def test_an_older_message_rewrites_nothing_in_silver(spark, tmp_path):
 def test_the_folder_layout_of_a_location_cannot_change(spark, tmp_path):
     add_file(tmp_path, "vod_watchings", [])
     watchings = stream_table(spark, str(tmp_path), "vod_watchings")
-    viewing.follow_sessions(watchings, f"{tmp_path}/output", grain="day")
+    sessions.follow_sessions(watchings, f"{tmp_path}/output", grain="day")
     with pytest.raises(ValueError, match="grain"):
-        viewing.follow_sessions(watchings, f"{tmp_path}/output", grain="week")
+        sessions.follow_sessions(watchings, f"{tmp_path}/output", grain="week")

@@ -7,7 +7,8 @@ from datetime import date, timedelta
 from tests.support import NOON, duck, frame, message, rows_of
 from viewlake.feeds import VOD_TABLES
 from viewlake.sources.tables import read_table
-from viewlake.vod.typed_tables import TypedColumn, evolve, typed_table, update_typed_tables
+from viewlake.vod.dump_schemas import TypedColumn, evolve
+from viewlake.vod.typed_tables import typed_table, update_typed_tables
 
 
 def test_a_new_member_gets_the_narrowest_type_that_holds_nearly_all_values():
@@ -50,6 +51,13 @@ def test_later_dumps_add_columns_and_lose_no_value(spark, tmp_path):
     assert (stored[20].price, stored[20].price_double, stored[20].tags) == (None, 9.5, '["x"]')
 
 
+def test_any_member_name_can_be_a_column_and_a_table_may_have_none(spark, tmp_path):
+    names = ["", "`", "a b", "members", "table_name", "row", "rows", "filled", "parts", "dump_date", "x", "X", "*"]
+    messages = [message(1, dict.fromkeys(names, 1), "vod-users"), message(1, {}, "vod-programs")]
+    catalogue = update_typed_tables(frame(spark, "vod_log", messages), str(tmp_path))
+    assert rows_of(catalogue, "table_name", "member", "filled_rows") == [("users", name, 1) for name in sorted(names)]
+
+
 def test_sample_dumps_round_trip_through_their_typed_tables(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
     catalogue = update_typed_tables(read_table(spark, folder, "vod_log"), str(tmp_path))

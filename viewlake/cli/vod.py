@@ -25,7 +25,8 @@ from viewlake.feeds import VIEWING_START, VOD_TOPIC_TABLES
 from viewlake.functions.times import GRAINS
 from viewlake.runs import utc_now
 from viewlake.sources.tables import read_table, stream_table
-from viewlake.streaming import current_state, landing, viewing
+from viewlake.streaming import activation, audience, current_state, landing, sessions
+from viewlake.streaming.dated_table import GRAIN
 from viewlake.vod import bronze, dumps, extracts, marts, publish, recovery, snapshots, typed_tables
 
 command = Commands()
@@ -138,7 +139,7 @@ def follow_tables(spark: SparkSession, args: Arguments):
     option("table", "the table to keep current", choices=("audience", "trending", "sessions", "activation")),
     DATA,
     OUTPUT,
-    option("--grain", "period that one folder holds", choices=GRAINS, default=viewing.GRAIN),
+    option("--grain", "period that one folder holds", choices=GRAINS, default=GRAIN),
     every(60),
 )
 def follow_playbacks(spark: SparkSession, args: Arguments):
@@ -147,12 +148,12 @@ def follow_playbacks(spark: SparkSession, args: Arguments):
     settings = {"location": args.output, "grain": args.grain, "every": args.every}
     match args.table:
         case "audience":
-            rows = viewing.follow_program_audience(watchings, read_table(spark, args.data, "vod_contents"), **settings)
+            rows = audience.follow_program_audience(watchings, read_table(spark, args.data, "vod_contents"), **settings)
         case "trending":
-            rows = viewing.follow_trending(watchings, **settings)
+            rows = audience.follow_trending(watchings, **settings)
         case "sessions":
-            rows = viewing.follow_sessions(watchings, **settings)
+            rows = sessions.follow_sessions(watchings, **settings)
         case _:
             terms = stream_table(spark, args.data, "vod_user_subscriptions")
-            rows = viewing.follow_activation(terms, watchings, **settings)
+            rows = activation.follow_activation(terms, watchings, **settings)
     return {"rows": rows.count()}

@@ -28,6 +28,11 @@ def days(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
     return one_row_each(spark, day_array(first, last), name)
 
 
+def days_around(day: Column | str, before: int = 0, after: int = 0) -> Column:
+    """A generator of one row for each day from ``before`` days earlier to ``after`` days later."""
+    return F.explode(F.sequence(F.date_sub(day, before), F.date_add(day, after)))
+
+
 def months(spark: SparkSession, first: date, last: date, name: str = "month") -> DataFrame:
     """The first day of every month from that of ``first`` to that of ``last``."""
     return one_row_each(spark, _steps(first.replace(day=1), last, "1 MONTH"), name)

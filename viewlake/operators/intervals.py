@@ -123,9 +123,7 @@ def _with_rest_of_day(probes: DataFrame, events: DataFrame, key: str, at: str) -
     They are counted backwards in time, first within short slots and then over the slots of the day.
     """
     slot = {"_day": day_of(at), "_slot": slot_of(F.col(at), _SLOT_SECONDS)}
-    probes = probes.withColumns(slot)
-    marks = events.select(key, at, F.col(at).alias("_event_at")).withColumns(slot)
-    timeline = union_all([probes, lookup(marks, probes.select(key, "_day").distinct(), [key, "_day"], "semi")])
+    timeline = union_all([probes, events.select(key, at, F.col(at).alias("_event_at"))]).withColumns(slot)
     number, earliest = F.count("_event_at"), F.min("_event_at")
 
     # The default frame includes ties, so an event at the very time of a probe counts for it.

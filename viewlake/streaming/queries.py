@@ -12,7 +12,7 @@ from viewlake.schemas import WEB_REPORT_LINE
 from viewlake.scratch import new_location
 from viewlake.sources.log import stored_log
 from viewlake.sources.tables import BATCH_BYTES, read_table, stream_table
-from viewlake.streaming import current_state, landing, viewing, web_feed
+from viewlake.streaming import activation, audience, current_state, landing, sessions, web_feed
 from viewlake.vod import bronze as vod_bronze
 from viewlake.web import bronze as web_bronze
 
@@ -65,23 +65,24 @@ def stream_program_daily_audience(spark: SparkSession, data_dir: str) -> DataFra
     watchings = stream_table(spark, data_dir, "vod_watchings")
     contents = read_table(spark, data_dir, "vod_contents")
     location = new_location(spark, "program-audience")
-    return viewing.follow_program_audience(watchings, contents, location, grain=_grain(spark, data_dir))
+    return audience.follow_program_audience(watchings, contents, location, grain=_grain(spark, data_dir))
 
 
 def stream_trending_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten contents of the week that ends on each date."""
     watchings = stream_table(spark, data_dir, "vod_watchings")
-    return viewing.follow_trending(watchings, new_location(spark, "trending"), grain=_grain(spark, data_dir))
+    return audience.follow_trending(watchings, new_location(spark, "trending"), grain=_grain(spark, data_dir))
 
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's sittings: playbacks on any device with at most half an hour between them."""
     watchings = stream_table(spark, data_dir, "vod_watchings")
-    return viewing.follow_sessions(watchings, new_location(spark, "sessions"), grain=_grain(spark, data_dir))
+    return sessions.follow_sessions(watchings, new_location(spark, "sessions"), grain=_grain(spark, data_dir))
 
 
 def stream_subscription_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, and how soon, new subscribers watch anything in their first 24 hours."""
     terms = stream_table(spark, data_dir, "vod_user_subscriptions")
     watchings = stream_table(spark, data_dir, "vod_watchings")
-    return viewing.follow_activation(terms, watchings, new_location(spark, "activation"), grain=_grain(spark, data_dir))
+    location = new_location(spark, "activation")
+    return activation.follow_activation(terms, watchings, location, grain=_grain(spark, data_dir))

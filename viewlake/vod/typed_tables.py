@@ -1,112 +1,73 @@
-"""Typed tables from the raw dumps, whose columns nobody declares.
+"""Typed tables from the raw dumps: one row per message, under a schema that is inferred and evolves.
 
-Each table has one row per message and a schema that is inferred from all of them. Schemas only ever
-grow, so files that are already written stay readable and nothing is rewritten or lost:
-
-* a new member becomes a column of the narrowest type that holds nearly all its values;
-* a member whose values no longer fit its column gains a second one, such as ``price_double``;
-* a value that fits no column of its member is kept as JSON text in the ``rescued`` map.
+Nothing is lost: a value that fits no column of its member is kept as text in the ``rescued`` map.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
-from itertools import count
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
+from pyspark.sql.types import ArrayType
 
 from viewlake.feeds import VOD_TOPIC_TABLES
 from viewlake.files import Note
 from viewlake.functions.numbers import total
-from viewlake.functions.payloads import ALL_MEMBERS, distinct_members, is_filled
+from viewlake.functions.payloads import ALL_MEMBERS
 from viewlake.functions.text import column_named, translated
-from viewlake.functions.times import day_of, parse_iso_time
+from viewlake.functions.times import day_of
 from viewlake.operators.frames import no_rows, union_all
-from viewlake.operators.ranking import top_per_group
-from viewlake.runs import as_json, report, run_each, succeeded
-from viewlake.schemas import DAY, DOUBLE, FLAG, INT, LONG, TEXT, TIME, schema
+from viewlake.runs import as_json, report, require_success, run_each
+from viewlake.schemas import INT, LONG, TEXT, TIME, schema
 from viewlake.scratch import materialized
 from viewlake.sinks.merge import MergeTable, superseding
-from viewlake.sources.log import once_each
+from viewlake.sources.log import MESSAGE_ORDER, once_each
+from viewlake.vod.dump_schemas import (
+    COLUMN_TYPES,
+    FIXED_COLUMNS,
+    HOLDS,
+    TypedColumn,
+    classified_members,
+    count_kinds,
+    evolve,
+)
 from viewlake.vod.dumps import json_objects
 
-# The share of a member's values that a type must hold for the rest to count as dirt.
-REQUIRED_FIT = 0.9
-# Rarer members than this many stay in ``rescued``, so that stray keys cannot widen a table without end.
-MAX_COLUMNS = 500
-
-_TYPES = {
-    "boolean": FLAG,
-    "bigint": LONG,
-    "double": DOUBLE,
-    "date": DAY,
-    "timestamp_ntz": TIME,
-    "string": TEXT,
-}
-# From narrow to wide: the kinds of value that each column type holds.
-_HOLDS = {
-    "boolean": ("boolean",),
-    "bigint": ("bigint",),
-    "double": ("bigint", "double"),
-    "date": ("date",),
-    "timestamp_ntz": ("date", "timestamp_ntz"),
-    "string": tuple(_TYPES),
-}
-_FIXED = schema(msg_partition=INT, msg_offset=LONG, msg_timestamp=TIME, rescued=MapType(TEXT, TEXT), dump_date=DAY)
 _COLUMN = schema(name=TEXT, member=TEXT, data_type=TEXT, schema_version=INT)
 _CATALOGUE = schema(
-    table_name=TEXT,
-    column_name=TEXT,
-    member=TEXT,
-    data_type=TEXT,
-    schema_version=INT,
-    table_rows=LONG,
-    filled_rows=LONG,
-    rescued_rows=LONG,
-    first_filled_at=TIME,
+    schema(table_name=TEXT, column_name=TEXT, member=TEXT, data_type=TEXT, schema_version=INT),
+    schema(table_rows=LONG, filled_rows=LONG, rescued_rows=LONG, first_filled_at=TIME),
 )
 
 
-@dataclass(frozen=True)
-class TypedColumn:
-    """A column, the JSON member that fills it, and the schema version that added it."""
-
-    name: str
-    member: str
-    data_type: str
-    schema_version: int
-
-
-def evolve(columns: list[TypedColumn], kinds: dict[str, Counter]) -> list[TypedColumn]:
-    """``columns`` followed by those that are needed for members with these counts of each kind of value."""
-    version = max((column.schema_version for column in columns), default=0) + 1
-    evolved = list(columns)
-    for member, counts in kinds.items():
-
-        def enough(*data_types: str, counts: Counter = counts) -> bool:
-            held = {kind for data_type in data_types for kind in _HOLDS[data_type]}
-            return sum(counts[kind] for kind in held) >= REQUIRED_FIT * counts.total()
+def update_typed_tables(messages: DataFrame, location: str) -> DataFrame:
+    """Merge the messages into ``<location>/<table>``, evolving each schema first; describe those tables.
 
-        if len(evolved) < MAX_COLUMNS and not enough(*(c.data_type for c in columns if c.member == member)):
-            data_type = next(filter(enough, _HOLDS))
-            evolved.append(TypedColumn(_free_name(member, data_type, evolved), member, data_type, version))
-    return evolved
+    Messages that a table already has are not added again. A table that fails is reported once the others
+    are done.
+    """
+    spark = messages.sparkSession
+    with materialized(_member_values(messages), partition_by=("table_name",)) as values:
+        kinds = count_kinds(values)
 
+        def update(table: str) -> list[str]:
+            path = f"{location}/{table}"
+            known = stored_columns(spark, path)
+            columns = evolve(known, kinds[table])
+            if columns != known:
+                _schema_note(spark, path).save([asdict(column) for column in columns])
+            rows = _typed_rows(values.where(F.col("table_name") == table), columns)
+            typed_table(spark, path).merge(rows, superseding(MESSAGE_ORDER))
+            return [column.name for column in columns[len(known) :]]
 
-def _free_name(member: str, data_type: str, columns: list[TypedColumn]) -> str:
-    """Spark ignores the case of column names, so names must differ by more than that."""
-    taken = {"", *_FIXED.names, *(column.name.lower() for column in columns)}
-    if member.lower() not in taken:
-        return member
-    names = (f"{member}_{data_type}" + (f"_{number}" if number > 1 else "") for number in count(1))
-    return next(name for name in names if name.lower() not in taken)
+        require_success(report("update_typed_tables", run_each(spark, kinds, update)))
+    return describe_tables(spark, location, kinds) if kinds else no_rows(spark, _CATALOGUE)
 
 
-def _schema_note(spark: SparkSession, path: str) -> Note:
-    location, _, table = path.rpartition("/")
-    return Note(spark, f"{location}/_schemas/{table}")
+def typed_table(spark: SparkSession, path: str) -> MergeTable:
+    """A typed table with its current schema. Columns added after a file was written read as null there."""
+    typed = schema(**{column.name: COLUMN_TYPES[column.data_type] for column in stored_columns(spark, path)})
+    return MergeTable(spark, path, schema(typed, FIXED_COLUMNS), ("dump_date",))
 
 
 def stored_columns(spark: SparkSession, path: str) -> list[TypedColumn]:
@@ -114,77 +75,45 @@ def stored_columns(spark: SparkSession, path: str) -> list[TypedColumn]:
     return [TypedColumn(**entry) for entry in _schema_note(spark, path).load(default=[])]
 
 
-def typed_table(spark: SparkSession, path: str) -> MergeTable:
-    """A typed table with its current schema. Columns added after a file was written read as null there."""
-    typed = schema(**{column.name: _TYPES[column.data_type] for column in stored_columns(spark, path)})
-    return MergeTable(spark, path, schema(typed, _FIXED), ("dump_date",))
-
-
-def _as_written(value: Column) -> Column:
-    return F.struct(F.schema_of_variant(value).alias("sql_type"), value.cast("string").alias("text"))
-
-
-def _classified(value: Column) -> Column:
-    """A written member's text and the narrowest type that holds it."""
-    sql_type, text = value["sql_type"], value["text"]
-    kind = (
-        F.when(sql_type.isin("BOOLEAN", "BIGINT"), F.lower(sql_type))
-        .when(sql_type.startswith("DECIMAL") | (sql_type == "DOUBLE"), "double")
-        .when(text.substr(5, 1) != "-", "string")
-        .when(parse_iso_time(text).isNotNull(), "timestamp_ntz")
-        .when(parse_iso_time(F.concat(text, F.lit("T00:00:00"))).isNotNull(), "date")
-        .otherwise("string")
+def describe_tables(spark: SparkSession, location: str, tables: Iterable[str]) -> DataFrame:
+    """The columns of the stored tables, with their types and how well the data fits them."""
+    rows, is_filled = F.col("rows"), F.col("filled")[F.col("place")]
+    return (
+        union_all(_fill_patterns(spark, location, table) for table in tables)
+        .groupBy("table_name", *(f"column.{name}" for name in _COLUMN.names))
+        .agg(
+            F.sum(rows).alias("table_rows"),
+            total(F.when(is_filled, rows)).alias("filled_rows"),
+            total(F.when(F.array_contains("rescued", F.col("column.member")), rows)).alias("rescued_rows"),
+            F.min(F.when(is_filled, F.col("first_at"))).alias("first_filled_at"),
+        )
+        .withColumnRenamed("name", "column_name")
     )
-    return F.struct(kind.alias("kind"), text.alias("text"))
 
 
-def _member_values(messages: DataFrame) -> DataFrame:
-    """One row per message with ``members``: the kind and text of each of its non-null members."""
-    filled = F.map_filter(F.map_from_entries(distinct_members(F.col("sent"))), lambda _, value: is_filled(value))
-    written = F.transform_values(filled, lambda _, value: _as_written(value))
-    return json_objects(once_each(messages.where(F.col("topic").isin(*VOD_TOPIC_TABLES))), ALL_MEMBERS).select(
-        translated(F.col("topic"), VOD_TOPIC_TABLES).alias("table_name"),
-        "msg_partition",
-        "msg_offset",
-        "msg_timestamp",
-        F.transform_values(written, lambda _, value: _classified(value)).alias("members"),
-    )
+def _schema_note(spark: SparkSession, path: str) -> Note:
+    location, _, table = path.rpartition("/")
+    return Note(spark, f"{location}/_schemas/{table}")
 
 
-def _count_kinds(values: DataFrame) -> dict[str, dict[str, Counter]]:
-    """Per table and member, in their usual order within a message, the number of values of each kind."""
-    per_member = (
-        values.select("table_name", F.posexplode("members").alias("place", "member", "value"))
-        .groupBy("table_name", "member", "value.kind")
-        .agg(F.count("*").alias("times"), F.max("place").alias("place"))
-        .groupBy("table_name", "member")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("kind", "times"))).alias("kinds"),
-            F.sum("times").alias("times"),
-            F.max("place").alias("place"),
-        )
-    )
-    commonest = top_per_group(per_member, ["table_name"], [F.desc("times"), "member"], MAX_COLUMNS).collect()
-    tables = defaultdict(dict)
-    for row in sorted(commonest, key=lambda row: (row.table_name, row.place, row.member)):
-        tables[row.table_name][row.member] = Counter(row.kinds)
-    return tables
+def _member_values(messages: DataFrame) -> DataFrame:
+    objects = json_objects(once_each(messages.where(F.col("topic").isin(*VOD_TOPIC_TABLES))), ALL_MEMBERS)
+    table_name = translated(F.col("topic"), VOD_TOPIC_TABLES).alias("table_name")
+    return objects.select(table_name, *MESSAGE_ORDER, classified_members(F.col("sent")).alias("members"))
 
 
 def _typed_rows(values: DataFrame, columns: list[TypedColumn]) -> DataFrame:
     def typed(column: TypedColumn) -> Column:
         value = F.col("members")[column.member]
-        return F.when(value["kind"].isin(*_HOLDS[column.data_type]), value["text"].try_cast(column.data_type))
+        return F.when(value["kind"].isin(*HOLDS[column.data_type]), value["text"].try_cast(column.data_type))
 
-    held = [f"{kind}:{column.member}" for column in columns for kind in _HOLDS[column.data_type]]
+    held = [f"{kind}:{column.member}" for column in columns for kind in HOLDS[column.data_type]]
     misfits = F.map_filter("members", lambda member, value: ~F.concat_ws(":", value["kind"], member).isin(held))
-    return values.select(
-        *(typed(column).alias(column.name) for column in columns),
-        "msg_partition",
-        "msg_offset",
-        "msg_timestamp",
-        F.transform_values(misfits, lambda _, value: value["text"]).alias("rescued"),
+    return values.withColumn("rescued", F.transform_values(misfits, lambda _, value: value["text"])).select(
+        *MESSAGE_ORDER,
+        "rescued",
         day_of("msg_timestamp").alias("dump_date"),
+        *(typed(column).alias(column.name) for column in columns),
     )
 
 
@@ -192,53 +121,12 @@ def _fill_patterns(spark: SparkSession, location: str, table: str) -> DataFrame:
     """A table's rows counted by which members they have filled and rescued, repeated for every column."""
     path = f"{location}/{table}"
     columns = stored_columns(spark, path)
-    patterns = typed_table(spark, path).read().groupBy(
-        F.array(*(column_named(column.name).isNotNull() for column in columns)).alias("filled"),
-        F.map_keys("rescued").alias("rescued"),
-    )
-    described = F.from_json(F.lit(as_json(columns)), ArrayType(_COLUMN))
-    return patterns.agg(F.count("*").alias("rows"), F.min("msg_timestamp").alias("first_at")).select(
-        "*", F.lit(table).alias("table_name"), F.posexplode(described).alias("place", "column")
-    )
-
-
-def describe_tables(spark: SparkSession, location: str, tables: Iterable[str]) -> DataFrame:
-    """The columns of the stored tables, with their types and how well the data fits them."""
-    rows, is_filled_here = F.col("rows"), F.col("filled")[F.col("place")]
+    filled = F.array(*(column_named(column.name).isNotNull() for column in columns)).cast("array<boolean>")
+    each_column = F.posexplode(F.from_json(F.lit(as_json(columns)), ArrayType(_COLUMN)))
     return (
-        union_all(_fill_patterns(spark, location, table) for table in tables)
-        .groupBy("table_name", *(f"column.{name}" for name in _COLUMN.names))
-        .agg(
-            F.sum(rows),
-            total(F.when(is_filled_here, rows)),
-            total(F.when(F.array_contains("rescued", F.col("column.member")), rows)),
-            F.min(F.when(is_filled_here, F.col("first_at"))),
-        )
-        .toDF(*_CATALOGUE.names)
+        typed_table(spark, path)
+        .read()
+        .groupBy(filled.alias("filled"), F.map_keys("rescued").alias("rescued"))
+        .agg(F.count("*").alias("rows"), F.min("msg_timestamp").alias("first_at"))
+        .select("*", F.lit(table).alias("table_name"), each_column.alias("place", "column"))
     )
-
-
-def update_typed_tables(messages: DataFrame, location: str) -> DataFrame:
-    """Merge the messages into ``<location>/<table>``, evolving each schema first.
-
-    Messages that a table already has are not added again. Returns the columns of the updated tables,
-    with their types and how well the data fits them.
-    """
-    spark = messages.sparkSession
-    with materialized(_member_values(messages), partition_by=("table_name",)) as values:
-        kinds = _count_kinds(values)
-
-        def update(table: str) -> list[str]:
-            path = f"{location}/{table}"
-            known = stored_columns(spark, path)
-            columns = evolve(known, kinds[table])
-            if columns != known:
-                _schema_note(spark, path).save([asdict(column) for column in columns])
-            rows = _typed_rows(values.where(F.col("table_name") == table), columns)
-            typed_table(spark, path).merge(rows, superseding(["msg_partition", "msg_offset", "msg_timestamp"]))
-            return [column.name for column in columns[len(known) :]]
-
-        added_columns = report("update_typed_tables", run_each(spark, kinds, update))
-    if not kinds:
-        return no_rows(spark, _CATALOGUE)
-    return describe_tables(spark, location, succeeded(added_columns))
