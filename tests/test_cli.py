@@ -65,6 +65,14 @@ def test_a_query_is_written_to_a_new_location_only(spark, viewlake, data, tmp_pa
         viewlake("query month_gap_plan --data DATA --output OUT/plan")
 
 
+@pytest.mark.parametrize(
+    "line", ["compact-web --bronze OUT/bronze --output OUT/bronze/", "build-silver --bronze OUT/bronze --silver OUT"]
+)
+def test_a_command_never_overwrites_its_own_input(viewlake, line):
+    with pytest.raises(ValueError, match="would overwrite --bronze"):
+        viewlake(line)
+
+
 def test_the_web_path_step_by_step(viewlake, rows_in, tmp_path):
     sent = viewlake("publish-polls --rows DATA/report_rows.parquet --log OUT/log --records OUT/records")
     landed = viewlake(f"ingest-web --log OUT/log --bronze OUT/bronze --checkpoint OUT/state --fill-fields {RUN_TIME}")

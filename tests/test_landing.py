@@ -3,13 +3,15 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOON, add_file, data_files, forget_last_commit, message, reported, rows_of, was_stopped
 from viewlake.feeds import FIELD_ALIASES
-from viewlake.sources.log import FileLog
+from viewlake.functions.times import time_literal
+from viewlake.sources.log import FileLog, Outgoing
 from viewlake.streaming.landing import Destination, Landing, TopicProgress, ingest_vod, ingest_web
 from viewlake.vod import bronze as vod_bronze
 from viewlake.web import bronze as web_bronze
@@ -103,23 +105,25 @@ def test_parsing_can_fill_what_polled_messages_leave_out(lake):
     ]
 
 
-def test_polling_picks_up_messages_as_they_arrive(spark, lake, caplog):
-    def wait_for_batches(batches: int) -> None:
+def test_polling_picks_up_messages_as_they_are_published_to_an_empty_log(spark, lake, caplog):
+    def wait_until(condition) -> None:
         deadline = time.monotonic() + 120
-        while len(reported(caplog, "landing")) < batches and not running.done() and time.monotonic() < deadline:
+        while not (condition() or running.done() or time.monotonic() > deadline):
             time.sleep(0.2)
 
-    lake.deliver(message(1, EVENT))
+    Path(lake.log.path).mkdir()
+    publisher = FileLog(spark, lake.log.path, partitions=1)
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(lake.ingest, every=1)
-        wait_for_batches(1)
-        lake.deliver(message(2, EVENT))
-        wait_for_batches(2)
+        wait_until(lambda: spark.streams.active)
+        for batches in (1, 2):
+            publisher.publish("web.events", spark.range(1), Outgoing(F.lit("{}"), time_literal(NOON)))
+            wait_until(lambda: len(reported(caplog, "landing")) == batches)
         for query in spark.streams.active:
             query.processAllAvailable()
             query.stop()
     assert running.result().rows_landed == 2
-    assert lake.offsets() == [1, 2]
+    assert lake.offsets() == [0, 1]
 
 
 def test_video_topics_land_raw_in_a_folder_each(spark, tmp_path):

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from viewlake.catalog import named_queries
 from viewlake.cli import lake, vod, web
+from viewlake.cli.options import require_inputs_safe
 from viewlake.runs import as_json, first_error, logger
 from viewlake.scratch import discard_scratch
 from viewlake.session import open_session
@@ -29,6 +30,7 @@ def parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one parsed command in a session, print its figures and return the exit status."""
+    require_inputs_safe(spark, args)
     figures = args.handler(spark, args)
     if figures is not None:
         print(as_json(figures))

@@ -5,11 +5,13 @@ import inspect
 import os
 from collections.abc import Callable
 from datetime import UTC, date, datetime
+from itertools import permutations
 from typing import Any
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewlake import files
 from viewlake.operators.frames import no_rows
 from viewlake.schemas import INPUT_TABLES
 from viewlake.sources.database import Database, ExportedDatabase, JdbcDatabase
@@ -21,6 +23,10 @@ Handler = Callable[[SparkSession, Arguments], Any]
 Option = tuple[str, dict[str, Any]]
 
 _KAFKA = "kafka://"
+_JDBC = "jdbc:"
+# The options that name locations, by whether a command may replace what is there.
+_REPLACED = ("output", "silver")
+_KEPT = ("bronze", "data", "database", "history", "landed", "log", "rows")
 
 
 class Commands:
@@ -94,6 +100,19 @@ LANDED = option("--landed", "folder of files landed by earlier tools, which coun
 RUN_TIME = option("--run-time", "UTC time of the run (default: now)", type=utc_time, default=None)
 
 
+def require_inputs_safe(spark: SparkSession, args: Arguments) -> None:
+    """Refuse a location that gets replaced if one of the command's other locations lies in it."""
+    given = {name: vars(args).get(name) for name in (*_REPLACED, *_KEPT)}
+    folders = {
+        name: files.qualified(spark, path).rstrip("/") + "/"
+        for name, path in given.items()
+        if path and not path.startswith((_KAFKA, _JDBC))
+    }
+    for target, other in permutations(folders, 2):
+        if target in _REPLACED and folders[other].startswith(folders[target]):
+            raise ValueError(f"--{target} would overwrite --{other}")
+
+
 def open_log(spark: SparkSession, address: str) -> Log:
     """The log at a folder or Kafka address. Options after a question mark go to Spark's Kafka connector."""
     if not address.startswith(_KAFKA):
@@ -104,7 +123,7 @@ def open_log(spark: SparkSession, address: str) -> Log:
 
 def open_database(spark: SparkSession, address: str) -> Database:
     """The exports in a folder, or a live database whose login is taken from the environment."""
-    if not address.startswith("jdbc:"):
+    if not address.startswith(_JDBC):
         return ExportedDatabase(spark, address)
     login = {"user": os.environ.get("VIEWLAKE_DB_USER"), "password": os.environ.get("VIEWLAKE_DB_PASSWORD")}
     return JdbcDatabase(spark, address, {key: value for key, value in login.items() if value})

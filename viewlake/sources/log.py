@@ -147,8 +147,10 @@ class FileLog:
         return Table(self.spark, self.path, schemas.LOG).read_existing().where(F.col("topic").isin(*topics))
 
     def stream(self, topics: Collection[str]) -> DataFrame:
-        deliveries = stream_files(self.spark, self.path, schemas.LOG, self.batch_bytes)
-        return deliveries.where(F.col("topic").isin(*topics))
+        # Spark puts a folder column last. Declaring it so keeps the schema the same when the first folder appears.
+        topic_last = schemas.schema(schemas.LOG[1:], topic=schemas.TEXT)
+        deliveries = stream_files(self.spark, self.path, topic_last, self.batch_bytes)
+        return deliveries.where(F.col("topic").isin(*topics)).select(*schemas.LOG.names)
 
     def publish(self, topic: str, rows: DataFrame, message: Outgoing) -> int:
         """Each log partition is one task. Rows are shuffled as they are and become bulky text only there."""
