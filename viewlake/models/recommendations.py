@@ -59,7 +59,9 @@ def recommend(watchings: DataFrame, before: date, k: int = 10) -> DataFrame:
     popularity = F.coalesce(F.try_divide("heat", history.agg(F.sum("weight")).scalar()), F.lit(0.0))
     contents = number_rows(heat.withColumn("popularity", popularity), [F.desc("popularity"), "content_id"], "place")
 
-    followed = lookup(history, _follow_ups(history, contents), ["content_id"], "inner").select(
+    # Stored first, the model has a known size, and its fan-out runs in the many tasks that read the history.
+    model = materialize(_follow_ups(history, contents))
+    followed = lookup(history, model, ["content_id"], "inner").select(
         "user_id", F.col("candidate").alias("content_id"), F.ceil(F.col("weight") * F.col("rate")).alias("pull")
     )
     # Among a viewer's n + k most popular contents at least k are unseen, and none further down can beat them.
