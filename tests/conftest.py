@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # Hundreds of tiny queries never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",

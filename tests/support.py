@@ -74,7 +74,9 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
         if path.exists():
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         else:
-            connection.register(name, arrow_table(columns, []))
+            connection.register("no_rows", arrow_table(columns, []))
+            connection.execute(f"CREATE TABLE {name} AS FROM no_rows")
+            connection.unregister("no_rows")
     return connection
 
 
