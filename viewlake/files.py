@@ -56,16 +56,21 @@ def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple
     ]
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a small file, and any folders above it."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or replace a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small file."""
     file_system, location = _locate(spark, path)
