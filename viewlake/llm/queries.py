@@ -5,11 +5,17 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlake.llm.decontamination import find_leaks, flag_contaminated
+from viewlake.llm.embedding_dedup import near_duplicate_vectors
 from viewlake.llm.html_text import extract_main_text
+from viewlake.llm.jaccard_join import similarity_classes
+from viewlake.llm.language_model import score_documents, train_model
 from viewlake.llm.line_dedup import remove_repeated_lines
 from viewlake.llm.packing import SEQUENCE_TOKENS, pack_documents
 from viewlake.llm.pre_tokens import tokenizer_file
+from viewlake.llm.substring_dedup import remove_repeated_passages
 from viewlake.llm.token_counts import count_tokens
+from viewlake.llm.toxicity import judge_toxicity
 from viewlake.sources.tables import table_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -27,6 +33,11 @@ def statement(name: str) -> str:
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of ``doc_id`` puts a row in this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -39,6 +50,33 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return piece_digests(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of a held-out fifth."""
+    held_out = in_fold(0, 5)
+    judged = judge_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return judged.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
+def repeated_passage_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in repeated passages of 35 words, and a digest of the others."""
+    results = remove_repeated_passages(read(spark, folder, "documents"))
+    return results.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a trigram model of all but a held-out seventh of the corpus."""
+    docs, held_out = read(spark, folder, "documents"), in_fold(2, 7)
+    scores = score_documents(docs, train_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds half or more of a benchmark item."""
+    docs = read(spark, folder, "documents")
+    return flag_contaminated(docs, find_leaks(docs, read(spark, folder, "benchmark")))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page."""
     return extract_main_text(read(spark, folder, "pages"))
@@ -51,6 +89,16 @@ def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return results.select("document.doc_id", "n_lines", n_removed, "text")
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of each document when those that share nine tenths of their three-word shingles are linked."""
+    return similarity_classes(read(spark, folder, "documents"), shingle_words=3, threshold=0.9).drop("doc_key")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of each vector when those of one label with a cosine of 0.93 or more are linked."""
+    return near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each document in bytes and tokens, and whether it exceeds a sequence."""
     counts = count_tokens(read(spark, folder, "documents"), tokenizer_file(COUNTING_TOKENIZER))
