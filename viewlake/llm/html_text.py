@@ -40,6 +40,7 @@ _FURNITURE_NAME = re.compile(
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 # Classes such as "has-sidebar" say what lies beside an element, not what it is.
 _STATE_NAME = re.compile(r"(?<![a-z])(has|no|with|without)[-_]\S+")
+_UNFINISHED_TAG = re.compile(r"<[A-Za-z/!][^>]*")
 
 
 class Line(NamedTuple):
@@ -108,6 +109,8 @@ class _MarkupStripper(HTMLParser):
     @classmethod
     def lines_of(cls, html: str) -> list[Line]:
         stripper = cls()
+        if cut_off := _UNFINISHED_TAG.fullmatch(html, max(html.rfind("<"), 0)):
+            html = html[: cut_off.start()]
         # Browsers read "<![" as a comment and an overlong number as U+FFFD; Python's parser may raise on both.
         stripper.feed(re.sub(r"&#\d{100,};?", "�", html.replace("<![", "<! [")))
         stripper.close()
