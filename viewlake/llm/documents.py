@@ -7,6 +7,8 @@ and text together. Unlike a row number, it is the same in every scan and after a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.llm.tasks import never_broadcast
+
 
 def doc_key(docs: DataFrame) -> Column:
     """The key of each row of ``docs``. Rows that agree in id and text share it."""
@@ -30,5 +32,5 @@ def total_bytes(docs: DataFrame) -> int:
 
 def without(docs: DataFrame, results: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_key`` is not among an operator's ``results``."""
-    keys = results.select("doc_key").toDF("unwanted_key")
+    keys = never_broadcast(results.select("doc_key").toDF("unwanted_key"))
     return docs.join(keys, doc_key(docs) == keys["unwanted_key"], "anti")

@@ -21,7 +21,7 @@ from viewlake.llm.arrays import covered, mix, offsets_of, owners_of, ranges, rec
 from viewlake.llm.blocks import BLOCKS, bucket_count, gather, scatter
 from viewlake.llm.documents import doc_key, texts_of, total_bytes
 from viewlake.llm.recompression import anchors
-from viewlake.llm.tasks import Batches, lists_of, map_batches, map_groups, pools, slices, store
+from viewlake.llm.tasks import Batches, lists_of, map_batches, map_groups, never_broadcast, pools, slices, store
 from viewlake.llm.words import Passages, Words, split_words
 from viewlake.operators.joins import lookup
 
@@ -76,7 +76,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
 
 
 def _by_document(findings: DataFrame) -> DataFrame:
-    return findings.groupBy("doc_key").agg(F.collect_set(F.struct("start", "windows")).alias("found"))
+    return never_broadcast(findings.groupBy("doc_key").agg(F.collect_set(F.struct("start", "windows")).alias("found")))
 
 
 def _compare(texts: DataFrame, describe: Callable[[pa.RecordBatch], np.ndarray], buckets: int) -> DataFrame:

@@ -66,6 +66,11 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus, so that a trial run has the plan and the costs of a full one."""
+    return rows.hint("merge")
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """The same rows in batches with at most ``SLICE_BYTES`` in ``column``; a longer value comes alone and whole."""
     for batch in batches:
