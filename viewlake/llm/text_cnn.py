@@ -2,9 +2,10 @@
 
 A word's embedding is a row from each of four tables: three chosen by different hashes of the word, so that no
 single collision makes two words alike, and one by its first letters, which carries over to unseen inflections.
-Filters of several widths slide over the whole text, and their maxima feed a logistic unit.
+Filters of several widths slide over the whole text. Max pooling keeps each filter's highest response and its
+runner-up (Kalchbrenner et al., 2014), which tells a stray word from a habit, and these feed a logistic unit.
 
-Max pooling passes a gradient to one window per filter, so a network that starts from noise takes very long to
+Pooling passes a gradient to very few windows, so a network that starts from noise takes very long to
 find a few telling words among thousands. One channel of each table is therefore static: the row's naive Bayes
 log-count ratio (Wang and Manning, 2012). The other channels and all filters are learned by gradient descent.
 """
@@ -24,10 +25,11 @@ TRAINING_STEPS = 400
 
 _TABLES, _TABLE_BITS, _CHANNELS = 4, 18, 3
 _PADDING_ROW = _TABLES << _TABLE_BITS
-_STEM_BYTES = 4
+_STEM_BYTES = 5
 _SPAN = max(FILTER_WIDTHS)
 # Whether each filter looks at the first, second, ... word of a window.
 _TAPS = (np.arange(_SPAN)[:, None] < np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH))[:, :, None]
+_PEAKS = 2
 _CHUNK_WORDS = 2**14
 _BATCH_TEXTS = 32
 _PRIOR_TEXTS = 8
@@ -86,15 +88,15 @@ class TextCnn:
     def scores(self, words: Words) -> pa.Array:
         """The probability of label 1 for each text, from all its words."""
         rows, starts = _padded(embedding_rows(words), words.counts)
-        peaks = np.full((len(starts), len(self.filter_bias)), -np.inf, np.float32)
+        peaks = np.full((len(starts), *self.filter_bias.shape), -np.inf, np.float32)
         is_window = _window_starts(starts, words.counts)
         # Long texts go through in chunks, so that memory does not grow with the number of filters.
         for first in range(0, len(is_window), _CHUNK_WORDS):
             responses = self._convolve(self.embeddings.take(rows[first : first + _CHUNK_WORDS + _SPAN - 1], axis=0))
             responses[:, np.flatnonzero(~is_window[first : first + _CHUNK_WORDS])] = -np.inf
             low, high = np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, first + _CHUNK_WORDS)
-            chunk_peaks = np.maximum.reduceat(responses, np.maximum(starts[low:high] - first, 0), axis=1)
-            np.maximum(peaks[low:high], chunk_peaks.T, out=peaks[low:high])
+            chunk_peaks, _ = _pool(responses, np.maximum(starts[low:high] - first, 0))
+            peaks[low:high] = -np.sort(-np.concatenate([peaks[low:high], chunk_peaks], axis=1), axis=1)[:, :_PEAKS]
         return pa.array(self._classify(peaks)[1])
 
     @classmethod
@@ -104,9 +106,9 @@ class TextCnn:
         filters = random.normal(0, 0.05, (*_TAPS.shape[:2], _TABLES * _CHANNELS))
         # Every filter starts near the mean of the static channels in its window.
         filters[:, :, ::_CHANNELS] += 1 / (_TABLES * _TAPS.sum(axis=0))
-        count = filters.shape[1]
-        output = np.append(np.full(count, 1 / count), -1)
-        return cls(embeddings, (filters * _TAPS).astype(np.float32), np.zeros(count), output)
+        bias = np.zeros((_PEAKS, filters.shape[1]))
+        output = np.append(np.full(bias.size, 1 / bias.size), -1)
+        return cls(embeddings, (filters * _TAPS).astype(np.float32), bias, output)
 
     def _convolve(self, embedded: np.ndarray) -> np.ndarray:
         """The response of each filter to each whole window."""
@@ -117,7 +119,7 @@ class TextCnn:
         return responses
 
     def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        features = np.maximum(peaks + self.filter_bias, 0)
+        features = np.maximum(peaks + self.filter_bias, 0).reshape(len(peaks), -1)
         return features, 0.5 + 0.5 * np.tanh((features @ self.output[:-1] + self.output[-1]) / 2)
 
     def _learn(
@@ -129,15 +131,16 @@ class TextCnn:
         embedded = self.embeddings.take(rows, axis=0)
         embedded[:, :, 0] = static[np.repeat(labels, lengths + _SPAN)[:, None], rows]
         responses = self._convolve(embedded)
-        best = np.stack([at + responses[:, at : at + max(n, 1)].argmax(axis=1) for at, n in zip(starts, lengths)])
-        features, scores = self._classify(np.take_along_axis(responses.T, best, axis=0))
+        responses[:, np.flatnonzero(~_window_starts(starts, lengths))] = -np.inf
+        peaks, places = _pool(responses, starts)
+        features, scores = self._classify(peaks)
 
         errors = scores - labels
-        peak_gradients = errors[:, None] * self.output[:-1] * (features > 0)
-        seen = best + np.arange(_SPAN)[:, None, None]
+        peak_gradients = (errors[:, None] * self.output[:-1] * (features > 0)).reshape(peaks.shape)
+        seen = np.add.outer(np.arange(_SPAN), places)
         windows = embedded[seen]
-        filter_gradients = np.einsum("df,tdfc->tfc", peak_gradients, windows.reshape(*seen.shape, -1)) * _TAPS
-        input_gradients = (peak_gradients[:, :, None] * self.filters[:, None]).reshape(windows.shape)
+        filter_gradients = np.einsum("dpf,tdpfc->tfc", peak_gradients, windows.reshape(*seen.shape, -1)) * _TAPS
+        input_gradients = np.einsum("dpf,tfc->tdpfc", peak_gradients, self.filters).reshape(windows.shape)
         input_gradients[..., 0] = 0
         np.subtract.at(self.embeddings, rows[seen], (rate * input_gradients).astype(np.float32))
         self.embeddings[_PADDING_ROW] = 0
@@ -160,6 +163,18 @@ class _Adam:
             values -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def _pool(responses: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The highest responses and their positions, by text, rank and filter. Uses up ``responses``."""
+    filters = np.arange(len(responses))
+    peaks, places = [], []
+    for _ in range(_PEAKS):
+        best = starts[:, None] + [own.argmax(axis=1) for own in np.split(responses, starts[1:], axis=1)]
+        peaks.append(responses[filters, best])
+        places.append(best)
+        responses[filters, best] = -np.inf
+    return np.stack(peaks, axis=1), np.stack(places, axis=1)
+
+
 def _log_count_ratio(counts: np.ndarray, positive_share: float) -> np.ndarray:
     """How much likelier each row is in a positive text than in a negative one; near 0 for rare rows."""
     return np.log1p(counts[1] / (_PRIOR_TEXTS * positive_share)) - np.log1p(
