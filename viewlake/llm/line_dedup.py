@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.llm.documents import doc_key, texts_of
-from viewlake.llm.tasks import store
+from viewlake.llm.tasks import never_broadcast, store
 from viewlake.operators.joins import lookup
 
 WINDOW_LINES = 3
@@ -36,7 +36,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     removals = later.groupBy("doc_key").agg(F.sort_array(F.array_distinct(covered)).alias("removed"))
 
     rows = docs.select(F.struct("*").alias("document"), doc_key(docs))
-    rows = lookup(rows, store(removals), ["doc_key"]).withColumn("lines", F.split("document.text", "\n"))
+    rows = lookup(rows, never_broadcast(store(removals)), ["doc_key"])
+    rows = rows.withColumn("lines", F.split("document.text", "\n"))
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     kept_text = F.array_join(F.transform(kept_numbers, lambda number: F.get("lines", number)), "\n")
     return rows.select(
