@@ -1,15 +1,15 @@
 """Strict reading and faithful writing of JSON message values."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlake.functions.text import column_named, translated
 from viewlake.functions.times import iso_text, utc_wall_clock
-from viewlake.schemas import ANY_JSON, TEXT, schema
+from viewlake.schemas import ANY_JSON, LONG, TEXT, schema
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "__end_of_payload__"
+_SEAL = "__payload_hash__"
 
 # JSON types by the first three letters of the SQL type that Spark reports for a variant.
 _JSON_TYPES = {
@@ -24,28 +24,32 @@ _JSON_TYPES = {
 ALL_MEMBERS = T.MapType(TEXT, ANY_JSON)
 
 
+def is_object(text: Column) -> Column:
+    """Whether the whole text is one well-formed JSON object.
+
+    ``from_json`` stops at the first closing brace and forgives errors within the members that it reads. So the text
+    is parsed as the first of two array elements, with all its members skipped, and counts only if the second is
+    reached. That holds the text's own hash, which the text cannot imitate.
+    """
+    seal = F.xxhash64(text)
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    elements = F.from_json(framed, T.ArrayType(schema(**{_SEAL: LONG})), _STRICT)
+    begins_as_object = F.btrim(text, F.lit(" \t\n\r")).startswith("{")
+    return begins_as_object & F.get(elements, 1)[_SEAL].eqNullSafe(seal)
+
+
 def parse_object(text: Column, members: T.StructType | T.MapType) -> Column:
-    """``text`` read as ``members``; null unless the whole text is one well-formed JSON object.
+    """``text`` read as ``members``; null unless :func:`is_object`.
 
     A member of the wrong type is null on its own: bigint takes only JSON integers within 64 bits,
     double any number, string anything (as JSON text), and variant keeps the value with its type.
-
-    ``from_json`` stops at the first closing brace and overlooks what follows, so the text is parsed as
-    the first of two array elements, and counts only if the second, an end mark, is reached.
+    Of a repeated name the last value counts; for variants, the session is set to allow that.
 
     The result is a one-row generator, to be selected as a column of its own. That keeps the optimizer
     from copying the parse into every filter on a member.
     """
-    is_map = isinstance(members, T.MapType)
-    element = members if is_map else schema(members, **{_END_MARK: TEXT})
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"."}}]'))
-
-    def first_if_whole(elements: Column) -> Column:
-        first, second = F.get(elements, 0), F.get(elements, 1)
-        whole = (F.size(elements) == 2) & second[_END_MARK].isNotNull()
-        return F.when(whole, first if is_map else first.dropFields(_END_MARK))
-
-    return F.explode(F.transform(F.array(F.from_json(framed, T.ArrayType(element), _STRICT)), first_if_whole))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.explode(F.array(F.when(is_object(text), F.from_json(text, members, _STRICT))))
 
 
 def is_filled(value: Column) -> Column:
@@ -122,4 +126,10 @@ def _json_ready(value: Column, data_type: T.DataType, name: str) -> Column:
             return value
         case T.ArrayType():
             return F.transform(value, lambda element: _json_ready(element, data_type.elementType, name))
+        case T.MapType():
+            named = F.transform_keys(value, lambda key, _: _json_ready(key, data_type.keyType, name).cast("string"))
+            return F.transform_values(named, lambda _, member: _json_ready(member, data_type.valueType, name))
+        case T.StructType():
+            members = (_json_ready(value[field.name], field.dataType, name).alias(field.name) for field in data_type)
+            return F.when(value.isNotNull(), F.struct(*members))
     raise TypeError(f"column {name} has type {data_type.simpleString()}, which JSON records cannot hold")

@@ -49,24 +49,23 @@ def publish_tables(
 
 
 def spot_check(messages: DataFrame) -> DataFrame:
-    """Dumped messages with their member counts and one member of each kind read back from the JSON."""
-
-    def member(sql_type: str, *names: str) -> Column:
-        return F.coalesce(*(F.try_variant_get("sent", f"$.{name}", sql_type) for name in names))
-
-    null_members = F.regexp_count(F.schema_of_variant("sent"), F.lit(": VOID[,>]"))
-    return (
-        messages.select("topic", utf8_text("msg_key").alias("msg_key"), utf8_text("msg_value").alias("msg_value"))
-        .withColumn("sent", F.parse_json("msg_value"))
-        .withColumns(
-            {
-                "members": F.size(F.json_object_keys("msg_value")),
-                "null_members": F.when(F.col("msg_value").contains("null"), null_members).otherwise(0),
-                "created_at_text": member("string", "created_at"),
-                "date_text": member("string", "birth_date", "start_date"),
-                "decimal_value": member("double", "progress_pct", "amount"),
-                "text_value": member("string", "origin", "display_name", "title"),
-            }
-        )
-        .drop("sent")
+    """Dumped messages as text, with :func:`with_spot_check`."""
+    texts = messages.select("topic", utf8_text("msg_key").alias("msg_key"), utf8_text("msg_value").alias("msg_value"))
+    return with_spot_check(texts, "msg_value")
+
+
+def with_spot_check(rows: DataFrame, json_column: str) -> DataFrame:
+    """Add the member counts of a dumped row, and one member of each kind, as read back from its JSON."""
+
+    def member(*names: str) -> Column:
+        return F.coalesce(*(F.col("sent")[name] for name in names))
+
+    return rows.withColumn("sent", F.from_json(json_column, "map<string, string>")).select(
+        *rows.columns,
+        F.size("sent").alias("members"),
+        (F.size("sent") - F.size(F.array_compact(F.map_values("sent")))).alias("null_members"),
+        member("created_at").alias("created_at_text"),
+        member("birth_date", "start_date").alias("date_text"),
+        member("progress_pct", "amount").try_cast("double").alias("decimal_value"),
+        member("origin", "display_name", "title").alias("text_value"),
     )
