@@ -35,21 +35,21 @@ def test_later_copies_point_at_the_lowest_id(spark):
     assert rows_of(later_copies(rows, ["k"]), "id", "original_id") == [(2, 1), (3, 1), (6, 5)]
 
 
-def test_previous_row_is_found_across_blocks(spark, draw):
+def test_previous_row_is_found_across_blocks(spark, draw, many_tasks):
     rows = [(hot_key(draw) or None, at) for at in draw.sample(range(400), 150)]
-    found = ordered.with_previous(frame(spark, "k int, at int", rows), ["k"], ["at"], F.shiftright("at", 4), ["at"])
+    found = ordered.with_previous(frame(spark, "k int, at int", rows), ["k"], ["at"], ["at"])
     expected = {(k, at, max((b for a, b in rows if a == k and b < at), default=None)) for k, at in rows}
     assert Counter(rows_of(found, "k", "at", "previous.at")) == Counter(expected)
 
 
-def test_runs_are_collapsed_across_blocks(spark, draw):
+def test_runs_are_collapsed_across_blocks(spark, draw, many_tasks):
     rows = [(hot_key(draw), at, draw.choice(["a", "a", "a", "b", None])) for at in range(300)]
     expected = []
     for key in sorted({row[0] for row in rows}):
         runs = [list(run) for _, run in groupby((row for row in rows if row[0] == key), lambda row: row[2])]
         starts = [run[0][1] for run in runs] + [None]
         expected += [(key, n + 1, run[0][2], len(run), starts[n], starts[n + 1]) for n, run in enumerate(runs)]
-    found = ordered.collapse_runs(frame(spark, "k int, at int, v string", rows), ["k"], ["at"], F.expr("at >> 4"), "v")
+    found = ordered.collapse_runs(frame(spark, "k int, at int, v string", rows), ["k"], ["at"], "v")
     assert rows_of(found, "k", "run_no", "v", "run_rows", "run_start.at", "next_start.at") == expected
 
 

@@ -19,7 +19,6 @@ LOG_PARTITION = ("topic", "msg_partition")
 SLICE_OFFSETS = 50_000
 
 _SLICES = schema(schema(topic=TEXT), ENVELOPE, raw_json=TEXT, slice_start=LONG)
-_BLOCK_BITS = 16
 
 
 def with_saved_offset(messages: DataFrame, saved: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def lost_offsets(messages: DataFrame) -> DataFrame:
     closes_run = F.shiftrightunsigned("present", 1).bitwiseAND(offset_bit()) == 0
     run_ends = words.select(*keys, "present", F.inline("messages")).where(opens_run | closes_run)
 
-    neighbours = with_previous(run_ends, keys, ["msg_offset"], F.shiftright("msg_offset", _BLOCK_BITS), position)
+    neighbours = with_previous(run_ends, keys, ["msg_offset"], position)
     lost = F.col("msg_offset") - F.col("previous.msg_offset") - 1
     return neighbours.where(opens_run & (lost > 0)).select(
         *keys,

@@ -1,9 +1,12 @@
-"""Recommendations from an item-to-item model.
+"""Recommendations from a smoothed item-to-item model.
 
-The model learns, for each content, what its viewers tend to discover next. A content's score for a
-viewer is the sum of these tendencies over what the viewer has watched, recent playbacks weighing most,
-plus the content's own recent popularity. It is sparse, so the best candidates are found exactly
-without scoring every viewer against the whole catalogue.
+The model learns from every move of a viewer from one content to the next discovery. As in absolute discounting,
+a small share of each content's viewers is taken off every one of its rates and credited to the general appeal of
+the content that was moved to. A move thus counts either for a specific link or for that appeal, and since
+rates add up to at most one, no content can have more than ``1 / DISCOUNT`` links.
+
+A content's score for a viewer is the sum of its links from what the viewer has watched, recent playbacks weighing
+most, plus its appeal. The best candidates are found exactly, without scoring the whole catalogue.
 """
 
 from datetime import date
@@ -18,10 +21,8 @@ from viewlake.operators.ordered import number_rows, with_previous
 from viewlake.operators.ranking import top_per_group
 from viewlake.scratch import materialize
 
-# The size of the model: how many follow-ups it learns per content.
-FOLLOW_UPS = 20
+DISCOUNT = 0.01
 HALF_LIFE_DAYS = 45
-POPULARITY_WEIGHT = 1.0
 # Contents with few viewers give unreliable rates; this many are added to every denominator.
 _SHRINKAGE = 5
 # Weights are whole millionths. Their sums are then exact, and rankings do not depend on the order of rows.
@@ -32,18 +33,29 @@ def _fading(days: Column) -> Column:
     return F.ceil(_FULL_WEIGHT * F.pow(0.5, days / HALF_LIFE_DAYS))
 
 
-def _follow_ups(history: DataFrame, contents: DataFrame) -> DataFrame:
-    """Per ``content_id``, the likeliest next discoveries (``candidate``) and their ``rate``."""
-    order = ["first_at", "content_id"]
+def _fit(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rate`` of each link from ``content_id`` to ``candidate``, and each content's ``appeal`` and ``place``."""
     moves = (
-        with_previous(history, ["user_id"], order, day_of("first_at"), ["content_id"])
-        .where(F.col("previous").isNotNull())
+        with_previous(history, ["user_id"], ["first_at", "content_id"], ["content_id"])
         .groupBy("previous.content_id", F.col("content_id").alias("candidate"))
-        .count()
+        .agg(F.count("*").alias("moves"), F.sum("weight").alias("heat"))
+    )
+    viewers = history.groupBy("content_id").agg(F.count("*").alias("viewers"))
+    # A viewer's first discovery follows nothing, so it counts for appeal alone.
+    observed = F.col("moves") / (F.col("viewers") + _SHRINKAGE)
+    shares = materialize(
+        lookup(moves, viewers, ["content_id"]).select(
+            "content_id",
+            "candidate",
+            (observed - DISCOUNT).alias("rate"),
+            F.ceil(F.col("heat") * F.least(DISCOUNT / observed, F.lit(1.0))).alias("heat"),
+        )
     )
-    likeliest = top_per_group(moves, ["content_id"], [F.desc("count"), "candidate"], FOLLOW_UPS)
-    rate = F.col("count") / (F.col("viewers") + _SHRINKAGE)
-    return likeliest.join(contents, "content_id").select("content_id", "candidate", rate.alias("rate"))
+    appeal = F.coalesce(F.try_divide("heat", shares.agg(F.sum("heat")).scalar()), F.lit(0.0))
+    contents = shares.groupBy("candidate").sum("heat").toDF("content_id", "heat").withColumn("appeal", appeal)
+    # Stored apart, the links have a known size, and their fan-out runs in the many tasks that read the history.
+    links = materialize(shares.where(F.col("rate") > 0).drop("heat"))
+    return links, number_rows(contents, [F.desc("appeal"), "content_id"], "place")
 
 
 def recommend(watchings: DataFrame, before: date, k: int = 10) -> DataFrame:
@@ -55,16 +67,12 @@ def recommend(watchings: DataFrame, before: date, k: int = 10) -> DataFrame:
         .agg(F.min("created_at").alias("first_at"), F.max(day_of("created_at")).alias("last_day"))
         .withColumn("weight", _fading(F.datediff(F.lit(before), "last_day")))
     )
-    heat = history.groupBy("content_id").agg(F.count("*").alias("viewers"), F.sum("weight").alias("heat"))
-    popularity = F.coalesce(F.try_divide("heat", history.agg(F.sum("weight")).scalar()), F.lit(0.0))
-    contents = number_rows(heat.withColumn("popularity", popularity), [F.desc("popularity"), "content_id"], "place")
+    links, contents = _fit(history)
 
-    # Stored first, the model has a known size, and its fan-out runs in the many tasks that read the history.
-    model = materialize(_follow_ups(history, contents))
-    followed = lookup(history, model, ["content_id"], "inner").select(
+    followed = lookup(history, links, ["content_id"], "inner").select(
         "user_id", F.col("candidate").alias("content_id"), F.ceil(F.col("weight") * F.col("rate")).alias("pull")
     )
-    # Among a viewer's n + k most popular contents at least k are unseen, and none further down can beat them.
+    # Among a viewer's n + k most appealing contents at least k are unseen, and none further down can beat them.
     places = history.groupBy("user_id").count().select(
         "user_id", F.explode(F.sequence(F.lit(0), F.col("count") + k - 1)).alias("place")
     )
@@ -77,8 +85,8 @@ def recommend(watchings: DataFrame, before: date, k: int = 10) -> DataFrame:
         .agg(F.sum("pull").alias("pull"), F.count("seen").alias("seen"))
         .where(F.col("seen") == 0)
     )
-    scored = lookup(candidates, contents.select("content_id", "popularity"), ["content_id"]).withColumn(
-        "score", F.coalesce("pull", F.lit(0)) / _FULL_WEIGHT + POPULARITY_WEIGHT * F.col("popularity")
+    scored = lookup(candidates, contents.select("content_id", "appeal"), ["content_id"]).withColumn(
+        "score", F.coalesce("pull", F.lit(0)) / _FULL_WEIGHT + F.col("appeal")
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "content_id"], k)
     return best.select("user_id", "rank", "content_id", "score")

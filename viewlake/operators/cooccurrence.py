@@ -3,18 +3,19 @@
 A self-join would turn an owner of n items into n² rows. Here pairs never become rows: a task receives
 baskets (arrays of items), counts the partners of its own items in memory, and returns the best few.
 
-Three cuts keep each task small without dropping anything:
+Four cuts keep each task small without dropping anything:
 
 * items are spread over *tiles*, sized by the basket entries that each has to count;
 * an item too popular for one tile is cut into *shards* of its owners, whose counts Spark adds up;
-* baskets are cut into *bands* of the catalogue, so no array grows with one owner's appetite.
+* baskets are cut into *bands* of the catalogue, so no array grows with one owner's appetite;
+* the tiles of a heavy owner are cut into *parts*, so that several tasks make the copies of that basket.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.operators.joins import lookup
@@ -24,6 +25,8 @@ from viewlake.scratch import materialize
 TILE_ENTRIES = 8_000_000
 BAND_ITEMS = 65_536
 
+_PARTS_PER_TILE = 4
+
 
 def top_partners(
     holdings: DataFrame, k: int, tile_entries: int = TILE_ENTRIES, band_items: int = BAND_ITEMS
@@ -61,7 +64,7 @@ def top_partners(
         F.collect_list("item").alias("basket")
     )
     counts = (
-        lookup(anchors, baskets, ["owner"], "inner")
+        _with_baskets(anchors, baskets, basket_sizes, tiles, tile_entries)
         .repartition(tiles * bands, "tile", "band")
         .groupBy("tile", "band")
         .applyInArrow(_tile_counter(k), "item bigint, partner bigint, shared bigint")
@@ -75,6 +78,20 @@ def top_partners(
     return best
 
 
+def _with_baskets(anchors: DataFrame, baskets: DataFrame, sizes: DataFrame, tiles: int, tile_entries: int) -> DataFrame:
+    """Join on owner. The skew is in the output, where adaptive execution cannot see it, so it is split by hand."""
+    size = F.col("basket_size")
+    parts = F.least(F.ceil(_PARTS_PER_TILE * size * F.least(size, F.lit(tiles)) / tile_entries), F.lit(tiles))
+    heavy = materialize(sizes.select("owner", parts.alias("parts")).where(F.col("parts") > 1))
+    own_parts = F.coalesce("parts", F.lit(1))
+
+    def dealt(rows: DataFrame, part: Column) -> DataFrame:
+        return lookup(rows, heavy, ["owner"]).withColumn("part", part).drop("parts").repartition(tiles, "owner", "part")
+
+    copies = dealt(baskets, F.explode(F.sequence(F.lit(0), own_parts - 1)))
+    return dealt(anchors, F.col("tile") % own_parts).join(copies.hint("merge"), ["owner", "part"]).drop("part")
+
+
 def _tile_counter(k: int):
     """The task function. As a closure it travels with the job, so executors need not install this package."""
 

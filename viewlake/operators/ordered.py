@@ -1,8 +1,8 @@
 """Order-dependent operators for groups too large for one task.
 
-A plain window sorts each key in a single task. These operators cut the order into blocks, work
-within each (key, block) in parallel, and then bring together only the first and last row of every
-block. ``block`` must never decrease along ``order``: the day of a time, say, or the high bits of an id.
+A plain window sorts each key in a single task. These operators cut the sorted rows into blocks of equal
+size, however they crowd in key or time. They work within each (key, block) in parallel, and then bring
+together only the first and last row of every block.
 """
 
 from collections.abc import Sequence
@@ -18,9 +18,12 @@ from viewlake.scratch import materialize
 _ROW_BITS = 33
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, carry: Sequence[str]
-) -> DataFrame:
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_block``. The ranges come from a sample, so store whatever is made of them before using it twice."""
+    return rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Add ``previous``: the ``carry`` columns of the key's preceding row, null for its first row.
 
     ``order`` must be unique within a key.
@@ -29,8 +32,8 @@ def with_previous(
     in_key = Window.partitionBy(*keys).orderBy(*order)
     preceding = F.lag(F.struct(*carry))
 
-    marked = (
-        rows.withColumn("_block", block)
+    marked = materialize(
+        _in_blocks(rows, keys, order)
         .withColumns({"previous": preceding.over(in_block), "_last": F.lead(F.lit(1)).over(in_block).isNull()})
         .withColumn("_first", F.col("previous").isNull())
     )
@@ -38,9 +41,7 @@ def with_previous(
     return marked.where(~F.col("_first")).unionByName(edges.where("_first")).drop("_block", "_first", "_last")
 
 
-def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str
-) -> DataFrame:
+def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """One row per maximal run of equal ``value`` along each key's ``order``, which must be unique.
 
     Returns the keys, ``value``, ``run_no`` (from 1), ``run_rows``, and the ``order`` columns of the
@@ -52,8 +53,9 @@ def collapse_runs(
     def changed(window) -> Column:
         return (~F.lag(F.struct(value)).over(window).eqNullSafe(F.struct(value))).cast("int")
 
-    pieces = (
-        rows.select(*keys, value, block.alias("_block"), F.struct(*order).alias("run_start"))
+    pieces = materialize(
+        _in_blocks(rows, keys, order)
+        .select(*keys, value, "_block", F.struct(*order).alias("run_start"))
         .withColumn("_piece", F.sum(changed(in_block)).over(in_block))
         .groupBy(*keys, "_block", "_piece")
         .agg(F.first(value).alias(value), F.min("run_start").alias("run_start"), F.count("*").alias("run_rows"))

@@ -5,7 +5,7 @@ A job keeps its results, state and checkpoint together under one ``location``.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.feeds import WEB_TOPIC
@@ -13,7 +13,6 @@ from viewlake.functions.numbers import total
 from viewlake.functions.payloads import parse_object
 from viewlake.functions.text import utf8_text
 from viewlake.functions.times import day_of, hour_of, month_of, seconds_between, slot_of
-from viewlake.operators.ordered import with_previous
 from viewlake.schemas import ANY_JSON, DAY, DOUBLE, LONG, TEXT, TIME, schema
 from viewlake.sinks.merge import MergeTable, aggregating
 from viewlake.sinks.table import Table
@@ -99,10 +98,11 @@ def monitor_silences(
             busy.agg(F.min(sent_at).alias("first_at"), F.max(sent_at).alias("last_at")),
             aggregating(keys, first_at=F.min("first_at"), last_at=F.max("last_at")),
         )
-        gaps = with_previous(slots.read(), ["topic"], ["first_at"], F.col("month"), ["last_at"]).select(
-            F.col("previous.last_at").alias("silent_from"),
+        silent_from = F.lag("last_at").over(Window.partitionBy("topic").orderBy("slot"))
+        gaps = slots.read().select(
+            silent_from.alias("silent_from"),
             F.col("first_at").alias("silent_until"),
-            seconds_between(F.col("previous.last_at"), F.col("first_at")).cast("double").alias("silent_s"),
+            seconds_between(silent_from, F.col("first_at")).cast("double").alias("silent_s"),
         )
         silences.replace(gaps.where(F.col("silent_s") > seconds))
 

@@ -17,8 +17,6 @@ from viewlake.scratch import materialize
 
 ACTIVE_SPANS = (1, 7, 30)
 
-_EPISODE_BLOCK_BITS = 12
-
 
 def titles(contents: DataFrame) -> DataFrame:
     """``content_id`` and ``title`` of every content."""
@@ -137,8 +135,7 @@ def episode_dropoff(contents: DataFrame, watchings: DataFrame) -> DataFrame:
     episode = ["program_id", "episode_no"]
     numbered = contents.select(F.col("id").alias("content_id"), *episode).dropna()
     backwards = numbered.select(*episode).distinct().withColumn("countdown", F.bitwise_not("episode_no"))
-    block = F.shiftright("countdown", _EPISODE_BLOCK_BITS)
-    episodes = with_previous(backwards, ["program_id"], ["countdown"], block, ["episode_no"]).select(
+    episodes = with_previous(backwards, ["program_id"], ["countdown"], ["episode_no"]).select(
         *episode, F.col("previous.episode_no").alias("next_episode_no")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import MapType, StructType
 from viewlake.feeds import VOD_TOPIC_TABLES
 from viewlake.functions.payloads import ALL_MEMBERS, member_types, parse_object
 from viewlake.functions.text import device_label, translated, utf8_text
-from viewlake.functions.times import parse_iso_time, period_of, slot_of
+from viewlake.functions.times import parse_iso_time, period_of
 from viewlake.operators.joins import lookup
 from viewlake.operators.ordered import collapse_runs
 from viewlake.operators.ranking import latest_per_key
@@ -52,7 +52,7 @@ def change_history(messages: DataFrame) -> DataFrame:
     A version is valid from its first sighting until the next version's.
     """
     sightings = keyed_records(messages).select(*RECORD, *MESSAGE_ORDER, "msg_value").distinct()
-    runs = collapse_runs(sightings, RECORD, MESSAGE_ORDER, slot_of(F.col("msg_timestamp"), 1), "msg_value")
+    runs = collapse_runs(sightings, RECORD, MESSAGE_ORDER, "msg_value")
     return runs.select(
         *RECORD,
         F.col("run_no").cast("int").alias("version_no"),

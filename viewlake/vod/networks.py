@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.functions.times import hour_of
 from viewlake.operators.cooccurrence import top_partners
 from viewlake.operators.graphs import connected_components, page_rank
 from viewlake.operators.joins import lookup
@@ -33,7 +32,7 @@ def content_moves(watchings: DataFrame) -> DataFrame:
     ``src`` is null for playbacks that are a viewer's first or repeat the content before.
     """
     playbacks = watchings.select("id", "user_id", "content_id", "created_at").dropna()
-    in_turn = with_previous(playbacks, ["user_id"], ["created_at", "id"], hour_of("created_at"), ["content_id"])
+    in_turn = with_previous(playbacks, ["user_id"], ["created_at", "id"], ["content_id"])
     return in_turn.groupBy(
         F.nullif("previous.content_id", "content_id").alias("src"), F.col("content_id").alias("dst")
     ).agg(F.count("*").alias("weight"))

@@ -82,7 +82,7 @@ def page_view_growth(report_rows: DataFrame) -> DataFrame:
     totals = readings(report_rows, "page_views").dropna(subset=["pagePath", "screenPageViews"])
     series = ("poll_day", "pagePath", "pageTitle")
     hour = hour_of("fetched_at")
-    paired = with_previous(totals.select("*", _poll_day()), series, POLL_ORDER, hour, ["screenPageViews"])
+    paired = with_previous(totals.select("*", _poll_day()), series, POLL_ORDER, ["screenPageViews"])
     step = F.col("screenPageViews") - F.col("previous.screenPageViews")
     return (
         paired.where(F.col("previous").isNotNull())
