@@ -42,13 +42,13 @@ def test_later_dumps_add_columns_and_lose_no_value(spark, tmp_path):
         ("a.b", "boolean", 1, 21, 20, 0),
         ("id", "bigint", 1, 21, 20, 1),
         ("price", "bigint", 1, 21, 20, 0),
-        ("price_double", "double", 2, 21, 21, 0),
+        ("price_decimal", "decimal(22,2)", 2, 21, 21, 0),
         ("since", "date", 1, 21, 20, 0),
         ("tags", "string", 2, 21, 1, 0),
     ]
     stored = {row.msg_offset: row for row in typed_table(spark, f"{tmp_path}/subscriptions").read().collect()}
     assert (stored[0].id, stored[0].since, stored[0].rescued) == (None, date(2026, 1, 1), {"id": "zero"})
-    assert (stored[20].price, stored[20].price_double, stored[20].tags) == (None, 9.5, '["x"]')
+    assert (stored[20].price, stored[20].price_decimal, stored[20].tags) == (None, 9.5, '["x"]')
 
 
 def test_any_member_name_can_be_a_column_and_a_table_may_have_none(spark, tmp_path):
@@ -58,10 +58,27 @@ def test_any_member_name_can_be_a_column_and_a_table_may_have_none(spark, tmp_pa
     assert rows_of(catalogue, "table_name", "member", "filled_rows") == [("users", name, 1) for name in sorted(names)]
 
 
+def test_wide_messages_exact_numbers_null_members_and_broken_messages_are_all_kept(spark, tmp_path):
+    first = {f"member_{n}": n for n in range(503)} | {"serial": 10**22 + 1, "note": None, "rating": None}
+    values = [(first, NOON), ('{"id":', NOON), ({"rating": 4}, NOON + timedelta(days=1))]
+    messages = frame(spark, "vod_log", 2 * [message(n, v, "vod-programs", at=at) for n, (v, at) in enumerate(values)])
+    catalogue = {row.column_name: row for row in update_typed_tables(messages, str(tmp_path)).collect()}
+
+    assert catalogue.keys() == first.keys()
+    assert {(row.table_rows, row.quarantined_rows, row.rescued_rows) for row in catalogue.values()} == {(2, 1, 0)}
+    types = [(catalogue[name].data_type, catalogue[name].schema_version) for name in ("serial", "note", "rating")]
+    assert types == [("decimal(38,0)", 1), ("void", 1), ("bigint", 2)]
+    stored = typed_table(spark, f"{tmp_path}/programs").read()
+    assert rows_of(stored, "serial", "rating") == [(None, 4), (10**22 + 1, None)]
+
+
 def test_sample_dumps_round_trip_through_their_typed_tables(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
     catalogue = update_typed_tables(read_table(spark, folder, "vod_log"), str(tmp_path))
-    assert {row.table_name for row in catalogue.collect()} == set(VOD_TABLES)
+    columns = catalogue.collect()
+    assert {row.table_name for row in columns} == set(VOD_TABLES)
+    assert {row.data_type for row in columns if row.member in ("amount", "price")} == {"decimal(22,2)"}
+    assert max(row.schema_version for row in columns) > 1
 
     sent = duck(folder).sql("SELECT msg_partition, msg_offset, msg_value FROM vod_log WHERE topic = 'vod-users'")
     values = {(partition, offset): value for partition, offset, value in sent.fetchall()}

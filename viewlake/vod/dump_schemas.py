@@ -3,41 +3,49 @@
 Schemas only ever grow, so files that are already written stay readable:
 
 * a new member becomes a column of the narrowest type that holds nearly all its values;
-* a member whose values no longer fit its column gains a second one, such as ``price_double``.
+* a member whose values no longer fit its column gains a second one, such as ``price_decimal``;
+* a member that has only been null is listed with the type ``void``, and is stored from its first value on.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from viewlake.functions.payloads import distinct_members, is_filled
+from viewlake.functions.payloads import distinct_members
 from viewlake.functions.times import parse_iso_time
-from viewlake.operators.ranking import top_per_group
-from viewlake.schemas import DAY, DOUBLE, FLAG, INT, LONG, TEXT, TIME, schema
+from viewlake.schemas import DAY, INT, LONG, TEXT, TIME, schema
 
 # The share of a member's values that a type must hold for the rest to count as dirt.
 REQUIRED_FIT = 0.9
-# Only the commonest members become columns, so that stray keys cannot widen a table without end.
-MAX_COLUMNS = 500
+# A table with more members than this uses data as member names. It fails rather than lose any of them.
+IMPLAUSIBLE_MEMBERS = 10_000
+UNTYPED = "void"
 
 # The columns that every typed table has beside the inferred ones.
 FIXED_COLUMNS = schema(
     msg_partition=INT, msg_offset=LONG, msg_timestamp=TIME, rescued=MapType(TEXT, TEXT), dump_date=DAY
 )
-COLUMN_TYPES = {"boolean": FLAG, "bigint": LONG, "double": DOUBLE, "date": DAY, "timestamp_ntz": TIME, "string": TEXT}
+# The kinds of decimal number, by the digits that they may have before and after the point.
+_DECIMAL_KINDS = {"money": (20, 2), "fraction": (20, 18), "huge": (38, 0)}
+_KINDS = ("boolean", "bigint", *_DECIMAL_KINDS, "double", "date", "timestamp_ntz", "string")
 # From narrow to wide: the kinds of value that each column type holds.
 HOLDS = {
+    UNTYPED: (),
     "boolean": ("boolean",),
     "bigint": ("bigint",),
-    "double": ("bigint", "double"),
+    "decimal(22,2)": ("bigint", "money"),
+    "decimal(38,18)": ("bigint", "money", "fraction"),
+    "decimal(38,0)": ("bigint", "huge"),
+    "double": ("bigint", "money", "fraction", "double"),
     "date": ("date",),
     "timestamp_ntz": ("date", "timestamp_ntz"),
-    "string": tuple(COLUMN_TYPES),
+    "string": _KINDS,
 }
 
 
@@ -52,7 +60,7 @@ class TypedColumn:
 
 
 def classified_members(members: Column) -> Column:
-    """The non-null members of a parsed object, each as its ``text`` and ``kind``, the narrowest type for it."""
+    """The members of a parsed object, each as its ``text`` and ``kind``, the narrowest type for it."""
 
     def as_written(_name: Column, value: Column) -> Column:
         return F.struct(F.schema_of_variant(value).alias("sql_type"), value.cast("string").alias("text"))
@@ -60,15 +68,20 @@ def classified_members(members: Column) -> Column:
     def classified(_name: Column, value: Column) -> Column:
         return F.struct(_kind(value["sql_type"], value["text"]).alias("kind"), value["text"].alias("text"))
 
-    filled = F.map_filter(F.map_from_entries(distinct_members(members)), lambda _, value: is_filled(value))
-    return F.transform_values(F.transform_values(filled, as_written), classified)
+    return F.transform_values(F.transform_values(F.map_from_entries(distinct_members(members)), as_written), classified)
 
 
 def _kind(sql_type: Column, text: Column) -> Column:
+    decimals = (
+        F.when(text.rlike(rf"\A-?[0-9]{{1,{before}}}(\.[0-9]{{0,{after}}})?\z"), kind)
+        for kind, (before, after) in _DECIMAL_KINDS.items()
+    )
     return (
         F.when(sql_type == "BIGINT", "bigint")
         .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.startswith("DECIMAL") | (sql_type == "DOUBLE"), "double")
+        .when(F.coalesce(sql_type, F.lit("VOID")) == "VOID", UNTYPED)
+        .when(sql_type.startswith("DECIMAL"), F.coalesce(*decimals, F.lit("string")))
+        .when(sql_type == "DOUBLE", "double")
         .when(text.substr(5, 1) != "-", "string")
         .when(parse_iso_time(text).isNotNull(), "timestamp_ntz")
         .when(parse_iso_time(F.concat(text, F.lit("T00:00:00"))).isNotNull(), "date")
@@ -76,27 +89,23 @@ def _kind(sql_type: Column, text: Column) -> Column:
     )
 
 
-def count_kinds(values: DataFrame) -> dict[str, dict[str, Counter]]:
-    """Per ``table_name`` and classified member, in their usual order, the number of values of each kind.
-
-    At most ``MAX_COLUMNS`` rows are collected for a table.
-    """
-    per_member = (
-        values.select("table_name", F.posexplode("members").alias("place", "member", "value"))
-        .groupBy("table_name", "member", "value.kind")
+def count_kinds(values: DataFrame) -> DataFrame:
+    """How many ``times`` each classified ``member`` has each ``kind``, per ``table_name`` and ``dump_date``."""
+    return (
+        values.select("table_name", "dump_date", F.posexplode("members").alias("place", "member", "value"))
+        .groupBy("table_name", "dump_date", "member", "value.kind")
         .agg(F.count("*").alias("times"), F.max("place").alias("place"))
-        .groupBy("table_name", "member")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("kind", "times"))).alias("kinds"),
-            F.sum("times").alias("times"),
-            F.max("place").alias("place"),
-        )
     )
-    commonest = top_per_group(per_member, ["table_name"], [F.desc("times"), "member"], MAX_COLUMNS).collect()
-    tables = defaultdict(dict)
-    for row in sorted(commonest, key=lambda row: (row.table_name, row.place, row.member)):
-        tables[row.table_name][row.member] = Counter(row.kinds)
-    return tables
+
+
+def kinds_by_dump(counts: DataFrame) -> list[dict[str, Counter]]:
+    """One table's :func:`count_kinds` dump by dump, in date order, with the members in their usual order."""
+    if (members := counts.select("member").distinct().count()) > IMPLAUSIBLE_MEMBERS:
+        raise ValueError(f"{members} different members cannot be the columns of one table")
+    dumps: dict[date, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
+    for row in sorted(counts.collect(), key=lambda row: (row.dump_date, row.place, row.member)):
+        dumps[row.dump_date][row.member][row.kind] = row.times
+    return list(dumps.values())
 
 
 def evolve(columns: list[TypedColumn], kinds: dict[str, Counter]) -> list[TypedColumn]:
@@ -104,16 +113,17 @@ def evolve(columns: list[TypedColumn], kinds: dict[str, Counter]) -> list[TypedC
     version = max((column.schema_version for column in columns), default=0) + 1
     evolved = list(columns)
     for member, counts in kinds.items():
-        present_types = (column.data_type for column in columns if column.member == member)
-        if len(evolved) < MAX_COLUMNS and not _hold_enough(present_types, counts):
+        present_types = [column.data_type for column in columns if column.member == member]
+        if not (present_types and _hold_enough(present_types, counts)):
             data_type = next(candidate for candidate in HOLDS if _hold_enough([candidate], counts))
+            evolved = [column for column in evolved if (column.member, column.data_type) != (member, UNTYPED)]
             evolved.append(TypedColumn(_free_name(member, data_type, evolved), member, data_type, version))
     return evolved
 
 
 def _hold_enough(data_types: Iterable[str], counts: Counter) -> bool:
     held = {kind for data_type in data_types for kind in HOLDS[data_type]}
-    return sum(counts[kind] for kind in held) >= REQUIRED_FIT * counts.total()
+    return sum(counts[kind] for kind in held) >= REQUIRED_FIT * (counts.total() - counts[UNTYPED])
 
 
 def _free_name(member: str, data_type: str, columns: list[TypedColumn]) -> str:
@@ -121,5 +131,5 @@ def _free_name(member: str, data_type: str, columns: list[TypedColumn]) -> str:
     taken = {"", *FIXED_COLUMNS.names, *(column.name.lower() for column in columns)}
     if member.lower() not in taken:
         return member
-    names = (f"{member}_{data_type}" + (f"_{number}" if number > 1 else "") for number in count(1))
+    names = (f"{member}_{data_type.partition('(')[0]}" + (f"_{number}" if number > 1 else "") for number in count(1))
     return next(name for name in names if name.lower() not in taken)

@@ -1,75 +1,92 @@
 """Typed tables from the raw dumps: one row per message, under a schema that is inferred and evolves.
 
-Nothing is lost: a value that fits no column of its member is kept as text in the ``rescued`` map.
+A value that fits no column of its member is kept as text in the ``rescued`` map, and a message that is no JSON
+object is kept whole in the quarantine. Only numbers with an exponent or more than 38 digits are read as doubles.
 """
 
 from collections.abc import Iterable
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from viewlake.feeds import VOD_TOPIC_TABLES
 from viewlake.files import Note
 from viewlake.functions.numbers import total
-from viewlake.functions.payloads import ALL_MEMBERS
-from viewlake.functions.text import column_named, translated
+from viewlake.functions.payloads import ALL_MEMBERS, parse_object
+from viewlake.functions.text import column_named, translated, utf8_text
 from viewlake.functions.times import day_of
 from viewlake.operators.frames import no_rows, union_all
 from viewlake.runs import as_json, report, require_success, run_each
-from viewlake.schemas import INT, LONG, TEXT, TIME, schema
+from viewlake.schemas import BYTES, DAY, INT, LONG, TEXT, TIME, schema
 from viewlake.scratch import materialized
 from viewlake.sinks.merge import MergeTable, superseding
 from viewlake.sources.log import MESSAGE_ORDER, once_each
 from viewlake.vod.dump_schemas import (
-    COLUMN_TYPES,
     FIXED_COLUMNS,
     HOLDS,
+    UNTYPED,
     TypedColumn,
     classified_members,
     count_kinds,
     evolve,
+    kinds_by_dump,
 )
-from viewlake.vod.dumps import json_objects
 
 _COLUMN = schema(name=TEXT, member=TEXT, data_type=TEXT, schema_version=INT)
 _CATALOGUE = schema(
     schema(table_name=TEXT, column_name=TEXT, member=TEXT, data_type=TEXT, schema_version=INT),
-    schema(table_rows=LONG, filled_rows=LONG, rescued_rows=LONG, first_filled_at=TIME),
+    schema(table_rows=LONG, filled_rows=LONG, rescued_rows=LONG, first_filled_at=TIME, quarantined_rows=LONG),
+)
+_QUARANTINE = schema(
+    table_name=TEXT, msg_partition=INT, msg_offset=LONG, msg_timestamp=TIME, msg_value=BYTES, dump_date=DAY
 )
 
 
 def update_typed_tables(messages: DataFrame, location: str) -> DataFrame:
     """Merge the messages into ``<location>/<table>``, evolving each schema first; describe those tables.
 
-    Messages that a table already has are not added again. A table that fails is reported once the others
-    are done.
+    Schemas evolve dump by dump, in date order. Messages that a table already has are not added again. A table
+    that fails is reported once the others are done.
     """
     spark = messages.sparkSession
-    with materialized(_member_values(messages), partition_by=("table_name",)) as values:
-        kinds = count_kinds(values)
+    with (
+        materialized(_member_values(messages), partition_by=("table_name",)) as values,
+        materialized(count_kinds(values)) as kinds,
+    ):
+        objects, unreadable = values.dropna(subset="members"), values.where(F.isnull("members"))
+        quarantine_table(spark, location).merge(
+            unreadable.select(*_QUARANTINE.names), superseding(("table_name", *MESSAGE_ORDER))
+        )
 
         def update(table: str) -> list[str]:
-            path = f"{location}/{table}"
+            path, is_own = f"{location}/{table}", F.col("table_name") == table
             known = stored_columns(spark, path)
-            columns = evolve(known, kinds[table])
+            columns = reduce(evolve, kinds_by_dump(kinds.where(is_own)), known)
             if columns != known:
                 _schema_note(spark, path).save([asdict(column) for column in columns])
-            rows = _typed_rows(values.where(F.col("table_name") == table), columns)
-            typed_table(spark, path).merge(rows, superseding(MESSAGE_ORDER))
-            return [column.name for column in columns[len(known) :]]
+            typed_table(spark, path).merge(_typed_rows(objects.where(is_own), columns), superseding(MESSAGE_ORDER))
+            return [column.name for column in columns if column not in known]
 
-        require_success(report("update_typed_tables", run_each(spark, kinds, update)))
-    return describe_tables(spark, location, kinds) if kinds else no_rows(spark, _CATALOGUE)
+        tables = sorted(table for (table,) in objects.select("table_name").distinct().collect())
+        require_success(report("update_typed_tables", run_each(spark, tables, update)))
+    return describe_tables(spark, location, tables) if tables else no_rows(spark, _CATALOGUE)
 
 
 def typed_table(spark: SparkSession, path: str) -> MergeTable:
     """A typed table with its current schema. Columns added after a file was written read as null there."""
-    typed = schema(**{column.name: COLUMN_TYPES[column.data_type] for column in stored_columns(spark, path)})
+    columns = (column for column in stored_columns(spark, path) if column.data_type != UNTYPED)
+    typed = schema(**{column.name: DataType.fromDDL(column.data_type) for column in columns})
     return MergeTable(spark, path, schema(typed, FIXED_COLUMNS), ("dump_date",))
 
 
+def quarantine_table(spark: SparkSession, location: str) -> MergeTable:
+    """The messages that are no JSON object, as they were sent."""
+    return MergeTable(spark, f"{location}/quarantine", _QUARANTINE, ("dump_date",))
+
+
 def stored_columns(spark: SparkSession, path: str) -> list[TypedColumn]:
     """The inferred columns of the table at ``path``; none if it has not been written yet."""
     return [TypedColumn(**entry) for entry in _schema_note(spark, path).load(default=[])]
@@ -78,6 +95,7 @@ def stored_columns(spark: SparkSession, path: str) -> list[TypedColumn]:
 def describe_tables(spark: SparkSession, location: str, tables: Iterable[str]) -> DataFrame:
     """The columns of the stored tables, with their types and how well the data fits them."""
     rows, is_filled = F.col("rows"), F.col("filled")[F.col("place")]
+    quarantined = quarantine_table(spark, location).read().groupBy("table_name").count()
     return (
         union_all(_fill_patterns(spark, location, table) for table in tables)
         .groupBy("table_name", *(f"column.{name}" for name in _COLUMN.names))
@@ -88,6 +106,8 @@ def describe_tables(spark: SparkSession, location: str, tables: Iterable[str]) -
             F.min(F.when(is_filled, F.col("first_at"))).alias("first_filled_at"),
         )
         .withColumnRenamed("name", "column_name")
+        .join(quarantined.toDF("table_name", "quarantined_rows"), "table_name", "left")
+        .fillna({"quarantined_rows": 0})
     )
 
 
@@ -97,9 +117,15 @@ def _schema_note(spark: SparkSession, path: str) -> Note:
 
 
 def _member_values(messages: DataFrame) -> DataFrame:
-    objects = json_objects(once_each(messages.where(F.col("topic").isin(*VOD_TOPIC_TABLES))), ALL_MEMBERS)
-    table_name = translated(F.col("topic"), VOD_TOPIC_TABLES).alias("table_name")
-    return objects.select(table_name, *MESSAGE_ORDER, classified_members(F.col("sent")).alias("members"))
+    """Each message once, with either its classified ``members`` or, if it is no object, its ``msg_value``."""
+    known = once_each(messages.where(F.col("topic").isin(*VOD_TOPIC_TABLES)))
+    return known.withColumn("sent", parse_object(utf8_text("msg_value"), ALL_MEMBERS)).select(
+        translated(F.col("topic"), VOD_TOPIC_TABLES).alias("table_name"),
+        *MESSAGE_ORDER,
+        day_of("msg_timestamp").alias("dump_date"),
+        classified_members(F.col("sent")).alias("members"),
+        F.when(F.isnull("sent"), F.col("msg_value")).alias("msg_value"),
+    )
 
 
 def _typed_rows(values: DataFrame, columns: list[TypedColumn]) -> DataFrame:
@@ -107,13 +133,13 @@ def _typed_rows(values: DataFrame, columns: list[TypedColumn]) -> DataFrame:
         value = F.col("members")[column.member]
         return F.when(value["kind"].isin(*HOLDS[column.data_type]), value["text"].try_cast(column.data_type))
 
-    held = [f"{kind}:{column.member}" for column in columns for kind in HOLDS[column.data_type]]
+    held = [f"{kind}:{column.member}" for column in columns for kind in (*HOLDS[column.data_type], UNTYPED)]
     misfits = F.map_filter("members", lambda member, value: ~F.concat_ws(":", value["kind"], member).isin(held))
     return values.withColumn("rescued", F.transform_values(misfits, lambda _, value: value["text"])).select(
         *MESSAGE_ORDER,
         "rescued",
-        day_of("msg_timestamp").alias("dump_date"),
-        *(typed(column).alias(column.name) for column in columns),
+        "dump_date",
+        *(typed(column).alias(column.name) for column in columns if column.data_type != UNTYPED),
     )
 
 
@@ -121,7 +147,8 @@ def _fill_patterns(spark: SparkSession, location: str, table: str) -> DataFrame:
     """A table's rows counted by which members they have filled and rescued, repeated for every column."""
     path = f"{location}/{table}"
     columns = stored_columns(spark, path)
-    filled = F.array(*(column_named(column.name).isNotNull() for column in columns)).cast("array<boolean>")
+    values = (F.lit(None) if column.data_type == UNTYPED else column_named(column.name) for column in columns)
+    filled = F.array(*map(F.isnotnull, values)).cast("array<boolean>")
     each_column = F.posexplode(F.from_json(F.lit(as_json(columns)), ArrayType(_COLUMN)))
     return (
         typed_table(spark, path)
