@@ -118,11 +118,12 @@ def duplicate_playbacks(watchings: DataFrame) -> DataFrame:
 def late_playbacks(watchings: DataFrame) -> DataFrame:
     """Per day, the playbacks that were stored after the next day had begun, which a nightly copy can miss.
 
-    Ids are given in the order of storing, so a playback is late if its id is above the next day's lowest.
+    Ids are given in the order of storing, so a playback is late if its id is above that of any later day.
     """
     dated = watchings.select("id", day_of("created_at").alias("watch_day")).dropna()
     # One row per day; once stored, Spark knows that it is small enough to join without shuffling playbacks.
-    next_opening = F.lead(F.min("id")).over(Window.orderBy("watch_day"))
+    later_days = Window.orderBy(F.desc("watch_day")).rowsBetween(Window.unboundedPreceding, -1)
+    next_opening = F.min(F.min("id")).over(later_days)
     days = materialize(dated.groupBy("watch_day").agg(next_opening.alias("next_opening")))
     return (
         lookup(dated, days, ["watch_day"])

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT created_at::DATE AS watch_day, lead(min(id)) OVER (ORDER BY watch_day) AS next_day_opened_by
+    SELECT created_at::DATE AS watch_day,
+           min(min(id)) OVER (ORDER BY watch_day ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_day_opened_by
     FROM vod_watchings
     WHERE created_at IS NOT NULL
     GROUP BY watch_day
