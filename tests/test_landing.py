@@ -13,6 +13,7 @@ from viewlake.feeds import FIELD_ALIASES
 from viewlake.functions.times import time_literal
 from viewlake.sources.log import FileLog, Outgoing
 from viewlake.streaming.landing import Destination, Landing, TopicProgress, ingest_vod, ingest_web
+from viewlake.streaming.runner import stop_polling
 from viewlake.vod import bronze as vod_bronze
 from viewlake.web import bronze as web_bronze
 
@@ -105,12 +106,17 @@ def test_parsing_can_fill_what_polled_messages_leave_out(lake):
     ]
 
 
-def test_polling_picks_up_messages_as_they_are_published_to_an_empty_log(spark, lake, caplog):
+def test_polling_starts_on_an_empty_log_and_outlives_a_failed_batch(spark, lake, caplog, monkeypatch):
+    def fail_once(*_):
+        monkeypatch.undo()
+        raise OSError("storage is away")
+
     def wait_until(condition) -> None:
         deadline = time.monotonic() + 120
         while not (condition() or running.done() or time.monotonic() > deadline):
             time.sleep(0.2)
 
+    monkeypatch.setattr(Landing, "_append", fail_once)
     Path(lake.log.path).mkdir()
     publisher = FileLog(spark, lake.log.path, partitions=1)
     with ThreadPoolExecutor(1) as pool:
@@ -119,13 +125,22 @@ def test_polling_picks_up_messages_as_they_are_published_to_an_empty_log(spark,
         for batches in (1, 2):
             publisher.publish("web.events", spark.range(1), Outgoing(F.lit("{}"), time_literal(NOON)))
             wait_until(lambda: len(reported(caplog, "landing")) == batches)
-        for query in spark.streams.active:
-            query.processAllAvailable()
-            query.stop()
+        stop_polling()
+    assert "storage is away" in caplog.text
     assert running.result().rows_landed == 2
     assert lake.offsets() == [0, 1]
 
 
+def test_a_backlog_is_drained_in_bounded_batches_and_expired_offsets_are_reported(lake, caplog, monkeypatch):
+    monkeypatch.setattr(FileLog, "redelivers", False)
+    lake.deliver(message(5, EVENT), message(6, EVENT))
+    lake.ingest()
+    lake.deliver(message(10, EVENT))
+    lake.deliver(message(3, EVENT, partition=1))
+    assert lake.ingest() == TopicProgress(2, {0: 11, 1: 4}, skipped_offsets=3)
+    assert len(reported(caplog, "landing")) == 3
+
+
 def test_video_topics_land_raw_in_a_folder_each(spark, tmp_path):
     # The cut-off value is made up for the test.
     deliveries = [message(1, '{"id":', "vod-user-fav", key=7), message(1, None, "vod-users"), message(1, "", "vod-x")]
@@ -161,3 +176,4 @@ def test_a_failing_topic_waits_while_the_others_land(spark, tmp_path):
     assert land(vod_bronze.raw_rows)["vod-users"] == TopicProgress(rows_landed=1)
     assert land(vod_bronze.raw_rows)["vod-users"] == TopicProgress()
     assert rows_of(bronze.read(), "table_name") == [("programs",), ("users",)]
+    assert not data_files(tmp_path / "progress/parked")

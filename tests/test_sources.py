@@ -1,7 +1,9 @@
 """Logs, databases and listings. Kafka and JDBC are stood in for at Spark's reader; their addresses are made up."""
 
-from datetime import UTC, timedelta
+import os
+from datetime import UTC, date, timedelta
 
+import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -47,6 +49,28 @@ def test_publishing_continues_each_partition_without_gaps(spark, tmp_path):
         assert [row.msg_timestamp for row in own] == 2 * sorted({row.msg_timestamp for row in own})
 
 
+def test_a_key_keeps_its_partition_whatever_the_size_of_a_dump(spark, tmp_path):
+    outgoing = Outgoing(F.lit("v"), time_literal(NOON), key=F.col("id"))
+    FileLog(spark, str(tmp_path), partitions=3).publish("topic", spark.range(200), outgoing)
+    log = FileLog(spark, str(tmp_path))
+    log.publish("topic", spark.range(2_000_000).where("id < 500"), outgoing)
+    assert log.read(["topic"]).select("msg_key", "msg_partition").distinct().count() == 500
+    with pytest.raises(ValueError, match="has 3 partitions"):
+        FileLog(spark, str(tmp_path), partitions=4).publish("topic", spark.range(1), outgoing)
+
+
+def test_publishing_does_not_read_old_dumps_again(spark, tmp_path):
+    log, outgoing = FileLog(spark, str(tmp_path), partitions=1), Outgoing(F.lit("v"), time_literal(NOON))
+    for _ in range(3):
+        log.publish("topic", spark.range(2), outgoing)
+    oldest = min(tmp_path.glob("topic=topic/*.parquet"), key=lambda path: path.stat().st_mtime_ns)
+    oldest.write_bytes(b"unreadable")
+    os.utime(oldest, (0, 0))
+    log.publish("topic", spark.range(2), outgoing)
+    oldest.unlink()
+    assert rows_of(log.read(["topic"]), "msg_offset") == [(offset,) for offset in range(2, 8)]
+
+
 def test_messages_without_a_key_are_spread_over_the_partitions(spark, tmp_path):
     log = FileLog(spark, str(tmp_path), partitions=3)
     log.publish("topic", spark.range(60), Outgoing(F.col("id"), time_literal(NOON)))
@@ -56,7 +80,7 @@ def test_messages_without_a_key_are_spread_over_the_partitions(spark, tmp_path):
 def test_kafka_records_become_log_messages(spark, monkeypatch):
     records = frame(spark, KAFKA_RECORD, [(b"k", b"v", "a", 2, 7, NOON.replace(tzinfo=UTC), None)])
     calls = stand_in(monkeypatch, DataStreamReader, lambda _: records)
-    messages = KafkaLog(spark, "broker.invalid:9092", options={"minPartitions": "64"}).stream(["a", "b"])
+    messages = KafkaLog(spark, "broker.invalid:9092", 50_000, {"minPartitions": "64"}).stream(["a", "b"])
     assert rows_of(messages) == [("a", 2, 7, NOON, b"k", b"v", None)]
     expected = {"subscribe": "a,b", "maxOffsetsPerTrigger": "50000", "failOnDataLoss": "false", "minPartitions": "64"}
     assert expected.items() <= calls[0].items()
@@ -83,6 +107,15 @@ def test_a_database_table_is_read_in_parallel_id_ranges(spark, monkeypatch):
     assert "made-up" not in repr(database)
 
 
+def test_a_single_day_is_read_over_all_connections(spark, monkeypatch):
+    hours = frame(spark, "created_at timestamp_ntz", [(NOON + timedelta(hours=hour),) for hour in range(-20, 20)])
+    asked = []
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_, predicates, properties: asked.extend(predicates) or hours)
+    database = JdbcDatabase(spark, "jdbc:postgresql://db.invalid/video", connections=4)
+    database.created_within("watchings", [(date(2026, 2, 25), date(2026, 2, 26))])
+    assert [hours.where(predicate).count() for predicate in asked] == [6, 6, 6, 6]
+
+
 def test_a_database_table_without_ids_is_read_whole(spark, monkeypatch):
     calls = stand_in(monkeypatch, DataFrameReader, lambda _: frame(spark, "vod_category_category", []))
     JdbcDatabase(spark, "jdbc:postgresql://db.invalid/video").table("category_category")

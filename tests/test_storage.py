@@ -13,6 +13,7 @@ from tests.support import data_files, frame, plan_of, rows_of, was_stopped
 from viewlake import scratch
 from viewlake.files import Note
 from viewlake.schemas import LONG, TEXT, schema
+from viewlake.sinks import buffered
 from viewlake.sinks.merge import MergeTable, aggregating
 from viewlake.sinks.table import Table, counts_of
 
@@ -41,9 +42,10 @@ def test_a_missing_table_is_empty_unless_it_must_exist(table):
 
 def test_any_text_survives_as_a_partition_value(table, rows):
     values = ["20260130", " A", "a", "a/b=%41{c}*", "é\t", "x" * 500, "y" * 500, "a\0b", "__HIVE_DEFAULT_PARTITION__"]
-    values += ["__UNUSABLE_NAME__", "/" * 72, None]
+    values += ["__UNUSABLE_NAME__", "/" * 83, "/" * 84, "z" * 250, "z" * 251, None]
     table.replace(rows(*zip(values, count())))
     assert rows_of(table.read(), "n", "part") == list(enumerate(values))
+    assert Path(table.path, "part=" + "z" * 250).is_dir()
     for value in ("a/b=%41{c}*", "x" * 500, None):
         assert (value,) in rows_of(table.read_partitions(rows((value, 0))), "part")
 
@@ -66,6 +68,43 @@ def test_replacing_partitions_leaves_the_others(table, rows):
     assert rows_of(table.read()) == [("d", 6)]
 
 
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_a_replacement_that_fails_in_its_tasks_leaves_the_old_rows(spark, tmp_path, rows, partition_by):
+    table = Table(spark, f"{tmp_path}/table", COLUMNS, partition_by)
+    table.replace(rows(("a", 1), ("b", 2)))
+    failing = spark.range(2).selectExpr("'a' AS part", "IF(id = 1, raise_error('disk is full'), id) AS n")
+    with pytest.raises(Exception, match="disk is full"):
+        table.replace(failing)
+    assert rows_of(table.read_existing()) == [("a", 1), ("b", 2)]
+
+
+def test_a_replacement_empties_partitions_of_any_name(table, rows):
+    table.replace(rows(("a b/%41*", 1), (None, 2), ("x" * 500, 3), ("kept", 4)))
+    table.replace(rows(("kept", 5)))
+    assert rows_of(table.read()) == [("kept", 5)]
+
+
+def test_small_batches_write_only_their_own_rows_until_a_merge_is_due(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buffered, "BATCHES_PER_MERGE", 4)
+    stored = MergeTable(spark, f"{tmp_path}/table", schema(COLUMNS, id=LONG), ("part",))
+    counts = buffered.BufferedTable(stored, buffered.adding_up(["part", "id"], n=F.sum("n")))
+    counts.add(spark.range(50_000).selectExpr("'a' AS part", "1L AS n", "id"), 0)
+
+    sizes, write = [], Table._write
+
+    def counted_write(*args, **options):
+        sizes.append((written := write(*args, **options))["rows"])
+        return written
+
+    monkeypatch.setattr(Table, "_write", counted_write)
+    for batch_id in (1, 2, 2, 3, 4, 4, 6):
+        counts.add(spark.range(3).selectExpr("'a' AS part", "1L AS n", "id"), batch_id)
+    assert sizes == [3, 3, 3, 50_000, 50_000, 3]
+    assert rows_of(counts.read().groupBy("n").count()) == [(1, 49_997), (6, 3)]
+    counts.flush()
+    assert rows_of(stored.read().groupBy("n").count()) == [(1, 49_997), (6, 3)]
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(table, rows):
     add(table, rows(("a", 1), (None, 1)), 0)
     before = data_files(table.path)
@@ -88,6 +127,7 @@ def test_a_stop_between_deleting_and_moving_a_partition_loses_nothing(table, row
     shutil.rmtree(Path(table.path, "part=a"))
     add(table, rows(("a", 2)), 1)
     assert rows_of(table.read()) == [("a", 3)]
+    assert not data_files(f"{table.path}/_merge")
 
 
 def test_a_table_refuses_the_batches_of_a_fresh_checkpoint(table, rows):

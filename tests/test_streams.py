@@ -1,10 +1,14 @@
 """Streaming tables end up the same whatever the batches, their order and the stops between them."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import AwkwardTables
 from tests.support import NOON, add_file, assert_matches_sql, data_files, forget_last_commit, message, was_stopped
 from viewlake.schemas import WEB_REPORT_LINE
+from viewlake.sinks.buffered import BufferedTable
 from viewlake.sources.log import FileLog, stored_log
 from viewlake.sources.tables import read_table, stream_table
 from viewlake.streaming import activation, audience, current_state, sessions, web_feed
@@ -62,6 +66,24 @@ def test_late_batches_stops_and_replays_do_not_change_the_result(spark, tmp_path
     follow_with_stops(spark, tmp_path, statement, stops={0: 3, 1: 3})
 
 
+@pytest.mark.parametrize("statement", ["vod_current_state", "stream_trending_contents", "stream_viewing_sessions"])
+def test_batches_that_wait_for_a_merge_count_like_merged_ones(spark, tmp_path, monkeypatch, statement):
+    monkeypatch.setattr(BufferedTable, "flush", lambda _: None)
+    follow_with_stops(spark, tmp_path, statement, stops={2: 1})
+
+
+def test_a_late_playback_does_not_read_the_sessions_of_later_weeks(spark, tmp_path):
+    def follow(*days: int) -> None:
+        add_file(tmp_path, "vod_watchings", [{"user_id": 1, "created_at": NOON + timedelta(day)} for day in days])
+        sessions.follow_sessions(stream_table(spark, str(tmp_path), "vod_watchings"), f"{tmp_path}/output")
+
+    follow(0, 60)
+    (tmp_path / "output/sessions" / max(data_files(tmp_path / "output/sessions"))).write_bytes(b"unreadable")
+    follow(0)
+    with pytest.raises(StreamingQueryException):
+        follow(60)
+
+
 @pytest.mark.parametrize("statement", ["stream_silver_upsert", "stream_report_volume", "stream_feed_silence"])
 def test_batches_without_a_relevant_message_change_nothing(spark, tmp_path, statement):
     for offset, topic in enumerate(["web.other", "web.events", "web.other"]):

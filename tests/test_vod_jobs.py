@@ -51,6 +51,15 @@ def test_each_table_is_published_by_its_own_schema_or_fails_alone(spark, tmp_pat
     ]
 
 
+def test_objects_and_maps_are_published_as_nested_json(spark, tmp_path):
+    columns = "id bigint, plan struct<since: date, note: string>, prices map<int, decimal(5,2)>, gone struct<a: int>"
+    rows = frame(spark, columns, [(1, {"since": NOON.date()}, [(30, Decimal("1.50"))], None)])
+    log = FileLog(spark, str(tmp_path))
+    publish.publish_rows(rows, log, "topic", NOON)
+    expected = {"id": 1, "plan": {"since": "2026-02-25", "note": None}, "prices": {"30": 1.5}, "gone": None}
+    assert json.loads(log.read(["topic"]).first().msg_value) == expected
+
+
 def test_a_snapshot_replaces_its_day_and_no_other(spark, tmp_path, database):
     add_file(tmp_path, "vod_watchings", created(MIDNIGHT - TICK, MIDNIGHT, MIDNIGHT + timedelta(days=1), None))
     add_file(tmp_path, "vod_users", [])
@@ -80,12 +89,31 @@ def test_catching_up_leaves_listed_and_complete_days_alone(spark, tmp_path, data
     assert rows_of(snapshots.snapshot_ids(spark, location), "id") == [(0,), (2,)]
 
 
-def test_a_stopped_recovery_takes_up_only_the_unfinished_months(spark, tmp_path):
-    watchings = frame(spark, "vod_watchings", created(*(datetime(2024, month, 1) for month in (1, 2, 4, 5))))
+def test_a_day_that_has_lost_its_rows_reads_back_empty(spark, tmp_path):
+    for name, rows in (("before", created(MIDNIGHT)), ("after", [])):
+        add_file(tmp_path / name, "vod_users", rows)
+        database = ExportedDatabase(spark, f"{tmp_path}/{name}")
+        snapshots.snapshot_previous_day(database, f"{tmp_path}/days", date(2026, 2, 26), ["users"])
+        assert snapshots.snapshot_ids(spark, f"{tmp_path}/days").count() == len(rows)
+
+
+def test_a_period_that_was_not_over_is_landed_again(spark, tmp_path, database):
+    for number, today in enumerate([date(2026, 2, 25), date(2026, 3, 1)]):
+        add_file(tmp_path, "vod_watchings", [{"id": number, "created_at": NOON}])
+        recovery.recover_months(database, listing(spark), f"{tmp_path}/months", today)
+        snapshots.catch_up(database, listing(spark), f"{tmp_path}/days", NOON.date(), today, ["watchings"], today)
+    assert rows_of(recovery.recovered_table(spark, f"{tmp_path}/months").read(), "id") == [(0,), (1,)]
+    assert rows_of(snapshots.snapshot_ids(spark, f"{tmp_path}/days"), "id") == [(0,), (1,)]
+
+
+def test_a_stopped_recovery_takes_up_only_the_unfinished_months(spark, tmp_path_factory, tmp_path):
+    exports = tmp_path_factory.mktemp("exports")
+    add_file(exports, "vod_watchings", created(*(datetime(2024, month, 1) for month in (1, 2, 4, 6))))
+    database = ExportedDatabase(spark, str(exports))
     listed = listing(spark, "stats/stats_2024-01.json", "stats/stats_2024-02.json.tmp")
 
     def recover() -> dict[str, str]:
-        outcomes = recovery.recover_months(watchings, listed, str(tmp_path), date(2024, 4, 15))
+        outcomes = recovery.recover_months(database, listed, str(tmp_path), date(2024, 5, 15))
         return {outcome.period: outcome.status for outcome in outcomes}
 
     assert was_stopped(recover, writes=2)
@@ -93,7 +121,7 @@ def test_a_stopped_recovery_takes_up_only_the_unfinished_months(spark, tmp_path)
     assert (second["2024-01"], second["2024-03"]) == ("present", "empty")
     assert {second["2024-02"], second["2024-04"]} == {"present", "recovered"}
     written = data_files(tmp_path)
-    assert list(recover().values()) == ["present", "present", "empty", "present"]
+    assert list(recover().values()) == ["present", "present", "empty", "present", "empty"]
     assert data_files(tmp_path) == written
     assert rows_of(recovery.recovered_table(spark, str(tmp_path)).read(), "id") == [(1,), (2,)]
 
@@ -129,3 +157,11 @@ def test_recent_months_of_the_fact_table_are_rebuilt_alone(spark, awkward_dir, t
     assert {name.partition("/")[0] for name in before - data_files(tmp_path)} == {"period=2026-03", "period=2026-04"}
     facts = marts.watch_fact_table(spark, str(tmp_path)).read()
     assert rows_of(facts, "id") == rows_of(database.table("watchings"), "id")
+
+
+def test_a_playback_whose_time_was_corrected_is_stored_once(spark, tmp_path):
+    for name, at in (("before", None), ("after", NOON)):
+        for table in ("vod_contents", "vod_users", "vod_user_subscriptions", "vod_watchings"):
+            add_file(tmp_path / name, table, created(at))
+        marts.build_watch_fact(ExportedDatabase(spark, f"{tmp_path}/{name}"), f"{tmp_path}/facts")
+    assert rows_of(marts.watch_fact_table(spark, f"{tmp_path}/facts").read(), "id", "period") == [(0, "2026-02")]

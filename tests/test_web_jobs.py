@@ -55,6 +55,19 @@ def test_responses_are_published_once_unless_a_short_row_withholds_them(spark, t
     assert rows_of(spark.read.parquet(f"{tmp_path}/polls"), "poll_id", "messages_sent") == [(1, 2), (2, 0)]
 
 
+def test_a_response_in_parts_is_published_row_for_row_wherever_a_run_stops(spark, tmp_path):
+    log = FileLog(spark, f"{tmp_path}/log", partitions=1)
+
+    def publish(rows: int) -> None:
+        so_far = [(1, "events", number, NOON, ["scroll"], ["1", "1"]) for number in range(rows)]
+        polls.publish_polls(frame(spark, "report_rows", so_far), log, str(tmp_path))
+
+    for rows, writes in enumerate((1, 3, 6), 1):
+        assert was_stopped(lambda: publish(rows), writes)
+        publish(rows)
+    assert rows_of(polls.unpack_messages(log.read(["web.events"])), "row_no") == [(0,), (1,), (2,)]
+
+
 def test_quarantine_counts_sound_messages_and_each_reason(spark, tmp_path, caplog):
     # The broken values are made up for the test.
     values = [{"report_type": "events"}, "", "{", {}, {"report_type": "events", "sessions": "7", "newUsers": 1.0}]
@@ -87,7 +100,8 @@ def test_a_build_replaces_all_of_silver_and_accounts_for_its_rows(bronze_rows, s
     assert built == silver.SilverBuild(15, 14, 13, 1, validation)
     assert list(built.validation.top_countries) == list(top)
     assert set(rows_of(silver_table.read(), "date", "transformed_at")) == {(None, NOON), ("20260225", NOON)}
-    assert folders(silver_table.path) == {
+    assert not silver_table.read().where("report_type = 'retired'").count()
+    assert folders(silver_table.path) - {"report_type=retired/date=20260225"} == {
         "report_type=events/date=20260225",
         "report_type=page_views/date=__HIVE_DEFAULT_PARTITION__",
     }

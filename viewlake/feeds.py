@@ -58,6 +58,8 @@ VOD_TABLES = (
     "user_like",
 )
 VOD_TOPIC_TABLES = {"vod-" + table.replace("_", "-"): table for table in VOD_TABLES}
+# The tables whose new rows are copied every night.
+SNAPSHOT_TABLES = ("watchings", "contents", "users")
 
 # The web history that is backfilled, both ends inclusive.
 HISTORY_START = date(2024, 5, 1)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from viewlake.functions.times import time_literal
 from viewlake.operators.frames import one_row_each
 
+# A first day, and the day after the last.
+Span = tuple[date, date]
+
 
 def _steps(first: date, last: date, step: str) -> Column:
     if last < first:
@@ -48,18 +51,23 @@ def windows(spark: SparkSession, first: date, last: date, length: int) -> DataFr
     return one_row_each(spark, _steps(first, last, f"{length:d} DAY"), "window_start")
 
 
-def within_spans(time: Column, spans: Iterable[tuple[date, date]]) -> Column:
+def fused_spans(spans: Iterable[Span]) -> list[Span]:
+    """The same days in as few spans as possible, in order."""
+    fused: list[Span] = []
+    for start, end in sorted(spans):
+        if fused and start <= fused[-1][1]:
+            fused[-1] = fused[-1][0], max(fused[-1][1], end)
+        else:
+            fused.append((start, end))
+    return fused
+
+
+def within_spans(time: Column, spans: Iterable[Span]) -> Column:
     """Whether ``time`` lies in any [start, end) of ``spans``.
 
     Spans that touch are fused, and the test is plain comparisons that Parquet and JDBC push down.
     """
-    fused: list[list[date]] = []
-    for start, end in sorted(spans):
-        if fused and start <= fused[-1][1]:
-            fused[-1][1] = max(fused[-1][1], end)
-        else:
-            fused.append([start, end])
-    tests = ((time >= time_literal(start)) & (time < time_literal(end)) for start, end in fused)
+    tests = ((time >= time_literal(start)) & (time < time_literal(end)) for start, end in fused_spans(spans))
     return reduce(or_, tests, F.lit(False))
 
 

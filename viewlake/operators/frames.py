@@ -3,15 +3,14 @@
 from collections.abc import Iterable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewlake.functions.text import quoted
 
-# Size estimates start from the bytes of files, and rows take about this many times more room in a task.
-_COMPRESSION = 8
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
@@ -28,19 +27,11 @@ def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(columns).alias("row")).select("row.*").limit(0)
 
 
+def figures_frame(spark: SparkSession, columns: StructType, rows: Iterable[dict]) -> DataFrame:
+    """A job's figures, such as one row per day or table, as a frame. Columns that a row lacks are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(columns)), columns)
+
+
 def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The columns with exactly these names, whatever characters they hold."""
     return rows.selectExpr(*map(quoted, names))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, made without running anything. It ignores filters and multiplies joined sides."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the rows are estimated to be within the session's advisory partition size."""
-    spark = rows.sparkSession
-    advisory_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory_size)
-    return _COMPRESSION * estimated_bytes(rows) <= task_bytes

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.operators.frames import one_row_each
+from viewlake.operators.frames import figures_frame
 from viewlake.plans.lake import Lake
 from viewlake.runs import Outcome, first_error, report, run_each
 from viewlake.schemas import LONG, TEXT, schema
@@ -69,7 +69,7 @@ def _jobs(spark: SparkSession, data_dir: str, lake: Lake, run_time: datetime) ->
             snapshots.SNAPSHOT,
         ),
         "vod_month_recovery": _Job(
-            lambda: recovery.recover_months(source("vod_watchings"), source("landed_files"), stats, today),
+            lambda: recovery.recover_months(database, source("landed_files"), stats, today),
             lambda: recovery.recovered_table(spark, stats).read(),
             ("period",),
         ),
@@ -89,10 +89,9 @@ def run_lake(spark: SparkSession, data_dir: str, lake: Lake, run_time: datetime)
         rows, folders = chunks.agg(F.sum("count"), F.count("*")).first()
         return rows or 0, folders
 
-    def summary_row(run: Outcome, stock: Outcome):
-        values = (run.name, *(stock.result or (None, None)), first_error([run, stock]))
-        return F.struct(*map(F.lit, values)).cast(_SUMMARY)
+    def summary_row(run: Outcome, stock: Outcome) -> dict:
+        return dict(zip(_SUMMARY.names, (run.name, *(stock.result or (None, None)), first_error([run, stock]))))
 
     runs = report("run_lake", run_each(spark, jobs, lambda name: jobs[name].run()))
-    rows = F.array(*map(summary_row, runs, run_each(spark, jobs, take_stock)))
-    return store(one_row_each(spark, rows, "row").select("row.*"), lake.records("run_summary"))
+    rows = map(summary_row, runs, run_each(spark, jobs, take_stock))
+    return store(figures_frame(spark, _SUMMARY, rows), lake.records("run_summary"))

@@ -10,6 +10,8 @@ SETTINGS = {
     # Hot join keys and hot output partitions are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A few kilobytes of rows can belong in hundreds of folders, which one task would write one after another.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every batch of a stream runs the same plans. With one class loader and room for all their generated

@@ -8,7 +8,7 @@ copy that was interrupted. A table's first merge has nothing to lose and is writ
 A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 
 from viewlake.files import Note, WorkFolder
 from viewlake.operators.joins import lookup
+from viewlake.runs import logger
 from viewlake.scratch import materialized
-from viewlake.sinks.table import Table
+from viewlake.sinks.table import Table, Written
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+_STAGED_BY_THIS_RUN: dict[str, WorkFolder] = {}
+
 
 @dataclass(frozen=True)
 class _LastMerge:
@@ -38,6 +41,14 @@ class MergeTable(Table):
         """What an interrupted first merge left behind does not count; that merge is simply made again."""
         return super().exists() and not self._last_merge().creating
 
+    def replace(self, rows: DataFrame, /, **aggregates: Column) -> Written:
+        """Also close any interrupted merge, so that it cannot come back over the new rows."""
+        self.recover()
+        written = super().replace(rows, **aggregates)
+        if self._last_merge() != _LastMerge():
+            self._record(_LastMerge())
+        return written
+
     def merge(self, incoming: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the partitions of ``incoming`` with ``combine(their stored rows, incoming)``.
 
@@ -48,13 +59,18 @@ class MergeTable(Table):
         with self.paired_with_stored(incoming) as (stored, new):
             self.rewrite(combine(stored, new), batch_id)
 
-    def has_merged(self, batch_id: int) -> bool:
-        """Whether an earlier run merged this batch. A stream only ever repeats its latest one."""
+    def merged_batch(self) -> int | None:
+        """The id of the latest batch that was merged in full."""
         self.recover()
         last = self._last_merge()
-        if last.batch_id is not None and last.batch_id > batch_id:
-            raise RuntimeError(f"{self.path} holds batch {last.batch_id}, so it belongs to another checkpoint")
-        return last == _LastMerge(batch_id)
+        return None if last.creating else last.batch_id
+
+    def has_merged(self, batch_id: int) -> bool:
+        """Whether an earlier run merged this batch. A stream only ever repeats its latest one."""
+        merged = self.merged_batch()
+        if merged is not None and merged > batch_id:
+            raise RuntimeError(f"{self.path} holds batch {merged}, so it belongs to another checkpoint")
+        return merged == batch_id
 
     @contextmanager
     def paired_with_stored(self, incoming: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -66,26 +82,35 @@ class MergeTable(Table):
         else:
             yield self.read(), incoming
 
-    def rewrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the partitions that occur in ``rows``, which may be read from the recovered table itself."""
+    def rewrite(self, rows: DataFrame, batch_id: int | None = None, owned: Iterable[str] = ()) -> None:
+        """Like :meth:`replace_partitions`, for ``rows`` that may be read from the recovered table itself."""
         if not self.exists():
             self._record(_LastMerge(batch_id, creating=True))
             self.replace_partitions(rows)
             self._record(_LastMerge(batch_id))
             return
         staging = WorkFolder(self.spark, f"{self.path}/_merge", "rows")
-        Table(self.spark, staging.path, self.schema).append(rows)
+        try:
+            Table(self.spark, staging.path, self.schema).append(rows)
+        except Exception:
+            staging.discard()
+            raise
+        _STAGED_BY_THIS_RUN[staging.name] = staging
         self._record(_LastMerge(batch_id, staged_at=staging.name))
-        self.recover()
-        staging.discard()
+        self.recover(owned)
 
-    def recover(self) -> None:
+    def recover(self, owned: Iterable[str] = ()) -> None:
         """Copy staged partitions, if there are any, over the table."""
         last = self._last_merge()
-        if last.staged_at:
-            staged = Table(self.spark, f"{self.path}/_merge/{last.staged_at}", self.schema)
-            self.replace_partitions(staged.read_existing())
-            self._record(_LastMerge(last.batch_id))
+        if not last.staged_at:
+            return
+        staged = Table(self.spark, f"{self.path}/_merge/{last.staged_at}", self.schema)
+        self.replace_partitions(staged.read_existing(), owned)
+        self._record(_LastMerge(last.batch_id))
+        if staging := _STAGED_BY_THIS_RUN.pop(last.staged_at, None):
+            staging.discard()
+        else:
+            logger.warning("%s was left by a run that was killed, and is no longer needed", staged.path)
 
     def _last_merge(self) -> _LastMerge:
         return _LastMerge(**Note(self.spark, f"{self.path}/_merge/last").load(default={}))

@@ -1,28 +1,63 @@
-"""Tables that are filled one day or month at a time, and that know which periods are finished."""
+"""Tables that are filled one day, window or month at a time, and that know which periods are finished."""
 
+from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from viewlake import files
-from viewlake.sinks.table import Table, Written
+from viewlake.operators.calendars import Span
+from viewlake.runs import first_error, logger, run_each
+from viewlake.sinks.table import Table, counts_of
+
+# By the name of its folder, the days of each period.
+Periods = Mapping[str, Span]
+RowsWithin = Callable[[list[Span]], DataFrame]
+
+_MARK = "_COMPLETE"
 
 
 class PeriodTable(Table):
     """A table with one partition column. A folder counts only once it is marked, after all its data."""
 
     def has(self, period: str | date) -> bool:
-        """Whether the period was landed in full."""
+        """Whether the period was over when it was landed, and was landed in full."""
         return files.exists(self.spark, self._mark(period))
 
-    def land(self, rows: DataFrame, /, **aggregates: Column) -> Written:
-        """Replace the periods that occur in ``rows`` and mark them complete."""
-        periods = F.collect_set(F.col(*self.partition_by).cast("string"))
-        written = self.replace_partitions(rows, periods=F.array_join(periods, " "), **aggregates)
-        for period in written.pop("periods").split():
-            files.write_text(self.spark, self._mark(period))
+    def complete_periods(self) -> list[str]:
+        """The names of all periods that the table has."""
+        marks = files.matching_files(self.spark, self.path, f"*/{_MARK}")
+        return [path.partition("=")[2].removesuffix(f"/{_MARK}") for path, _, _ in marks]
+
+    def land(self, periods: Periods, rows_within: RowsWithin, today: date) -> dict[str, int]:
+        """Replace the periods, and mark those as complete that have rows and ended before ``today``."""
+        written = self.replace_periods(periods, rows_within)
+        for period, (_, end) in periods.items():
+            if written[period] and end <= today:
+                files.write_text(self.spark, self._mark(period))
         return written
 
+    def replace_periods(self, periods: Periods, rows_within: RowsWithin) -> dict[str, int]:
+        """Give each period exactly its present rows, even if it has none; return their numbers.
+
+        All periods are read and written at once. If that fails they are tried one by one, so that the error, which
+        is raised afterwards, costs only the periods that cause it.
+        """
+        try:
+            return self._replace(periods, rows_within)
+        except Exception:
+            if len(periods) < 2:
+                raise
+            logger.exception("Writing %d periods at once failed; writing each on its own", len(periods))
+            outcomes = run_each(self.spark, periods, lambda name: self._replace({name: periods[name]}, rows_within))
+            if first_error(outcomes):
+                raise
+            return {outcome.name: outcome.result[outcome.name] for outcome in outcomes}
+
+    def _replace(self, periods: Periods, rows_within: RowsWithin) -> dict[str, int]:
+        counts = counts_of(*self.partition_by, periods)
+        written = self.replace_partitions(rows_within(list(periods.values())), map(self.folder, periods), **counts)
+        return {period: written[period] for period in periods}
+
     def _mark(self, period: str | date) -> str:
-        return f"{self.path}/{self.partition_by[0]}={period}/_COMPLETE"
+        return f"{self.folder(period)}/{_MARK}"

@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewlake import files
-from viewlake.operators.frames import fits_one_task, no_rows, select_named
+from viewlake.operators.frames import no_rows, select_named
 from viewlake.schemas import TEXT, schema
+from viewlake.scratch import materialized
 
 # The folder value under which Spark stores null and empty partition values.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # The folder value shared by all texts that cannot name a folder themselves.
 _SHARED_FOLDER = "__UNUSABLE_NAME__"
-# Escaping can triple a value, and file systems allow names of 255 bytes.
-_FOLDER_VALUE_BYTES = 72
-
-_SMALL_WRITE_TASKS = 32
+_FOLDER_NAME_BYTES = 255
+# The characters that Spark writes as three in a folder name.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 Written = dict[str, Any]
 
@@ -72,41 +72,59 @@ class Table:
         return self._load(self._folders(self.path, values.collect()), basePath=self.path)
 
     def append(self, rows: DataFrame, /, **aggregates: Column) -> Written:
-        """Add rows without shuffling them; meant for batches that fall in a handful of partitions."""
-        return self._write(self._stored_form(rows), aggregates, "append")
+        """Add rows, in few files per folder."""
+        return self._write(self._clustered(rows), aggregates, "append")
 
     def replace(self, rows: DataFrame, /, **aggregates: Column) -> Written:
-        """Make ``rows`` the whole table."""
-        return self._write(self._clustered(rows), aggregates, "overwrite", partitionOverwriteMode="static")
-
-    def replace_partitions(self, rows: DataFrame, /, **aggregates: Column) -> Written:
-        """Replace the partitions that occur in ``rows`` and leave the others as they are."""
-        return self._write(self._clustered(rows), aggregates, "overwrite", partitionOverwriteMode="dynamic")
+        """Make ``rows`` the whole table. The old rows stay until all new ones have been computed and stored."""
+        if self.partition_by:
+            return self.replace_partitions(rows, [self.path], **aggregates)
+        if not self.exists():
+            return self.append(rows, **aggregates)
+        with materialized(rows) as ready:
+            return self._write(self._stored_form(ready), aggregates, "overwrite")
+
+    def replace_partitions(self, rows: DataFrame, owned: Iterable[str] = (), /, **aggregates: Column) -> Written:
+        """Replace the partitions that occur in ``rows``, once all of them are written, and leave the others.
+
+        The partitions in the ``owned`` folders are replaced in any case: those that get no rows are emptied.
+        """
+        old_files = self._one_file_per_partition(owned)
+        written = self._write(self._clustered(rows), aggregates, "overwrite", partitionOverwriteMode="dynamic")
+        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+        for file in old_files:
+            if files.exists(self.spark, file):
+                nothing.write.save(file.rpartition("/")[0], self.file_format, "overwrite")
+        return written
+
+    def folder(self, *values: object) -> str:
+        """The folder of these leading partition values, which must need no escaping."""
+        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
+
+    def _one_file_per_partition(self, folders: Iterable[str]) -> list[str]:
+        """A data file of each partition in ``folders`` that has rows."""
+        patterns = [files.literal_pattern(folder) for folder in folders if files.exists(self.spark, folder)]
+        if not patterns:
+            return []
+        stored = self.spark.read.load(patterns, self.file_format, self.schema, basePath=self.path)
+        found = stored.groupBy(*self.partition_by).agg(F.first("_metadata.file_path")).collect()
+        return [unquote(row[-1]) for row in found]
 
     def _folder_value(self, name: str) -> Column:
         value = F.col(name)
-        return F.when(_is_unusable(value), _SHARED_FOLDER).otherwise(value) if name in self.free_text else value
+        return F.when(_is_unusable(name), _SHARED_FOLDER).otherwise(value) if name in self.free_text else value
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         rows = select_named(rows, self.schema.names)
         for name in self.free_text:
-            in_full = F.when(_is_unusable(F.col(name)), F.col(name))
+            in_full = F.when(_is_unusable(name), F.col(name))
             rows = rows.withColumns({name: self._folder_value(name), f"{name}_in_full": in_full})
         return rows
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """The stored form, shuffled so that each folder gets few files.
-
-        A rebalance splits a hot folder over many tasks. It would also hand a small write to a single task,
-        to open hundreds of files one after another, so that is spread over a fixed number of tasks instead.
-        """
+        """The stored form, rebalanced: a small folder gets one file, and a hot one is split over many tasks."""
         rows = self._stored_form(rows)
-        if not self.partition_by:
-            return rows
-        if not fits_one_task(rows):
-            return rows.hint("rebalance", *self.partition_by)
-        tasks = min(self.spark.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS)
-        return rows.repartition(tasks, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _write(self, rows: DataFrame, aggregates: dict[str, Column], mode: str, **options: str) -> Written:
         written = Observation()
@@ -141,9 +159,11 @@ class Table:
         return found
 
 
-def _is_unusable(value: Column) -> Column:
-    is_reserved = value.isin(_NULL_FOLDER, _SHARED_FOLDER)
-    return (F.octet_length(value) > _FOLDER_VALUE_BYTES) | value.contains("\0") | is_reserved
+def _is_unusable(name: str) -> Column:
+    value, room = F.col(name), _FOLDER_NAME_BYTES - len(f"{name}=")
+    size = F.octet_length(value)
+    is_too_long = (size > room // 3) & (size + 2 * F.regexp_count(value, F.lit(_ESCAPED)) > room)
+    return is_too_long | value.contains("\0") | value.isin(_NULL_FOLDER, _SHARED_FOLDER)
 
 
 def counts_of(column: str, values: Iterable[str]) -> dict[str, Column]:

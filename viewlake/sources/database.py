@@ -3,15 +3,21 @@
 Tables come with their own schemas, so jobs that copy them keep columns that nobody has declared.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, time
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from viewlake.operators.calendars import Span, fused_spans, within_spans
 from viewlake.sources.tables import table_path
 
+CONNECTIONS = 8
+
 
 class Database(Protocol):
     """What the jobs need of the video database."""
@@ -21,6 +27,9 @@ class Database(Protocol):
     def table(self, name: str) -> DataFrame:
         """All rows of a table, such as ``watchings``. Filters on the result reach the source."""
 
+    def created_within(self, name: str, spans: Iterable[Span]) -> DataFrame:
+        """The rows of a table whose ``created_at`` lies in any of the spans."""
+
 
 @dataclass(frozen=True)
 class ExportedDatabase:
@@ -32,10 +41,13 @@ class ExportedDatabase:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.folder, f"vod_{name}"))
 
+    def created_within(self, name: str, spans: Iterable[Span]) -> DataFrame:
+        return self.table(name).where(within_spans(F.col("created_at"), spans))
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
-    """A live database. A table with an integer ``id`` is read over ``connections`` parallel id ranges.
+    """A live database, read over ``connections``: a whole table by ranges of ``id``, and periods by time.
 
     ``options`` go to Spark's JDBC source; user and password belong there and have no defaults.
     """
@@ -43,7 +55,7 @@ class JdbcDatabase:
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
 
     def table(self, name: str) -> DataFrame:
         rows = self._load(dbtable=name)
@@ -60,6 +72,18 @@ class JdbcDatabase:
             numPartitions=str(self.connections),
         )
 
+    def created_within(self, name: str, spans: Iterable[Span]) -> DataFrame:
+        """Ids grow with time, so id ranges would leave a day to one connection. Each span is cut up instead."""
+        predicates = []
+        for span in fused_spans(spans):
+            start, end = (datetime.combine(day, time.min) for day in span)
+            cuts = (start + (end - start) * part / self.connections for part in range(self.connections + 1))
+            predicates += [f"created_at >= TIMESTAMP '{a}' AND created_at < TIMESTAMP '{b}'" for a, b in pairwise(cuts)]
+        rows = self.spark.read.jdbc(self.url, name, predicates=predicates or ["1 = 0"], properties=self._settings())
+        return rows.coalesce(self.connections)
+
+    def _settings(self) -> dict[str, str]:
+        return {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+
     def _load(self, **what: str) -> DataFrame:
-        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options, "url": self.url, **what}
-        return self.spark.read.load(format="jdbc", **options)
+        return self.spark.read.load(format="jdbc", **{**self._settings(), "url": self.url, **what})

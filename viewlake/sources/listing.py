@@ -1,5 +1,8 @@
 """The files that earlier, single-file tools have left in a lake. Their periods need no backfill."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,3 +27,11 @@ def with_landed_at(chunks: DataFrame, listing: DataFrame, template: str, *parts:
     expected_path = F.format_string(template, *(F.col(part).cast("string") for part in parts))
     landed = listing.select("file_path", F.col("modified_at").alias("landed_at"))
     return chunks.withColumn("file_path", expected_path).join(landed, "file_path", "left").drop("file_path")
+
+
+def listed_snapshots(listing: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The ``table_name`` and ``snapshot_date`` of each file that is exactly a real day's snapshot of these tables."""
+    pattern = rf"\A{re.escape(SNAPSHOT_FILE)}\z" % ("([^/]+)", "((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})")
+    table, day = (F.regexp_extract("file_path", pattern, group) for group in (1, 2))
+    named = listing.select(table.alias("table_name"), day.try_cast("date").alias("snapshot_date"))
+    return named.where(F.col("table_name").isin(*tables)).dropna()

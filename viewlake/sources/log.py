@@ -8,12 +8,11 @@ from typing import ClassVar, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake import schemas
+from viewlake import files, schemas
 from viewlake.functions.numbers import total
 from viewlake.functions.offsets import offset_bit, offset_word
 from viewlake.functions.text import utf8_text
 from viewlake.functions.times import time_literal, utc_wall_clock
-from viewlake.operators.frames import fits_one_task
 from viewlake.operators.ordered import place_in_task
 from viewlake.runs import utc_now
 from viewlake.scratch import materialized
@@ -25,7 +24,7 @@ MESSAGE_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
 # Offsets start again after a log reset, so in bronze it takes the time as well to identify a message.
 LANDED_MESSAGE = ("kafka_partition", "kafka_offset", "kafka_timestamp")
 
-_FEW_PARTITIONS = 8
+BATCH_MESSAGES = 5_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,8 +61,11 @@ class Log(Protocol):
     def read(self, topics: Collection[str]) -> DataFrame:
         """Everything the log holds of these topics, from all partitions."""
 
+    def published(self, topic: str) -> DataFrame:
+        """What the log holds of a topic that it may not have yet."""
+
     def stream(self, topics: Collection[str]) -> DataFrame:
-        """The same as a stream of bounded batches."""
+        """The messages of these topics as a stream of bounded batches."""
 
     def publish(self, topic: str, rows: DataFrame, message: Outgoing) -> int:
         """Append one message per row to a topic and return their number."""
@@ -132,9 +134,8 @@ def count_messages(deliveries: DataFrame) -> int:
 class FileLog:
     """A log kept as Parquet. Publishing writes one ``topic=`` folder per topic, one publisher at a time.
 
-    ``partitions`` is the number of log partitions that published messages are spread over, and so
-    the parallelism of publishing. Set it if a key must stay in one partition from run to run; by default
-    a run takes the session's shuffle partitions, or a few if it has little to send.
+    A new topic gets ``partitions``, by default one per core of the cluster. That is the parallelism of
+    publishing, and it never changes afterwards, so a key always stays in its partition.
     """
 
     spark: SparkSession
@@ -146,6 +147,9 @@ class FileLog:
     def read(self, topics: Collection[str]) -> DataFrame:
         return Table(self.spark, self.path, schemas.LOG).read_existing().where(F.col("topic").isin(*topics))
 
+    def published(self, topic: str) -> DataFrame:
+        return self._topic_table(topic).read().select(F.lit(topic).alias("topic"), "*")
+
     def stream(self, topics: Collection[str]) -> DataFrame:
         # Spark puts a folder column last. Declaring it so keeps the schema the same when the first folder appears.
         topic_last = schemas.schema(schemas.LOG[1:], topic=schemas.TEXT)
@@ -154,10 +158,9 @@ class FileLog:
 
     def publish(self, topic: str, rows: DataFrame, message: Outgoing) -> int:
         """Each log partition is one task. Rows are shuffled as they are and become bulky text only there."""
-        stored = Table(self.spark, f"{self.path}/topic={topic}", schemas.LOG[1:])
-        partitions = self.partitions or _partitions_for(rows)
-        ends = dict(stored.read().groupBy("msg_partition").max("msg_offset").collect())
-        next_offsets = F.lit([ends.get(number, -1) + 1 for number in range(partitions)])
+        stored = self._topic_table(topic)
+        ends = _TopicEnds(stored, f"{self.path}/_topics/{topic}").next_offsets(self.partitions)
+        partitions, next_offsets = len(ends), F.lit(ends)
 
         # Equal keys share a partition. Messages without a key are spread by their headers, or else their value.
         key = _encoded(message.key)
@@ -173,10 +176,34 @@ class FileLog:
         messages = routed.select(partition.alias("msg_partition"), offset.alias("msg_offset"), *message.columns())
         return stored.append(messages)["rows"]
 
+    def _topic_table(self, topic: str) -> Table:
+        return Table(self.spark, f"{self.path}/topic={topic}", schemas.LOG[1:])
+
+
+class _TopicEnds:
+    """Where each partition of a topic ends. It is noted with the time of the newest file that was read for it."""
 
-def _partitions_for(rows: DataFrame) -> int:
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(shuffle_partitions, _FEW_PARTITIONS) if fits_one_task(rows) else shuffle_partitions
+    def __init__(self, topic: Table, path: str):
+        self._topic = topic
+        self._note = files.Note(topic.spark, path)
+
+    def next_offsets(self, partitions: int | None) -> list[int]:
+        """The next offset of each partition, reading only the files that were written since the last call."""
+        spark, folder = self._topic.spark, self._topic.path
+        new_topic = {"offsets": [0] * (partitions or spark.sparkContext.defaultParallelism), "read_until": ""}
+        noted = self._note.load(default=new_topic)
+        if partitions not in (None, len(noted["offsets"])):
+            raise ValueError(f"{folder} has {len(noted['offsets'])} partitions and cannot change to {partitions}")
+
+        written = {name: at.isoformat() for name, _, at in files.matching_files(spark, folder, "*.parquet")}
+        recent = [files.literal_pattern(f"{folder}/{name}") for name in written if written[name] >= noted["read_until"]]
+        last = {}
+        if recent:
+            messages = spark.read.schema(self._topic.schema).parquet(*recent)
+            last = dict(messages.groupBy("msg_partition").max("msg_offset").collect())
+        offsets = [max(offset, last.get(partition, -1) + 1) for partition, offset in enumerate(noted["offsets"])]
+        self._note.save({"offsets": offsets, "read_until": max(written.values(), default="")})
+        return offsets
 
 
 def stored_log(spark: SparkSession, folder: str, name: str) -> FileLog:
@@ -188,18 +215,22 @@ def stored_log(spark: SparkSession, folder: str, name: str) -> FileLog:
 class KafkaLog:
     """A Kafka cluster; needs Spark's Kafka connector. ``options`` go to it unchanged.
 
-    Offsets that retention has removed are passed over instead of failing the job.
+    A poll reads all that is new, ``batch_messages`` at a time. Offsets that retention has removed are passed
+    over instead of failing the job.
     """
 
     spark: SparkSession
     servers: str
-    batch_messages: int = 50_000
+    batch_messages: int = BATCH_MESSAGES
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     redelivers: ClassVar[bool] = False
 
     def read(self, topics: Collection[str]) -> DataFrame:
         return self._as_messages(self.spark.read.load(format="kafka", **self._reading(topics)))
 
+    def published(self, topic: str) -> DataFrame:
+        return self.read([topic])
+
     def stream(self, topics: Collection[str]) -> DataFrame:
         options = {"maxOffsetsPerTrigger": str(self.batch_messages), **self._reading(topics)}
         return self._as_messages(self.spark.readStream.load(format="kafka", **options))

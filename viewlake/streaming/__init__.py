@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 No record is ever too late for these jobs, so a watermark could never evict anything from Spark's
-state store. They keep their state in partitioned tables instead, and each micro-batch rewrites only
+state store. They keep their state in partitioned tables instead, of which a micro-batch reads only
 the partitions that it touches. A job's results, state and checkpoint belong together under one location.
 """

@@ -13,8 +13,8 @@ from viewlake.operators.intervals import count_following
 from viewlake.operators.joins import lookup
 from viewlake.schemas import LONG, TIME, schema
 from viewlake.scratch import materialized
-from viewlake.sinks.merge import superseding
-from viewlake.streaming.dated_table import GRAIN, DatedTable
+from viewlake.sinks.buffered import latest_batch_wins
+from viewlake.streaming.dated_table import GRAIN, DatedState, DatedTable
 from viewlake.streaming.runner import run_stream, with_cached_batch
 
 _DAY_SECONDS = 24 * 3600
@@ -29,9 +29,12 @@ def follow_activation(
 ) -> DataFrame:
     """Keep, for each first purchase, the buyer's playbacks in the 24 hours from it."""
     playbacks = DatedTable(watchings.sparkSession, location, "playbacks", _PLAYBACKS, "created_at", grain)
-    activation = DatedTable(watchings.sparkSession, location, "activation", _ACTIVATION, "purchased_at", grain)
+    activation = DatedState(
+        DatedTable(watchings.sparkSession, location, "activation", _ACTIVATION, "purchased_at", grain),
+        latest_batch_wins(["term_id"]),
+    )
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         played = batch.where(~F.col("is_purchase"))
         bought = batch.where("is_purchase").drop("is_purchase").toDF(*_PURCHASES.names)
         playbacks.append(played)
@@ -41,12 +44,12 @@ def follow_activation(
             # A batch that was interrupted may have appended its playbacks twice.
             nearby = _stored_on(playbacks, "created_at", _user_days(purchases, "purchased_at", after=1)).distinct()
             counted = count_following(purchases, nearby, "user_id", "purchased_at", "created_at", _DAY_SECONDS)
-            activation.merge(counted.toDF(*_ACTIVATION.names), superseding(["term_id"]))
+            activation.add(counted.toDF(*_ACTIVATION.names), batch_id)
 
     first_terms = terms.where(F.col("previous_id").isNull())
     both = _side(first_terms, is_purchase=True).unionByName(_side(watchings, is_purchase=False))
     run_stream(both, f"{location}/checkpoint", with_cached_batch(update), every)
-    return activation.read()
+    return activation.finish()
 
 
 def _side(rows: DataFrame, is_purchase: bool) -> DataFrame:
@@ -57,7 +60,7 @@ def _user_days(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> D
     return rows.select("user_id", days_around(day_of(time), before, after).alias("day"))
 
 
-def _stored_on(table: DatedTable, time: str, user_days: DataFrame) -> DataFrame:
+def _stored_on(table: DatedTable | DatedState, time: str, user_days: DataFrame) -> DataFrame:
     """The table's rows whose user and day of ``time`` are among ``user_days``."""
     stored = table.read_around(user_days).withColumn("day", day_of(time))
     return lookup(stored, user_days.distinct(), ["user_id", "day"], "semi").drop("day")

@@ -10,8 +10,8 @@ from viewlake.operators.joins import lookup
 from viewlake.operators.ranking import top_per_group
 from viewlake.schemas import DAY, INT, LONG, schema
 from viewlake.scratch import materialized
-from viewlake.sinks.merge import aggregating, superseding
-from viewlake.streaming.dated_table import GRAIN, DatedTable
+from viewlake.sinks.buffered import adding_up, latest_batch_wins
+from viewlake.streaming.dated_table import GRAIN, DatedState, DatedTable
 from viewlake.streaming.runner import run_stream, with_cached_batch
 
 _AUDIENCE = schema(watch_day=DAY, program_id=LONG, watchings=LONG, anonymous_watchings=LONG, watched_s=LONG)
@@ -23,9 +23,12 @@ def follow_program_audience(
     watchings: DataFrame, contents: DataFrame, location: str, *, grain: str = GRAIN, every: int | None = None
 ) -> DataFrame:
     """Keep playbacks and seconds watched per day and program; playbacks of no program form one too."""
-    audience = DatedTable(watchings.sparkSession, location, "audience", _AUDIENCE, "watch_day", grain)
     programs = contents.select(F.col("id").alias("content_id"), "program_id")
     sums = {name: F.sum(name) for name in ("watchings", "anonymous_watchings", "watched_s")}
+    audience = DatedState(
+        DatedTable(watchings.sparkSession, location, "audience", _AUDIENCE, "watch_day", grain),
+        adding_up(("watch_day", "program_id"), **sums),
+    )
 
     def add(batch: DataFrame, batch_id: int) -> None:
         per_content = batch.groupBy("watch_day", "content_id").agg(
@@ -33,12 +36,11 @@ def follow_program_audience(
             F.count_if(F.col("user_id").isNull()).alias("anonymous_watchings"),
             F.sum(non_negative("watched_s")).alias("watched_s"),
         )
-        added = lookup(per_content, programs, ["content_id"]).drop("content_id")
-        audience.merge(added, aggregating(("watch_day", "program_id"), **sums), batch_id)
+        audience.add(lookup(per_content, programs, ["content_id"]), batch_id)
 
     playbacks = watchings.select(day_of("created_at").alias("watch_day"), "content_id", "user_id", "watched_s")
     run_stream(playbacks.dropna(subset="watch_day"), f"{location}/checkpoint", add, every)
-    return audience.read()
+    return audience.finish()
 
 
 def follow_trending(
@@ -48,19 +50,24 @@ def follow_trending(
 
     Plays are counted per day and content. A batch ranks again only the weeks that hold one of its days.
     """
-    daily = DatedTable(watchings.sparkSession, location, "daily_plays", _DAILY_PLAYS, "watch_day", grain)
-    trending = DatedTable(watchings.sparkSession, location, "trending", _TRENDING, "week_end", grain)
+    daily = DatedState(
+        DatedTable(watchings.sparkSession, location, "daily_plays", _DAILY_PLAYS, "watch_day", grain),
+        adding_up(("watch_day", "content_id"), watchings=F.sum("watchings")),
+    )
+    trending = DatedState(
+        DatedTable(watchings.sparkSession, location, "trending", _TRENDING, "week_end", grain),
+        latest_batch_wins(["week_end"]),
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        plays = batch.groupBy("watch_day", "content_id").agg(F.count("*").alias("watchings"))
-        daily.merge(plays, aggregating(("watch_day", "content_id"), watchings=F.sum("watchings")), batch_id)
+        daily.add(batch.groupBy("watch_day", "content_id").agg(F.count("*").alias("watchings")), batch_id)
         with materialized(_per_week(batch.select("watch_day").distinct()).distinct()) as weeks:
             nearby = daily.read_around(weeks.select(days_around("week_end", before=6).alias("day")))
-            trending.merge(_top_of_weeks(nearby, weeks, k), superseding(["week_end"]))
+            trending.add(_top_of_weeks(nearby, weeks, k), batch_id)
 
     playbacks = watchings.select(day_of("created_at").alias("watch_day"), "content_id").dropna()
     run_stream(playbacks, f"{location}/checkpoint", with_cached_batch(update), every)
-    return trending.read()
+    return trending.finish()
 
 
 def _per_week(daily: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewlake.files import Note
 from viewlake.functions.numbers import integer_in
 from viewlake.schemas import INT, LONG, TEXT, TIME, schema
+from viewlake.sinks.buffered import BufferedTable, Update
 from viewlake.sinks.merge import MergeTable
 from viewlake.sources.log import MESSAGE_ORDER, Log
 from viewlake.streaming.deliveries import DeliveryLedger
@@ -34,20 +35,22 @@ def follow_current_state(
     """Upsert each batch of dumped rows into ``<location>/current``, one folder per table; return them all.
 
     Each table is spread over up to ``key_buckets`` folders, a number that is fixed for the life of the
-    location. A batch rewrites only the folders that its keys fall in.
+    location. A merge rewrites only the folders that its keys fall in.
     """
     Note(log.spark, f"{location}/key_buckets").pin(key_buckets)
-    current = MergeTable(log.spark, f"{location}/current", _CURRENT, ("table_name", "key_bucket"))
+    stored = MergeTable(log.spark, f"{location}/current", _CURRENT, ("table_name", "key_bucket"))
+    current = BufferedTable(stored, Update(RECORD, _keep_latest))
     ledger = DeliveryLedger(log, f"{location}/deliveries")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         versions = ledger.first_deliveries(batch, batch_id).withColumns(
             {"versions": F.lit(1), "key_bucket": _key_bucket(key_buckets)}
         )
-        current.merge(versions.select(*_CURRENT.names), _keep_latest, batch_id)
+        current.add(versions, batch_id)
 
     records = keyed_records(log.stream(KEYED_TOPICS)).drop("msg_value")
     run_stream(records, f"{location}/checkpoint", with_cached_batch(upsert), every)
+    current.flush()
     return current.read().drop("key_bucket")
 
 
@@ -57,11 +60,10 @@ def _key_bucket(buckets: int) -> Column:
     return F.pmod(F.coalesce(id_range, F.xxhash64("record_key")), F.lit(buckets))
 
 
-def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _keep_latest(versions: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("raw_json", *MESSAGE_ORDER), F.struct(*MESSAGE_ORDER))
     return (
-        stored.unionByName(incoming)
-        .groupBy(*RECORD, "key_bucket")
+        versions.groupBy(*RECORD, "key_bucket")
         .agg(latest.alias("latest"), F.sum("versions").alias("versions"))
         .select(*RECORD, "key_bucket", "latest.*", "versions")
     )

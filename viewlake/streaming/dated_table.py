@@ -1,58 +1,68 @@
-"""The state of a playback stream: a table with one folder per day, week or month.
+"""The state of a playback stream: tables with one folder per day, week or month.
 
-A batch rewrites the folders that it touches, so the heavier the traffic, the finer that grain should be.
+A merge rewrites the folders that it touches, so the heavier the traffic, the finer that grain should be.
 """
 
-from datetime import date
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewlake.files import Note
 from viewlake.functions.times import grain_start
 from viewlake.schemas import DAY, schema
-from viewlake.sinks.merge import Combine, MergeTable
+from viewlake.sinks.buffered import BufferedTable, Update
+from viewlake.sinks.merge import MergeTable
 
-GRAIN = "day"
+GRAIN = "week"
 
 _FOLDER = "period_start"
 
 
 class DatedTable:
-    """The table ``<location>/<name>``, filed by its ``time`` column. The grain is fixed for the location."""
+    """The table ``<location>/<name>``, filed by ``time``. The grain is fixed for the location."""
 
-    def __init__(self, spark: SparkSession, location: str, name: str, columns: StructType, time: str, grain: str):
+    def __init__(
+        self, spark: SparkSession, location: str, name: str, columns: StructType, time: Column | str, grain: str
+    ):
         Note(spark, f"{location}/grain").pin(grain)
-        self._table = MergeTable(spark, f"{location}/{name}", schema(columns, **{_FOLDER: DAY}), (_FOLDER,))
+        self.stored = MergeTable(spark, f"{location}/{name}", schema(columns, **{_FOLDER: DAY}), (_FOLDER,))
         self._time = time
         self._grain = grain
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._table.read().drop(_FOLDER)
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the folder that each belongs in."""
+        return rows.withColumn(_FOLDER, grain_start(self._time, self._grain))
 
-    def read_from(self, first_day: date) -> DataFrame:
-        """The rows in the folder of ``first_day`` and in all later ones."""
-        self._table.recover()
-        return self._table.read().where(F.col(_FOLDER) >= grain_start(F.lit(first_day), self._grain)).drop(_FOLDER)
+    def folders_of(self, days: DataFrame) -> DataFrame:
+        """The folder of each ``day``."""
+        return days.select(grain_start("day", self._grain).alias(_FOLDER))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their folders."""
+        self.stored.append(self.filed(rows))
 
     def read_around(self, days: DataFrame) -> DataFrame:
         """The rows in the folders that hold any ``day`` of ``days``."""
-        self._table.recover()
-        return self._table.read_partitions(self._filed(days, "day")).drop(_FOLDER)
+        return self.stored.read_partitions(self.folders_of(days)).drop(_FOLDER)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their folders."""
-        self._table.append(self._filed(rows, self._time).hint("rebalance", _FOLDER))
 
-    def merge(self, incoming: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """See :meth:`MergeTable.merge`."""
+class DatedState:
+    """A dated table whose rows are updated batch by batch; see :class:`BufferedTable`."""
+
+    def __init__(self, table: DatedTable, update: Update):
+        self._table = table
+        self._buffered = BufferedTable(table.stored, replace(update, fold=lambda rows: table.filed(update.fold(rows))))
 
-        def combine_and_file(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self._filed(combine(stored.drop(_FOLDER), new.drop(_FOLDER)), self._time)
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in a batch, unless an earlier run did."""
+        self._buffered.add(self._table.filed(rows), batch_id)
 
-        self._table.merge(self._filed(incoming, self._time), combine_and_file, batch_id)
+    def read_around(self, days: DataFrame) -> DataFrame:
+        """The current rows in the folders that hold any ``day`` of ``days``."""
+        return self._buffered.read(self._table.folders_of(days)).drop(_FOLDER)
 
-    def _filed(self, rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn(_FOLDER, grain_start(time, self._grain))
+    def finish(self) -> DataFrame:
+        """Merge what is waiting, and return all rows."""
+        self._buffered.flush()
+        return self._buffered.read().drop(_FOLDER)

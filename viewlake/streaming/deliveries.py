@@ -11,7 +11,7 @@ from viewlake.functions.offsets import offset_bit, offset_word
 from viewlake.operators.joins import lookup
 from viewlake.schemas import INT, LONG, TEXT, schema
 from viewlake.sinks.merge import MergeTable
-from viewlake.sources.log import Log, once_each
+from viewlake.sources.log import MESSAGE_ID, Log, once_each
 
 # One folder holds 2**14 words, about a million offsets, of every log partition.
 _RANGE_BITS = 14
@@ -39,11 +39,18 @@ class DeliveryLedger:
         )
         self._table.merge(offered, _record_offered, batch_id)
         if batch_id == 0:
-            return once_each(batch)
+            return _without_copies(batch)
         repeats = self._table.read_partitions(offered).where(F.col("repeated") != 0)
         is_repeat = F.col("repeated").bitwiseAND(offset_bit()) != 0
         with_words = batch.withColumn("word", offset_word())
-        return once_each(lookup(with_words, repeats, _WORD, "anti", where=is_repeat).drop("word"))
+        return _without_copies(lookup(with_words, repeats, _WORD, "anti", where=is_repeat).drop("word"))
+
+
+def _without_copies(batch: DataFrame) -> DataFrame:
+    """Each message once. Copies are found by position alone, so the values of all others are never sorted."""
+    copied = batch.groupBy(*MESSAGE_ID).count().where(F.col("count") > 1).drop("count")
+    single, several = (lookup(batch, copied, MESSAGE_ID, how) for how in ("anti", "semi"))
+    return single.unionByName(once_each(several))
 
 
 def _record_offered(stored: DataFrame, offered: DataFrame) -> DataFrame:

@@ -38,10 +38,13 @@ class TopicProgress:
     rows_landed: int = 0
     next_offsets: dict[int, int] = field(default_factory=dict)
     error: str | None = None
+    skipped_offsets: int = 0
+    """Offsets that had left the log before they were read."""
 
     def add(self, later: "TopicProgress") -> None:
         """Take in the figures of a later batch."""
         self.rows_landed += later.rows_landed
+        self.skipped_offsets += later.skipped_offsets
         for partition, offset in later.next_offsets.items():
             self.next_offsets[partition] = max(offset, self.next_offsets.get(partition, offset))
         self.error = later.error or self.error
@@ -74,6 +77,7 @@ class Landing:
         self._ledger = DeliveryLedger(log, f"{checkpoint}/deliveries")
         self._parked = ParkedMessages(log.spark, f"{checkpoint}/parked")
         self._last_attempt = Note(log.spark, f"{checkpoint}/attempt")
+        self._next_offsets = Note(log.spark, f"{checkpoint}/next_offsets")
         self._totals = {topic: TopicProgress() for topic in destination.topics}
 
     def run(self, every: int | None = None) -> dict[str, TopicProgress]:
@@ -85,9 +89,7 @@ class Landing:
 
     def _land_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._land_parked()
-        progress: dict[str, TopicProgress] = {}
-        for topic, partition, last in batch.groupBy("topic", "msg_partition").max("msg_offset").collect():
-            progress.setdefault(topic, TopicProgress()).next_offsets[partition] = last + 1
+        progress = self._offsets_read(batch)
         if not progress:
             return
 
@@ -110,6 +112,21 @@ class Landing:
         for topic, figures in progress.items():
             self._totals[topic].add(figures)
 
+    def _offsets_read(self, batch: DataFrame) -> dict[str, TopicProgress]:
+        """How far the batch goes. A log that delivers in order, and only once, also shows what it has lost."""
+        progress: dict[str, TopicProgress] = {}
+        expected = self._next_offsets.load(default={})
+        partitions = batch.groupBy("topic", "msg_partition").agg(F.max("msg_offset") + 1, F.count("*"))
+        for topic, partition, end, messages in partitions.collect():
+            figures = progress.setdefault(topic, TopicProgress())
+            figures.skipped_offsets += max(end - messages - expected.get(f"{topic}/{partition}", end), 0)
+            figures.next_offsets[partition] = expected[f"{topic}/{partition}"] = end
+        if not self._log.redelivers:
+            self._next_offsets.save(expected)
+        if skipped := sum(figures.skipped_offsets for figures in progress.values()):
+            logger.warning("%d offsets expired before they could be landed", skipped)
+        return progress
+
     def _land_parked(self) -> None:
         for topic, messages, tried_on in self._parked.waiting():
             if self._try_again(topic, messages, tried_on, self._totals[topic]):

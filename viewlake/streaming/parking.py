@@ -1,15 +1,17 @@
 """Keeping the messages of a topic that cannot be landed, so that the stream can move on without them."""
 
-import uuid
 from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlake.files import Note
+from viewlake.files import Note, WorkFolder
+from viewlake.runs import logger
 from viewlake.schemas import LOG
 from viewlake.sources.log import once_each
 
+_PARKED_BY_THIS_RUN: dict[str, WorkFolder] = {}
+
 
 class ParkedMessages:
     """Parcels of messages under ``folder``, and a note of those that are still waiting."""
@@ -21,10 +23,11 @@ class ParkedMessages:
 
     def park(self, topic: str, messages: DataFrame, tried_on: date) -> None:
         """Keep messages whose landing was first attempted on ``tried_on``."""
-        parcel = f"{topic}/{uuid.uuid4().hex}"
-        messages.write.parquet(f"{self._folder}/{parcel}")
+        parcel = WorkFolder(self._spark, self._folder, topic)
+        messages.write.parquet(parcel.path)
+        _PARKED_BY_THIS_RUN[parcel.name] = parcel
         waiting = self._waiting.load(default={})
-        waiting.setdefault(topic, {})[parcel] = tried_on.isoformat()
+        waiting.setdefault(topic, {})[parcel.name] = tried_on.isoformat()
         self._waiting.save(waiting)
 
     def waiting(self) -> Iterator[tuple[str, DataFrame, date]]:
@@ -34,7 +37,12 @@ class ParkedMessages:
             yield topic, once_each(messages), date.fromisoformat(min(parcels.values()))
 
     def release(self, topic: str) -> None:
-        """Record that the topic's waiting messages have been landed."""
+        """Record that the topic's waiting messages have been landed, and remove the parcels of this run."""
         waiting = self._waiting.load()
-        del waiting[topic]
+        landed = waiting.pop(topic)
         self._waiting.save(waiting)
+        for name in landed:
+            if parcel := _PARKED_BY_THIS_RUN.pop(name, None):
+                parcel.discard()
+            else:
+                logger.warning("%s/%s was parked by an earlier run, and is no longer needed", self._folder, name)

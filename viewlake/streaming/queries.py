@@ -7,21 +7,15 @@ folder, and return the stored result.
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.feeds import AS_OF
-from viewlake.operators.frames import estimated_bytes
 from viewlake.schemas import WEB_REPORT_LINE
 from viewlake.scratch import new_location
 from viewlake.sources.log import stored_log
-from viewlake.sources.tables import BATCH_BYTES, read_table, stream_table
+from viewlake.sources.tables import read_table, stream_table
 from viewlake.streaming import activation, audience, current_state, landing, sessions, web_feed
 from viewlake.vod import bronze as vod_bronze
 from viewlake.web import bronze as web_bronze
 
 
-def _grain(spark: SparkSession, data_dir: str) -> str:
-    """Month folders for playbacks that one batch can take; beyond that, days, so that batches rewrite less."""
-    return "month" if estimated_bytes(read_table(spark, data_dir, "vod_watchings")) <= BATCH_BYTES else "day"
-
-
 def web_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every web message once in bronze, parsed into the seventeen web fields."""
     location = new_location(spark, "web-ingest")
@@ -65,19 +59,19 @@ def stream_program_daily_audience(spark: SparkSession, data_dir: str) -> DataFra
     watchings = stream_table(spark, data_dir, "vod_watchings")
     contents = read_table(spark, data_dir, "vod_contents")
     location = new_location(spark, "program-audience")
-    return audience.follow_program_audience(watchings, contents, location, grain=_grain(spark, data_dir))
+    return audience.follow_program_audience(watchings, contents, location)
 
 
 def stream_trending_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten contents of the week that ends on each date."""
     watchings = stream_table(spark, data_dir, "vod_watchings")
-    return audience.follow_trending(watchings, new_location(spark, "trending"), grain=_grain(spark, data_dir))
+    return audience.follow_trending(watchings, new_location(spark, "trending"))
 
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's sittings: playbacks on any device with at most half an hour between them."""
     watchings = stream_table(spark, data_dir, "vod_watchings")
-    return sessions.follow_sessions(watchings, new_location(spark, "sessions"), grain=_grain(spark, data_dir))
+    return sessions.follow_sessions(watchings, new_location(spark, "sessions"))
 
 
 def stream_subscription_activation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +79,4 @@ def stream_subscription_activation(spark: SparkSession, data_dir: str) -> DataFr
     terms = stream_table(spark, data_dir, "vod_user_subscriptions")
     watchings = stream_table(spark, data_dir, "vod_watchings")
     location = new_location(spark, "activation")
-    return activation.follow_activation(terms, watchings, location, grain=_grain(spark, data_dir))
+    return activation.follow_activation(terms, watchings, location)

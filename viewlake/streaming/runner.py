@@ -1,20 +1,54 @@
 """Running a stream batch by batch."""
 
+import threading
+import time
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from viewlake.runs import logger
+
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Polling gives up after this many failures in a row, which no passing fault explains.
+FAILED_POLLS = 30
+
+_POLLS: set[threading.Event] = set()
+
 
 def run_stream(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: int | None = None) -> None:
     """Pass each micro-batch and its id to ``handle``, saving progress at ``checkpoint``.
 
-    Returns once everything available is read; with ``every``, polls at that many seconds until stopped.
-    After a stop, the last batch may be passed again with the same rows and id.
+    Returns once everything available is read, in as many bounded batches as that takes. With ``every``, does so
+    again at that many seconds until :func:`stop_polling`, and a poll that fails is taken up by the next.
+    After a stop or a failure, the last batch may be passed again with the same rows and id.
     """
-    trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
-    query = stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=checkpoint)
+    if not every:
+        _drain(stream, checkpoint, handle)
+        return
+    stopped, failures = threading.Event(), 0
+    _POLLS.add(stopped)
+    while not stopped.is_set():
+        next_poll = time.monotonic() + every
+        try:
+            _drain(stream, checkpoint, handle)
+            failures = 0
+        except StreamingQueryException:
+            if (failures := failures + 1) == FAILED_POLLS:
+                raise
+            logger.exception("A poll failed; the next one resumes from %s", checkpoint)
+        stopped.wait(next_poll - time.monotonic())
+
+
+def stop_polling() -> None:
+    """Let every polling stream of this process return after its current poll."""
+    while _POLLS:
+        _POLLS.pop().set()
+
+
+def _drain(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
+    query = stream.writeStream.foreachBatch(handle).trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

@@ -1,9 +1,9 @@
 """Viewing sessions that follow the stream of playbacks.
 
-Sessions fuse just as playbacks do, so the result table is the only state. It is filed by session end:
-whatever its length, a session that a new playback can join ends no earlier than the idle time before it.
-A session that grows into another stays in its folder, flagged ``absorbed``, until that is next rewritten.
-Without the flag, a folder whose only session has moved on would have no row to be replaced by.
+Sessions fuse just as playbacks do, so the result table is the only state. It is filed by session end, so a new
+playback needs only the folders from just before its start to a day after its end. The few sessions that last
+longer than a day could be missed that way; they share the undated folder, which every batch reads.
+A session that grows into another is flagged ``absorbed``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,9 @@ from viewlake.functions.times import day_of, plus_seconds, slot_of
 from viewlake.operators.intervals import merge_spans
 from viewlake.operators.joins import lookup
 from viewlake.schemas import FLAG, LONG, TIME, schema
+from viewlake.sinks.buffered import latest_batch_wins
 from viewlake.sinks.merge import superseding
-from viewlake.streaming.dated_table import GRAIN, DatedTable
+from viewlake.streaming.dated_table import GRAIN, DatedState, DatedTable
 from viewlake.streaming.runner import run_stream, with_cached_batch
 
 IDLE_SECONDS = 1800
@@ -34,20 +35,23 @@ def follow_sessions(
     every: int | None = None,
 ) -> DataFrame:
     """Keep each viewer's sessions: playbacks with no more than ``idle_seconds`` between them."""
-    sessions = DatedTable(watchings.sparkSession, location, "sessions", _SESSIONS, "session_end", grain)
+    is_short = F.col("session_end") <= F.col("session_start") + F.make_dt_interval(days=F.lit(1))
+    filing_time = F.when(is_short, F.col("session_end"))
+    sessions = DatedState(
+        DatedTable(watchings.sparkSession, location, "sessions", _SESSIONS, filing_time, grain),
+        latest_batch_wins(_SPAN, tombstone="absorbed"),
+    )
     idle = F.make_dt_interval(secs=F.lit(idle_seconds))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        first_day = batch.agg(day_of(F.min("session_start") - idle)).first()[0]
-        if first_day is None:
-            return
-        touched = _within_reach(_standing(sessions.read_from(first_day)), batch, idle)
+        nearby = sessions.read_around(_days_in_reach(batch, idle)).drop("absorbed")
+        touched = _within_reach(nearby, batch, idle)
         spans = touched.unionByName(_bursts(batch, idle_seconds))
         fused = merge_spans(spans, ["user_id"], "session_start", "session_end", idle, _SUMS)
         changes = superseding(_SPAN)(
             touched.withColumn("absorbed", F.lit(True)), fused.withColumn("absorbed", F.lit(False))
         )
-        sessions.merge(changes, _apply_changes, batch_id)
+        sessions.add(changes, batch_id)
 
     playbacks = watchings.dropna(subset=["user_id", "created_at"]).select(
         "user_id",
@@ -56,11 +60,14 @@ def follow_sessions(
         non_negative("watched_s").alias("watched_s"),
     )
     run_stream(playbacks, f"{location}/checkpoint", with_cached_batch(update), every)
-    return _standing(sessions.read())
+    return sessions.finish().drop("absorbed")
 
 
-def _standing(stored: DataFrame) -> DataFrame:
-    return stored.where(~F.col("absorbed")).drop("absorbed")
+def _days_in_reach(playbacks: DataFrame, idle: Column) -> DataFrame:
+    """Each ``day`` on which a short session that one of the playbacks joins can end, and null for long sessions."""
+    first, last = day_of(F.col("session_start") - idle), F.date_add(day_of(F.col("session_end") + idle), 1)
+    stretches = playbacks.groupBy(first.alias("first")).agg(F.max(last).alias("last"))
+    return stretches.select(F.explode(F.array_append(F.sequence("first", "last"), None)).alias("day"))
 
 
 def _bursts(playbacks: DataFrame, idle_seconds: int) -> DataFrame:
@@ -84,7 +91,3 @@ def _within_reach(sessions: DataFrame, playbacks: DataFrame, idle: Column) -> Da
     )
     is_near = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
     return lookup(sessions, reach, ["user_id"], "semi", where=is_near)
-
-
-def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return superseding(_SPAN)(stored.where(~F.col("absorbed")), changes)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlake import files
 from viewlake.functions.numbers import MONEY, non_negative
 from viewlake.functions.text import device_label, place_name
 from viewlake.functions.times import day_of, period_of, time_literal
@@ -69,12 +70,15 @@ def watch_fact_table(spark: SparkSession, path: str) -> Table:
 
 
 def build_watch_fact(database: Database, path: str, since: date | None = None) -> Written:
-    """Replace the months of the fact table that have playbacks: all, or those from the month of ``since`` on."""
+    """Replace the fact table: all of it, or the months from that of ``since`` on."""
     watchings, *others = map(database.table, ("watchings", "contents", "users", "user_subscriptions"))
+    table = watch_fact_table(database.spark, path)
+    owned = [path]
     if since:
         watchings = watchings.where(F.col("created_at") >= time_literal(since.replace(day=1)))
-    table = watch_fact_table(database.spark, path)
-    return report("build_watch_fact", table.replace_partitions(watch_fact(watchings, *others)))
+        months = (name.removeprefix("period=") for name in files.child_names(database.spark, path))
+        owned = [table.folder(month) for month in months if month[0].isdigit() and month >= f"{since:%Y-%m}"]
+    return report("build_watch_fact", table.replace_partitions(watch_fact(watchings, *others), owned))
 
 
 def account_overview(users: DataFrame, watchings: DataFrame, terms: DataFrame, messages: DataFrame) -> DataFrame:

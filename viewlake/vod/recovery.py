@@ -15,7 +15,7 @@ from viewlake.operators.frames import no_rows
 from viewlake.runs import report
 from viewlake.schemas import WATCHINGS
 from viewlake.sinks.periods import PeriodTable
-from viewlake.sinks.table import counts_of
+from viewlake.sources.database import Database
 from viewlake.sources.listing import MONTH_FILE, with_landed_at
 
 
@@ -46,32 +46,38 @@ def month_plan(watchings: DataFrame, listing: DataFrame, run_month: date, first:
     return months.select("period", "source_rows", "landed_at", status.alias("status"))
 
 
-def _as_records(watchings: DataFrame) -> DataFrame:
+def as_records(watchings: DataFrame) -> DataFrame:
+    """The rows with their ``period``, and each column in the form that it takes in JSON."""
     return watchings.select(period_of("created_at").alias("period"), *json_ready(watchings.schema))
 
 
 def recovered_table(spark: SparkSession, path: str, source_columns: StructType = WATCHINGS) -> PeriodTable:
     """The recovered months: JSON Lines, which unlike one array per month can be split among tasks."""
-    return PeriodTable(spark, path, _as_records(no_rows(spark, source_columns)).schema, ("period",), "json")
+    return PeriodTable(spark, path, as_records(no_rows(spark, source_columns)).schema, ("period",), "json")
 
 
 def recover_months(
-    watchings: DataFrame, listing: DataFrame, path: str, run_month: date, first: date = VIEWING_START
+    database: Database,
+    listing: DataFrame,
+    path: str,
+    run_month: date,
+    first: date = VIEWING_START,
+    source: str = "watchings",
 ) -> list[MonthOutcome]:
-    """Write every missing month up to ``run_month`` to ``<path>/period=<month>``, in one scan.
+    """Write every missing month of table ``source`` up to ``run_month`` to ``<path>/period=<month>``.
 
-    A month is present if the listing has its statistics file or an earlier run marked its folder
-    complete. The mark is set after the data, so a half-written month is recovered again.
+    A month is present if the listing has its statistics file or an earlier run marked its folder complete.
+    The mark is set after the data and never for the run month, so a month that is half written or was not yet
+    over is recovered again.
     """
-    table = recovered_table(watchings.sparkSession, path, watchings.schema)
+    table = recovered_table(database.spark, path, database.created_within(source, []).schema)
     months = sorted(_listed_months(listing, first, run_month).collect())
     missing = {
         period: (month, calendars.next_month(month))
         for month, period, landed_at in months
         if landed_at is None and not table.has(period)
     }
-    wanted = calendars.within_spans(F.col("created_at"), missing.values())
-    written = table.land(_as_records(watchings.where(wanted)), **counts_of("period", missing))
+    written = table.land(missing, lambda spans: as_records(database.created_within(source, spans)), run_month)
 
     def outcome(period: str) -> MonthOutcome:
         if period not in missing:

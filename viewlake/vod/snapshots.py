@@ -2,35 +2,42 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlake.feeds import SNAPSHOT_TABLES
 from viewlake.functions.text import column_named
 from viewlake.functions.times import day_of
 from viewlake.operators import calendars
 from viewlake.operators.frames import union_all
-from viewlake.runs import Outcome, report, run_each
+from viewlake.runs import Outcome, report, run_each, utc_now
 from viewlake.schemas import DAY, LONG, schema
-from viewlake.sinks.periods import PeriodTable
+from viewlake.sinks.periods import Periods, PeriodTable
 from viewlake.sinks.table import Table
 from viewlake.sources.database import Database
 from viewlake.sources.listing import SNAPSHOT_FILE, with_landed_at
 
-SNAPSHOT_TABLES = ("watchings", "contents", "users")
 SNAPSHOT = ("table_name", "snapshot_date")
 
 _ONE_DAY = timedelta(days=1)
 
 
-def _snapshot_table(source: DataFrame, location: str, table: str) -> PeriodTable:
-    columns = schema(source.schema, snapshot_date=DAY)
-    return PeriodTable(source.sparkSession, f"{location}/{table}", columns, ("snapshot_date",))
+def snapshot_table(database: Database, location: str, table: str) -> PeriodTable:
+    """The stored days of a database table, with all the columns that it has."""
+    columns = schema(database.created_within(table, []).schema, snapshot_date=DAY)
+    return PeriodTable(database.spark, f"{location}/{table}", columns, ("snapshot_date",))
 
 
-def _created_on(source: DataFrame, days: Iterable[date]) -> DataFrame:
-    rows = source.where(calendars.within_spans(F.col("created_at"), ((day, day + _ONE_DAY) for day in days)))
-    return rows.withColumn("snapshot_date", day_of("created_at"))
+def day_periods(days: Iterable[date]) -> Periods:
+    """Each day as a period of a snapshot table."""
+    return {day.isoformat(): (day, day + _ONE_DAY) for day in days}
+
+
+def source_rows(database: Database, table: str, spans: Iterable[calendars.Span]) -> DataFrame:
+    """What the snapshots of these days should hold."""
+    return database.created_within(table, spans).withColumn("snapshot_date", day_of("created_at"))
 
 
 def snapshot_previous_day(
@@ -42,8 +49,8 @@ def snapshot_previous_day(
     """
 
     def copy(table: str) -> int:
-        source = database.table(table)
-        return _snapshot_table(source, location, table).land(_created_on(source, [run_date - _ONE_DAY]))["rows"]
+        stored, yesterday = snapshot_table(database, location, table), day_periods([run_date - _ONE_DAY])
+        return sum(stored.land(yesterday, partial(source_rows, database, table), run_date).values())
 
     return report("snapshot_previous_day", run_each(database.spark, tables, copy))
 
@@ -52,9 +59,10 @@ def snapshot_rows(database: Database, location: str, tables: Sequence[str] = SNA
     """The stored rows of several tables side by side, each with its number of non-null source columns."""
 
     def listed(table: str) -> DataFrame:
-        source = database.table(table)
-        filled = sum(column_named(name).isNotNull().cast("int") for name in source.columns)
-        rows = _snapshot_table(source, location, table).read().withColumn("table_name", F.lit(table))
+        stored = snapshot_table(database, location, table)
+        source_columns = (name for name in stored.schema.names if name not in stored.partition_by)
+        filled = sum(column_named(name).isNotNull().cast("int") for name in source_columns)
+        rows = stored.read().withColumn("table_name", F.lit(table))
         return rows.select(*SNAPSHOT, "id", "created_at", filled.alias("filled_columns"))
 
     return union_all(map(listed, tables))
@@ -87,20 +95,20 @@ def catch_up(
     first: date,
     last: date,
     tables: Sequence[str] = SNAPSHOT_TABLES,
+    today: date | None = None,
 ) -> list[Outcome]:
     """Land every snapshot of the period that the lake lacks, with one scan per table; return their rows.
 
     Days in the listing and days that are complete under ``location`` are left alone, so a rerun after a
-    stop takes up only the rest.
+    stop takes up only the rest. A day that is not over is landed but does not count as complete.
     """
     missing = missing_snapshots(listing, first, last, tables)
     unlisted = dict(missing.groupBy("table_name").agg(F.collect_list("snapshot_date")).collect())
 
     def copy(table: str) -> int:
-        source = database.table(table)
-        stored = _snapshot_table(source, location, table)
-        days = [day for day in unlisted.get(table, []) if not stored.has(day)]
-        return stored.land(_created_on(source, days))["rows"]
+        stored = snapshot_table(database, location, table)
+        days = day_periods(day for day in unlisted.get(table, []) if not stored.has(day))
+        return sum(stored.land(days, partial(source_rows, database, table), today or utc_now().date()).values())
 
     return report("catch_up", run_each(database.spark, tables, copy))
 

@@ -74,12 +74,11 @@ def parse_messages(messages: DataFrame, parsing: Parsing = PLAIN) -> DataFrame:
 
 
 def compact(bronze: DataFrame, path: str) -> DataFrame:
-    """Write bronze without the copies that replays left in it to a new ``path``; return it as read back."""
-    # An empty report type shares the null folder, so a flag carries it through the round trip.
-    flagged = bronze.withColumn("empty_report_type", F.col("report_type") == "")
-    kept = replays.compact(flagged, LANDED_MESSAGE, bronze_table(bronze.sparkSession, path))
-    report_type = F.when(F.col("empty_report_type"), "").otherwise(F.col("report_type"))
-    return kept.withColumn("report_type", report_type).drop("empty_report_type")
+    """Write bronze without the copies that replays left in it to a new ``path``; return it as read back.
+
+    An empty report type shares the folder of a missing one, and so comes back as null.
+    """
+    return replays.compact(bronze, LANDED_MESSAGE, bronze_table(bronze.sparkSession, path))
 
 
 def partition_inventory(bronze: DataFrame) -> DataFrame:

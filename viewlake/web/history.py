@@ -1,7 +1,7 @@
 """The daily web history: planning its backfill, landing it window by window, and its silver form."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from viewlake.operators import calendars
 from viewlake.operators.ranking import latest_per_key
 from viewlake.runs import report
 from viewlake.schemas import DAY, LONG, TEXT, WEB_DERIVED, WEB_METRICS, all_of, schema
+from viewlake.sinks.periods import Periods, PeriodTable
 from viewlake.sinks.table import Table, store
 from viewlake.sources.listing import WINDOW_FILE, with_landed_at
 from viewlake.web.cleaning import clean_metrics, clean_texts, enrich
@@ -41,6 +42,12 @@ class Windows:
         if self.days < 1 or self.last < self.first:
             raise ValueError(f"{self} holds no day")
 
+    def periods(self) -> Periods:
+        """All windows, each named by its first day."""
+        length, end = timedelta(self.days), self.last + timedelta(1)
+        starts = (self.first + timedelta(days) for days in range(0, (end - self.first).days, self.days))
+        return {start.isoformat(): (start, min(start + length, end)) for start in starts}
+
     def covers(self, day: Column) -> Column:
         """Whether the day lies in the period."""
         return day.between(self.first, self.last)
@@ -126,9 +133,9 @@ def rejected_rows(history_rows: DataFrame) -> DataFrame:
     return history_rows.withColumn("reason", reason).dropna(subset="reason")
 
 
-def history_table(spark: SparkSession, location: str) -> Table:
+def history_table(spark: SparkSession, location: str) -> PeriodTable:
     """The landed history. Folders are named by window start, so a longer period replaces a clipped window."""
-    return Table(spark, f"{location}/windows", _LANDED, ("window_start",))
+    return PeriodTable(spark, f"{location}/windows", _LANDED, ("window_start",))
 
 
 def _require_whole_replacement(table: Table, windows: Windows) -> None:
@@ -141,7 +148,7 @@ def _require_whole_replacement(table: Table, windows: Windows) -> None:
 
 
 def backfill_history(history_rows: DataFrame, location: str, windows: Windows = WHOLE_HISTORY) -> Backfill:
-    """Land all windows of the period in one pass, uncapped, replacing those landed before.
+    """Land all windows of the period in one pass, uncapped, replacing or emptying those landed before.
 
     Windows outside the period stay as they are. Rejected rows go to the period's folder in
     ``<location>/rejected``.
@@ -150,11 +157,14 @@ def backfill_history(history_rows: DataFrame, location: str, windows: Windows =
     table = history_table(spark, location)
     if table.exists():
         _require_whole_replacement(table, windows)
-    landed = table.replace_partitions(named_rows(history_rows, windows), windows=F.size(F.collect_set("window_start")))
+    rows = named_rows(history_rows, windows)
+    sizes = table.replace_periods(
+        windows.periods(), lambda spans: rows.where(F.col("window_start").between(min(spans)[0], max(spans)[0]))
+    ).values()
     rejected = rejected_rows(history_rows)
     rejects_path = f"{location}/rejected/period={windows.first}_{windows.last}"
     set_aside = Table(spark, rejects_path, rejected.schema, ("reason",)).replace(rejected)
-    return report("backfill_history", Backfill(landed["windows"], landed["rows"], set_aside["rows"]))
+    return report("backfill_history", Backfill(sum(map(bool, sizes)), sum(sizes), set_aside["rows"]))
 
 
 def _cleaned(landed: DataFrame) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.feeds import LIVE_REPORTS, WEB_TOPIC, Report
+from viewlake.files import Note
 from viewlake.functions.numbers import float_in, integer_in, total
 from viewlake.functions.payloads import parse_object, to_object
 from viewlake.functions.text import utf8_text
 from viewlake.functions.times import iso_text
 from viewlake.operators.joins import lookup
 from viewlake.runs import report
-from viewlake.schemas import DOUBLE, LONG, TEXT, TIME, all_of, schema
+from viewlake.schemas import DOUBLE, INT, LONG, TEXT, TIME, all_of, schema
 from viewlake.scratch import materialized
 from viewlake.sinks.table import Table, counts_of
 from viewlake.sources.log import Log, Outgoing, header
@@ -25,6 +26,7 @@ from viewlake.sources.log import Log, Outgoing, header
 RESPONSE = ("poll_id", "report")
 POLL_ORDER = ("fetched_at", "poll_id", "row_no")
 
+_HANDLED_ROWS = schema(poll_id=LONG, report=TEXT, row_no=INT)
 _RESPONSES = schema(poll_id=LONG, report=TEXT, fetched_at=TIME, response_rows=LONG, short_rows=LONG, status=TEXT)
 
 
@@ -128,27 +130,43 @@ def _message_value(definition: Report) -> Column:
 
 
 def publish_polls(report_rows: DataFrame, log: Log, records_location: str) -> PublishedPolls:
-    """Publish one keyless JSON message per row of every sound response that no earlier run has handled.
+    """Publish one keyless JSON message for each row of a sound response that no earlier run has handled.
 
-    ``poll_id`` and ``row_no`` travel as headers. Under ``records_location``, table ``polls`` gets the summary
-    of each poll and ``responses`` the status of each response. Those are written last, so a run that
-    stops may be sent again, but is never skipped.
+    ``poll_id`` and ``row_no`` travel as headers. Under ``records_location``, table ``polls`` gets the summary of
+    each poll, ``responses`` the status of each response, and ``rows`` the rows that were handled. A response may
+    arrive in parts; once a part is withheld, so are all later ones. A run that follows a stopped one first looks
+    at what the log already holds.
     """
-    handled = Table(log.spark, f"{records_location}/responses", _RESPONSES, ("status",))
-    new_rows = lookup(report_rows, handled.read(), RESPONSE, "anti")
+    spark = log.spark
+    handled = Table(spark, f"{records_location}/rows", _HANDLED_ROWS)
+    statuses = Table(spark, f"{records_location}/responses", _RESPONSES, ("status",))
+    is_unfinished = Note(spark, f"{records_location}/unfinished")
+    new_rows = lookup(report_rows, handled.read(), _HANDLED_ROWS.names, "anti")
 
     value = per_report({name: _message_value(definition) for name, definition in LIVE_REPORTS.items()})
     message = Outgoing(value, F.col("fetched_at"), headers={name: F.col(name) for name in ("poll_id", "row_no")})
-    with materialized(check_responses(new_rows)) as responses:
+    with materialized(_still_withheld(check_responses(new_rows), statuses.read())) as responses:
         known_rows = new_rows.where(F.col("report").isin(*LIVE_REPORTS))
-        sound_rows = lookup(known_rows, responses.where(F.col("status") == "withheld"), RESPONSE, "anti")
-        sent = log.publish(WEB_TOPIC, _with_json_values(sound_rows), message)
+        unsent = lookup(known_rows, responses.where(F.col("status") == "withheld"), RESPONSE, "anti")
+        if is_unfinished.load():
+            in_log = unpack_messages(log.published(WEB_TOPIC)).select("poll_id", "report_type", "row_no")
+            unsent = lookup(unsent, in_log.toDF(*_HANDLED_ROWS.names), _HANDLED_ROWS.names, "anti")
+        is_unfinished.save(True)
+        sent = log.publish(WEB_TOPIC, _with_json_values(unsent), message)
         summary = poll_summary(responses)
-        polls = Table(log.spark, f"{records_location}/polls", summary.schema).append(summary)["rows"]
-        withheld = handled.append(responses, **counts_of("status", ["withheld"]))["withheld"]
+        polls = Table(spark, f"{records_location}/polls", summary.schema).append(summary)["rows"]
+        withheld = statuses.append(responses, **counts_of("status", ["withheld"]))["withheld"]
+    handled.append(new_rows)
+    is_unfinished.save(False)
     return report("publish_polls", PublishedPolls(polls, sent, withheld))
 
 
+def _still_withheld(responses: DataFrame, earlier: DataFrame) -> DataFrame:
+    withheld = earlier.where(F.col("status") == "withheld").select(*RESPONSE, F.col("status").alias("earlier"))
+    found = lookup(responses, withheld.distinct(), RESPONSE)
+    return found.withColumn("status", F.coalesce("earlier", "status")).drop("earlier")
+
+
 def unpack_messages(messages: DataFrame) -> DataFrame:
     """Published messages with a column for each field of any report, metrics as doubles."""
     definitions = LIVE_REPORTS.values()

@@ -1,4 +1,5 @@
-SELECT kafka_partition, kafka_offset, kafka_timestamp, ingested_at, report_type, year, month, day,
+SELECT kafka_partition, kafka_offset, kafka_timestamp, ingested_at, nullif(report_type, '') AS report_type,
+       year, month, day,
        count(*) OVER message AS copies, max(ingested_at) OVER message AS last_ingested_at
 FROM web_bronze
 WINDOW message AS (PARTITION BY kafka_partition, kafka_offset, kafka_timestamp)
