@@ -11,7 +11,7 @@ from decimal import Decimal
 from pathlib import Path
 
 from tests.support import add_file, message
-from viewlake.feeds import LIVE_REPORTS, VOD_TOPIC_TABLES
+from viewlake.feeds import LIVE_REPORTS, VOD_TABLES, VOD_TOPIC_TABLES
 from viewlake.schemas import WEB_COUNTS, WEB_RATES
 
 # Month ends, a leap day, the ends of the reported periods, and the days on which New York changes its clocks.
@@ -40,9 +40,10 @@ WEB_TEXT_CHOICES = {
     "source": ["Seek", "seek ", None],
     "medium": ["cpc", "CPC", None],
 }
+OWNER_MEMBERS = ("id", "user_id")
 ODD_JSON = [1.0, 12.5, "7", True, None, 2**63, -(2**70), [1], {"id": 1}]
 BROKEN_VALUES = [None, "", " ", "null", "7", "[]", '[{"id": 1}]', '{"id": 1', '{"id": 1} x', '{"id": 1}]']
-BROKEN_VALUES += ['{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', "{'id': 1}", "{}"]
+BROKEN_VALUES += ['{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', "{'id': 1}", "{}", r'{"id": 1, "city": "\u12"}']
 
 
 class AwkwardTables:
@@ -53,8 +54,11 @@ class AwkwardTables:
         self.pick = self.random.choice
 
     def write(self, folder: Path, *names: str) -> str:
+        tables = {}
         for name in names:
-            add_file(folder, name, getattr(self, name)())
+            source = name.replace("snapshot_", "vod_")
+            tables[name] = getattr(self, name)() if source == name else self.snapshots_of(tables[source])
+            add_file(folder, name, tables[name])
         return str(folder)
 
     def time(self, days: list[date] = DAYS) -> datetime:
@@ -127,6 +131,31 @@ class AwkwardTables:
             rows[landed, row["kafka_partition"], row["kafka_offset"]] = row
         return self.with_repeats(list(rows.values()))
 
+    def vod_bronze(self) -> list[dict]:
+        rows = {}
+        for _ in range(400):
+            owners = {name: self.mostly(self.some_id(45), [*ODD_JSON, "99", " 99", -1], 0.3) for name in OWNER_MEMBERS}
+            landed = self.time(DAYS[7:10])
+            row = {"table_name": self.pick([*VOD_TABLES, "users", "Users"]), "ingested_at": landed}
+            row |= {"kafka_partition": self.pick([0, 1]), "kafka_offset": self.random.randrange(4)}
+            rows[*row.values()] = row | {
+                "kafka_timestamp": self.time(DAYS[7:8]),
+                "kafka_key": self.pick(["1", "77", "77\n", "", None]),
+                "raw_json": self.mostly(json.dumps(owners), BROKEN_VALUES, 0.2),
+                **{part: getattr(landed, part) for part in ("year", "month", "day")},
+            }
+        return self.with_repeats(list(rows.values()))
+
+    def snapshots_of(self, source: list[dict]) -> list[dict]:
+        """Most of the rows, some under another id or day, some with a column emptied."""
+        rows = []
+        for row in source:
+            if row["created_at"] and self.mostly(True):
+                day = self.mostly(row["created_at"].date(), DAYS)
+                edit = self.mostly({}, [{name: None} for name in row if name != "id"])
+                rows.append(row | edit | {"id": self.mostly(row["id"], [row["id"] + 10**9]), "snapshot_date": day})
+        return rows
+
     def damaged(self, values: list, odds: float) -> list | None:
         return self.mostly(self.mostly(values, [[*values, "surplus"]]), [None, [], values[:-1]], odds)
 
@@ -162,6 +191,9 @@ class AwkwardTables:
             "history/2026-02-20_2026-02-25/data.parquet",
             "snapshots/users/2026-01-01/data.parquet",
             "snapshots/watchings/2026-02-27/data.parquet",
+            "snapshots/watchings/2026-02-30/data.parquet",
+            "snapshots/contents/2025-03-09/data.parquet",
+            "snapshots/contents/2020-01-01/data.parquet",
         ]
         return [(path, 0, self.time()) for path in paths]
 

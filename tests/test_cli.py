@@ -50,11 +50,14 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 def test_addresses_and_times_are_understood(spark, monkeypatch):
     # The addresses and the login are made up for the test.
-    log = options.open_log(spark, "kafka://a.invalid:1,b.invalid:2?kafka.security.protocol=SSL")
+    line = "publish-tables --log kafka://a.invalid:1,b.invalid:2?kafka.security.protocol=SSL --batch-messages 9"
+    args = cli.parser().parse_args(f"{line} --database jdbc:postgresql://db.invalid/video --connections 3".split())
+    log = options.open_log(spark, args)
     assert (log.servers, log.options) == ("a.invalid:1,b.invalid:2", {"kafka.security.protocol": "SSL"})
     monkeypatch.setenv("VIEWLAKE_DB_USER", "reader")
     monkeypatch.delenv("VIEWLAKE_DB_PASSWORD", raising=False)
-    assert options.open_database(spark, "jdbc:postgresql://db.invalid/video").options == {"user": "reader"}
+    database = options.open_database(spark, args)
+    assert (database.options, database.connections, log.batch_messages) == ({"user": "reader"}, 3, 9)
     assert options.utc_time("2026-03-01T01:00+02:00") == datetime(2026, 2, 28, 23)
 
 
@@ -110,8 +113,23 @@ def test_the_video_path_step_by_step(viewlake, data):
     assert [table["result"] for table in sent] == [playbacks, None]
     landed = viewlake("ingest-vod --log OUT/log --bronze OUT/bronze --checkpoint OUT/progress")
     assert landed["vod-watchings"]["rows_landed"] == playbacks
-    assert viewlake("compact-vod --bronze OUT/bronze --output OUT/compacted") == {"rows": playbacks}
-    assert viewlake("build-from-bronze watchings --bronze OUT/compacted --output OUT/watchings") == {"rows": dated}
+    assert viewlake("compact-vod --bronze OUT/bronze")[0]["result"]["rows_after"] == playbacks
+    assert viewlake("build-from-bronze watchings --bronze OUT/bronze --output OUT/watchings") == {"rows": dated}
+
+
+def test_upkeep_commands_find_nothing_to_do_the_second_time(viewlake):
+    night = f"dump-and-land --database DATA --log OUT/log --lake OUT/lake --tables watchings {RUN_TIME}"
+    assert viewlake(night) == viewlake(night)
+    erase = "erase-accounts --bronze OUT/lake/bronze/vod --database DATA"
+    assert [bool(viewlake(erase)) for _ in range(2)] == [True, False]
+    viewlake("snapshot --run-date 2026-03-01 --database DATA --output OUT/days")
+    tables = viewlake("refresh-snapshots --database DATA --output OUT/days")
+    assert {day["status"] for table in tables for day in table["result"]} == {"fresh"}
+
+
+def test_missing_history_fails_only_the_windows_of_a_repair(viewlake):
+    periods = viewlake("repair-gaps --rows OUT/absent --database DATA --lake OUT/lake --run-date 2024-02-10", status=1)
+    assert [period["result"] for period in periods] == ["failed"] * 23 + ["landed", "open"]
 
 
 @pytest.mark.parametrize(

@@ -1,25 +1,33 @@
 """Commands that span both paths."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from viewlake.catalog import named_queries
 from viewlake.cli.options import (
     DATA,
+    DATABASE,
     LAKE,
+    LANDED,
     LOG,
     OUTPUT,
     RESULT,
+    ROWS,
     RUN_TIME,
     Arguments,
     Commands,
+    day,
     deliver,
+    open_database,
     open_log,
     option,
     read_input,
+    read_listing,
 )
 from viewlake.feeds import WEB_TOPIC
 from viewlake.logs import offsets
-from viewlake.plans import lake_run
+from viewlake.plans import gap_repair, lake_run
 from viewlake.plans.lake import Lake
 from viewlake.runs import Outcome, utc_now
 
@@ -35,7 +43,7 @@ command = Commands()
 )
 def copy_slice(spark: SparkSession, args: Arguments):
     """Copy the next slice of a topic and save where it ended."""
-    messages = open_log(spark, args.log).read([args.topic])
+    messages = open_log(spark, args).read([args.topic])
     saved = read_input(spark, args.saved_offsets, "saved_offsets")
     return {"messages": offsets.copy_next_slice(messages, saved, args.output, args.size).count()}
 
@@ -47,6 +55,22 @@ def run_lake(spark: SparkSession, args: Arguments):
     return [Outcome(job, {"rows": rows, "chunks": chunks}, error) for job, rows, chunks, error in summary.collect()]
 
 
+@command(
+    ROWS,
+    DATABASE,
+    LAKE,
+    LANDED,
+    day("--run-date", "periods that end before this day are over (default: today)", default=None),
+    option("--retry-seconds", "pause before a month is tried again", type=float, default=gap_repair.RETRY_SECONDS),
+)
+def repair_gaps(spark: SparkSession, args: Arguments):
+    """Land each missing history window and statistics month on its own, and keep a ledger of them."""
+    sources = partial(read_input, spark, args.rows, "history_rows"), open_database(spark, args)
+    listing, run_date = read_listing(spark, args.landed), args.run_date or utc_now().date()
+    ledger = gap_repair.repair_gaps(*sources, listing, Lake(args.lake), run_date, args.retry_seconds)
+    return [Outcome(f"{row.dataset} {row.period_start}", row.status, row.error) for row in ledger.collect()]
+
+
 @command(option("name", "a name that 'queries' lists", choices=named_queries(), metavar="NAME"), DATA, RESULT)
 def query(spark: SparkSession, args: Arguments):
     """Run a named query on a folder of input tables."""

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlake import files
 from viewlake.operators.frames import no_rows
 from viewlake.schemas import INPUT_TABLES
-from viewlake.sources.database import Database, ExportedDatabase, JdbcDatabase
+from viewlake.sources.database import CONNECTIONS, Database, ExportedDatabase, JdbcDatabase
 from viewlake.sources.listing import list_files
-from viewlake.sources.log import FileLog, KafkaLog, Log
+from viewlake.sources.log import BATCH_MESSAGES, FileLog, KafkaLog, Log
+from viewlake.sources.tables import BATCH_BYTES
 
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], Any]
@@ -48,7 +49,8 @@ class Commands:
             about = inspect.getdoc(handler)
             parser = subparsers.add_parser(handler.__name__.replace("_", "-"), help=about, description=about)
             parser.set_defaults(handler=handler)
-            for flag, settings in options:
+            tuning = (more for flag, _ in options for more in _TUNING.get(flag, ()))
+            for flag, settings in (*options, *tuning):
                 parser.add_argument(flag, **settings)
 
 
@@ -99,6 +101,16 @@ CHECKPOINT = option("--checkpoint", "folder in which progress is saved")
 LANDED = option("--landed", "folder of files landed by earlier tools, which count as present", default=None)
 RUN_TIME = option("--run-time", "UTC time of the run (default: now)", type=utc_time, default=None)
 
+# The options that every command with a log or a database has as well.
+_TUNING = {
+    "--log": (
+        option("--batch-messages", "most Kafka messages in one batch of a stream", type=int, default=BATCH_MESSAGES),
+        option("--batch-bytes", "most bytes of log files in one batch of a stream", type=int, default=BATCH_BYTES),
+        option("--log-partitions", "partitions of a new topic in a folder (default: cores)", type=int, default=None),
+    ),
+    "--database": (option("--connections", "parallel JDBC connections per table", type=int, default=CONNECTIONS),),
+}
+
 
 def require_inputs_safe(spark: SparkSession, args: Arguments) -> None:
     """Refuse a location that gets replaced if one of the command's other locations lies in it."""
@@ -113,20 +125,20 @@ def require_inputs_safe(spark: SparkSession, args: Arguments) -> None:
             raise ValueError(f"--{target} would overwrite --{other}")
 
 
-def open_log(spark: SparkSession, address: str) -> Log:
+def open_log(spark: SparkSession, args: Arguments) -> Log:
     """The log at a folder or Kafka address. Options after a question mark go to Spark's Kafka connector."""
-    if not address.startswith(_KAFKA):
-        return FileLog(spark, address)
-    servers, _, options = address.removeprefix(_KAFKA).partition("?")
-    return KafkaLog(spark, servers, options=dict(parse_qsl(options)))
+    if not args.log.startswith(_KAFKA):
+        return FileLog(spark, args.log, args.batch_bytes, args.log_partitions)
+    servers, _, options = args.log.removeprefix(_KAFKA).partition("?")
+    return KafkaLog(spark, servers, args.batch_messages, dict(parse_qsl(options)))
 
 
-def open_database(spark: SparkSession, address: str) -> Database:
+def open_database(spark: SparkSession, args: Arguments) -> Database:
     """The exports in a folder, or a live database whose login is taken from the environment."""
-    if not address.startswith(_JDBC):
-        return ExportedDatabase(spark, address)
+    if not args.database.startswith(_JDBC):
+        return ExportedDatabase(spark, args.database)
     login = {"user": os.environ.get("VIEWLAKE_DB_USER"), "password": os.environ.get("VIEWLAKE_DB_PASSWORD")}
-    return JdbcDatabase(spark, address, {key: value for key, value in login.items() if value})
+    return JdbcDatabase(spark, args.database, {key: value for key, value in login.items() if value}, args.connections)
 
 
 def read_input(spark: SparkSession, path: str | None, table: str) -> DataFrame:

@@ -7,6 +7,7 @@ from viewlake.cli.options import (
     CHECKPOINT,
     DATA,
     DATABASE,
+    LAKE,
     LANDED,
     LOG,
     OUTPUT,
@@ -23,11 +24,24 @@ from viewlake.cli.options import (
 )
 from viewlake.feeds import VIEWING_START, VOD_TOPIC_TABLES
 from viewlake.functions.times import GRAINS
+from viewlake.plans import vod_path
+from viewlake.plans.lake import Lake
 from viewlake.runs import utc_now
 from viewlake.sources.tables import read_table, stream_table
 from viewlake.streaming import activation, audience, current_state, landing, sessions
 from viewlake.streaming.dated_table import GRAIN
-from viewlake.vod import bronze, dumps, extracts, marts, publish, recovery, snapshots, typed_tables
+from viewlake.vod import (
+    bronze,
+    dumps,
+    erasure,
+    extracts,
+    marts,
+    publish,
+    recovery,
+    snapshot_refresh,
+    snapshots,
+    typed_tables,
+)
 
 command = Commands()
 
@@ -38,46 +52,62 @@ _DUMP_TABLES = {
     "typed-tables": (typed_tables.update_typed_tables, VOD_TOPIC_TABLES),
 }
 _DUMP_TABLE = option("table", "the table to write", choices=_DUMP_TABLES)
+_TABLES = option("--tables", "tables to dump", nargs="+", choices=publish.TABLE_TOPICS, default=publish.TABLE_TOPICS)
 
 
-@command(
-    DATABASE,
-    LOG,
-    RUN_TIME,
-    option("--tables", "tables to dump", nargs="+", choices=publish.TABLE_TOPICS, default=publish.TABLE_TOPICS),
-)
+@command(DATABASE, LOG, RUN_TIME, _TABLES)
 def publish_tables(spark: SparkSession, args: Arguments):
     """Dump the video database's tables as keyed JSON messages, one topic each."""
-    database, log = open_database(spark, args.database), open_log(spark, args.log)
+    database, log = open_database(spark, args), open_log(spark, args)
     return publish.publish_tables(database, log, args.tables, args.run_time)
 
 
 @command(LOG, BRONZE, CHECKPOINT, RUN_TIME, every(landing.VOD_POLL_SECONDS))
 def ingest_vod(spark: SparkSession, args: Arguments):
     """Land new messages of the ten video topics as raw JSON, exactly once."""
-    return landing.ingest_vod(open_log(spark, args.log), args.bronze, args.checkpoint, args.run_time, args.every)
+    return landing.ingest_vod(open_log(spark, args), args.bronze, args.checkpoint, args.run_time, args.every)
 
 
-@command(BRONZE, OUTPUT)
+@command(DATABASE, LOG, LAKE, RUN_TIME, _TABLES)
+def dump_and_land(spark: SparkSession, args: Arguments):
+    """Take the video database through the log into bronze, and check the rows of each step."""
+    database, log = open_database(spark, args), open_log(spark, args)
+    return vod_path.dump_and_land(database, log, Lake(args.lake), args.run_time or utc_now(), args.tables)
+
+
+@command(BRONZE)
 def compact_vod(spark: SparkSession, args: Arguments):
-    """Copy video bronze to a new location without the repeats that replays left in it."""
-    return {"rows": bronze.compact(bronze.bronze_table(spark, args.bronze).read_existing(), args.output).count()}
+    """Rewrite video bronze in place without the repeats that replays left in it."""
+    return bronze.compact(spark, args.bronze)
+
+
+@command(BRONZE, DATABASE, option("--table", "table of the accounts that still exist", default="users"))
+def erase_accounts(spark: SparkSession, args: Arguments):
+    """Erase from video bronze the rows of accounts that the database has deleted."""
+    days = erasure.erase_deleted_accounts(open_database(spark, args).table(args.table), args.bronze)
+    return [day.asDict() for day in days.where("rows_erased > 0").collect()]
 
 
 @command(DATABASE, OUTPUT, day("--run-date", "the day after the one to copy (default: today)", default=None))
 def snapshot(spark: SparkSession, args: Arguments):
     """Copy the previous day's new playbacks, contents and users into day folders."""
     run_date = args.run_date or utc_now().date()
-    return snapshots.snapshot_previous_day(open_database(spark, args.database), args.output, run_date)
+    return snapshots.snapshot_previous_day(open_database(spark, args), args.output, run_date)
 
 
 @command(DATABASE, OUTPUT, LANDED, day("--first", "first day to check"), day("--last", "last day to check"))
 def catch_up(spark: SparkSession, args: Arguments):
     """Take the daily snapshots of a period that were missed."""
-    database, listing = open_database(spark, args.database), read_listing(spark, args.landed)
+    database, listing = open_database(spark, args), read_listing(spark, args.landed)
     return snapshots.catch_up(database, listing, args.output, args.first, args.last)
 
 
+@command(DATABASE, OUTPUT, LANDED)
+def refresh_snapshots(spark: SparkSession, args: Arguments):
+    """Take again the daily snapshots that late, changed or deleted rows have made stale."""
+    return snapshot_refresh.refresh_snapshots(open_database(spark, args), read_listing(spark, args.landed), args.output)
+
+
 @command(
     DATABASE,
     OUTPUT,
@@ -88,21 +118,22 @@ def catch_up(spark: SparkSession, args: Arguments):
 )
 def recover_months(spark: SparkSession, args: Arguments):
     """Recover the months of viewing statistics that never reached the lake."""
-    rows, listing = open_database(spark, args.database).table(args.table), read_listing(spark, args.landed)
-    return recovery.recover_months(rows, listing, args.output, args.run_month or utc_now().date(), args.first_month)
+    database, listing = open_database(spark, args), read_listing(spark, args.landed)
+    run_month = args.run_month or utc_now().date()
+    return recovery.recover_months(database, listing, args.output, run_month, args.first_month, args.table)
 
 
 @command(DATABASE, OUTPUT, option("--cap", "rows per table", type=int, default=extracts.EXTRACT_ROWS))
 def extract(spark: SparkSession, args: Arguments):
     """Copy the rows with the lowest ids of each video table."""
-    return extracts.extract_tables(open_database(spark, args.database), args.output, args.cap)
+    return extracts.extract_tables(open_database(spark, args), args.output, args.cap)
 
 
 @command(_DUMP_TABLE, LOG, OUTPUT)
 def build_from_log(spark: SparkSession, args: Arguments):
     """Write a table from the dumps that the video log still holds."""
     build, topics = _DUMP_TABLES[args.table]
-    return {"rows": build(open_log(spark, args.log).read(topics), args.output).count()}
+    return {"rows": build(open_log(spark, args).read(topics), args.output).count()}
 
 
 @command(_DUMP_TABLE, BRONZE, OUTPUT)
@@ -120,7 +151,7 @@ def build_from_bronze(spark: SparkSession, args: Arguments):
 )
 def build_watch_fact(spark: SparkSession, args: Arguments):
     """Write the wide table of playbacks, replacing the months that are rebuilt."""
-    return marts.build_watch_fact(open_database(spark, args.database), args.output, args.since)
+    return marts.build_watch_fact(open_database(spark, args), args.output, args.since)
 
 
 @command(
@@ -131,7 +162,7 @@ def build_watch_fact(spark: SparkSession, args: Arguments):
 )
 def follow_tables(spark: SparkSession, args: Arguments):
     """Keep the latest version of every dumped row current from the video log."""
-    log = open_log(spark, args.log)
+    log = open_log(spark, args)
     return {"rows": current_state.follow_current_state(log, args.output, args.key_buckets, args.every).count()}
 
 

@@ -60,7 +60,7 @@ def _bronze(spark: SparkSession, args: Arguments) -> DataFrame:
 @command(ROWS, LOG, option("--records", "location of the record of handled responses and polls"))
 def publish_polls(spark: SparkSession, args: Arguments):
     """Publish newly polled report rows as JSON messages on the web topic."""
-    return polls.publish_polls(read_input(spark, args.rows, "report_rows"), open_log(spark, args.log), args.records)
+    return polls.publish_polls(read_input(spark, args.rows, "report_rows"), open_log(spark, args), args.records)
 
 
 @command(
@@ -74,7 +74,7 @@ def publish_polls(spark: SparkSession, args: Arguments):
 )
 def ingest_web(spark: SparkSession, args: Arguments):
     """Land new web messages in bronze, exactly once."""
-    log = open_log(spark, args.log)
+    log = open_log(spark, args)
     parsing = bronze.Parsing(FIELD_ALIASES if args.fill_fields else {}, args.fill_fields, args.blank_as_unknown)
     return landing.ingest_web(log, args.bronze, args.checkpoint, args.run_time, parsing, args.every)
 
@@ -82,7 +82,7 @@ def ingest_web(spark: SparkSession, args: Arguments):
 @command(LOG, OUTPUT)
 def quarantine_web(spark: SparkSession, args: Arguments):
     """Set aside the web messages that bronze would land with losses."""
-    return {"rows": quality.quarantine(open_log(spark, args.log).read([WEB_TOPIC]), args.output).count()}
+    return {"rows": quality.quarantine(open_log(spark, args).read([WEB_TOPIC]), args.output).count()}
 
 
 @command(BRONZE, OUTPUT)
@@ -113,20 +113,20 @@ def report_silver(spark: SparkSession, args: Arguments):
 @command(option("table", "the table to keep current", choices=_FOLLOWERS), LOG, OUTPUT, every(landing.WEB_POLL_SECONDS))
 def follow_web(spark: SparkSession, args: Arguments):
     """Keep a table current straight from the web log."""
-    return {"rows": _FOLLOWERS[args.table](open_log(spark, args.log), args.output, every=args.every).count()}
+    return {"rows": _FOLLOWERS[args.table](open_log(spark, args), args.output, every=args.every).count()}
 
 
 @command(LOG, LAKE, RUN_TIME)
 def web_audience(spark: SparkSession, args: Arguments):
     """Take the web log through bronze and silver to the audience by device."""
-    audience = web_path.log_to_audience(open_log(spark, args.log), Lake(args.lake), args.run_time)
+    audience = web_path.log_to_audience(open_log(spark, args), Lake(args.lake), args.run_time)
     return [row.asDict() for row in audience.collect()]
 
 
 @command(ROWS, LOG, LAKE, RUN_TIME)
 def polls_to_silver(spark: SparkSession, args: Arguments):
     """Take polled report rows through the log and bronze to silver, keeping their day and source."""
-    rows, log = read_input(spark, args.rows, "report_rows"), open_log(spark, args.log)
+    rows, log = read_input(spark, args.rows, "report_rows"), open_log(spark, args)
     return {"rows": web_path.polls_to_silver(rows, log, Lake(args.lake), args.run_time).count()}
 
 

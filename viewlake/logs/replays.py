@@ -11,9 +11,12 @@ from viewlake.functions.offsets import offset_bit, offset_word
 from viewlake.functions.times import day_of
 from viewlake.runs import report
 from viewlake.schemas import LONG, TIME, schema
+from viewlake.sinks.merge import MergeTable
 from viewlake.sinks.table import Table
 from viewlake.sources.log import has_no_value
 
+COPY_COUNTS = schema(copies=LONG, last_ingested_at=TIME)
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -58,7 +61,18 @@ def first_landings(bronze: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 def compact(bronze: DataFrame, identity: Sequence[str], target: Table) -> DataFrame:
     """Replace ``target``, a table other than the one being read, with the first landings; return it as read back."""
-    table = replace(target, schema=schema(bronze.schema, copies=LONG, last_ingested_at=TIME))
+    table = replace(target, schema=schema(bronze.schema, COPY_COUNTS))
     written = table.replace(first_landings(bronze, identity), before=total("copies"))
     report("compact_bronze", Compaction(written["before"], written["rows"], written["before"] - written["rows"]))
     return table.read()
+
+
+def compact_in_place(bronze: MergeTable, identity: Sequence[str]) -> Compaction:
+    """Leave only the first landings in ``bronze``, with their ``COPY_COUNTS``. After a stop, run it again."""
+    bronze.recover()
+    before = bronze.read().count()
+    if before:
+        counted = replace(bronze, schema=schema(bronze.schema, COPY_COUNTS))
+        counted.rewrite(first_landings(bronze.read(), identity), owned=[bronze.path])
+    after = bronze.read().count()
+    return Compaction(before, after, before - after)

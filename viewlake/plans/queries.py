@@ -1,12 +1,15 @@
 """Named end-to-end runs. Each takes a session and the folder of input tables, and fills a new lake."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.feeds import AS_OF
-from viewlake.plans import lake_run, web_path
+from viewlake.plans import gap_repair, lake_run, web_path
 from viewlake.plans.lake import Lake
 from viewlake.schemas import WEB_DERIVED, WEB_METRICS
 from viewlake.scratch import new_location
+from viewlake.sources.database import ExportedDatabase
 from viewlake.sources.log import FileLog, stored_log
 from viewlake.sources.tables import read_table
 
@@ -28,3 +31,11 @@ def web_poll_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a lake with all six landing and backfill jobs and count the rows and folders of each."""
     return lake_run.run_lake(spark, data_dir, Lake(new_location(spark, "lake")), AS_OF).drop("error")
+
+
+def lake_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each missing history window and statistics month on its own, and return the ledger of all periods."""
+    history_rows = partial(read_table, spark, data_dir, "history_rows")
+    database, listing = ExportedDatabase(spark, data_dir), read_table(spark, data_dir, "landed_files")
+    lake = Lake(new_location(spark, "lake"))
+    return gap_repair.repair_gaps(history_rows, database, listing, lake, AS_OF.date()).drop("error")

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, is_dataclass
@@ -65,6 +66,17 @@ def run_each(spark: SparkSession, names: Iterable[str], work: Callable[[str], An
         return [future.result() for future in futures]
 
 
+def retried(work: Callable[[], Figures], retries: int, pause_seconds: float) -> Figures:
+    """Call ``work``, and after an error up to ``retries`` more times. It must be safe to repeat."""
+    for _ in range(retries):
+        try:
+            return work()
+        except Exception as error:
+            logger.warning("Trying again in %s seconds after %s", pause_seconds, describe(error))
+            time.sleep(pause_seconds)
+    return work()
+
+
 def first_error(figures: Any) -> str | None:
     """The first ``error`` anywhere in a job's figures, however they nest outcomes."""
     if is_dataclass(figures):

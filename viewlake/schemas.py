@@ -6,6 +6,8 @@ Tables are always read with a declared schema. Left to inference, a partition va
 
 from pyspark.sql import types as T
 
+from viewlake.feeds import SNAPSHOT_TABLES
+
 TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -137,4 +139,8 @@ INPUT_TABLES = {
         created_at=TIME,
     ),
     "vod_category_category": schema(child_id=LONG, parent_id=LONG, created_at=TIME),
+    "vod_bronze": VOD_BRONZE,
+}
+INPUT_TABLES |= {
+    f"snapshot_{table}": schema(INPUT_TABLES[f"vod_{table}"], snapshot_date=DAY) for table in SNAPSHOT_TABLES
 }

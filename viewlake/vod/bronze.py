@@ -1,12 +1,16 @@
 """The video bronze tables: dumped rows as the raw JSON in which they arrived."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.feeds import VOD_TOPIC_TABLES
+from viewlake.feeds import VOD_TABLES, VOD_TOPIC_TABLES
 from viewlake.functions.text import translated, utf8_text
 from viewlake.logs import replays
-from viewlake.schemas import LANDING_DAY, VOD_BRONZE
+from viewlake.runs import Outcome, report, run_each
+from viewlake.schemas import LANDING_DAY, VOD_BRONZE, schema
+from viewlake.sinks.merge import MergeTable
 from viewlake.sinks.table import Table
 from viewlake.sources.log import LANDED_MESSAGE, envelope
 
@@ -25,9 +29,23 @@ def raw_rows(messages: DataFrame) -> DataFrame:
     return messages.select(table_name, *envelope(), utf8_text("msg_value").alias("raw_json"))
 
 
-def compact(bronze: DataFrame, path: str) -> DataFrame:
-    """Write the tables without the copies that replays left in them to a new ``path``; return them as read back."""
-    return replays.compact(bronze, MESSAGE, bronze_table(bronze.sparkSession, path))
+def single_table(spark: SparkSession, path: str, table: str) -> MergeTable:
+    """One of the raw video tables, for jobs that rewrite its day folders. Landing must pause meanwhile."""
+    return MergeTable(spark, bronze_table(spark, path).folder(table), VOD_BRONZE[1:], PARTITIONS[1:])
+
+
+def compact(spark: SparkSession, path: str, tables: Sequence[str] = VOD_TABLES) -> list[Outcome]:
+    """Rewrite each table without the copies that replays left in it. One that fails does not stop the others."""
+
+    def compact_table(table: str) -> replays.Compaction:
+        return replays.compact_in_place(single_table(spark, path, table), LANDED_MESSAGE)
+
+    return report("compact_vod", run_each(spark, tables, compact_table))
+
+
+def compacted_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All rows, with the copies that the latest compaction found of each; null for rows landed since."""
+    return Table(spark, path, schema(VOD_BRONZE, replays.COPY_COUNTS), PARTITIONS).read()
 
 
 def as_messages(bronze: DataFrame) -> DataFrame:

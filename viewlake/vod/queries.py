@@ -3,20 +3,24 @@
 Queries that run a job write to a new location in the shared checkpoint folder.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewlake.feeds import AS_OF, VIEWING_START
-from viewlake.runs import require_success, succeeded
+from viewlake.feeds import AS_OF, SNAPSHOT_TABLES, VIEWING_START, VOD_TABLES
+from viewlake.runs import require_success, run_each, succeeded
 from viewlake.scratch import new_location
 from viewlake.sources.database import ExportedDatabase
 from viewlake.sources.log import FileLog
 from viewlake.sources.tables import read_table, read_tables
 from viewlake.vod import (
     audience,
+    bronze,
     categories,
     dumps,
+    erasure,
     estimates,
     extracts,
     marts,
@@ -24,19 +28,20 @@ from viewlake.vod import (
     publish,
     quality,
     recovery,
+    snapshot_refresh,
     snapshots,
     subscriptions,
     typed_tables,
 )
 
 _LAST_FULL_DAY = AS_OF.date() - timedelta(days=1)
-_EXPORTED_TABLES = ("watchings", "users", "contents", "user_subscriptions", "category_category")
+EXPORTED_TABLES = ("watchings", "users", "contents", "user_subscriptions", "category_category")
 
 
 def vod_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the video tables to a log as keyed JSON and spot-check every message as read back."""
     log = FileLog(spark, new_location(spark, "vod-log"))
-    publish.publish_tables(ExportedDatabase(spark, data_dir), log, _EXPORTED_TABLES, AS_OF)
+    publish.publish_tables(ExportedDatabase(spark, data_dir), log, EXPORTED_TABLES, AS_OF)
     return publish.spot_check(log.read(publish.TABLE_TOPICS.values()))
 
 
@@ -59,10 +64,43 @@ def vod_snapshot_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     database, listing = ExportedDatabase(spark, data_dir), read_table(spark, data_dir, "landed_files")
     location = new_location(spark, "snapshots")
     period = (_LAST_FULL_DAY.replace(month=1, day=1), _LAST_FULL_DAY)
-    require_success(snapshots.catch_up(database, listing, location, *period))
+    require_success(snapshots.catch_up(database, listing, location, *period, today=AS_OF.date()))
     return snapshots.snapshot_contents(snapshots.missing_snapshots(listing, *period), location)
 
 
+def vod_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land again the stored snapshots that no longer match the database, and tell what changed on each day."""
+    database, listing = ExportedDatabase(spark, data_dir), read_table(spark, data_dir, "landed_files")
+    location = new_location(spark, "snapshots")
+
+    def copy(table: str) -> None:
+        snapshots.snapshot_table(database, location, table).append(read_table(spark, data_dir, f"snapshot_{table}"))
+
+    tables = succeeded(run_each(spark, SNAPSHOT_TABLES, copy))
+    outcomes = snapshot_refresh.refresh_snapshots(database, listing, location, tables)
+    return snapshot_refresh.refreshed_days(spark, outcomes)
+
+
+def _bronze_copy(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
+    """The location of a copy of these bronze tables, for the jobs that change them in place."""
+    copy = bronze.bronze_table(spark, new_location(spark, "vod-bronze"))
+    copy.append(read_table(spark, data_dir, "vod_bronze").where(F.col("table_name").isin(*tables)))
+    return copy.path
+
+
+def vod_bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact video bronze to the first landing of each message, and tell how many copies each had."""
+    path = _bronze_copy(spark, data_dir, VOD_TABLES)
+    require_success(bronze.compact(spark, path))
+    return bronze.compacted_rows(spark, path)
+
+
+def vod_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the rows of deleted accounts from video bronze, and account for every day folder."""
+    path = _bronze_copy(spark, data_dir, erasure.OWNER_MEMBERS)
+    return erasure.erase_deleted_accounts(read_table(spark, data_dir, "vod_users"), path)
+
+
 def month_gap_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which months of viewing statistics the lake lacks, and how many rows recovering each would move."""
     return recovery.month_plan(*read_tables(spark, data_dir, "vod_watchings", "landed_files"), AS_OF.date())
@@ -70,9 +108,9 @@ def month_gap_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vod_month_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the missing months of playbacks as JSON and return them as read back."""
-    watchings, listing = read_tables(spark, data_dir, "vod_watchings", "landed_files")
+    database, listing = ExportedDatabase(spark, data_dir), read_table(spark, data_dir, "landed_files")
     path = new_location(spark, "stats")
-    recovery.recover_months(watchings, listing, path, AS_OF.date())
+    recovery.recover_months(database, listing, path, AS_OF.date())
     return recovery.recovered_table(spark, path).read()
 
 
@@ -214,6 +252,12 @@ def vod_subscription_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.revenue(read_table(spark, data_dir, "vod_user_subscriptions"))
 
 
+def vod_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each program earns per month, when every payment is divided by what its payer watched."""
+    tables = read_tables(spark, data_dir, "vod_user_subscriptions", "vod_watchings", "vod_contents")
+    return subscriptions.revenue_by_program(*tables)
+
+
 def vod_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription terms that were paid for more than once: the list to refund."""
     return subscriptions.double_charges(read_table(spark, data_dir, "vod_user_subscriptions"))

@@ -13,7 +13,7 @@ from viewlake.functions.times import day_of, month_of, months_apart, period_of
 from viewlake.operators import calendars
 from viewlake.operators.graphs import trace_to_roots
 from viewlake.operators.intervals import as_of_day, merge_spans
-from viewlake.operators.joins import later_copies, lookup
+from viewlake.operators.joins import later_copies, lookup, with_share
 
 
 def covering_terms(terms: DataFrame) -> DataFrame:
@@ -41,6 +41,42 @@ def revenue(terms: DataFrame) -> DataFrame:
     return sales.withColumns({"net_to_date": net_to_date.cast(MONEY), "period": period_of("period")})
 
 
+def revenue_by_program(terms: DataFrame, watchings: DataFrame, contents: DataFrame) -> DataFrame:
+    """Per month of purchase, each program's share of payments and refunds, by the seconds watched during the term.
+
+    A term in which no program was watched goes whole to the null program. Playbacks are summed per day, and terms
+    per stretch of days, before they meet, so even the busiest account brings few rows to the join.
+    """
+    cover, amount = ("user_id", "start_date", "end_date"), F.col("amount")
+    paid = terms.dropna(subset=["amount", "created_at"])
+    payments = paid.groupBy(*cover, period_of("created_at").alias("period")).agg(
+        F.count("*").alias("terms"),
+        total(F.when(amount > 0, amount)).alias("gross"),
+        total(F.when(amount < 0, -amount)).alias("refunds"),
+    )
+
+    programs = contents.select(F.col("id").alias("content_id"), "program_id").dropna()
+    played = watchings.dropna(subset=["user_id", "created_at"]).where(F.col("watched_s") > 0)
+    daily = (
+        lookup(played, programs, ["content_id"], "inner")
+        .groupBy("user_id", day_of("created_at").alias("day"), "program_id")
+        .agg(F.sum("watched_s").alias("seconds"))
+    )
+    is_covered = F.col("day").between(F.col("start_date"), F.coalesce("end_date", "day"))
+    watched = (
+        lookup(daily, covering_terms(paid).select(*cover).distinct(), ["user_id"], "inner", where=is_covered)
+        .groupBy(*cover, "program_id")
+        .agg(F.sum("seconds").alias("seconds"))
+    )
+
+    share = F.coalesce("share", F.lit(1.0))
+    return (
+        lookup(payments, with_share(watched, cover, "seconds", "share"), cover, nulls_match=True)
+        .groupBy("period", "program_id")
+        .agg(F.sum("terms").alias("terms"), *(F.sum(share * F.col(name)).alias(name) for name in ("gross", "refunds")))
+    )
+
+
 def double_charges(terms: DataFrame) -> DataFrame:
     """Payments that repeat an earlier one of the same user, plan, days and amount, with its ``original_id``."""
     purchase = ("user_id", "subscription_id", "start_date", "end_date", "amount")
