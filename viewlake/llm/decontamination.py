@@ -112,7 +112,7 @@ class _SeedIndex:
         starts, offsets = words.windows(self._seed_words)
         seeds = self._index.find(Passages(hashes).between(starts, starts + self._seed_words))
         hits = np.flatnonzero(seeds >= 0)
-        hits = np.sort(np.unique((np.searchsorted(offsets, hits, "right") - 1) << 32 | seeds[hits]))
+        hits = np.unique((np.searchsorted(offsets, hits, "right") - 1) << 32 | seeds[hits])
         for first, end in pairwise(run_offsets(hits >> 32)):
             doc, own_seeds = int(hits[first] >> 32), hits[first:end] & 0xFFFFFFFF
             for item, coverage, tiles in self._tiled(hashes[words.offsets[doc] : words.offsets[doc + 1]], own_seeds):

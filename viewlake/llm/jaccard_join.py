@@ -95,6 +95,8 @@ def _spanning_links(docs: DataFrame, width: int, threshold: Fraction, block_sets
     rows, sets, members = _candidate_groups(docs, width, threshold)
 
     def connect(tile: pa.Table) -> pa.Table:
+        # In a fixed order, a task that is run again reports the same links.
+        tile = tile.sort_by("node")
         left, right, _ = _search(tile, threshold)
         nodes, roots = tile["node"].to_numpy(), local_roots(len(tile), left, right)
         settled = np.isin(roots, roots[nodes == tile["pivot"][0].as_py()])

@@ -76,7 +76,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
 
 
 def _by_document(findings: DataFrame) -> DataFrame:
-    return never_broadcast(findings.groupBy("doc_key").agg(F.collect_set(F.struct("start", "windows")).alias("found")))
+    found = F.sort_array(F.collect_set(F.struct("start", "windows")))
+    return never_broadcast(findings.groupBy("doc_key").agg(found.alias("found")))
 
 
 def _compare(texts: DataFrame, describe: Callable[[pa.RecordBatch], np.ndarray], buckets: int) -> DataFrame:
@@ -96,7 +97,9 @@ def _compare(texts: DataFrame, describe: Callable[[pa.RecordBatch], np.ndarray],
         found = stretches[stretches["repeated"] | stretches["contested"]]
         return pa.table({name: np.ascontiguousarray(found[name]) for name in _STRETCH.names[2:]})
 
-    return map_groups(map_batches(texts, send, BLOCKS), ["bucket"], receive, _FINDINGS)
+    # Routes depend on the order of rows, and a task that is run again must choose the same ones.
+    blocks = map_batches(texts.sortWithinPartitions("doc_key"), send, BLOCKS)
+    return map_groups(blocks, ["bucket"], receive, _FINDINGS)
 
 
 def _judge(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -26,9 +26,9 @@ def judge_toxicity(
 ) -> DataFrame:
     """Per row ``doc_id``, ``doc_key``, ``lang``, ``score``, the language's ``threshold`` and ``rejected``.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The classifier is fitted on at most ``sample_rows`` labelled
-    documents with at most ``sample_bytes`` of text; the thresholds are calibrated on all of them. A score depends
-    on the text alone, and null is scored like an empty text.
+    ``docs`` also needs ``lang``, and ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The classifier is fitted on
+    at most ``sample_rows`` labelled documents with at most ``sample_bytes`` of text; the thresholds are calibrated
+    on all of them. A score depends on the text alone, and null is scored like an empty text.
 
     Labels that are null or have no id are ignored, and an id labelled both ways is toxic. Without any toxic
     example nothing is rejected. Every row gets a result, whatever its id; other columns are ignored.
