@@ -13,7 +13,7 @@ ODD_TEXTS = [
     " \t\n\r ",
     "one",
     "One Two",
-    "naïve ÉCOLE 東京 😀     x　 y\x85  z\x1c  é ́",
+    "naïve ÉCOLE 東京 😀\u00a0 \u2003  x\u3000 y\x85  z\x1c  e\u0301 \u0301",
     "it's  <|endoftext|>  they'll\n\n<|startoftext|> 12345 ... \x00 ΟΔΟΣ ",
     "w" * 3000,
 ]

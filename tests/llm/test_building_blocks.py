@@ -17,7 +17,7 @@ examples = settings(deadline=None, database=None, derandomize=True)
 
 
 @examples
-@given(st.lists(st.none() | st.text("aaaaaaAbé\x00 \t\n ", max_size=40)))
+@given(st.lists(st.none() | st.text("aaaaaaAbé\x00 \t\n\u00a0", max_size=40)))
 def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
     words = split_words(pa.array(["skipped", *texts], pa.string())[1:], lower_ascii=True)
     expected = [word for text in texts for word in ascii_words(text, lower=True)]
@@ -28,7 +28,7 @@ def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 def test_plain_words_ignore_case_and_punctuation():
-    words = plain_words(pa.array(["«Été», she said—“OK”! x2"]))
+    words = plain_words(pa.array(["«Été», she said—“OK”!\u00a0x2"]))
     assert words.strings(np.arange(5)).to_pylist() == ["été", "she", "said", "ok", "x2"]
 
 

@@ -45,8 +45,8 @@ def test_tiles_are_the_greedy_ones(vocabulary, least_length):
 def test_seeds_miss_no_pair_that_tiling_would_accept(spark, block_bytes):
     chance = random.Random(9)
     items, docs = ([made_up_words(chance.randrange(size), chance, 3) for _ in range(25)] for size in (25, 50))
-    covered = {(i, j): tiles_by_definition(items[i], docs[j], 4) for i, j in product(range(25), repeat=2)}
-    expected = [pair for pair, tiles in covered.items() if tiles and 2 * sum(t[2] for t in tiles) >= len(items[pair[0]])]
+    tiled = ((i, j, tiles_by_definition(items[i], docs[j], 4)) for i, j in product(range(25), repeat=2))
+    expected = [(i, j) for i, j, tiles in tiled if tiles and 2 * sum(tile[2] for tile in tiles) >= len(items[i])]
     item_rows, doc_rows = (list(enumerate(map(" ".join, texts))) for texts in (items, docs))
     leaks = find_leaks(documents(spark, doc_rows), benchmark(spark, item_rows), block_bytes=block_bytes)
     assert rows_of(leaks, "item_id", "doc_id") == expected

@@ -47,7 +47,7 @@ def test_odd_pages_have_a_result(spark):
     pages = [None, "", "<nav>menu</nav>", "bare text", "<![if]></b></p><p", nested, f"&#{'9' * 5000};", long_page]
     rows = [(number, None, page) for number, page in enumerate(pages)] + [(None, "u", "x")] * 2
     results = extract_main_text(with_clashing_columns(frame(spark, "page_id bigint, url string, html string", rows)))
-    texts = ["", "", "", "bare text", "", "😀", "�", "\n\n".join([FIRST] * 5000)]
+    texts = ["", "", "", "bare text", "", "😀", "\ufffd", "\n\n".join([FIRST] * 5000)]
     assert rows_of(results) == [(None, "u", "x", 1)] * 2 + [(i, None, text, len(text)) for i, text in enumerate(texts)]
 
 

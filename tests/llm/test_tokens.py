@@ -34,7 +34,7 @@ def rows() -> list[tuple]:
 @pytest.mark.parametrize("vocabulary", VOCABULARIES)
 def test_a_tiny_cache_gives_the_library_ids_for_any_mix_of_white_space(vocabulary):
     chance = random.Random(2)
-    atoms = [*" \t\n\r\x0b\x0c\x1c\x85\xa0   　   aB1'é́.—東Σ", "'s", "<|endoftext|>"]
+    atoms = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u1680\u2003\u2028\u3000   aB1'é\u0301.—東Σ", "'s", "<|endoftext|>"]
     tokenizer = CachedTokenizer(tokenizer_file(vocabulary), cache_entries=300)
     for _ in range(60):
         texts = ["".join(chance.choices(atoms, k=chance.randrange(25))) for _ in range(30)]

@@ -112,7 +112,7 @@ class _MarkupStripper(HTMLParser):
         if cut_off := _UNFINISHED_TAG.fullmatch(html, max(html.rfind("<"), 0)):
             html = html[: cut_off.start()]
         # Browsers read "<![" as a comment and an overlong number as U+FFFD; Python's parser may raise on both.
-        stripper.feed(re.sub(r"&#\d{100,};?", "�", html.replace("<![", "<! [")))
+        stripper.feed(re.sub(r"&#\d{100,};?", "\ufffd", html.replace("<![", "<! [")))
         stripper.close()
         stripper._end_line("body")
         return stripper._lines

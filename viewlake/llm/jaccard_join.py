@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.arrays import KeyIndex, mix, offsets_of, owners_of, ranges, records, run_offsets, segment_sums
+from viewlake.llm.arrays import KeyIndex, offsets_of, owners_of, ranges, records, run_offsets, segment_sums
 from viewlake.llm.blocks import BLOCKS, bucket_count, gather, scatter
 from viewlake.llm.documents import doc_key, texts_of, total_bytes
 from viewlake.llm.groups import TILE, into_tiles, local_roots, with_component_ids

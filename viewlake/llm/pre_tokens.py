@@ -19,8 +19,10 @@ from viewlake.llm.words import Words, is_white_space, text_bytes
 CACHE_ENTRIES = 2**21
 
 _IDS_PER_ENTRY = 6
+# The tokenizer needs far more memory per pre-token than the cache does, so it gets this many at a time.
+_PER_CALL = 2**14
 # A tokenizer is accepted if cutting this text into pre-tokens leaves its ids as they are.
-_PROBE = "It's a Test,  isn't it?\n\nYes.\n\t12345 (naïve)\r\n  x   y !\n"
+_PROBE = "It's a Test,  isn't it?\n\nYes.\n\t12345 (naïve)\r\n  x\u00a0  y !\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -91,7 +93,9 @@ class CachedTokenizer:
         if len(missed):
             new, first, inverse = np.unique(hashes[missed], return_index=True, return_inverse=True)
             entries[missed] = cache.index.size + inverse
-            cache.add(new, *self._encode_each(pre_tokens.strings(chosen[missed[first]])))
+            strings = pre_tokens.strings(chosen[missed[first]])
+            for at in range(0, len(new), _PER_CALL):
+                cache.add(new[at : at + _PER_CALL], *self._encode_each(strings[at : at + _PER_CALL]))
         starts = cache.offsets[entries]
         return starts, cache.offsets[entries + 1] - starts
 

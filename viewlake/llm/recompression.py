@@ -19,6 +19,7 @@ ROUNDS = 8
 
 # Symbols of this many words hardly ever recur by chance. Preferring longer ones would only make more anchors.
 _TELLING_WORDS = 6
+_CHUNK_WORDS = 2**15
 
 
 class Symbols(NamedTuple):
@@ -37,10 +38,20 @@ class Symbols(NamedTuple):
 
 def anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For the window of ``width`` word hashes from each position, its anchor's name and first word."""
+    names, places = np.empty(len(words), np.uint64), np.empty(len(words), np.int64)
+    # An anchor depends only on its window, so overlapping chunks give the same ones in bounded memory.
+    for first in range(0, len(words), _CHUNK_WORDS):
+        own_names, own_places = _parse(words[first : first + _CHUNK_WORDS + width - 1], width)
+        names[first : first + _CHUNK_WORDS] = own_names[:_CHUNK_WORDS]
+        places[first : first + _CHUNK_WORDS] = first + own_places[:_CHUNK_WORDS]
+    return names, places
+
+
+def _parse(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     positions = np.arange(len(words), dtype=np.int32)
     symbols = Symbols(words, positions, positions + 1, positions, positions + 1)
     named = [symbols]
-    for round_number in range(ROUNDS if len(words) else 0):
+    for round_number in range(ROUNDS):
         symbols, runs = _name_runs(symbols, words)
         symbols, pairs = _name_pairs(symbols, round_number)
         for new in (runs, pairs):
