@@ -40,8 +40,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with the
     lowest hash, which shrinks the graph by a constant factor per pass, even if it is one long chain.
+    The first pass goes by the nodes themselves, and so finishes every star that has its lowest node at the centre.
     """
 
+    def rank(node: Column) -> Column:
+        return F.xxhash64(F.lit(len(contractions)), node) if contractions else node
+
     def proper(pairs: DataFrame) -> tuple[DataFrame, int]:
         ends = pairs.where(F.col("src") != F.col("dst")).select(
             F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
@@ -56,11 +60,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, remaining = proper(links)
     while remaining:
         choices = links.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
-        seed = F.lit(len(contractions))
-        better_end = F.when(F.xxhash64(seed, "src") < F.xxhash64(seed, "dst"), F.col("src")).otherwise(F.col("dst"))
-        labels = materialize(
-            choices.groupBy("node").agg(F.min_by(better_end, F.xxhash64(seed, better_end)).alias("component"))
-        )
+        better_end = F.when(rank(F.col("src")) < rank(F.col("dst")), F.col("src")).otherwise(F.col("dst"))
+        labels = materialize(choices.groupBy("node").agg(F.min_by(better_end, rank(better_end)).alias("component")))
         contractions.append(labels)
         links, remaining = proper(relabel(relabel(links, "src", labels), "dst", labels))
 
