@@ -84,6 +84,14 @@ def test_a_replacement_empties_partitions_of_any_name(table, rows):
     assert rows_of(table.read()) == [("kept", 5)]
 
 
+def test_a_replacement_refuses_a_folder_that_holds_another_table(table, rows):
+    rows(("a", 1)).write.parquet(table.path)
+    before = data_files(table.path)
+    with pytest.raises(ValueError, match="some other table"):
+        table.replace(rows(("b", 2)))
+    assert data_files(table.path) == before
+
+
 def test_small_batches_write_only_their_own_rows_until_a_merge_is_due(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(buffered, "BATCHES_PER_MERGE", 4)
     stored = MergeTable(spark, f"{tmp_path}/table", schema(COLUMNS, id=LONG), ("part",))

@@ -108,7 +108,10 @@ class Table:
             return []
         stored = self.spark.read.load(patterns, self.file_format, self.schema, basePath=self.path)
         found = stored.groupBy(*self.partition_by).agg(F.first("_metadata.file_path")).collect()
-        return [unquote(row[-1]) for row in found]
+        paths = [unquote(row[-1]) for row in found]
+        if strays := [path for path in paths if not path.split("/")[-2].startswith(f"{self.partition_by[-1]}=")]:
+            raise ValueError(f"{strays[0]} lies in no partition, so {self.path} holds some other table")
+        return paths
 
     def _folder_value(self, name: str) -> Column:
         value = F.col(name)
