@@ -24,8 +24,9 @@ THRESHOLD = 0.93
 RECALL = 0.995
 BLOCK_VECTORS = 1024
 
-_LEAST_BITS = 10
-_VECTORS_PER_BUCKET = 32
+_LEAST_BITS = 8
+# Comparing a vector with a few hundred others costs less than shuffling it into one more table.
+_VECTORS_PER_BUCKET = 256
 _TILE_KEY = ("table", "bucket", *TILE)
 
 
@@ -101,7 +102,7 @@ def _links(distinct: DataFrame, threshold: float, bits: int, tables: int, block_
     tiles = into_tiles(members, ["table", "bucket"], block_vectors).select(
         *_TILE_KEY, "is_first", "node", "copies", "embedding", F.slice("signatures", 1, F.col("table")).alias("earlier")
     )
-    # Most tiles hold two or three vectors: far too few to pay for a call from Spark each.
+    # Most tiles hold too few vectors to pay for a call from Spark each.
     in_order = tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "is_first")
     return map_batches(in_order, verify, "node bigint, root bigint, n_links bigint")
 

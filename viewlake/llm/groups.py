@@ -26,9 +26,12 @@ def into_tiles(members: DataFrame, group: Sequence[str], block_weight: int) -> D
 
     settled, open_blocks, settled_blocks = F.col("settled"), F.col("open_blocks"), F.col("settled_blocks")
     sizes = members.groupBy(*group).agg(
-        blocks_of(~settled).alias("open_blocks"), blocks_of(settled).alias("settled_blocks"), F.count("*").alias("n")
+        blocks_of(~settled).alias("open_blocks"), blocks_of(settled).alias("settled_blocks")
     )
-    sized = lookup(members, sizes.where((F.col("n") > 1) & (open_blocks > 0)), group, "inner")
+    # Few groups need more than one block. Once they are stored, Spark can tell whether to broadcast them.
+    sized = lookup(members, store(sizes.where(open_blocks + settled_blocks > 1)), group)
+    sized = sized.withColumn("open_blocks", F.coalesce(open_blocks, (~settled).cast("bigint")))
+    sized = sized.fillna({"settled_blocks": 0}).where(open_blocks > 0)
 
     lot = F.xxhash64("node")
     block = F.when(settled, open_blocks + F.pmod(lot, settled_blocks)).otherwise(F.pmod(lot, open_blocks))
