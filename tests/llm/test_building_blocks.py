@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests.llm.support import ascii_words
 from viewlake.llm import tasks
 from viewlake.llm.arrays import KeyIndex, records
-from viewlake.llm.blocks import gather, scatter
+from viewlake.llm.blocks import Exchange
 from viewlake.llm.elias_fano import EliasFano
 from viewlake.llm.groups import local_roots
 from viewlake.llm.words import plain_words, split_words
@@ -43,10 +43,10 @@ def test_key_index_numbers_colliding_keys(keys):
 @examples
 @given(st.lists(st.integers(-(2**63), 2**63 - 1)))
 def test_blocks_keep_their_records_in_order(values):
-    dtype = np.dtype([("value", "i8"), ("is_odd", "?")])
+    exchange = Exchange(np.dtype([("value", "i8"), ("is_odd", "?")]), buckets=3, spans=(1,))
     numbers = np.array(values, np.int64)
-    blocks = scatter(records(dtype, value=numbers, is_odd=numbers % 2), numbers % 3)
-    assert gather(blocks, dtype).tolist() == [(value, value % 2) for value in sorted(values, key=lambda v: v % 3)]
+    blocks = exchange.scatter(records(exchange.dtype, value=numbers, is_odd=numbers % 2), numbers % 3)
+    assert exchange.gather(blocks).tolist() == [(value, value % 2) for value in sorted(values, key=lambda v: v % 3)]
 
 
 @examples

@@ -50,8 +50,12 @@ def test_the_tree_finds_exactly_the_similar_sets(threshold):
     assert in_order(found.T.tolist()) == expected
 
 
-@pytest.mark.parametrize(("width", "threshold", "block_sets"), [(3, 0.9, 256), (3, 0.9, 3), (5, 0.8, 7)])
-def test_classes_are_exact_however_groups_are_cut(spark, texts, width, threshold, block_sets):
+@pytest.mark.parametrize(
+    ("width", "threshold", "block_sets", "fan_out"),
+    [(3, 0.9, 256, 4096), (3, 0.9, 3, 4096), (5, 0.8, 7, 3)],
+    indirect=["fan_out"],
+)
+def test_classes_are_exact_however_groups_are_cut(spark, texts, width, threshold, block_sets, fan_out):
     rows = with_odd_rows([*texts, "one two"])
     sets, classes = [shingles(text, width) for _, text in rows], list(range(len(rows)))
     for i, j in combinations(range(len(rows)), 2):

@@ -63,8 +63,10 @@ def rows() -> list[tuple]:
     return with_odd_rows([text(chance.randrange(60)) for _ in range(301)] + [text(150_000)])
 
 
-@pytest.mark.parametrize(("discount", "shard_tokens"), [(1.0, 2**21), (0.7, 6000)])
-def test_scores_are_those_of_the_plain_model_up_to_quantisation(spark, rows, discount, shard_tokens):
+@pytest.mark.parametrize(
+    ("discount", "shard_tokens", "fan_out"), [(1.0, 2**21, 4096), (0.7, 6000, 6)], indirect=["fan_out"]
+)
+def test_scores_are_those_of_the_plain_model_up_to_quantisation(spark, rows, discount, shard_tokens, fan_out):
     training = [row for number, row in enumerate(rows) if number % 4]
     plain = PlainModel([text for _, text in training], discount)
     ids = [*(token for token, count in plain.counts.items() if count > 1), "rare"]

@@ -53,8 +53,8 @@ def test_few_positions_are_anchors():
     assert len(set(places.tolist())) < 20_000 / 7
 
 
-@pytest.mark.parametrize(("vocabulary", "width"), [(5000, 35), (3, 12)])
-def test_exactly_the_repeated_windows_go(spark, many_tasks, vocabulary, width):
+@pytest.mark.parametrize(("vocabulary", "width", "fan_out"), [(5000, 35, 4096), (3, 12, 2)], indirect=["fan_out"])
+def test_exactly_the_repeated_windows_go(spark, many_tasks, vocabulary, width, fan_out):
     chance = random.Random(3)
     words = patchwork(chance, vocabulary, 300)
     cuts = sorted(chance.sample(range(len(words)), 120))

@@ -1,46 +1,94 @@
 """Shuffling small fixed-width records in bulk.
 
 An operator that sends a record per word would spend most of its time and disk on row overhead. Instead a task
-sends one row per bucket, holding its records for that bucket byte plane by byte plane, compressed.
+sends one row per destination, holding its records for that destination byte plane by byte plane, compressed.
+
+With millions of buckets, such a block would hold a single record. No task therefore sends to more than
+``FAN_OUT`` destinations: beyond that, records go to a range of buckets first and are dealt out again there.
 """
 
 import math
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from viewlake.llm.arrays import run_offsets
+from viewlake.llm.arrays import records, run_offsets
+from viewlake.llm.tasks import Batches, map_batches, map_groups, pools
 
 BLOCKS = "bucket bigint, block binary"
+FAN_OUT = 4096
 
+_RELAY_RECORDS = 2**20
 
-def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
-    """Enough buckets to hold ``per_bucket`` each, and to keep every core busy. Results never depend on it."""
-    return max(math.ceil(total / per_bucket), spark.sparkContext.defaultParallelism)
 
+@dataclass(frozen=True)
+class Exchange:
+    """The way of records of one ``dtype`` to their ``buckets``. Each hop goes to ranges of one of the ``spans``."""
 
-def scatter(rows: np.ndarray, buckets: np.ndarray) -> pa.Table:
-    """The records as ``BLOCKS``, in their present order within each bucket."""
-    addressed = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(rows)))
-    buckets, order = addressed >> 32, addressed & 0xFFFFFFFF
-    offsets = run_offsets(buckets)
-    compressor = zstandard.ZstdCompressor(level=1)
-    blocks = [_pack(rows.take(order[first:end]), compressor) for first, end in pairwise(offsets)]
-    return pa.table({"bucket": buckets[offsets[:-1]], "block": pa.array(blocks, pa.binary())})
+    dtype: np.dtype
+    buckets: int
+    spans: tuple[int, ...]
 
+    @classmethod
+    def sized(cls, spark: SparkSession, dtype: np.dtype, total: int, per_bucket: int) -> "Exchange":
+        """Enough buckets to hold ``per_bucket`` each, and to keep every core busy. Results never depend on that."""
+        buckets, spans = max(math.ceil(total / per_bucket), spark.sparkContext.defaultParallelism), (1,)
+        while spans[0] * FAN_OUT < buckets:
+            spans = (spans[0] * FAN_OUT, *spans)
+        return cls(dtype, buckets, (math.ceil(buckets / FAN_OUT), *spans[1:]))
 
-def gather(blocks: pa.Table, dtype: np.dtype) -> np.ndarray:
-    """All records of some ``BLOCKS``."""
-    return np.concatenate([np.empty(0, dtype), *(unpack(block.as_py(), dtype) for block in blocks["block"])])
+    def scatter(self, rows: np.ndarray, buckets: np.ndarray) -> pa.Table:
+        """In a task: the records as ``BLOCKS`` for the first hop towards these buckets, keeping their order."""
+        return _blocks(rows, buckets.astype(np.int64), self.spans[0])
 
+    def deliver(self, blocks: DataFrame) -> DataFrame:
+        """Take scattered blocks through all hops but the last, after which ``bucket`` is their records' own."""
+        for span in self.spans[1:]:
+            by_range = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            blocks = map_batches(by_range, partial(_relay, self.dtype, span), BLOCKS)
+        return blocks
 
-def unpack(block: bytes, dtype: np.dtype) -> np.ndarray:
-    """The records of one block."""
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(dtype.itemsize, -1)
-    return planes.T.ravel().view(dtype)
+    def reduce(self, blocks: DataFrame, function: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """Deliver scattered blocks, and pass all records of each bucket through ``function``."""
+        return map_groups(self.deliver(blocks), ["bucket"], lambda bucket: function(self.gather(bucket)), schema)
+
+    def gather(self, blocks: pa.Table) -> np.ndarray:
+        """In a task: all records of some delivered blocks."""
+        return np.concatenate([np.empty(0, self.dtype), *(_unpack(block, self.dtype) for block in blocks["block"])])
+
+
+def portions(batches: Batches, column: str, dtype: np.dtype, size: int) -> Iterator[tuple[object, np.ndarray]]:
+    """Each value of ``column``, by which the blocks are sorted, with its records in portions of about ``size``."""
+    blocks = (pair for batch in batches for pair in zip(batch[column].to_pylist(), batch["block"]))
+    for value, own in groupby(blocks, key=lambda pair: pair[0]):
+        for pool in pools((_unpack(block, dtype) for _, block in own), size):
+            yield value, np.concatenate(pool)
+
+
+def _addressed(dtype: np.dtype) -> np.dtype:
+    return np.dtype([("record", dtype), ("bucket", "i4")])
+
+
+def _relay(dtype: np.dtype, span: int, batches: Batches) -> Batches:
+    for _, rows in portions(batches, "bucket", _addressed(dtype), _RELAY_RECORDS):
+        yield from _blocks(rows["record"].copy(), rows["bucket"].astype(np.int64), span).to_batches()
+
+
+def _blocks(rows: np.ndarray, buckets: np.ndarray, span: int) -> pa.Table:
+    if span > 1:
+        rows = records(_addressed(rows.dtype), record=rows, bucket=buckets)
+    numbered = np.sort(buckets // span << 32 | np.arange(len(rows)))
+    destinations, order = numbered >> 32, numbered & 0xFFFFFFFF
+    offsets = run_offsets(destinations)
+    compressor = zstandard.ZstdCompressor(level=1)
+    blocks = [_pack(rows.take(order[first:end]), compressor) for first, end in pairwise(offsets)]
+    return pa.table({"bucket": destinations[offsets[:-1]], "block": pa.array(blocks, pa.binary())})
 
 
 def _pack(rows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
@@ -49,3 +97,8 @@ def _pack(rows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     # Flushing gives each plane an entropy code of its own.
     parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([*parts, stream.flush()])
+
+
+def _unpack(block: pa.BinaryScalar, dtype: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(block.as_buffer()), np.uint8).reshape(dtype.itemsize, -1)
+    return planes.T.ravel().view(dtype)

@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.arrays import KeyIndex, offsets_of, owners_of, ranges, records, run_offsets, segment_sums
-from viewlake.llm.blocks import BLOCKS, bucket_count, gather, scatter
+from viewlake.llm.arrays import KeyIndex, offsets_of, owners_of, records, run_offsets, segment_sums
+from viewlake.llm.blocks import BLOCKS, Exchange
 from viewlake.llm.documents import doc_key, texts_of, total_bytes
 from viewlake.llm.groups import TILE, into_tiles, local_roots, with_component_ids
 from viewlake.llm.prefix_tree import PrefixTree
-from viewlake.llm.tasks import lists_of, map_groups, slices, store
-from viewlake.llm.words import Passages, split_words
+from viewlake.llm.tasks import lists_of, map_groups, never_broadcast, slices, store
+from viewlake.llm.words import split_words
 from viewlake.operators.joins import lookup
 from viewlake.operators.ranking import top_per_group
 
@@ -62,7 +62,7 @@ def drop_near_duplicates(
     rows, links = _spanning_links(docs, shingle_words, Fraction(str(threshold)), block_sets)
     precedence = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "doc_key")
     classes = with_component_ids(rows.select("node", precedence.alias("precedence")), "precedence", links)
-    winners = classes.where(F.col("precedence") == F.col("component_id")).select("precedence.doc_key")
+    winners = never_broadcast(classes.where(F.col("precedence") == F.col("component_id")).select("precedence.doc_key"))
     keyed = docs.select(F.struct("*").alias("document"), doc_key(docs))
     return top_per_group(keyed, ["doc_key"], ["doc_key"], 1).join(winners, "doc_key", "semi").select("document.*")
 
@@ -158,30 +158,36 @@ def _ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
     Documents are dealt into pools. Each pool sends its count of each shingle to the shingle's bucket and gets
     the total back, so a bucket receives a frequent shingle only once per pool.
     """
-    buckets = bucket_count(docs.sparkSession, total_bytes(docs), _POOL_BYTES)
+    exchange = Exchange.sized(docs.sparkSession, _COUNT, total_bytes(docs), _POOL_BYTES)
+    buckets = exchange.buckets
 
     def count_pool(pool: pa.Table) -> pa.Table:
         cells = [_cells(_shingle_sets(batch["text"], width)[0], buckets) for batch in slices(pool.to_batches())]
         cells, documents = np.unique(np.concatenate(cells), return_counts=True)
-        return scatter(records(_COUNT, cell=cells, pool=pool["pool"][0].as_py(), documents=documents), cells >> 32)
+        counts = records(_COUNT, cell=cells, pool=pool["pool"][0].as_py(), documents=documents)
+        return exchange.scatter(counts, cells >> 32)
+
+    def answer(counts: np.ndarray) -> pa.Table:
+        counts = counts.take(np.argsort(counts["cell"]))
+        offsets = run_offsets(counts["cell"])
+        counts["documents"] = np.repeat(segment_sums(counts["documents"], offsets), np.diff(offsets))
+        shared = counts[counts["documents"] > 1]
+        return exchange.scatter(shared, shared["pool"])
 
     def order_pool(pool: pa.Table, answers: pa.Table) -> pa.Table:
-        totals = gather(answers, _COUNT)
+        totals = exchange.gather(answers)
         rarity = np.minimum(np.frexp(totals["documents"] - 1)[1], 31).astype(np.uint64)
         describe = partial(_describe, KeyIndex.of(totals["cell"]), rarity, buckets, width, threshold)
         return pa.Table.from_batches(map(describe, slices(pool.to_batches())))
 
     texts = texts_of(docs, doc_key(docs)).withColumn("pool", F.pmod("doc_key", F.lit(buckets)))
-    answers = map_groups(map_groups(texts, ["pool"], count_pool, BLOCKS), ["bucket"], _total_counts, BLOCKS)
+    answers = exchange.deliver(exchange.reduce(map_groups(texts, ["pool"], count_pool, BLOCKS), answer, BLOCKS))
     return texts.groupBy("pool").cogroup(answers.groupBy("bucket")).applyInArrow(order_pool, _ROWS)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle fingerprints of each text, and the texts' offsets among them."""
-    words = split_words(texts, lower_ascii=True)
-    counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    starts, offsets = ranges(words.offsets[:-1], counts), offsets_of(counts)
-    shingles = Passages(words.hashes()).between(starts, starts + np.repeat(np.minimum(words.counts, width), counts))
+    shingles, offsets = split_words(texts, lower_ascii=True).shingles(width)
     for first, end in pairwise(offsets.tolist()):
         shingles[first:end].sort()
     distinct = run_offsets(owners_of(offsets), shingles)[:-1]
@@ -193,15 +199,6 @@ def _cells(shingles: np.ndarray, buckets: int) -> np.ndarray:
     return shingles % (buckets << 32)
 
 
-def _total_counts(blocks: pa.Table) -> pa.Table:
-    counts = gather(blocks, _COUNT)
-    counts = counts.take(np.argsort(counts["cell"]))
-    offsets = run_offsets(counts["cell"])
-    counts["documents"] = np.repeat(segment_sums(counts["documents"], offsets), np.diff(offsets))
-    shared = counts[counts["documents"] > 1]
-    return scatter(shared, shared["pool"])
-
-
 def _describe(
     shared_cells: KeyIndex, rarity: np.ndarray, buckets: int, width: int, threshold: Fraction, docs: pa.RecordBatch
 ) -> pa.RecordBatch:

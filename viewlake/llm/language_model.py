@@ -12,7 +12,6 @@ import math
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from viewlake import files
 from viewlake.llm.arrays import KeyIndex, mix, offsets_of, ranges, records, run_offsets, segment_sums
-from viewlake.llm.blocks import BLOCKS, bucket_count, gather, scatter, unpack
+from viewlake.llm.blocks import BLOCKS, Exchange, portions
 from viewlake.llm.documents import texts_of, total_bytes
 from viewlake.llm.ngram_trie import (
     ANY,
@@ -35,7 +34,17 @@ from viewlake.llm.ngram_trie import (
     ngram_words,
     write_trie,
 )
-from viewlake.llm.tasks import Batches, binaries_of, lists_of, map_batches, map_groups, pools, slices, store
+from viewlake.llm.tasks import (
+    Batches,
+    binaries_of,
+    lists_of,
+    map_batches,
+    map_groups,
+    never_broadcast,
+    pools,
+    slices,
+    store,
+)
 from viewlake.llm.words import split_words, text_bytes
 from viewlake.operators.joins import lookup
 from viewlake.scratch import new_location
@@ -107,12 +116,12 @@ class Sharding:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Broadcasts of a :class:`Vocabulary` and a :class:`Sharding`, the other words' counts, and each shard's file."""
+    """Broadcasts of a :class:`Vocabulary` and a :class:`Sharding`; tables of rare words' counts and shards' files."""
 
     vocabulary: Broadcast
     sharding: Broadcast
     rare_counts: DataFrame
-    trie_files: Broadcast
+    trie_files: DataFrame
 
 
 def train_model(
@@ -134,13 +143,13 @@ def train_model(
         raise ValueError(f"The discount must be in (0, 1], and word ids must fit in {ID_BITS} bits")
     spark, texts = docs.sparkSession, texts_of(docs).select("text")
     vocabulary, rare_counts = _choose_vocabulary(store(_word_counts(texts)), texts.count(), vocabulary_words)
-    shards = bucket_count(spark, vocabulary.tokens, shard_tokens)
-    parts = np.clip(-(-2 * vocabulary.counts // shard_tokens), 1, shards).astype(np.int32)
+    to_shards = Exchange.sized(spark, _COUNT, vocabulary.tokens, shard_tokens)
+    parts = np.clip(-(-2 * vocabulary.counts // shard_tokens), 1, to_shards.buckets).astype(np.int32)
 
     broadcast = spark.sparkContext.broadcast
-    vocabulary, sharding = broadcast(vocabulary), broadcast(Sharding(shards, parts))
-    trie_files = _build_tries(texts, vocabulary, sharding, shards, discount)
-    return LanguageModel(vocabulary, sharding, rare_counts, broadcast(trie_files))
+    vocabulary, sharding = broadcast(vocabulary), broadcast(Sharding(to_shards.buckets, parts))
+    trie_files = _build_tries(texts, vocabulary, sharding, to_shards, discount)
+    return LanguageModel(vocabulary, sharding, rare_counts, trie_files)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -185,26 +194,26 @@ def _summed(counts: np.ndarray) -> np.ndarray:
     return records(_COUNT, key=counts["key"][offsets[:-1]], count=segment_sums(counts["count"], offsets))
 
 
-def _totals(blocks: DataFrame) -> DataFrame:
+def _totals(exchange: Exchange, blocks: DataFrame) -> DataFrame:
     """The ``count`` of each ``key`` over blocks of ``_COUNT``."""
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        totals = _summed(gather(bucket, _COUNT))
+    def add_up(bucket: np.ndarray) -> pa.Table:
+        totals = _summed(bucket)
         return pa.table({name: np.ascontiguousarray(totals[name]) for name in _COUNT.names})
 
-    return map_groups(blocks, ["bucket"], add_up, "key bigint, count bigint")
+    return exchange.reduce(blocks, add_up, "key bigint, count bigint")
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    buckets = bucket_count(texts.sparkSession, total_bytes(texts), _WORD_BUCKET_BYTES)
+    exchange = Exchange.sized(texts.sparkSession, _COUNT, total_bytes(texts), _WORD_BUCKET_BYTES)
 
     def count(batches: Batches) -> Batches:
         hashes = (split_words(batch["text"], lower_ascii=True).hashes() for batch in slices(batches))
         for pool in pools(hashes, 2 * _POOL_TOKENS):
             counts = _counted(np.concatenate(pool).view(np.int64))
-            yield from scatter(counts, counts["key"] % buckets).to_batches()
+            yield from exchange.scatter(counts, counts["key"] % exchange.buckets).to_batches()
 
-    return _totals(map_batches(texts, count, BLOCKS))
+    return _totals(exchange, map_batches(texts, count, BLOCKS))
 
 
 def _choose_vocabulary(word_counts: DataFrame, texts: int, size: int) -> tuple[Vocabulary, DataFrame]:
@@ -230,9 +239,10 @@ def _predictions(ids: np.ndarray) -> np.ndarray:
 
 
 def _build_tries(
-    texts: DataFrame, vocabulary: Broadcast, sharding: Broadcast, shards: int, discount: float
-) -> dict[int, str]:
-    """Write the shards and return their files. N-grams are first counted by their whole key, which has no skew."""
+    texts: DataFrame, vocabulary: Broadcast, sharding: Broadcast, to_shards: Exchange, discount: float
+) -> DataFrame:
+    """Write the shards and list their files. N-grams are first counted by their whole key, which has no skew."""
+    counting = Exchange.sized(texts.sparkSession, _COUNT, 2 * to_shards.buckets, 1)
     folder = files.qualified(texts.sparkSession, new_location(texts.sparkSession, "tries"))
 
     def count(batches: Batches) -> Batches:
@@ -241,10 +251,10 @@ def _build_tries(
             previous = np.roll(ids, 1)
             for keys in (_predictions(ids)[previous != END], ngram_keys(previous, ANY, ids)):
                 counts = _counted(keys)
-                yield from scatter(counts, mix(counts["key"]) % (2 * shards)).to_batches()
+                yield from counting.scatter(counts, mix(counts["key"]) % counting.buckets).to_batches()
 
-    def deal(bucket: pa.Table) -> pa.Table:
-        counts = _summed(gather(bucket, _COUNT))
+    def deal(bucket: np.ndarray) -> pa.Table:
+        counts = _summed(bucket)
         counts = counts[counts["count"] > discount]
         previous, earlier, word = ngram_words(counts["key"])
         # A bigram is also the context of trigrams, and every part of its first word needs a copy of it.
@@ -254,17 +264,17 @@ def _build_tries(
         longer = np.concatenate([counts[earlier != ANY], contexts])
         copies = np.where(earlier == ANY, sharding.value.parts[previous], 0)
         homes = sharding.value.of(longer["key"]), sharding.value.of_part(previous.repeat(copies), ranges(0, copies))
-        return scatter(np.concatenate([longer, counts.repeat(copies)]), np.concatenate(homes))
+        return to_shards.scatter(np.concatenate([longer, counts.repeat(copies)]), np.concatenate(homes))
 
     def build(shard: pa.Table) -> pa.Table:
-        counts, words = _summed(gather(shard, _COUNT)), vocabulary.value
+        counts, words = _summed(to_shards.gather(shard)), vocabulary.value
         # Each attempt of a task writes a file of its own, and only that of the successful one is ever named.
         file = f"{folder}/{uuid.uuid4().hex}.trie"
         write_trie(file, encode_trie(counts["key"].copy(), counts["count"], words.counts, words.unigrams, discount))
-        return pa.table({"shard": shard["bucket"][:1], "file": [file]})
+        return pa.table({"bucket": shard["bucket"][:1], "file": [file]})
 
-    dealt = map_groups(map_batches(texts, count, BLOCKS), ["bucket"], deal, BLOCKS)
-    return dict(store(map_groups(dealt, ["bucket"], build, "shard bigint, file string")).collect())
+    dealt = to_shards.deliver(counting.reduce(map_batches(texts, count, BLOCKS), deal, BLOCKS))
+    return store(map_groups(dealt, ["bucket"], build, "bucket bigint, file string"))
 
 
 def _encode(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
@@ -294,8 +304,9 @@ def _encode(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
 def _ngram_costs(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """The summed ``cost`` of all ids of each ``row``."""
-    vocabulary, sharding, trie_files = model.vocabulary, model.sharding, model.trie_files
-    buckets = bucket_count(encoded.sparkSession, encoded.agg(F.sum("n_tokens")).first()[0] or 0, 2 * _POOL_TOKENS)
+    spark, vocabulary, sharding = encoded.sparkSession, model.vocabulary, model.sharding
+    to_shards = Exchange.sized(spark, _QUESTION, sharding.value.shards, 1)
+    to_rows = Exchange.sized(spark, _COUNT, encoded.agg(F.sum("n_tokens")).first()[0] or 0, 2 * _POOL_TOKENS)
 
     def questions_of(batch: pa.RecordBatch) -> np.ndarray:
         data, bounds = text_bytes(batch["ids"])
@@ -305,21 +316,18 @@ def _ngram_costs(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     def ask(batches: Batches) -> Batches:
         for pool in pools(map(questions_of, slices(batches, "ids")), _POOL_TOKENS):
             questions = np.concatenate(pool)
-            yield from scatter(questions, sharding.value.of(questions["key"])).to_batches()
+            yield from to_shards.scatter(questions, sharding.value.of(questions["key"])).to_batches()
 
     def answer(batches: Batches) -> Batches:
         unigram_costs = costs_of(vocabulary.value.unigrams)
-        blocks = (pair for batch in batches for pair in zip(batch["bucket"].to_pylist(), batch["block"]))
-        for shard, own_blocks in groupby(blocks, key=lambda pair: pair[0]):
-            trie = NgramTrie.open(trie_files.value[shard]) if shard in trie_files.value else None
-            for pool in pools((unpack(block.as_py(), _QUESTION) for _, block in own_blocks), _POOL_TOKENS // 4):
-                questions = np.concatenate(pool)
-                keys, inverse = np.unique(questions["key"], return_inverse=True)
-                costs = trie.costs(keys, unigram_costs) if trie else unigram_costs[ngram_words(keys)[2]]
-                by_row = run_offsets(questions["row"])
-                sums = records(_COUNT, key=questions["row"][by_row[:-1]], count=segment_sums(costs[inverse], by_row))
-                yield from scatter(sums, mix(sums["key"] >> _ROW_RANGE_BITS) % buckets).to_batches()
+        for file, questions in portions(batches, "file", _QUESTION, _POOL_TOKENS // 4):
+            keys, inverse = np.unique(questions["key"], return_inverse=True)
+            costs = NgramTrie.open(file).costs(keys, unigram_costs) if file else unigram_costs[ngram_words(keys)[2]]
+            by_row = run_offsets(questions["row"])
+            sums = records(_COUNT, key=questions["row"][by_row[:-1]], count=segment_sums(costs[inverse], by_row))
+            yield from to_rows.scatter(sums, mix(sums["key"] >> _ROW_RANGE_BITS) % to_rows.buckets).to_batches()
 
     # Any task can open any shard, so Spark is free to split one that gets too many questions.
-    questions = map_batches(encoded.select("row", "ids"), ask, BLOCKS).hint("rebalance", "bucket")
-    return _totals(map_batches(questions.sortWithinPartitions("bucket"), answer, BLOCKS)).toDF("row", "cost")
+    questions = to_shards.deliver(map_batches(encoded.select("row", "ids"), ask, BLOCKS))
+    by_shard = lookup(questions, never_broadcast(model.trie_files), ["bucket"])
+    return _totals(to_rows, map_batches(by_shard, answer, BLOCKS)).toDF("row", "cost")

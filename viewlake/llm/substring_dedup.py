@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.llm.arrays import covered, mix, offsets_of, owners_of, ranges, records, run_offsets, segment_sums
-from viewlake.llm.blocks import BLOCKS, bucket_count, gather, scatter
+from viewlake.llm.blocks import BLOCKS, Exchange
 from viewlake.llm.documents import doc_key, texts_of, total_bytes
 from viewlake.llm.recompression import anchors
-from viewlake.llm.tasks import Batches, lists_of, map_batches, map_groups, never_broadcast, pools, slices, store
+from viewlake.llm.tasks import Batches, lists_of, map_batches, never_broadcast, pools, slices, store
 from viewlake.llm.words import Passages, Words, split_words
 from viewlake.operators.joins import lookup
 
@@ -57,15 +57,15 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     Null and empty texts have no words, and texts shorter than a window lose none. Every row is a document, also
     with a null or repeated id, so a repeated row is a repeat. Other columns are ignored.
     """
-    spark, texts = docs.sparkSession, texts_of(docs, doc_key(docs))
+    texts = texts_of(docs, doc_key(docs))
 
-    buckets = bucket_count(spark, total_bytes(docs), _BUCKET_STRETCHES * _TEXT_BYTES_PER_STRETCH)
-    stretches = store(_compare(texts, lambda batch: _stretches(batch, window_words), buckets))
+    expected = total_bytes(docs) // _TEXT_BYTES_PER_STRETCH
+    stretches = store(_compare(texts, lambda batch: _stretches(batch, window_words), expected))
 
     contested = stretches.where("contested")
-    buckets = bucket_count(spark, contested.agg(F.sum("windows")).first()[0] or 0, _BUCKET_STRETCHES)
+    expected = contested.agg(F.sum("windows")).first()[0] or 0
     in_question = lookup(texts, _by_document(contested), ["doc_key"], "inner")
-    windows = _compare(in_question, lambda batch: _single_windows(batch, window_words), buckets)
+    windows = _compare(in_question, lambda batch: _single_windows(batch, window_words), expected)
 
     def remove(batches: Batches) -> Batches:
         return (_remove(batch, window_words) for batch in slices(batches))
@@ -80,8 +80,9 @@ def _by_document(findings: DataFrame) -> DataFrame:
     return never_broadcast(findings.groupBy("doc_key").agg(found.alias("found")))
 
 
-def _compare(texts: DataFrame, describe: Callable[[pa.RecordBatch], np.ndarray], buckets: int) -> DataFrame:
-    """The stretches that are repeated or contested anywhere in the corpus."""
+def _compare(texts: DataFrame, describe: Callable[[pa.RecordBatch], np.ndarray], expected: int) -> DataFrame:
+    """Those of about ``expected`` stretches that are repeated or contested anywhere in the corpus."""
+    exchange = Exchange.sized(texts.sparkSession, _STRETCH, expected, _BUCKET_STRETCHES)
 
     def send(batches: Batches) -> Batches:
         for pool in pools(map(describe, slices(batches)), _BUCKET_STRETCHES):
@@ -90,16 +91,15 @@ def _compare(texts: DataFrame, describe: Callable[[pa.RecordBatch], np.ndarray],
             # passage that fills a third of the corpus is spread as evenly as the rest.
             routes = mix(stretches["doc_key"] + np.arange(len(stretches)))
             routes[leaders] = stretches["anchor"][leaders]
-            yield from scatter(stretches, mix(routes) % buckets).to_batches()
+            yield from exchange.scatter(stretches, mix(routes) % exchange.buckets).to_batches()
 
-    def receive(blocks: pa.Table) -> pa.Table:
-        stretches, _ = _judge(gather(blocks, _STRETCH))
+    def receive(bucket: np.ndarray) -> pa.Table:
+        stretches, _ = _judge(bucket)
         found = stretches[stretches["repeated"] | stretches["contested"]]
         return pa.table({name: np.ascontiguousarray(found[name]) for name in _STRETCH.names[2:]})
 
     # Routes depend on the order of rows, and a task that is run again must choose the same ones.
-    blocks = map_batches(texts.sortWithinPartitions("doc_key"), send, BLOCKS)
-    return map_groups(blocks, ["bucket"], receive, _FINDINGS)
+    return exchange.reduce(map_batches(texts.sortWithinPartitions("doc_key"), send, BLOCKS), receive, _FINDINGS)
 
 
 def _judge(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

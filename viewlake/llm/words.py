@@ -52,6 +52,12 @@ class Words:
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.offsets[:-1], counts), offsets_of(counts)
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The fingerprints of those windows and the texts' offsets among them. A shorter text is one shingle."""
+        counts = np.maximum(self.counts - width + 1, self.counts > 0)
+        starts, lengths = ranges(self.offsets[:-1], counts), np.repeat(np.minimum(self.counts, width), counts)
+        return Passages(self.hashes()).between(starts, starts + lengths), offsets_of(counts)
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries, and the offsets of each within them. Null is empty."""
