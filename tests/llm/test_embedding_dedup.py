@@ -7,7 +7,9 @@ import pytest
 
 from tests.llm.support import with_clashing_columns
 from tests.support import frame, rows_of
+from viewlake.llm import embedding_dedup
 from viewlake.llm.embedding_dedup import near_duplicate_vectors
+from viewlake.llm.groups import into_tiles
 
 COLUMNS = "vec_id bigint, embedding array<float>, label int"
 
@@ -41,6 +43,22 @@ def test_pairs_at_the_threshold_are_mostly_found_and_none_below_it(spark):
     assert found.sum() >= 0.98 * links.sum()
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    chance, copies = np.random.default_rng(7), []
+    vectors = chance.normal(size=16) + chance.normal(0, 0.02, (6000, 16))
+
+    def counted_tiles(members, *args):
+        tiles = into_tiles(members, *args)
+        copies.append(tiles.count() / members.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "into_tiles", counted_tiles)
+    rows = frame(spark, COLUMNS, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    results = near_duplicate_vectors(rows, block_vectors=64)
+    assert set(rows_of(results, "n_links", "component_id")) == {(5999, 0)}
+    assert copies[0] < 2
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(number, vector, 0) for number, vector in enumerate(unusable * 2)]

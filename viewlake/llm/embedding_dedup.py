@@ -3,6 +3,9 @@
 In each of several tables, a vector's signature is the side that it lies on of some random hyperplanes. Vectors
 with equal label and signature are compared in tiles. Pairs never become rows: a tile reports for each member how
 many links it found, and one link that keeps the member connected.
+
+A huge group of near copies would still cost the square of its size. But vectors that lie within half the
+threshold angle of one centre are certain to link, so such a *clique* is counted without comparing its pairs.
 """
 
 import math
@@ -12,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.llm.arrays import run_offsets
@@ -27,7 +30,10 @@ BLOCK_VECTORS = 1024
 _LEAST_BITS = 8
 # Comparing a vector with a few hundred others costs less than shuffling it into one more table.
 _VECTORS_PER_BUCKET = 256
-_TILE_KEY = ("table", "bucket", *TILE)
+# Far more than the rounding error of a cosine.
+_CLIQUE_MARGIN = 1e-9
+_BUCKET = ("table", "bucket")
+_TILE_KEY = (*_BUCKET, *TILE)
 
 
 def near_duplicate_vectors(
@@ -92,19 +98,57 @@ def _links(distinct: DataFrame, threshold: float, bits: int, tables: int, block_
         return (_verify(tiles, threshold) for tiles in _whole_tiles(batches))
 
     signed = store(map_batches(distinct, sign, f"{distinct.schema.toDDL()}, signatures array<bigint>"))
-    members = signed.select("*", F.posexplode("signatures").alias("table", "signature")).withColumns(
-        {
-            "bucket": F.xxhash64("label", F.array_size("embedding"), "signature"),
-            "weight": F.lit(1),
-            "settled": F.lit(False),
-        }
-    )
-    tiles = into_tiles(members, ["table", "bucket"], block_vectors).select(
-        *_TILE_KEY, "is_first", "node", "copies", "embedding", F.slice("signatures", 1, F.col("table")).alias("earlier")
-    )
+    cliques = store(_cliques(signed, threshold, block_vectors))
+    signed = lookup(signed, cliques.select("node", "clique"), ["node"])
+
+    # In each bucket, the members of its largest clique need not meet each other.
+    members = _in_buckets(signed)
+    largest = members.dropna(subset="clique").groupBy(*_BUCKET).agg(F.mode("clique", True).alias("largest"))
+    members = lookup(members, store(largest), _BUCKET).withColumn("clique", F.coalesce("clique", "node"))
+    members = members.withColumns({"weight": F.lit(1), "settled": F.col("clique").eqNullSafe(F.col("largest"))})
+
+    earlier = F.slice("signatures", 1, F.col("table")).alias("earlier")
+    tiles = into_tiles(members, _BUCKET, block_vectors)
+    tiles = tiles.select(*_TILE_KEY, "is_first", "node", "clique", "copies", "embedding", earlier)
     # Most tiles hold too few vectors to pay for a call from Spark each.
-    in_order = tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "is_first")
-    return map_batches(in_order, verify, "node bigint, root bigint, n_links bigint")
+    in_order = tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "is_first", "node")
+    return map_batches(in_order, verify, "node bigint, root bigint, n_links bigint").union(_within_cliques(cliques))
+
+
+def _in_buckets(signed: DataFrame) -> DataFrame:
+    """Each vector once per ``table``, with its ``bucket`` there."""
+    members = signed.select("*", F.posexplode("signatures").alias("table", "signature"))
+    return members.withColumn("bucket", F.xxhash64("label", F.array_size("embedding"), "signature"))
+
+
+def _cliques(signed: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+    """``node``, ``copies`` and ``clique`` of the vectors close to the centre of their most crowded bucket."""
+    members = _in_buckets(signed).select("node", *_BUCKET)
+    crowded = store(members.groupBy(*_BUCKET).count().where(F.col("count") > block_vectors))
+    home = F.max_by(F.xxhash64(*_BUCKET), F.struct("count", *_BUCKET)).alias("clique")
+    homes = lookup(members, crowded, _BUCKET, "inner").groupBy("node").agg(home)
+    housed = signed.join(homes, "node").withColumn("norm", _norm("embedding"))
+    unit = F.transform("embedding", lambda value: F.try_divide(value, "norm")).alias("unit")
+    housed = store(housed.select("node", "copies", "clique", unit))
+
+    sums = housed.select("clique", F.posexplode("unit")).groupBy("clique", "pos").agg(F.sum("col").alias("sum"))
+    centres = sums.groupBy("clique").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
+    cosine = F.try_divide(_dot("unit", "centre"), _norm("unit") * _norm("centre"))
+    is_close = cosine >= math.cos(math.acos(threshold) / 2) + _CLIQUE_MARGIN
+    return lookup(housed, centres, ["clique"]).where(is_close).select("node", "copies", "clique")
+
+
+def _within_cliques(cliques: DataFrame) -> DataFrame:
+    sizes = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("vectors"))
+    return lookup(cliques, sizes, ["clique"]).selectExpr("node", "root", "vectors - copies AS n_links")
+
+
+def _dot(left: str, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def _norm(vector: str) -> Column:
+    return F.sqrt(_dot(vector, vector))
 
 
 def _scaled(matrix: np.ndarray) -> np.ndarray:
@@ -135,15 +179,15 @@ def _verify(tiles: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
 
     vectors_of, earlier_signatures_of = matrices("embedding"), matrices("earlier")
     is_first, copies = tiles["is_first"].to_numpy(zero_copy_only=False), tiles["copies"].to_numpy()
-    roots, n_links = np.arange(len(tiles)), np.zeros(len(tiles), np.int64)
+    cliques, roots, n_links = tiles["clique"].to_numpy(), np.arange(len(tiles)), np.zeros(len(tiles), np.int64)
     is_one_block = tiles["first_block"].to_numpy() == tiles["second_block"].to_numpy()
     for first, end in pairwise(_tile_offsets(tiles).tolist()):
         split = None if is_one_block[first] else np.count_nonzero(~is_first[first:end])
         left, right = _close_pairs(_scaled(vectors_of(first, end)), split, threshold)
         if len(left):
-            # A pair that collides in several tables counts in the first of them.
-            for signatures in earlier_signatures_of(first, end).T:
-                is_new = signatures[left] != signatures[right]
+            # A pair counts in its clique, or else in the first table in which it collides.
+            for counted_by in (cliques[first:end], *earlier_signatures_of(first, end).T):
+                is_new = counted_by[left] != counted_by[right]
                 left, right = left[is_new], right[is_new]
             roots[first:end] = first + local_roots(end - first, left, right)
             np.add.at(n_links, first + left, copies[first + right])
