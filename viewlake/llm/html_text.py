@@ -93,6 +93,8 @@ class _Element(NamedTuple):
     tag: str = ""
     is_furniture: bool = False
     in_article: bool = False
+    in_content: bool = False
+    """Whether it lies in an ``article`` or ``main`` element."""
 
 
 class _MarkupStripper(HTMLParser):
@@ -150,7 +152,7 @@ class _MarkupStripper(HTMLParser):
                 is_link_list = 3 * self._link_chars > 2 * len(text)
                 self._lines.append(Line(text, 0 if is_link_list else len(text), self._open[-1].in_article))
             self._pieces, self._link_chars = [], 0
-        if tag in _LAYOUT and not (self._open[-1].is_furniture or self._open[-1].in_article):
+        if tag in _LAYOUT and not (self._open[-1].is_furniture or self._open[-1].in_content):
             self._lines.append(Line())
 
 
@@ -158,8 +160,11 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) ->
     if tag in ("html", "body"):
         return _Element(tag)
     names = _STATE_NAME.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower())
-    # An article's own header holds its title; the page's header does not.
-    is_page_header = not parent.in_article and (tag == "header" or _HEADER_NAME.search(names))
+    is_content = tag in ("article", "main") or attributes.get("role") == "main"
+    # Content often has classes such as "category-social", so only a whole name speaks against it.
+    is_named = any(map(_FURNITURE_NAME.fullmatch, names.split())) if is_content else _FURNITURE_NAME.search(names)
+    # The content's own header holds its title; the page's header does not.
+    is_page_header = not (parent.in_content or is_content) and (tag == "header" or _HEADER_NAME.search(names))
     is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-    is_furniture = tag in _FURNITURE or is_hidden or is_page_header or _FURNITURE_NAME.search(names)
-    return _Element(tag, parent.is_furniture or bool(is_furniture), parent.in_article or tag == "article")
+    is_furniture = parent.is_furniture or tag in _FURNITURE or is_hidden or bool(is_page_header or is_named)
+    return _Element(tag, is_furniture, parent.in_article or tag == "article", parent.in_content or is_content)
