@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, in_order, made_up_words, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 from viewlake.llm.arrays import mix
 from viewlake.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from viewlake.llm.string_tiling import greedy_tiles
@@ -69,5 +69,8 @@ def test_reordered_and_restyled_items_are_caught_and_short_quotes_are_not(spark)
     expected = [(doc_id, True, 2, 7, 1.0 if doc_id else 0.5) for doc_id, _ in leaking]
     expected += [(doc_id, False, 0, None, 0.0) for doc_id, _ in clean]
     assert rows_of(flag_contaminated(docs, find_leaks(docs, items))) == in_order(expected)
-    assert rows_of(drop_contaminated(docs, items), "doc_id", "text") == clean
+    for block_bytes in (2**23, 200):
+        kept = drop_contaminated(docs, items, block_bytes=block_bytes)
+        assert rows_of(kept, "doc_id", "text") == clean
+        assert "Exchange" not in plan_of(kept)
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(expected)

@@ -10,15 +10,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewlake.llm.arrays import KeyIndex, covered, offsets_of, owners_of, ranges, run_offsets
-from viewlake.llm.documents import doc_key, readable, texts_of, total_bytes, without
+from viewlake.llm.documents import doc_key, readable, texts_of, total_bytes
 from viewlake.llm.string_tiling import Tile, greedy_tiles
-from viewlake.llm.tasks import Batches, map_batches, slices, store
+from viewlake.llm.tasks import Batches, map_batches, ship_library, slices, store
 from viewlake.llm.words import Passages, plain_words
 from viewlake.operators.frames import union_all
 from viewlake.operators.joins import lookup
@@ -49,23 +50,18 @@ def find_leaks(
     A tile has at least ``tile_words``, so null, empty and shorter texts match nothing on either side. Every row
     is judged on its own, also with a null or repeated id. Other columns are ignored.
     """
-    texts = texts_of(docs, doc_key(docs))
-    items = benchmark.select(F.col("item_id").cast("bigint"), readable(F.col("text")).alias("text")).distinct()
-    blocks = max(1, math.ceil(total_bytes(items) / block_bytes))
-
-    def search(block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex(chosen, tile_words, coverage))
-        schema = to_arrow_schema(StructType.fromDDL(_LEAKS))
+    texts, schema = texts_of(docs, doc_key(docs)), to_arrow_schema(StructType.fromDDL(_LEAKS))
 
+    def search(index: Broadcast) -> DataFrame:
         def find(batches: Batches) -> Batches:
-            return (pa.RecordBatch.from_pylist(list(index.value.leaks(batch)), schema) for batch in slices(batches))
+            for batch in slices(batches):
+                ids = batch.drop_columns("text").to_pylist()
+                rows = [ids[doc] | leak for doc, leak in index.value.leaks(batch["text"])]
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
-        leaks = store(map_batches(texts, find, _LEAKS))
-        index.destroy()
-        return leaks
+        return store(map_batches(texts, find, _LEAKS))
 
-    return union_all(map(search, range(blocks)))
+    return union_all(map(search, _indexed_blocks(benchmark, tile_words, coverage, block_bytes)))
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -83,9 +79,39 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id", "coverage")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds nothing, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark))
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tile_words: int = TILE_WORDS,
+    coverage: float = COVERAGE,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows in which :func:`find_leaks` would find nothing, with all their columns and without a shuffle."""
+
+    def clean_rows(rows: DataFrame, index: Broadcast) -> DataFrame:
+        @F.arrow_udf("boolean")
+        def is_clean(texts: pa.Array) -> pa.Array:
+            verdicts = []
+            for batch in slices([pa.record_batch({"text": texts})]):
+                leaking = {doc for doc, _ in index.value.leaks(batch["text"])}
+                verdicts += (doc not in leaking for doc in range(len(batch)))
+            return pa.array(verdicts, pa.bool_())
+
+        return rows.where(is_clean(readable(rows["text"])))
+
+    ship_library(docs.sparkSession)
+    for number, index in enumerate(_indexed_blocks(benchmark, tile_words, coverage, block_bytes)):
+        # Storing what the previous block left keeps workers from holding two indexes at once.
+        docs = clean_rows(store(docs) if number else docs, index)
+    return docs
+
+
+def _indexed_blocks(benchmark: DataFrame, seed_words: int, coverage: float, block_bytes: int) -> Iterator[Broadcast]:
+    items = benchmark.select(F.col("item_id").cast("bigint"), readable(F.col("text")).alias("text")).distinct()
+    blocks = max(1, math.ceil(total_bytes(items) / block_bytes))
+    for block in range(blocks):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        yield benchmark.sparkSession.sparkContext.broadcast(_SeedIndex(chosen, seed_words, coverage))
 
 
 class _SeedIndex:
@@ -105,9 +131,9 @@ class _SeedIndex:
         self._listed_items = listings & 0xFFFFFFFF
         self._listing_offsets = offsets_of(np.bincount(listings >> 32, minlength=len(prints)))
 
-    def leaks(self, docs: pa.RecordBatch) -> Iterator[dict]:
-        """The rows of ``_LEAKS`` for these documents."""
-        words = plain_words(docs["text"])
+    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
+        """The number of each text that holds an item, with that item's id, coverage and tiles."""
+        words = plain_words(texts)
         hashes = words.hashes()
         starts, offsets = words.windows(self._seed_words)
         seeds = self._index.find(Passages(hashes).between(starts, starts + self._seed_words))
@@ -116,8 +142,7 @@ class _SeedIndex:
         for first, end in pairwise(run_offsets(hits >> 32)):
             doc, own_seeds = int(hits[first] >> 32), hits[first:end] & 0xFFFFFFFF
             for item, coverage, tiles in self._tiled(hashes[words.offsets[doc] : words.offsets[doc + 1]], own_seeds):
-                ids = {name: docs[name][doc].as_py() for name in ("doc_id", "doc_key")}
-                yield {**ids, "item_id": self._item_ids[item].as_py(), "coverage": coverage, "tiles": tiles}
+                yield doc, {"item_id": self._item_ids[item].as_py(), "coverage": coverage, "tiles": tiles}
 
     def _tiled(self, doc_words: np.ndarray, doc_seeds: np.ndarray) -> Iterator[tuple[int, float, list[Tile]]]:
         firsts = self._listing_offsets[doc_seeds]
