@@ -12,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from viewlake.llm.arrays import KeyIndex, offsets_of, ranges
 from viewlake.llm.words import Words, is_white_space, text_bytes
@@ -20,7 +21,7 @@ CACHE_ENTRIES = 2**21
 
 _IDS_PER_ENTRY = 6
 # The tokenizer needs far more memory per pre-token than the cache does, so it gets this many at a time.
-_PER_CALL = 2**14
+_PER_CALL = 2**10
 # A tokenizer is accepted if cutting this text into pre-tokens leaves its ids as they are.
 _PROBE = "It's a Test,  isn't it?\n\nYes.\n\t12345 (naïve)\r\n  x\u00a0  y !\n"
 
@@ -74,6 +75,8 @@ class CachedTokenizer:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark runs a worker per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -84,18 +87,40 @@ class CachedTokenizer:
         owners = np.array(encoding.word_ids, np.int64)
         return np.array(encoding.ids, "<u4"), np.bincount(owners, minlength=len(pre_tokens))
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray | None:
+        """The bytes of text that each id stands for, if the tokenizer keeps every byte as it is."""
+        tokenizer, added = self._tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        is_plain = all(token.content.isascii() and not (token.lstrip or token.rstrip) for token in added)
+        splitter = tokenizer.pre_tokenizer
+        if tokenizer.normalizer or not is_plain or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
+            return None
+        vocabulary = tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def _encode_inner(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pre-tokens from the middle of texts stay apart when joined, and one long text is encoded twice as fast."""
+        if self._token_bytes is None:
+            return self._encode_each(pre_tokens)
+        data, bounds = text_bytes(pre_tokens)
+        (encoding,) = self._tokenizer.encode_batch_fast([data.tobytes().decode()], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+
     def _locate(self, pre_tokens: Words, chosen: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self._cache is None or not self._cache.has_room(len(hashes)):
             self._cache = _Cache(max(self._cache_entries, len(hashes)))
         cache = self._cache
         entries = cache.index.find(hashes)
         missed = np.flatnonzero(entries < 0)
-        if len(missed):
-            new, first, inverse = np.unique(hashes[missed], return_index=True, return_inverse=True)
-            entries[missed] = cache.index.size + inverse
-            strings = pre_tokens.strings(chosen[missed[first]])
-            for at in range(0, len(new), _PER_CALL):
-                cache.add(new[at : at + _PER_CALL], *self._encode_each(strings[at : at + _PER_CALL]))
+        new, first = np.unique(hashes[missed], return_index=True)
+        places = chosen[missed[first]]
+        is_outer = np.isin(places, [pre_tokens.offsets, pre_tokens.offsets - 1])
+        for group, encode in ((is_outer, self._encode_each), (~is_outer, self._encode_inner)):
+            strings, keys = pre_tokens.strings(places[group]), new[group]
+            for at in range(0, len(keys), _PER_CALL):
+                cache.add(keys[at : at + _PER_CALL], *encode(strings[at : at + _PER_CALL]))
+        entries[missed] = cache.index.find(hashes[missed])
         starts = cache.offsets[entries]
         return starts, cache.offsets[entries + 1] - starts
 
