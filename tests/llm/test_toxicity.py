@@ -11,7 +11,6 @@ from tests.support import frame, rows_of
 from viewlake.llm import queries
 from viewlake.llm.text_cnn import TextCnn
 from viewlake.llm.toxicity import calibrate, drop_toxic, fit_classifier, judge_toxicity
-from viewlake.llm.words import plain_words
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ["grobnik", "snarfle", "vlotch"]
@@ -43,8 +42,8 @@ def test_a_score_does_not_depend_on_the_texts_around_it(spark, examples):
     rows, labels = examples
     classifier = fit_classifier(documents(spark, rows), frame(spark, LABELS, labels))
     texts = ["grobnik", "", "w1", "snarfle vlotch", "w2 " * 20_000, "vlotch"]
-    alone = [classifier.scores(plain_words(pa.array([text])))[0].as_py() for text in texts]
-    assert classifier.scores(plain_words(pa.array(texts))).to_pylist() == pytest.approx(alone, abs=1e-5)
+    alone = [classifier.scores(pa.array([text]))[0].as_py() for text in texts]
+    assert classifier.scores(pa.array(texts)).to_pylist() == pytest.approx(alone, abs=1e-5)
 
 
 def test_the_training_sample_is_bounded(spark, monkeypatch):

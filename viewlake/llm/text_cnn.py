@@ -10,14 +10,13 @@ find a few telling words among thousands. One channel of each table is therefore
 log-count ratio (Wang and Manning, 2012). The other channels and all filters are learned by gradient descent.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
 from viewlake.llm.arrays import offsets_of, ranges
-from viewlake.llm.words import Words
+from viewlake.llm.words import Words, plain_words
 
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 6
@@ -36,7 +35,7 @@ _PRIOR_TEXTS = 8
 _DENSE_RATE, _EMBEDDING_RATE = 0.01, 0.02
 
 
-def embedding_rows(words: Words) -> np.ndarray:
+def _embedding_rows(words: Words) -> np.ndarray:
     """The row that each word has in each table."""
     whole = words.hashes()
     stem = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES)).hashes()
@@ -57,8 +56,8 @@ class TextCnn:
     output: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Sequence[np.ndarray], labels: np.ndarray, steps: int = TRAINING_STEPS) -> "TextCnn":
-        """Train on each text's :func:`embedding_rows` and 0/1 label. The same input gives the same weights.
+    def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int = TRAINING_STEPS) -> "TextCnn":
+        """Train on texts and their 0/1 labels. The same input gives the same weights.
 
         Without examples of both labels, every text gets the same score: high only if all examples are positive.
         """
@@ -69,12 +68,15 @@ class TextCnn:
             return model
 
         counts = np.zeros((2, _PADDING_ROW + 1), np.float32)
-        for rows, label in zip(texts, labels):
-            counts[label, rows.ravel()] += 1
+        for first in range(0, len(texts), _BATCH_TEXTS):
+            words = plain_words(texts[first : first + _BATCH_TEXTS])
+            for rows, label in zip(np.split(_embedding_rows(words), words.offsets[1:-1]), labels[first:]):
+                counts[label, rows.ravel()] += 1
         share = float(labels.mean())
         model.embeddings[:, 0] = _log_count_ratio(counts, share)
         # In training, a text's own count is left out, so that its rare words look as they would in a new text.
-        left_out = np.stack([_log_count_ratio(np.maximum(counts - own[:, None], 0), share) for own in np.eye(2)])
+        own_counts = np.eye(2, dtype=np.float32)[:, :, None]
+        left_out = np.stack([_log_count_ratio(np.maximum(counts - own, 0), share) for own in own_counts])
 
         optimizer = _Adam([model.filters, model.filter_bias, model.output])
         # The more often each text is seen, the less its words may move per visit, or they would be memorised.
@@ -82,12 +84,13 @@ class TextCnn:
         by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
         for _ in range(steps):
             batch = np.concatenate([random.choice(members, _BATCH_TEXTS // 2) for members in by_label])
-            model._learn([texts[number] for number in batch], labels[batch], left_out, optimizer, embedding_rate)
+            model._learn(plain_words(texts.take(batch)), labels[batch], left_out, optimizer, embedding_rate)
         return model
 
-    def scores(self, words: Words) -> pa.Array:
-        """The probability of label 1 for each text, from all its words."""
-        rows, starts = _padded(embedding_rows(words), words.counts)
+    def scores(self, texts: pa.Array) -> pa.Array:
+        """The probability of label 1 for each text, from all its words. Case and punctuation do not matter."""
+        words = plain_words(texts)
+        rows, starts = _padded(_embedding_rows(words), words.counts)
         peaks = np.full((len(starts), *self.filter_bias.shape), -np.inf, np.float32)
         is_window = _window_starts(starts, words.counts)
         # Long texts go through in chunks, so that memory does not grow with the number of filters.
@@ -122,12 +125,10 @@ class TextCnn:
         features = np.maximum(peaks + self.filter_bias, 0).reshape(len(peaks), -1)
         return features, 0.5 + 0.5 * np.tanh((features @ self.output[:-1] + self.output[-1]) / 2)
 
-    def _learn(
-        self, texts: list[np.ndarray], labels: np.ndarray, static: np.ndarray, optimizer: "_Adam", rate: float
-    ) -> None:
+    def _learn(self, words: Words, labels: np.ndarray, static: np.ndarray, optimizer: "_Adam", rate: float) -> None:
         """One step of gradient descent on the cross-entropy of a batch."""
-        lengths = np.array([len(text) for text in texts])
-        rows, starts = _padded(np.concatenate(texts), lengths)
+        lengths = words.counts
+        rows, starts = _padded(_embedding_rows(words), lengths)
         embedded = self.embeddings.take(rows, axis=0)
         embedded[:, :, 0] = static[np.repeat(labels, lengths + _SPAN)[:, None], rows]
         responses = self._convolve(embedded)

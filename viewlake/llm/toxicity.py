@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from viewlake.llm.documents import doc_key, texts_of, without
 from viewlake.llm.tasks import Batches, map_batches, slices, store
-from viewlake.llm.text_cnn import TextCnn, embedding_rows
-from viewlake.llm.words import Passages, plain_words
+from viewlake.llm.text_cnn import TextCnn
+from viewlake.llm.words import plain_words
 from viewlake.operators.frames import union_all
 from viewlake.operators.joins import lookup
+from viewlake.operators.ranking import top_per_group
 
 SAMPLE_ROWS = 16_000
 SAMPLE_BYTES = 32 * 1024**2
@@ -50,20 +51,8 @@ def fit_classifier(
     docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES
 ) -> TextCnn:
     """Train on a sample of whole texts, given one label per id. Each label may fill half of either bound."""
-    texts, toxic, seen = [], [], set()
-    for batch in slices(_sample(docs, labels, sample_rows // 2, sample_bytes // 2).to_batches()):
-        words = plain_words(batch["text"])
-        starts, offsets = words.windows(_SIGNATURE_WORDS)
-        passages = np.split(Passages(words.hashes()).between(starts, starts + _SIGNATURE_WORDS), offsets[1:-1])
-        rows = np.split(embedding_rows(words), words.offsets[1:-1])
-        for own_rows, own_passages, label in zip(rows, passages, batch["toxic"].to_pylist()):
-            # Near copies would make all their rare words look telling. They mostly agree in their lowest passage.
-            signature = label, own_passages.min() if len(own_passages) else own_rows.tobytes()
-            if signature not in seen:
-                seen.add(signature)
-                texts.append(own_rows)
-                toxic.append(label)
-    return TextCnn.fit(texts, np.array(toxic, np.int64))
+    sample = _sample(docs, labels, sample_rows // 2, sample_bytes // 2)
+    return TextCnn.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
 
 
 def score_texts(docs: DataFrame, classifier: TextCnn) -> DataFrame:
@@ -72,7 +61,7 @@ def score_texts(docs: DataFrame, classifier: TextCnn) -> DataFrame:
 
     def score(batches: Batches) -> Batches:
         for batch in slices(batches):
-            yield batch.drop_columns("text").append_column("score", model.value.scores(plain_words(batch["text"])))
+            yield batch.drop_columns("text").append_column("score", model.value.scores(batch["text"]))
 
     texts = texts_of(docs, doc_key(docs), docs["lang"].cast("string").alias("lang"))
     return map_batches(texts, score, "doc_id bigint, doc_key bigint, lang string, score double")
@@ -105,12 +94,17 @@ def calibrate(examples: DataFrame, least_examples: int = CALIBRATION_EXAMPLES) -
 
 
 def _sample(docs: DataFrame, labels: DataFrame, rows_per_label: int, bytes_per_label: int) -> pa.Table:
-    """``text`` and ``toxic`` of the documents that come first in a fixed random order, as far as both bounds allow."""
+    """``text`` and ``toxic`` of the documents that come first in a fixed random order, as far as both bounds allow.
+
+    Near copies would make all their rare words look telling, so texts with one signature count once.
+    """
     drawn = union_all(
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_label) for label in (0, 1)
     )
     texts = texts_of(docs, doc_key(docs)).where(F.octet_length("text") <= bytes_per_label)
-    candidates = store(texts.join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_key"]))
+    texts = texts.join(F.broadcast(drawn), "doc_id").select("doc_key", "text", "toxic")
+    signed = map_batches(texts, _with_signatures, "doc_key bigint, text string, toxic int, signature bigint")
+    candidates = store(top_per_group(signed, ["signature", "toxic"], ["doc_key"], 1))
 
     def within_bounds(label: int) -> DataFrame:
         own = candidates.where(F.col("toxic") == label)
@@ -119,3 +113,11 @@ def _sample(docs: DataFrame, labels: DataFrame, rows_per_label: int, bytes_per_l
         return own.where(F.col("doc_key") <= int(fitting[-1])) if len(fitting) else own
 
     return union_all(map(within_bounds, (0, 1))).toArrow().sort_by("doc_key")
+
+
+def _with_signatures(batches: Batches) -> Batches:
+    """Add the lowest fingerprint of a text's short passages, in which near copies mostly agree."""
+    for batch in slices(batches):
+        passages, offsets = plain_words(batch["text"]).shingles(_SIGNATURE_WORDS)
+        lowest = [own.min() if len(own) else 0 for own in np.split(passages.view(np.int64), offsets[1:-1])]
+        yield batch.append_column("signature", pa.array(lowest, pa.int64()))
