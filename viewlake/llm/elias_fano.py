@@ -6,7 +6,7 @@ return whole arrays of positions or values.
 
 import numpy as np
 
-from viewlake.llm.arrays import offsets_of
+from viewlake.llm.arrays import offsets_of, run_offsets
 
 # For each byte value, the positions of its set bits, lowest first.
 _SET_BITS = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little"), kind="stable")
@@ -75,18 +75,22 @@ class EliasFano:
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first value that is at least each target, and whether it equals the target."""
         high, low = np.minimum(targets >> self._low_bits, self._highest + 1), targets & ((1 << self._low_bits) - 1)
-        first = np.where(high > 0, self._select(np.maximum(high - 1, 0), ones=False) - high + 1, 0)
-        end = self._select(high, ones=False) - high
-        is_equal = np.zeros(len(targets), bool)
+        # Sorted targets often share their high part, whose values are then located only once.
+        runs = run_offsets(high)
+        high, repeats = high[runs[:-1]], np.diff(runs)
+        first = np.where(high > 0, self._select(np.maximum(high - 1, 0), ones=False) - high + 1, 0).repeat(repeats)
+        end = (self._select(high, ones=False) - high).repeat(repeats)
+
         searching = np.flatnonzero(first < end)
+        at, left, wanted = first[searching], (end - first)[searching], low[searching]
         while len(searching):
-            middle = (first[searching] + end[searching]) >> 1
-            excess = self._lows[middle] - low[searching]
-            is_equal[searching[excess == 0]] = True
-            first[searching] = np.where(excess < 0, middle + 1, first[searching])
-            end[searching] = np.where(excess < 0, end[searching], middle)
-            searching = searching[first[searching] < end[searching]]
-        return first, is_equal
+            half = left >> 1
+            is_below = self._lows[at + half] < wanted
+            at += is_below * (left - half)
+            first[searching] = at
+            going_on = np.flatnonzero(half)
+            searching, at, left, wanted = searching[going_on], at[going_on], half[going_on], wanted[going_on]
+        return first, (first < end) & (self._lows[first] == low)
 
     def _select(self, ranks: np.ndarray, *, ones: bool) -> np.ndarray:
         """Where the bit vector has its ones or zeros with these ranks, counted from 0."""

@@ -96,7 +96,8 @@ class NgramTrie:
         costs, pending = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for contexts in (long, short):
             contexts = contexts[context_of[pending]]
-            nodes = self._ngrams.children(contexts, words[pending])
+            asked, inverse = np.unique(contexts << ID_BITS | words[pending], return_inverse=True)
+            nodes = self._ngrams.children(asked >> ID_BITS, asked & _ID_MASK)[inverse]
             backs_off = (nodes < 0) & (contexts >= 0)
             costs[pending[backs_off]] += self._backoffs[contexts[backs_off]]
             costs[pending[nodes >= 0]] += self._costs[nodes[nodes >= 0]]
