@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -15,7 +16,7 @@ from tests.support import plan_of, rows_of
 from viewlake.llm import queries
 from viewlake.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from viewlake.llm.pre_tokens import CachedTokenizer, tokenizer_file
-from viewlake.llm.token_counts import count_tokens
+from viewlake.llm.token_counts import count_tokens, frequent_pre_tokens
 
 VOCABULARIES = [queries.PACKING_TOKENIZER, queries.COUNTING_TOKENIZER]
 
@@ -50,6 +51,30 @@ def test_counts_are_exact_whichever_tier_answers(spark, rows, vocabulary):
     assert "Exchange" not in plan_of(counts)
 
 
+@pytest.mark.parametrize(("entries", "fan_in"), [(10_000, 16), (40, 2)])
+def test_frequent_pre_tokens_are_found_wherever_they_lie(spark, entries, fan_in):
+    chance = random.Random(3)
+    words = [[f" w{int(chance.paretovariate(0.5))}" for _ in range(5)] for _ in range(20_000)] + [[" local"] * 9000]
+    docs = documents(spark, list(enumerate(map("".join, words)))).repartition(7)
+    frequent, exact = frequent_pre_tokens(docs, entries, fan_in), Counter(word for text in words for word in text)
+    found = dict(zip(frequent["pre_token"].to_pylist(), frequent["count"].to_pylist()))
+    shortfall = exact.total() // (entries + 1) if len(exact) > entries else 0
+    assert " local" in found and len(found) <= entries
+    assert all(count - shortfall <= found.get(word, 1) <= count for word, count in exact.items())
+
+
+def test_the_table_of_one_corpus_serves_another(spark):
+    frequent = frequent_pre_tokens(documents(spark, [(1, "x unheard unheard unheard")]))
+    text, vocabulary = "an unheard-of unheard tale", queries.COUNTING_TOKENIZER
+    counts = count_tokens(documents(spark, [(1, text)]), tokenizer_file(vocabulary), frequent=frequent)
+    assert rows_of(counts) == [(1, len(text), len(*library_ids(vocabulary, [text])))]
+
+
+def test_counts_of_nothing_but_empty_texts(spark):
+    counts = count_tokens(documents(spark, [(1, None), (2, "")]), tokenizer_file(queries.COUNTING_TOKENIZER))
+    assert rows_of(counts) == [(1, 0, 0), (2, 0, 0)]
+
+
 def test_counts_of_the_sample_corpus(spark, data_root):
     docs = pq.read_table(f"{data_root}/sf0.001/documents.parquet").sort_by("doc_id")
     expected = [len(ids) for ids in library_ids(queries.COUNTING_TOKENIZER, docs["text"].to_pylist())]

@@ -73,6 +73,13 @@ class CachedTokenizer:
         """The number of ids of each ``chosen`` pre-token, given the hashes of those."""
         return self._locate(pre_tokens, chosen, hashes)[1]
 
+    def count_each(self, pre_tokens: pa.ChunkedArray) -> np.ndarray:
+        """The number of ids of each of these pre-tokens, which are not cached."""
+        lengths = np.empty(len(pre_tokens), np.int64)
+        for at in range(0, len(pre_tokens), _PER_CALL):
+            _, lengths[at : at + _PER_CALL] = self._encode_each(pre_tokens[at : at + _PER_CALL])
+        return lengths
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark runs a worker per core already.

@@ -1,27 +1,35 @@
 """Exact token counts by a two-tier lookup within each task.
 
 The first tier is a broadcast hash table with the token count of each frequent pre-token. What it misses goes
-to the worker's own cache, and what that misses to the tokenizer. Pre-tokens are never shuffled.
+to the worker's own cache, and what that misses to the tokenizer.
+
+The frequent pre-tokens are found in all texts with mergeable Misra-Gries summaries (Agarwal et al., 2012).
+Each task hands on one summary of bounded size, so nothing is ever grouped or joined by pre-token.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from viewlake.llm.arrays import KeyIndex, segment_sums
+from viewlake.llm.arrays import KeyIndex, run_offsets, segment_sums
 from viewlake.llm.documents import texts_of
 from viewlake.llm.pre_tokens import CACHE_ENTRIES, CachedTokenizer, split_pre_tokens
-from viewlake.llm.tasks import Batches, map_batches, pools, slices
+from viewlake.llm.tasks import Batches, map_batches, map_groups, pools, slices, store
 
 TABLE_ENTRIES = 2**18
-SAMPLE_DOCUMENTS = 8_000
+FAN_IN = 16
 
-_SAMPLE_TASKS = 4
-_SAMPLE_TASK_BYTES = 8 * 1024**2
+# Longer pre-tokens are left to the workers' caches, which bounds a summary in bytes as well as in entries.
+_ENTRY_BYTES = 64
+_POOL_ENTRIES = 2**19
+_SUMMARY = pa.schema({"hash": pa.uint64(), "count": pa.int64(), "pre_token": pa.large_string()})
+_SUMMARY_ROWS = "task bigint, summary binary"
 
 
 @dataclass(frozen=True)
@@ -36,47 +44,92 @@ def count_tokens(
     docs: DataFrame,
     tokenizer_path: str,
     table_entries: int = TABLE_ENTRIES,
-    sample_documents: int = SAMPLE_DOCUMENTS,
     cache_entries: int = CACHE_ENTRIES,
+    frequent: pa.Table | None = None,
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every whole text, without added special tokens.
 
-    The table holds at most ``table_entries`` pre-tokens, found in about ``sample_documents`` texts. These
-    sizes and that of the cache change only the speed. Null and empty texts count 0, every row gives one row
-    whatever its id, and other columns are ignored.
+    The sizes of table and cache change only the speed. So does ``frequent``, an earlier result of
+    :func:`frequent_pre_tokens`, which saves a pass over the texts. Null and empty texts count 0, every row
+    gives one row whatever its id, and other columns are ignored.
     """
-    texts = texts_of(docs)
-    context = docs.sparkSession.sparkContext
-    tokenizer = context.broadcast(CachedTokenizer(tokenizer_path, cache_entries))
-    frequent = context.broadcast(_frequent_lengths(texts, tokenizer, table_entries, sample_documents))
+    if frequent is None:
+        frequent = frequent_pre_tokens(docs, table_entries)
+    encoder, broadcast = CachedTokenizer(tokenizer_path, cache_entries), docs.sparkSession.sparkContext.broadcast
+    known_lengths = np.append(encoder.count_each(frequent["pre_token"]), -1).astype(np.int32)
+    table = broadcast(FrequentLengths(KeyIndex.of(frequent["hash"].to_numpy()), known_lengths))
+    tokenizer = broadcast(encoder)
 
     def count(batches: Batches) -> Batches:
         for batch in slices(batches):
             pre_tokens = split_pre_tokens(batch["text"])
             hashes = pre_tokens.hashes()
-            lengths = frequent.value.lengths[frequent.value.index.find(hashes)]
+            lengths = table.value.lengths[table.value.index.find(hashes)]
             missed = np.flatnonzero(lengths < 0)
             lengths[missed] = tokenizer.value.lengths(pre_tokens, missed, hashes[missed])
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
             n_tokens = segment_sums(lengths, pre_tokens.offsets)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens})
 
-    return map_batches(texts, count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
-
-
-def _frequent_lengths(texts: DataFrame, tokenizer: Broadcast, entries: int, sample_documents: int) -> FrequentLengths:
-    def nominate(batches: Batches) -> Batches:
-        pool = next(pools((batch["text"] for batch in slices(batches)), _SAMPLE_TASK_BYTES, lambda t: t.nbytes), None)
-        if pool:
-            pre_tokens = split_pre_tokens(pa.concat_arrays(pool))
-            hashes, first, counts = np.unique(pre_tokens.hashes(), return_index=True, return_counts=True)
-            best = np.argsort(-counts)[: min(entries, np.count_nonzero(counts > 1))]
-            lengths = tokenizer.value.lengths(pre_tokens, first[best], hashes[best])
-            yield pa.record_batch({"hash": hashes[best].view(np.int64), "length": lengths, "count": counts[best]})
-
-    sample = texts.select("text").sample(min(1.0, sample_documents / max(texts.count(), 1)), seed=0)
-    nominees = map_batches(sample.repartition(_SAMPLE_TASKS), nominate, "hash bigint, length bigint, count bigint")
-    totals = nominees.toArrow().group_by(["hash", "length"]).aggregate([("count", "sum")])
-    best = totals.sort_by([("count_sum", "descending")]).slice(0, entries)
-    index = KeyIndex.of(best["hash"].to_numpy().view(np.uint64))
-    return FrequentLengths(index, np.append(best["length"].to_numpy(), -1).astype(np.int32))
+    return map_batches(texts_of(docs), count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+
+
+def frequent_pre_tokens(docs: DataFrame, entries: int = TABLE_ENTRIES, fan_in: int = FAN_IN) -> pa.Table:
+    """At most ``entries`` recurring pre-tokens of all texts: ``pre_token``, its ``hash`` and its least ``count``.
+
+    Among N pre-tokens, a count falls short by at most N / (``entries`` + 1). Summaries are merged in a tree, and
+    no process receives more than ``fan_in`` of them.
+    """
+
+    def summarise(batches: Batches) -> Batches:
+        summary = _merged((_counted(batch["text"]) for batch in slices(batches)), entries)
+        yield from _as_row(TaskContext.get().partitionId(), summary).to_batches()
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return _as_row(rows["task"][0].as_py(), _merged(_summaries_in(rows), entries))
+
+    summaries = store(map_batches(texts_of(docs).select("text"), summarise, _SUMMARY_ROWS))
+    last_task = summaries.agg(F.max("task")).first()[0] or 0
+    while last_task >= fan_in:
+        last_task //= fan_in
+        neighbours = summaries.withColumn("task", F.expr(f"task div {fan_in}"))
+        summaries = map_groups(neighbours, ["task"], merge, _SUMMARY_ROWS)
+    return _merged(_summaries_in(summaries.toArrow()), entries).filter(pc.field("count") > 1)
+
+
+def _counted(texts: pa.Array) -> pa.Table:
+    pre_tokens = split_pre_tokens(texts)
+    short = np.flatnonzero(pre_tokens.ends - pre_tokens.starts <= _ENTRY_BYTES)
+    hashes = pre_tokens.hashes()[short]
+    chosen, counts = _totals(hashes, np.ones(len(hashes), np.int64))
+    return pa.table([hashes[chosen], counts, pre_tokens.strings(short[chosen])], schema=_SUMMARY)
+
+
+def _merged(summaries: Iterable[pa.Table], entries: int) -> pa.Table:
+    """Add up the counts, and take from all of them the highest one for which there is no room."""
+    merged = _SUMMARY.empty_table()
+    for pool in pools(summaries, _POOL_ENTRIES):
+        rows = pa.concat_tables([merged, *pool])
+        chosen, counts = _totals(rows["hash"].to_numpy(), rows["count"].to_numpy())
+        if len(counts) > entries:
+            counts -= np.partition(counts, -entries - 1)[-entries - 1]
+        merged = rows.take(chosen[counts > 0]).set_column(1, "count", [counts[counts > 0]])
+    return merged
+
+
+def _totals(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct hash, and the sum of its counts."""
+    order = np.argsort(hashes)
+    offsets = run_offsets(hashes[order])
+    return order[offsets[:-1]], segment_sums(counts[order], offsets)
+
+
+def _as_row(task: int, summary: pa.Table) -> pa.Table:
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, _SUMMARY) as stream:
+        stream.write_table(summary)
+    return pa.table({"task": [task], "summary": [content.getvalue().to_pybytes()]})
+
+
+def _summaries_in(rows: pa.Table) -> Iterable[pa.Table]:
+    return (pa.ipc.open_stream(summary.as_buffer()).read_all() for summary in rows["summary"])
