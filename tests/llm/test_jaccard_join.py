@@ -9,7 +9,8 @@ import pytest
 
 from tests.llm.support import ascii_words, documents, in_order, made_up_words, with_odd_rows
 from tests.support import rows_of
-from viewlake.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from viewlake.llm.documents import once_each, row_keys
+from viewlake.llm.jaccard_join import drop_near_duplicates, link_counts, similar_pairs, similarity_classes
 from viewlake.llm.prefix_tree import PrefixTree
 
 
@@ -75,6 +76,33 @@ def test_no_link_between_different_sets_is_lost(spark, texts):
     assert rows_of(similar_pairs(documents(spark, rows), 3, 0.85, block_sets=9)) == sorted(expected)
 
 
+@pytest.mark.parametrize("block_sets", [256, 3])
+def test_each_link_is_counted_once_for_both_its_rows(spark, texts, block_sets):
+    rows = [*with_odd_rows([text for text in texts if len(text) < 1000]), *[(900, "a row like no other")] * 3]
+    sets, docs = [shingles(text, 3) for _, text in rows], documents(spark, rows)
+    expected = []
+    for (doc_id, _), own in zip(rows, sets):
+        equal = [other for (other, _), theirs in zip(rows, sets) if own and theirs == own and other is not None]
+        n_links = sum(is_similar(own, theirs, 0.85) for theirs in sets) - bool(own)
+        expected.append((doc_id, n_links, min(equal, default=doc_id)))
+
+    results, classes = link_counts(docs, 3, 0.85, block_sets), similarity_classes(docs, 3, 0.85)
+    assert rows_of(results, "doc_id", "n_links", "representative_id") == in_order(expected)
+    assert rows_of(results, *classes.columns) == rows_of(classes)
+
+
+def test_no_rows_have_no_links(spark):
+    assert link_counts(documents(spark, [])).collect() == []
+
+
+def test_a_row_that_fills_the_table_is_shingled_once_and_answered_every_time(spark):
+    docs = documents(spark, [(7, "a b c d")] * 3000 + [(8, "A b c d"), (9, "e"), (None, None), (None, None)])
+    distinct = [(None, ""), (7, "a b c d"), (8, "A b c d"), (9, "e")]
+    assert rows_of(once_each(docs, row_keys(docs)), "doc_id", "text") == distinct
+    classes = [(None, None)] * 2 + [(7, 7)] * 3000 + [(8, 7), (9, 9)]
+    assert rows_of(similarity_classes(docs, 3, 0.9), "doc_id", "component_id") == classes
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     nine, ten = "a b c d e f g h i", "a b c d e f g h i j"
     rows = [(3, nine), (2, ten), (2, ten), (None, ten), (2, "other"), (4, None), (5, None), (5, None), (None, "x")]

@@ -7,7 +7,9 @@ and text together. Unlike a row number, it is the same in every scan and after a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.tasks import never_broadcast
+from viewlake.llm.tasks import never_broadcast, store
+from viewlake.operators.joins import lookup
+from viewlake.operators.ranking import top_per_group
 
 
 def doc_key(docs: DataFrame) -> Column:
@@ -30,6 +32,23 @@ def total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def row_keys(docs: DataFrame) -> DataFrame:
+    """A stored table with the ``doc_key`` and ``text_bytes`` of every row."""
+    return store(docs.select(doc_key(docs), F.octet_length(docs["text"]).alias("text_bytes")))
+
+
+def once_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``doc_id``, the readable ``text`` and ``doc_key``, once per key, given the :func:`row_keys` of ``docs``.
+
+    A shuffle by ``doc_key`` would send all repeats of a row to one task. They are folded here, first within each
+    task, while the other rows pass by.
+    """
+    texts = texts_of(docs, doc_key(docs))
+    repeated = store(keys.groupBy("doc_key").count().where(F.col("count") > 1).select("doc_key"))
+    folded = top_per_group(lookup(texts, repeated, ["doc_key"], "semi"), ["doc_key"], ["doc_key"], 1).drop("rank")
+    return lookup(texts, repeated, ["doc_key"], "anti").unionByName(store(folded))
+
+
 def without(docs: DataFrame, results: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_key`` is not among an operator's ``results``."""
     keys = never_broadcast(results.select("doc_key").toDF("unwanted_key"))

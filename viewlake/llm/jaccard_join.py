@@ -1,7 +1,7 @@
 """An exact Jaccard self-join of documents' word shingles, through prefix trees.
 
-1. Shingles are put in one global order, rarest first. A document with too many shingles that no other has can
-   have no partner, and equal sets are folded into one *node*.
+1. Repeated rows are set aside, and shingles are put in one global order, rarest first. A document with too many
+   shingles that no other has can have no partner, and equal sets are folded into one *node*.
 2. Similar sets share one of their first few shingles. Each such shingle elects a *pivot* among the sets that
    begin with it, and a set joins the group of each pivot that it elected: usually one or two.
 3. Groups are cut into blocks, and a prefix tree of each block is searched for similar sets.
@@ -12,6 +12,7 @@
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from viewlake.llm.arrays import KeyIndex, offsets_of, owners_of, records, run_offsets, segment_sums
 from viewlake.llm.blocks import BLOCKS, Exchange
-from viewlake.llm.documents import doc_key, texts_of, total_bytes
+from viewlake.llm.documents import doc_key, once_each, row_keys
 from viewlake.llm.groups import TILE, into_tiles, local_roots, with_component_ids
 from viewlake.llm.prefix_tree import PrefixTree
 from viewlake.llm.tasks import lists_of, map_groups, never_broadcast, slices, store
@@ -38,6 +39,21 @@ _COUNT = np.dtype([("cell", "u8"), ("pool", "u4"), ("documents", "u8")])
 _ROWS = "doc_id bigint, doc_key bigint, n_shingles bigint, node bigint, shared array<bigint>"
 
 
+class _Candidates(NamedTuple):
+    keys: DataFrame
+    """The ``doc_key`` of every input row."""
+    rows: DataFrame
+    """``doc_id``, ``n_shingles`` and ``node`` of each ``doc_key``. The node is null if there can be no partner."""
+    sets: DataFrame
+    """``n_shingles`` and the ordered ``shared`` shingles of each ``node``."""
+    members: DataFrame
+    """The groups, as ``pivot``, ``node`` and ``weight``."""
+
+    def for_every_row(self, results: DataFrame) -> DataFrame:
+        """Results by ``doc_key``, each as often as its row occurs."""
+        return lookup(self.keys, never_broadcast(results), ["doc_key"], "inner").select(*results.columns)
+
+
 def similarity_classes(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
@@ -48,8 +64,47 @@ def similarity_classes(
     is one shingle; a null or blank text has none and links with nothing. Every row is a document, also with a
     repeated id. A null id is never the smallest, unless its class has no other. Other columns are ignored.
     """
-    rows, links = _spanning_links(docs, shingle_words, Fraction(str(threshold)), block_sets)
-    return with_component_ids(rows, "doc_id", links).drop("node")
+    similarity = Fraction(str(threshold))
+    candidates = _candidate_groups(docs, shingle_words, similarity)
+    links = _spanning_links(candidates, similarity, block_sets)
+    return candidates.for_every_row(with_component_ids(candidates.rows, "doc_id", links).drop("node"))
+
+
+def link_counts(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """:func:`similarity_classes` with ``n_links``, the number of other rows that link directly with each.
+
+    Rows with equal sets link with each other, repeated rows included, and share a ``representative_id``: their
+    smallest id, by which :func:`similar_pairs` knows them. Pairs never become rows, but all pairs of a group are
+    searched, so the time grows with the square of its distinct sets.
+    """
+    similarity = Fraction(str(threshold))
+    candidates = _candidate_groups(docs, shingle_words, similarity)
+    node = F.coalesce("node", F.when(F.col("n_shingles") > 0, F.col("doc_key")))
+    rows = store(candidates.for_every_row(candidates.rows).withColumn("node", node))
+    nodes = store(rows.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("representative_id")))
+
+    def count_links(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        left, right, _ = _search_once(tile, similarity)
+        own, copies, n_links = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+        np.add.at(n_links, np.append(left, right), copies[np.append(right, left)])
+        roots = own[local_roots(len(tile), left, right)]
+        return pa.table({"node": own, "root": roots, "n_links": n_links}).filter(n_links > 0)
+
+    sets = candidates.sets.join(nodes.select("node", "copies"), "node")
+    tiles = _all_tiles(candidates.members, sets, block_sets)
+    links = store(map_groups(tiles, ["pivot", *TILE], count_links, "node bigint, root bigint, n_links bigint"))
+    nodes = lookup(nodes, links.groupBy("node").agg(F.sum("n_links").alias("to_others")), ["node"])
+    return with_component_ids(lookup(rows, nodes, ["node"]), "doc_id", links).select(
+        "doc_id",
+        "doc_key",
+        "n_shingles",
+        "component_id",
+        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("to_others")).alias("n_links"),
+        F.coalesce("representative_id", "doc_id").alias("representative_id"),
+    )
 
 
 def drop_near_duplicates(
@@ -59,7 +114,9 @@ def drop_near_duplicates(
 
     Ties go by ``doc_key``. Rows that agree in id and text are one document even if the text is null or blank.
     """
-    rows, links = _spanning_links(docs, shingle_words, Fraction(str(threshold)), block_sets)
+    similarity = Fraction(str(threshold))
+    candidates = _candidate_groups(docs, shingle_words, similarity)
+    rows, links = candidates.rows, _spanning_links(candidates, similarity, block_sets)
     precedence = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "doc_key")
     classes = with_component_ids(rows.select("node", precedence.alias("precedence")), "precedence", links)
     winners = never_broadcast(classes.where(F.col("precedence") == F.col("component_id")).select("precedence.doc_key"))
@@ -75,24 +132,31 @@ def similar_pairs(
     Equal sets are represented by their smallest id. Unlike the classes, this grows with the square of a group.
     """
     similarity = Fraction(str(threshold))
-    rows, sets, members = _candidate_groups(docs, shingle_words, similarity)
+    _, rows, sets, members = _candidate_groups(docs, shingle_words, similarity)
 
     def list_pairs(tile: pa.Table) -> pa.Table:
-        (left, right, overlap), nodes = _search(tile, similarity), tile["node"].to_numpy()
+        (left, right, overlap), nodes = _search_once(tile, similarity), tile["node"].to_numpy()
         return pa.table({"node": nodes[left], "other": nodes[right], "overlap": overlap})
 
-    tiles = into_tiles(members.withColumn("settled", F.lit(False)), ["pivot"], block_sets)
-    tiles = lookup(tiles, sets, ["node"], "inner")
+    tiles = _all_tiles(members, sets, block_sets)
     pairs = map_groups(tiles, ["pivot", *TILE], list_pairs, "node bigint, other bigint, overlap bigint")
     ids = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     named = lookup(lookup(pairs, ids, ["node"]), ids.toDF("other", "other_id"), ["other"])
     ends = F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")
-    return named.select(*ends, "overlap").distinct()
+    return named.select(*ends, "overlap")
 
 
-def _spanning_links(docs: DataFrame, width: int, threshold: Fraction, block_sets: int) -> tuple[DataFrame, DataFrame]:
-    """Each row with its ``node``, and enough (``node``, ``root``) links to connect all similar nodes."""
-    rows, sets, members = _candidate_groups(docs, width, threshold)
+def _all_tiles(members: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
+    """Tiles in which every two members of a group meet, each with its set and the ``earlier`` pivots it elected."""
+    elected = members.groupBy("node").agg(F.collect_list("pivot").alias("earlier"))
+    tiles = into_tiles(members.withColumn("settled", F.lit(False)), ["pivot"], block_sets)
+    tiles = lookup(tiles, sets.join(elected, "node"), ["node"], "inner")
+    return tiles.withColumn("earlier", F.filter("earlier", lambda pivot: pivot < F.col("pivot")))
+
+
+def _spanning_links(candidates: _Candidates, threshold: Fraction, block_sets: int) -> DataFrame:
+    """Enough (``node``, ``root``) links to connect all similar nodes."""
+    sets, members = candidates.sets, candidates.members
 
     def connect(tile: pa.Table) -> pa.Table:
         # In a fixed order, a task that is run again reports the same links.
@@ -115,7 +179,7 @@ def _spanning_links(docs: DataFrame, width: int, threshold: Fraction, block_sets
 
     unfinished = within.where((F.col("blocks") > 1) & (F.col("node") != F.col("pivot"))).drop("root")
     across = connected(into_tiles(unfinished, ["pivot"], block_sets), ["pivot", *TILE])
-    return rows.drop("shared"), within.unionByName(across)
+    return within.unionByName(across)
 
 
 def _search(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,11 +193,25 @@ def _search(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray
     return stored[left[once]], probes[right[once]], overlap[once]
 
 
-def _candidate_groups(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All rows, the distinct sets that may have a partner, and the (``pivot``, ``node``, ``weight``) of groups."""
+def _search_once(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those similar pairs that no other tile reports. A pair belongs to the lowest pivot that both sets elected."""
+    left, right, overlap = _search(tile, threshold)
+    earlier, is_first = tile["earlier"].combine_chunks(), tile["is_first"].to_numpy()
+    pivots, numbers = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
+    elected = np.zeros((len(tile), len(pivots)), np.float32)
+    elected[earlier.value_parent_indices().to_numpy(), numbers] = 1
+    is_own = (elected @ elected.T)[left, right] == 0
+    if tile["first_block"][0] != tile["second_block"][0]:
+        is_own &= is_first[left] != is_first[right]
+    return left[is_own], right[is_own], overlap[is_own]
+
+
+def _candidate_groups(docs: DataFrame, width: int, threshold: Fraction) -> _Candidates:
     if not 0 < threshold <= 1:
         raise ValueError(f"The similarity threshold must be above 0 and at most 1, not {threshold}")
-    rows = store(_ordered_sets(docs, width, threshold))
+    keys = row_keys(docs)
+    text_bytes = keys.agg(F.sum("text_bytes")).first()[0] or 0
+    rows = store(_ordered_sets(once_each(docs, keys), text_bytes, width, threshold))
     sets = store(rows.select("node", "n_shingles", "shared").dropna(subset="node").dropDuplicates(["node"]))
 
     # Unshared shingles come first in the order and take up that much of the prefix.
@@ -149,16 +227,16 @@ def _candidate_groups(docs: DataFrame, width: int, threshold: Fraction) -> tuple
     pivots = prefixes.groupBy("shingle").agg(F.min(F.struct("unshared", "node")).alias("best"), F.count("*").alias("n"))
     pivots = pivots.where(F.col("n") > 1).select("shingle", F.col("best.node").alias("pivot"))
     members = lookup(prefixes, pivots, ["shingle"], "inner").select("pivot", "node", "weight").distinct()
-    return rows, sets, store(members)
+    return _Candidates(keys.select("doc_key"), rows.drop("shared"), sets, store(members))
 
 
-def _ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _ordered_sets(texts: DataFrame, text_bytes: int, width: int, threshold: Fraction) -> DataFrame:
     """``_ROWS``, where ``shared`` has a set's shingles that occur elsewhere too, in the global order.
 
     Documents are dealt into pools. Each pool sends its count of each shingle to the shingle's bucket and gets
     the total back, so a bucket receives a frequent shingle only once per pool.
     """
-    exchange = Exchange.sized(docs.sparkSession, _COUNT, total_bytes(docs), _POOL_BYTES)
+    exchange = Exchange.sized(texts.sparkSession, _COUNT, text_bytes, _POOL_BYTES)
     buckets = exchange.buckets
 
     def count_pool(pool: pa.Table) -> pa.Table:
@@ -180,7 +258,7 @@ def _ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
         describe = partial(_describe, KeyIndex.of(totals["cell"]), rarity, buckets, width, threshold)
         return pa.Table.from_batches(map(describe, slices(pool.to_batches())))
 
-    texts = texts_of(docs, doc_key(docs)).withColumn("pool", F.pmod("doc_key", F.lit(buckets)))
+    texts = texts.withColumn("pool", F.pmod("doc_key", F.lit(buckets)))
     answers = exchange.deliver(exchange.reduce(map_groups(texts, ["pool"], count_pool, BLOCKS), answer, BLOCKS))
     return texts.groupBy("pool").cogroup(answers.groupBy("bucket")).applyInArrow(order_pool, _ROWS)
 
