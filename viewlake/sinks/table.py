@@ -1,5 +1,6 @@
 """A partitioned table in the lake, with a declared schema."""
 
+import secrets
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ _SHARED_FOLDER = "__UNUSABLE_NAME__"
 _FOLDER_NAME_BYTES = 255
 # The characters that Spark writes as three in a folder name.
 _ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+# Hadoop keeps a job's finished tasks in ``_temporary/<attempt>`` and commits whatever it finds there.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 Written = dict[str, Any]
 
@@ -130,6 +133,8 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _write(self, rows: DataFrame, aggregates: dict[str, Column], mode: str, **options: str) -> Written:
+        # With a number of its own, this write cannot commit what a killed one left behind.
+        options[_ATTEMPT_OPTION] = str(1 + secrets.randbelow(2**31 - 1))
         written = Observation()
         figures = (figure.alias(name) for name, figure in {"rows": F.count("*"), **aggregates}.items())
         rows.observe(written, *figures).write.save(
