@@ -130,6 +130,18 @@ def test_top_partners_are_exact_however_the_work_is_cut(spark, draw, tile_entrie
     assert rows_of(found, "item", "rank", "partner", "shared") == expected
 
 
+@pytest.mark.parametrize(("tile_entries", "band_items"), [(10**6, 10**6), (2, 2)])
+def test_owners_with_equal_baskets_all_count(spark, tile_entries, band_items):
+    baskets = [(1, 2)] * 300 + [(1, 2, 3)] * 2 + [(1, 3), (3,), (3,), (4,)]
+    holdings = [(owner, item) for owner, basket in enumerate(baskets) for item in basket]
+    found = top_partners(frame(spark, "owner bigint, item bigint", holdings), 1, tile_entries, band_items)
+    assert rows_of(found, "item", "partner", "shared", "item_owners", "partner_owners") == [
+        (1, 2, 302, 303, 302),
+        (2, 1, 302, 302, 303),
+        (3, 1, 3, 5, 303),
+    ]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, draw):
     chain = draw.sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(501, 650)), (700, 701), (701, 700), (800, 800)]

@@ -3,7 +3,8 @@
 A self-join would turn an owner of n items into n² rows. Here pairs never become rows: a task receives
 baskets (arrays of items), counts the partners of its own items in memory, and returns the best few.
 
-Four cuts keep each task small without dropping anything:
+Owners with equal baskets travel as one, with their number as its ``weight``. Four cuts then keep each task small
+without dropping anything:
 
 * items are spread over *tiles*, sized by the basket entries that each has to count;
 * an item too popular for one tile is cut into *shards* of its owners, whose counts Spark adds up;
@@ -37,12 +38,11 @@ def top_partners(
     ``partner``, ``shared``, and the owner counts ``item_owners`` and ``partner_owners``.
     """
     holdings = materialize(holdings)
-    basket_sizes = holdings.groupBy("owner").agg(F.count("*").alias("basket_size"))
+    basket_sizes = materialize(_distinct_baskets(holdings))
+    holdings = materialize(lookup(holdings, basket_sizes, ["owner"], "inner"))
     items = materialize(
-        lookup(holdings, basket_sizes, ["owner"])
-        .groupBy("item")
-        .agg(
-            F.count("*").alias("owners"),
+        holdings.groupBy("item").agg(
+            F.sum("weight").alias("owners"),
             F.sum("basket_size").alias("entries"),
             F.max("basket_size").alias("largest_basket"),
         )
@@ -60,7 +60,7 @@ def top_partners(
         .groupBy("owner", F.pmod(F.hash("item") + shard, F.lit(tiles)).alias("tile"))
         .agg(F.collect_list(F.struct("item", F.col("shards").isNull().alias("is_whole"))).alias("anchors"))
     )
-    baskets = holdings.groupBy("owner", F.pmod(F.xxhash64("item"), F.lit(bands)).alias("band")).agg(
+    baskets = holdings.groupBy("owner", "weight", F.pmod(F.xxhash64("item"), F.lit(bands)).alias("band")).agg(
         F.collect_list("item").alias("basket")
     )
     counts = (
@@ -78,6 +78,14 @@ def top_partners(
     return best
 
 
+def _distinct_baskets(holdings: DataFrame) -> DataFrame:
+    """The lowest ``owner``, ``basket_size`` and ``weight`` of each basket, known by its size and a 128-bit hash."""
+    hashes = F.struct(*(F.bit_xor(F.xxhash64("item", F.lit(half))) for half in range(2)))
+    owners = holdings.groupBy("owner").agg(F.count("*").alias("basket_size"), hashes.alias("hashes"))
+    baskets = owners.groupBy("basket_size", "hashes").agg(F.min("owner").alias("owner"), F.count("*").alias("weight"))
+    return baskets.drop("hashes")
+
+
 def _with_baskets(anchors: DataFrame, baskets: DataFrame, sizes: DataFrame, tiles: int, tile_entries: int) -> DataFrame:
     """Join on owner. The skew is in the output, where adaptive execution cannot see it, so it is split by hand."""
     size = F.col("basket_size")
@@ -99,7 +107,7 @@ def _tile_counter(k: int):
         baskets, anchors = tile["basket"].combine_chunks(), tile["anchors"].combine_chunks()
         basket_items, offsets = baskets.values.to_numpy(), baskets.offsets.to_numpy().astype(np.int64)
         anchor_items, is_whole = (part.to_numpy(zero_copy_only=False) for part in anchors.flatten().flatten())
-        anchor_baskets = anchors.value_parent_indices().to_numpy()
+        anchor_baskets, weights = anchors.value_parent_indices().to_numpy(), tile["weight"].to_numpy()
 
         by_item = np.argsort(anchor_items)
         found = []
@@ -107,8 +115,10 @@ def _tile_counter(k: int):
             item, rows = anchor_items[positions[0]], anchor_baskets[positions]
             sizes = offsets[rows + 1] - offsets[rows]
             entries = np.repeat(offsets[rows + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-            neighbours = basket_items[entries]
+            neighbours, further_owners = basket_items[entries], np.repeat(weights[rows] - 1, sizes)
             partners, shared = np.unique(neighbours[neighbours != item], return_counts=True)
+            folded = np.flatnonzero((further_owners > 0) & (neighbours != item))
+            np.add.at(shared, np.searchsorted(partners, neighbours[folded]), further_owners[folded])
             # A shard sees only some of the item's owners, so it cannot tell yet which partners are best.
             kept = np.argsort(-shared, kind="stable")[:k] if is_whole[positions[0]] else slice(None)
             found.append((np.full(len(partners[kept]), item), partners[kept], shared[kept]))
