@@ -9,7 +9,7 @@ from tests.support import NOON, data_files, frame, message, reported, rows_of, w
 from viewlake.sources.log import FileLog
 from viewlake.web import bronze, history, polls, quality, silver
 from viewlake.web.cleaning import FULL_KEY
-from viewlake.web.silver_reports import Validation
+from viewlake.web.silver_reports import LISTED_REPORT_TYPES, Validation, validate
 
 
 def line(offset: int, report_type="events", day="20260225", **fields) -> dict:
@@ -134,6 +134,23 @@ def test_a_stopped_merge_is_completed_by_the_next(bronze_rows, silver_table):
         assert rows_of(silver_table.read(), "city", "kafka_offset") == [(None, writes), ("Port", 0)]
 
 
+def test_validation_lists_the_largest_report_types_and_counts_all_rows(spark):
+    types = [f"type {number:03}" for number in range(LISTED_REPORT_TYPES + 50)]
+    columns = "report_type string, country string, device_category_fr string, activeUsers double"
+    rows = frame(spark, columns, [(name, None, "Autre", 1.0) for name in [*types, types[-1]]])
+    validation = validate(rows)
+    assert (validation.total_rows, validation.audience_by_device) == (len(types) + 1, {"Autre": len(types) + 1})
+    assert list(validation.rows_by_report_type) == [types[-1], *types[: LISTED_REPORT_TYPES - 1]]
+    assert validate(rows.limit(0)) == Validation(0, {}, {}, {})
+
+
+def test_rows_for_new_partitions_are_written_without_staging(bronze_rows, silver_table, monkeypatch):
+    monkeypatch.setattr(type(silver_table), "rewrite", lambda *_: pytest.fail("the rows were staged"))
+    for offset, day in enumerate(["20260225", "20260226"]):
+        silver.upsert_silver(bronze_rows(line(offset, day=day)), silver_table)
+    assert rows_of(silver_table.read(), "date", "kafka_offset") == [("20260225", 0), ("20260226", 1)]
+
+
 def test_the_full_key_keeps_traffic_sources_apart_in_a_merge(bronze_rows, silver_table):
     silver.write_silver(bronze_rows(line(1, source="a"), line(2, source="b")), silver_table, keys=FULL_KEY)
     silver.merge_silver(bronze_rows(line(3, source=" A")), silver_table, keys=FULL_KEY)

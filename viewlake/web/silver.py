@@ -98,7 +98,12 @@ def upsert_silver(
         changed = latest_changes(silver).replace(changes, **counts_of("merge_action", ("inserted", "updated")))
     if changed["rows"]:
         winners = latest_changes(silver).read().drop("merge_action")
-        silver.rewrite(superseding(keys)(silver.read_partitions(winners), winners))
+        stored = silver.read_partitions(winners)
+        if silver.exists() and stored.isEmpty():
+            # Partitions without rows have nothing to lose in a stop, so they need no staging.
+            silver.replace_partitions(winners)
+        else:
+            silver.rewrite(superseding(keys)(stored, winners))
     return changed
 
 

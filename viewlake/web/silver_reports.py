@@ -12,6 +12,7 @@ from viewlake.operators.ranking import top_per_group
 from viewlake.web.cleaning import RECENCY
 
 TOP = 10
+LISTED_REPORT_TYPES = 100
 
 
 @dataclass(frozen=True)
@@ -59,28 +60,27 @@ def device_overview(silver: DataFrame) -> DataFrame:
 def validate(silver: DataFrame) -> Validation:
     """The figures for checking a build, from one scan of the table.
 
-    Every report type is a folder of the table, so their list is no longer than its directory listing.
+    Senders choose the report types, so only the ``LISTED_REPORT_TYPES`` largest are listed here. The total counts
+    every row, and :func:`rows_by_report_type` has every type.
     """
     listings = ("report_type", "country", "device_category_fr")
-    totals = (
-        silver.groupingSets([[name] for name in listings], *listings)
-        .agg(F.count("*").alias("silver_rows"), _active_users())
-        .dropna(how="all", subset=listings)
+    figure = F.when(F.grouping("report_type") == 0, F.count("*")).otherwise(F.sum("activeUsers"))
+    totals = silver.groupingSets([[], *([name] for name in listings)], *listings).agg(
+        F.grouping_id().alias("listing"), F.count("*").alias("silver_rows"), figure.alias("figure")
     )
-    # All countries rank against each other, while a report type or device label is alone in its group.
-    order = [F.desc("active_users"), "country"]
-    lines = top_per_group(totals, ["report_type", "device_category_fr"], order, TOP).collect()
+    whole_table = 2 ** len(listings) - 1
+    named = totals.where(F.coalesce(*listings).isNotNull() | (F.col("listing") == whole_table))
+    ranked = top_per_group(named, ["listing"], [F.desc("figure"), *listings], max(LISTED_REPORT_TYPES, TOP))
+    lines = sorted(ranked.collect(), key=lambda line: line.rank)
 
-    def listing(name: str, figure: str) -> dict:
-        entries = ((line[name], line[figure]) for line in lines if line[name] is not None)
-        return dict(sorted(entries, key=lambda entry: (-entry[1], entry[0])))
+    def listing(name: str, figure: str, length: int) -> dict:
+        return {line[name]: line[figure] for line in lines if line[name] is not None and line.rank <= length}
 
-    by_type = listing("report_type", "silver_rows")
     return Validation(
-        total_rows=sum(by_type.values()),
-        rows_by_report_type=by_type,
-        top_countries=listing("country", "active_users"),
-        audience_by_device=listing("device_category_fr", "active_users"),
+        total_rows=sum(line.silver_rows for line in lines if line.listing == whole_table),
+        rows_by_report_type=listing("report_type", "silver_rows", LISTED_REPORT_TYPES),
+        top_countries=listing("country", "figure", TOP),
+        audience_by_device=listing("device_category_fr", "figure", TOP),
     )
 
 
