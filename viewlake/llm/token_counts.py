@@ -4,23 +4,22 @@ The first tier is a broadcast hash table with the token count of each frequent p
 to the worker's own cache, and what that misses to the tokenizer.
 
 The frequent pre-tokens are found in all texts with mergeable Misra-Gries summaries (Agarwal et al., 2012).
-Each task hands on one summary of bounded size, so nothing is ever grouped or joined by pre-token.
+Each task stores one summary of bounded size, and further tasks read and merge those. Nothing is shuffled.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from viewlake.llm.arrays import KeyIndex, run_offsets, segment_sums
 from viewlake.llm.documents import texts_of
 from viewlake.llm.pre_tokens import CACHE_ENTRIES, CachedTokenizer, split_pre_tokens
-from viewlake.llm.tasks import Batches, map_batches, map_groups, pools, slices, store
+from viewlake.llm.tasks import Batches, map_batches, pools, slices, store
 
 TABLE_ENTRIES = 2**18
 FAN_IN = 16
@@ -29,7 +28,7 @@ FAN_IN = 16
 _ENTRY_BYTES = 64
 _POOL_ENTRIES = 2**19
 _SUMMARY = pa.schema({"hash": pa.uint64(), "count": pa.int64(), "pre_token": pa.large_string()})
-_SUMMARY_ROWS = "task bigint, summary binary"
+_SUMMARY_ROWS = "summary binary"
 
 
 @dataclass(frozen=True)
@@ -77,24 +76,22 @@ def count_tokens(
 def frequent_pre_tokens(docs: DataFrame, entries: int = TABLE_ENTRIES, fan_in: int = FAN_IN) -> pa.Table:
     """At most ``entries`` recurring pre-tokens of all texts: ``pre_token``, its ``hash`` and its least ``count``.
 
-    Among N pre-tokens, a count falls short by at most N / (``entries`` + 1). Summaries are merged in a tree, and
-    no process receives more than ``fan_in`` of them.
+    Among N pre-tokens, a count falls short by at most N / (``entries`` + 1). Summaries are merged in a tree,
+    about ``fan_in`` to a task, and only the last one is collected.
     """
+    if fan_in < 2:
+        raise ValueError(f"A task has to merge at least two summaries, not {fan_in}")
 
     def summarise(batches: Batches) -> Batches:
-        summary = _merged((_counted(batch["text"]) for batch in slices(batches)), entries)
-        yield from _as_row(TaskContext.get().partitionId(), summary).to_batches()
+        yield _as_row(_merged((_counted(batch["text"]) for batch in slices(batches)), entries))
 
-    def merge(rows: pa.Table) -> pa.Table:
-        return _as_row(rows["task"][0].as_py(), _merged(_summaries_in(rows), entries))
+    def merge(batches: Batches) -> Batches:
+        yield _as_row(_merged(_summaries_in(batches), entries))
 
     summaries = store(map_batches(texts_of(docs).select("text"), summarise, _SUMMARY_ROWS))
-    last_task = summaries.agg(F.max("task")).first()[0] or 0
-    while last_task >= fan_in:
-        last_task //= fan_in
-        neighbours = summaries.withColumn("task", F.expr(f"task div {fan_in}"))
-        summaries = map_groups(neighbours, ["task"], merge, _SUMMARY_ROWS)
-    return _merged(_summaries_in(summaries.toArrow()), entries).filter(pc.field("count") > 1)
+    while (remaining := summaries.count()) > 1:
+        summaries = store(map_batches(summaries.coalesce(math.ceil(remaining / fan_in)), merge, _SUMMARY_ROWS))
+    return _merged(_summaries_in(summaries.toArrow().to_batches()), entries).filter(pc.field("count") > 1)
 
 
 def _counted(texts: pa.Array) -> pa.Table:
@@ -124,12 +121,12 @@ def _totals(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order[offsets[:-1]], segment_sums(counts[order], offsets)
 
 
-def _as_row(task: int, summary: pa.Table) -> pa.Table:
+def _as_row(summary: pa.Table) -> pa.RecordBatch:
     content = pa.BufferOutputStream()
     with pa.ipc.new_stream(content, _SUMMARY) as stream:
         stream.write_table(summary)
-    return pa.table({"task": [task], "summary": [content.getvalue().to_pybytes()]})
+    return pa.record_batch({"summary": [content.getvalue().to_pybytes()]})
 
 
-def _summaries_in(rows: pa.Table) -> Iterable[pa.Table]:
-    return (pa.ipc.open_stream(summary.as_buffer()).read_all() for summary in rows["summary"])
+def _summaries_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    return (pa.ipc.open_stream(summary.as_buffer()).read_all() for batch in batches for summary in batch["summary"])
