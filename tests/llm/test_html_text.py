@@ -27,6 +27,8 @@ PAGES = {
     "table": f"<table><tr><td>{LINKS}</td><td>{STORY}</td><td>{LINKS}</td></tr></table><center>Imprint</center>",
     "main": "<header>Site</header><main class='category-social'><header><div><h1>Harbour news</h1></div></header>"
     f"<div><div><p>{FIRST}<p>Yes.<p>{SECOND}</div></div><div><div>The end</div></div></main><div>{LINKS}</div>",
+    "wrapped": f"<form><div class='sidebar-left'>{CHATTER}<main>{STORY}<div class='ad'>Buy now</div></main></div>"
+    f"{CHATTER}</form><template><main>{CHATTER}</main></template><div hidden><main>{CHATTER}</main></div>",
     "teasers": f"<div>{STORY}</div><div>{LINKS}</div><article>Read this too</article>",
     "interrupted": "<article><header><h1>Harbour news</h1></header>"
     f"<div><p>{FIRST}</div><div class='ad'>Buy now</div><p>Yes.<form><label>Mail</label><input></form>"

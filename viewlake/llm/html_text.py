@@ -95,6 +95,8 @@ class _Element(NamedTuple):
     in_article: bool = False
     in_content: bool = False
     """Whether it lies in an ``article`` or ``main`` element."""
+    may_hold_main: bool = True
+    """Whole pages get wrapped in a form, or in a class such as "sidebar-left", but in no other furniture."""
 
 
 class _MarkupStripper(HTMLParser):
@@ -160,11 +162,18 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) ->
     if tag in ("html", "body"):
         return _Element(tag)
     names = _STATE_NAME.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower())
-    is_content = tag in ("article", "main") or attributes.get("role") == "main"
+    is_main = "main" in (tag, attributes.get("role"))
+    is_content = is_main or tag == "article"
     # Content often has classes such as "category-social", so only a whole name speaks against it.
     is_named = any(map(_FURNITURE_NAME.fullmatch, names.split())) if is_content else _FURNITURE_NAME.search(names)
     # The content's own header holds its title; the page's header does not.
     is_page_header = not (parent.in_content or is_content) and (tag == "header" or _HEADER_NAME.search(names))
     is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-    is_furniture = parent.is_furniture or tag in _FURNITURE or is_hidden or bool(is_page_header or is_named)
-    return _Element(tag, is_furniture, parent.in_article or tag == "article", parent.in_content or is_content)
+    in_furniture = parent.is_furniture and not (is_main and parent.may_hold_main)
+    return _Element(
+        tag,
+        is_furniture=in_furniture or tag in _FURNITURE or is_hidden or bool(is_page_header or is_named),
+        in_article=parent.in_article or tag == "article",
+        in_content=parent.in_content or is_content,
+        may_hold_main=parent.may_hold_main and not is_hidden and (tag == "form" or tag not in _FURNITURE),
+    )
