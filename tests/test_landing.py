@@ -5,12 +5,25 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, add_file, data_files, forget_last_commit, message, reported, rows_of, was_stopped
+from tests.support import (
+    NOON,
+    add_file,
+    data_files,
+    forget_last_commit,
+    message,
+    plan_of,
+    reported,
+    rows_of,
+    session_settings,
+    was_stopped,
+)
 from viewlake.feeds import FIELD_ALIASES
 from viewlake.functions.times import time_literal
+from viewlake.sinks.table import Table
 from viewlake.sources.log import FileLog, Outgoing
 from viewlake.streaming.landing import Destination, Landing, TopicProgress, ingest_vod, ingest_web
 from viewlake.streaming.runner import stop_polling
@@ -43,6 +56,20 @@ def lake(spark, tmp_path) -> WebLake:
     return WebLake(spark, tmp_path)
 
 
+@pytest.fixture
+def bronze_plans(monkeypatch) -> list[str]:
+    """The plan of the rows of each write to a bronze table, as it stands before anything has run."""
+    plans, write = [], Table._write
+
+    def noting_the_plan(table, rows, *args, **options):
+        if table.path.endswith("/bronze"):
+            plans.append(plan_of(rows))
+        return write(table, rows, *args, **options)
+
+    monkeypatch.setattr(Table, "_write", noting_the_plan)
+    return plans
+
+
 def test_each_batch_lands_only_what_is_new_and_reports_it(lake, caplog):
     lake.deliver(message(10, EVENT), message(10, EVENT), message(500, EVENT), message(10, EVENT, partition=1))
     assert lake.ingest() == TopicProgress(3, {0: 501, 1: 11})
@@ -177,3 +204,36 @@ def test_a_failing_topic_waits_while_the_others_land(spark, tmp_path):
     assert land(vod_bronze.raw_rows)["vod-users"] == TopicProgress()
     assert rows_of(bronze.read(), "table_name") == [("programs",), ("users",)]
     assert not data_files(tmp_path / "progress/parked")
+
+
+def test_large_dumps_land_without_a_shuffle_or_a_cached_copy(spark, tmp_path, bronze_plans):
+    log, bronze = FileLog(spark, f"{tmp_path}/log", partitions=2), vod_bronze.bronze_table(spark, f"{tmp_path}/bronze")
+    outgoing = Outgoing(F.to_json(F.struct("id")), time_literal(NOON), key=F.col("id"))
+    for _ in range(2):
+        log.publish("vod-watchings", spark.range(100_000), outgoing)
+        log.publish("vod-users", spark.range(3), outgoing)
+        progress = ingest_vod(log, bronze.path, f"{tmp_path}/checkpoint", NOON)
+        assert (progress["vod-watchings"].rows_landed, progress["vod-users"].rows_landed) == (100_000, 3)
+
+    assert [("Exchange" in plan, "InMemory" in plan) for plan in bronze_plans] == 2 * [(False, False)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    dumps = bronze.read().groupBy("table_name", "kafka_key", "raw_json").agg(F.count("*").alias("dumps"))
+    assert rows_of(dumps.groupBy("table_name", "dumps").count()) == [("users", 2, 3), ("watchings", 2, 100_000)]
+
+
+def test_a_few_repeats_do_not_shuffle_the_rest_of_their_batch(spark, lake, bronze_plans):
+    lake.deliver(*(message(offset, EVENT) for offset in [*range(20_000), 63, 64, 64]))
+    lake.deliver(*(message(offset, EVENT) for offset in [*range(20_000, 40_000), 63, 19_999, 19_999, 20_000]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert lake.ingest().rows_landed == 40_000
+    assert ["SortMergeJoin" in plan for plan in bronze_plans] == [False, False]
+    assert lake.offsets() == list(range(40_000))
+
+
+def test_json_text_is_stored_with_a_dense_codec_in_log_and_bronze(spark, tmp_path):
+    log, bronze = FileLog(spark, f"{tmp_path}/log", partitions=1), f"{tmp_path}/bronze"
+    log.publish("vod-users", spark.range(3), Outgoing(F.lit("{}"), time_literal(NOON)))
+    ingest_vod(log, bronze, f"{tmp_path}/checkpoint", NOON)
+    for folder in (log.path, bronze):
+        footers = [pq.read_metadata(f"{folder}/{name}") for name in data_files(folder)]
+        assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}

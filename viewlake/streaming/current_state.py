@@ -43,10 +43,9 @@ def follow_current_state(
     ledger = DeliveryLedger(log, f"{location}/deliveries")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        versions = ledger.first_deliveries(batch, batch_id).withColumns(
-            {"versions": F.lit(1), "key_bucket": _key_bucket(key_buckets)}
-        )
-        current.add(versions, batch_id)
+        with ledger.first_deliveries(batch, batch_id) as messages:
+            versions = messages.withColumns({"versions": F.lit(1), "key_bucket": _key_bucket(key_buckets)})
+            current.add(versions, batch_id)
 
     records = keyed_records(log.stream(KEYED_TOPICS)).drop("msg_value")
     run_stream(records, f"{location}/checkpoint", with_cached_batch(upsert), every)

@@ -57,15 +57,16 @@ def monitor_volume(log: Log, location: str, every: int | None = None) -> DataFra
     )
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        hours = ledger.first_deliveries(batch, batch_id).groupBy(
-            day_of("msg_timestamp").alias("day"), hour_of("msg_timestamp").alias("hour_start"), "report_type"
-        )
-        counted = hours.agg(
-            F.count("*").alias("messages"),
-            total("value_bytes").alias("value_bytes"),
-            F.max("msg_timestamp").alias("last_message_at"),
-        )
-        volume.merge(counted, add_up, batch_id)
+        with ledger.first_deliveries(batch, batch_id) as messages:
+            hours = messages.groupBy(
+                day_of("msg_timestamp").alias("day"), hour_of("msg_timestamp").alias("hour_start"), "report_type"
+            )
+            counted = hours.agg(
+                F.count("*").alias("messages"),
+                total("value_bytes").alias("value_bytes"),
+                F.max("msg_timestamp").alias("last_message_at"),
+            )
+            volume.merge(counted, add_up, batch_id)
 
     sent = parse_object(utf8_text("msg_value"), schema(report_type=ANY_JSON))
     report_type = F.coalesce(stated_report_type(F.col("sent.report_type")), F.lit(UNKNOWN_REPORT))
