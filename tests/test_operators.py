@@ -142,6 +142,14 @@ def test_owners_with_equal_baskets_all_count(spark, tile_entries, band_items):
     ]
 
 
+@pytest.mark.parametrize("extreme", [2**31 - 1, 2**31, -(2**63)])
+def test_items_keep_their_ids_whether_or_not_they_fit_an_int(spark, extreme):
+    holdings = [(1, 0), (1, extreme), (1, -1), (2, 0), (2, extreme)]
+    found = top_partners(frame(spark, "owner bigint, item bigint", holdings), 1, tile_entries=2, band_items=2)
+    expected = [(0, extreme, 2), (extreme, 0, 2), (-1, min(0, extreme), 1)]
+    assert rows_of(found, "item", "partner", "shared") == sorted(expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, draw):
     chain = draw.sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(501, 650)), (700, 701), (701, 700), (800, 800)]

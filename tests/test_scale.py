@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, plan_of, session_settings
 from viewlake.operators.calendars import within_spans
+from viewlake.operators.cooccurrence import top_partners
 from viewlake.operators.joins import lookup
 from viewlake.sinks.table import Table
 from viewlake.sources.tables import read_table
@@ -54,3 +55,12 @@ def test_periods_are_filtered_in_the_scan(spark, data_root):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(watchings.where(within_spans(F.col("created_at"), days)))
     assert "GreaterThanOrEqual(created_at,2026-01-01T00:00), LessThan(created_at,2026-01-04T00:00)" in plan
+
+
+def test_baskets_are_shuffled_once_by_owner_and_reach_their_tiles_as_ints(spark):
+    holdings = spark.range(600).select((F.col("id") % 100).alias("owner"), (F.col("id") % 37).alias("item"))
+    found = top_partners(holdings, 3)
+    found.collect()
+    plan = plan_of(found).partition("== Initial Plan ==")[0]
+    assert plan.count("- Exchange hashpartitioning(owner") == 1
+    assert "as array<int>" in plan

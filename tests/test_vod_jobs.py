@@ -12,7 +12,7 @@ from viewlake.runs import Outcome
 from viewlake.schemas import WATCHINGS
 from viewlake.sources.database import ExportedDatabase
 from viewlake.sources.log import FileLog
-from viewlake.vod import dumps, extracts, marts, publish, recovery, snapshots
+from viewlake.vod import dumps, extracts, marts, networks, publish, recovery, snapshots
 
 MIDNIGHT = datetime(2026, 2, 25)
 TICK = timedelta(microseconds=1)
@@ -165,3 +165,12 @@ def test_a_playback_whose_time_was_corrected_is_stored_once(spark, tmp_path):
             add_file(tmp_path / name, table, created(at))
         marts.build_watch_fact(ExportedDatabase(spark, f"{tmp_path}/{name}"), f"{tmp_path}/facts")
     assert rows_of(marts.watch_fact_table(spark, f"{tmp_path}/facts").read(), "id", "period") == [(0, "2026-02")]
+
+
+def test_also_watched_ignores_repeated_playbacks_and_missing_ids(spark):
+    def listed(*playbacks: tuple) -> list[tuple]:
+        return rows_of(networks.also_watched(frame(spark, "user_id bigint, content_id bigint", playbacks)))
+
+    unusable = [(None, 1), (None, 2), (1, None), (None, None)]
+    assert listed(*unusable, (1, 1), (1, 1), (1, 2), (2, 2), (3, 3)) == [(1, 1, 2, 1, 0.5), (2, 1, 1, 1, 0.5)]
+    assert listed(*unusable) == []

@@ -13,6 +13,7 @@ without dropping anything:
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ TILE_ENTRIES = 8_000_000
 BAND_ITEMS = 65_536
 
 _PARTS_PER_TILE = 4
+_PART = ("owner", "weight", "parts", "part")
 
 
 def top_partners(
@@ -36,38 +38,34 @@ def top_partners(
 
     ``holdings`` has distinct, non-null bigint (``owner``, ``item``) rows. Returns ``item``, ``rank``,
     ``partner``, ``shared``, and the owner counts ``item_owners`` and ``partner_owners``.
+
+    A tile has room for ``tile_entries`` bigint items, or twice as many if all items fit an int.
     """
     holdings = materialize(holdings)
     basket_sizes = materialize(_distinct_baskets(holdings))
-    holdings = materialize(lookup(holdings, basket_sizes, ["owner"], "inner"))
-    items = materialize(
-        holdings.groupBy("item").agg(
-            F.sum("weight").alias("owners"),
-            F.sum("basket_size").alias("entries"),
-            F.max("basket_size").alias("largest_basket"),
-        )
-    )
-    entries, largest_basket = items.agg(F.sum("entries"), F.max("largest_basket")).first()
+    largest_basket = basket_sizes.agg(F.max("basket_size")).first()[0]
     bands = math.ceil((largest_basket or 1) / band_items)
-    tiles = max(
-        math.ceil((entries or 0) / bands / tile_entries), holdings.sparkSession.sparkContext.defaultParallelism
+    baskets = materialize(_baskets(holdings, bands).join(basket_sizes.hint("merge"), "owner"))
+    items = materialize(
+        baskets.withColumn("item", F.explode("basket"))
+        .groupBy("item")
+        .agg(F.sum("weight").alias("owners"), F.sum("basket_size").alias("entries"))
     )
+    entries, fit_int = items.agg(F.sum("entries"), F.every(F.col("item").try_cast("int").isNotNull())).first()
+    if fit_int:
+        baskets = baskets.withColumn("basket", F.col("basket").cast("array<int>"))
+    loads, cores = (entries or 0) / bands / tile_entries, holdings.sparkSession.sparkContext.defaultParallelism
+    tiles = max(math.ceil(loads / 2 if fit_int else loads), cores)
 
     shards = items.select("item", F.ceil(F.col("entries") / bands / tile_entries).alias("shards"))
-    shard = F.pmod(F.xxhash64("owner"), F.coalesce("shards", F.lit(1)))
-    anchors = (
-        lookup(holdings, shards.where(F.col("shards") > 1), ["item"])
-        .groupBy("owner", F.pmod(F.hash("item") + shard, F.lit(tiles)).alias("tile"))
-        .agg(F.collect_list(F.struct("item", F.col("shards").isNull().alias("is_whole"))).alias("anchors"))
-    )
-    baskets = holdings.groupBy("owner", "weight", F.pmod(F.xxhash64("item"), F.lit(bands)).alias("band")).agg(
-        F.collect_list("item").alias("basket")
-    )
+    # Stored, so that Spark knows how few they are when it plans their join.
+    shards = materialize(shards.where(F.col("shards") > 1))
+    parts = _in_parts(baskets, tiles, tile_entries).repartition(max(math.ceil(loads), cores), *_PART)
     counts = (
-        _with_baskets(anchors, baskets, basket_sizes, tiles, tile_entries)
-        .repartition(tiles * bands, "tile", "band")
-        .groupBy("tile", "band")
-        .applyInArrow(_tile_counter(k), "item bigint, partner bigint, shared bigint")
+        _with_baskets(_anchors(parts, shards, tiles), parts)
+        .repartitionById(tiles * bands, F.col("tile") * bands + _band(F.col("basket")[0], bands))
+        .drop("tile")
+        .mapInArrow(_tile_counter(k), "item bigint, partner bigint, shared bigint")
         .groupBy("item", "partner")
         .agg(F.sum("shared").alias("shared"))
     )
@@ -86,27 +84,53 @@ def _distinct_baskets(holdings: DataFrame) -> DataFrame:
     return baskets.drop("hashes")
 
 
-def _with_baskets(anchors: DataFrame, baskets: DataFrame, sizes: DataFrame, tiles: int, tile_entries: int) -> DataFrame:
-    """Join on owner. The skew is in the output, where adaptive execution cannot see it, so it is split by hand."""
+def _band(item: Column, bands: int) -> Column:
+    return F.pmod(F.xxhash64(item.cast("bigint")), F.lit(bands)).cast("int")
+
+
+def _baskets(holdings: DataFrame, bands: int) -> DataFrame:
+    """Each owner's items, in one ``basket`` per band. With a single band, a join on owner reuses this shuffle."""
+    keys = ["owner", _band(F.col("item"), bands)] if bands > 1 else ["owner"]
+    return holdings.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("basket")).select("owner", "basket")
+
+
+def _in_parts(baskets: DataFrame, tiles: int, tile_entries: int) -> DataFrame:
+    """Each basket once per ``part``. The skew is in the copies to come, where adaptive execution cannot see it."""
     size = F.col("basket_size")
     parts = F.least(F.ceil(_PARTS_PER_TILE * size * F.least(size, F.lit(tiles)) / tile_entries), F.lit(tiles))
-    heavy = materialize(sizes.select("owner", parts.alias("parts")).where(F.col("parts") > 1))
-    own_parts = F.coalesce("parts", F.lit(1))
+    numbered = baskets.withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return numbered.select(*_PART, "basket")
+
+
+def _anchors(parts: DataFrame, shards: DataFrame, tiles: int) -> DataFrame:
+    """Per ``tile`` of a part: the owner's items that it counts (``anchors``), and which of them are ``sharded``."""
+    shard = F.pmod(F.xxhash64("owner"), F.coalesce("shards", F.lit(1)))
+    sharded_item = F.when(F.col("shards").isNotNull(), F.col("item"))
+    # No basket is empty. A plain explode would filter for that, and so give this side a shuffle of its own.
+    return (
+        lookup(parts.select(*_PART, F.explode_outer("basket").alias("item")), shards, ["item"])
+        .withColumn("tile", F.pmod(F.hash("item") + shard, F.lit(tiles)).cast("int"))
+        .where(F.col("tile") % F.col("parts") == F.col("part"))
+        .groupBy(*_PART, "tile")
+        .agg(F.collect_list("item").alias("anchors"), F.collect_list(sharded_item).alias("sharded"))
+    )
 
-    def dealt(rows: DataFrame, part: Column) -> DataFrame:
-        return lookup(rows, heavy, ["owner"]).withColumn("part", part).drop("parts").repartition(tiles, "owner", "part")
 
-    copies = dealt(baskets, F.explode(F.sequence(F.lit(0), own_parts - 1)))
-    return dealt(anchors, F.col("tile") % own_parts).join(copies.hint("merge"), ["owner", "part"]).drop("part")
+def _with_baskets(anchors: DataFrame, parts: DataFrame) -> DataFrame:
+    """Copy each basket to its tiles. While sharded items are few, both sides share the one shuffle of ``parts``."""
+    return anchors.join(parts.hint("merge"), list(_PART)).select("tile", "weight", "anchors", "sharded", "basket")
 
 
 def _tile_counter(k: int):
     """The task function. As a closure it travels with the job, so executors need not install this package."""
 
-    def count_tile(tile: pa.Table) -> pa.Table:
-        baskets, anchors = tile["basket"].combine_chunks(), tile["anchors"].combine_chunks()
+    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        (tile,) = pa.Table.from_batches([first, *batches]).combine_chunks().to_batches()
+        baskets, anchors = tile["basket"], tile["anchors"]
         basket_items, offsets = baskets.values.to_numpy(), baskets.offsets.to_numpy().astype(np.int64)
-        anchor_items, is_whole = (part.to_numpy(zero_copy_only=False) for part in anchors.flatten().flatten())
+        anchor_items, sharded = anchors.flatten().to_numpy(), set(tile["sharded"].flatten().unique().to_pylist())
         anchor_baskets, weights = anchors.value_parent_indices().to_numpy(), tile["weight"].to_numpy()
 
         by_item = np.argsort(anchor_items)
@@ -120,8 +144,9 @@ def _tile_counter(k: int):
             folded = np.flatnonzero((further_owners > 0) & (neighbours != item))
             np.add.at(shared, np.searchsorted(partners, neighbours[folded]), further_owners[folded])
             # A shard sees only some of the item's owners, so it cannot tell yet which partners are best.
-            kept = np.argsort(-shared, kind="stable")[:k] if is_whole[positions[0]] else slice(None)
+            kept = slice(None) if item in sharded else np.argsort(-shared, kind="stable")[:k]
             found.append((np.full(len(partners[kept]), item), partners[kept], shared[kept]))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["item", "partner", "shared"])
+        columns = [np.concatenate(column, dtype=np.int64) for column in zip(*found)]
+        yield pa.record_batch(columns, ["item", "partner", "shared"])
 
     return count_tile
