@@ -11,6 +11,7 @@ from viewlake.logs.replays import Compaction
 from viewlake.plans.gap_repair import repair_gaps
 from viewlake.plans.lake import Lake
 from viewlake.plans.vod_path import TableNight, dump_and_land
+from viewlake.sinks.periods import PeriodTable
 from viewlake.sources.database import ExportedDatabase
 from viewlake.sources.log import FileLog
 from viewlake.streaming.landing import Landing
@@ -105,6 +106,60 @@ def test_a_later_repair_takes_failed_and_open_periods_again_and_leaves_landed_on
     assert [name.split("/")[0] for name in before & data_files(lake.bronze("stats"))] == ["period=2024-01"]
 
 
+def repaired_months(spark, folder) -> list[tuple]:
+    """Status, rows and id range of January to April 2024, after a repair from the export in ``folder``."""
+    database, lake = ExportedDatabase(spark, str(folder)), Lake(f"{folder}/lake")
+    history, listing = frame(spark, "history_rows", []), frame(spark, "landed_files", [])
+    ledger = repair_gaps(lambda: history, database, listing, lake, date(2024, 4, 30), 0)
+    return [row[3:7] for row in rows_of(ledger.where("dataset = 'stats'"))]
+
+
+def watched(number: int | None, month: int | None) -> dict:
+    return {"id": number, "created_at": month and datetime(2024, month, 1)}
+
+
+def test_a_repair_reads_each_month_from_its_own_files_only(spark, tmp_path, monkeypatch):
+    for month in (1, 12, 1, 2):
+        add_file(tmp_path, "vod_watchings", [watched(month, month)])
+    as_records = recovery.as_records
+
+    def after_damaging_december(rows):
+        # Made-up content, on which any read fails.
+        (tmp_path / "vod_watchings.parquet/part-002.parquet").write_text("not Parquet")
+        return as_records(rows)
+
+    monkeypatch.setattr(recovery, "as_records", after_damaging_december)
+    assert [status for status, *_ in repaired_months(spark, tmp_path)] == ["landed", "landed", "empty", "empty"]
+
+
+def test_a_repair_finds_scattered_repeated_and_unnumbered_rows(spark, tmp_path):
+    folder = tmp_path / "export é 100%"
+    for rows in ([(9, 1), (9, 1), (5, 4)], [], [(None, 2), (7, None)], [(1, 1), (None, 1)]):
+        add_file(folder, "vod_watchings", [watched(*row) for row in rows])
+    assert repaired_months(spark, folder) == [
+        ("landed", 4, 1, 9),
+        ("landed", 1, None, None),
+        ("empty", 0, None, None),
+        ("open", 1, 5, 5),
+    ]
+
+
+def test_a_retried_month_sees_files_that_were_added_meanwhile(spark, tmp_path, monkeypatch):
+    for month in (1, 2):
+        add_file(tmp_path, "vod_watchings", [watched(month, month)])
+    replace_partitions = PeriodTable.replace_partitions
+
+    def failing_january_once(table, rows, owned, **settings):
+        if owned == [table.folder("2024-01")]:
+            monkeypatch.undo()
+            add_file(tmp_path, "vod_watchings", [watched(3, 1)])
+            raise OSError("storage is away")
+        return replace_partitions(table, rows, owned, **settings)
+
+    monkeypatch.setattr(PeriodTable, "replace_partitions", failing_january_once)
+    assert repaired_months(spark, tmp_path)[:2] == [("landed", 2, 1, 3), ("landed", 1, 2, 2)]
+
+
 def test_a_night_survives_a_failed_batch_and_a_missing_table(spark, three_months, monkeypatch):
     def fail_once(*_):
         monkeypatch.undo()

lake_gap_repair: open only the export files that hold a missing month

Symptom: Every missing month read the whole watchings export, so the cost grew with months times table size.
Evidence: On the large input, 12 months each read all 1,800,000 rows, 21,600,000 of the query's 22,394,981. Spark skips no Parquet data by a time without a zone.
Fix: One pass over created_at finds the files of each month, and the month's own range read is limited to those. Retries, JDBC sources, single-file exports and a single missing month read as before.
Effect: at 1 GB of input CPU 477 -> 533 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 1.05 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1432 -> 1243 s, shuffle 3.92 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 27.44 -> 6.57 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 476 -> 564 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 1.05 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.feeds import VIEWING_START
+from viewlake.functions.times import month_of
 from viewlake.operators import calendars
 from viewlake.operators.frames import figures_frame
 from viewlake.plans.lake import Lake
@@ -23,6 +24,8 @@ from viewlake.web import history
 MONTH_RETRIES = 5
 RETRY_SECONDS = 60
 
+# Files are told apart by a hash of their path, so a month's list stays bounded however large the export is.
+_FILE_GROUPS = 2**16
 _ONE_DAY = timedelta(days=1)
 _LEDGER = schema(
     schema(dataset=TEXT, period_start=DAY, period_end=DAY, status=TEXT),
@@ -98,9 +101,32 @@ def _land_windows(history_rows: Callable[[], DataFrame], lake: Lake, windows: Pe
         return [Outcome(name, error=describe(error)) for name in windows]
 
 
+def _file_filters(database: Database, months: Periods) -> dict[str, Column]:
+    """For an export of several files: by month, a filter that keeps every file with rows of it, and few others.
+
+    Spark skips no Parquet data by a time without a zone, so each month would read the whole export. One pass
+    over that column finds where the months lie, and Spark does not open the files that a filter rejects.
+    """
+    file_group = F.pmod(F.hash("_metadata.file_path"), F.lit(_FILE_GROUPS))
+    try:
+        rows = database.created_within("watchings", months.values())
+        if len(months) < 2 or len(rows.inputFiles()) < 2:
+            return {}
+        groups = dict(rows.groupBy(month_of("created_at")).agg(F.collect_set(file_group)).collect())
+    except Exception as error:
+        logger.warning("Each month is looked for in all files after %s", describe(error))
+        return {}
+    return {month: file_group.isin(groups.get(start, [])) for month, (start, _) in months.items()}
+
+
 def _land_months(database: Database, lake: Lake, months: Periods, retry_seconds: float) -> list[Outcome]:
+    file_filters = _file_filters(database, months)
+
     def land(month: str) -> Written:
         rows = database.created_within("watchings", [months[month]])
+        if month in file_filters:
+            # Only for the first attempt: by a retry, the export may have other files.
+            rows = rows.where(file_filters.pop(month))
         table = recovery.recovered_table(database.spark, lake.bronze("stats"), rows.schema)
         return _replace(table, month, recovery.as_records(rows), "id")
 
